@@ -15,6 +15,7 @@ from careatlas.plans.warehouse.panel import read_panel
 from careatlas.vocabulary import COUNTY, RELEASE, STATE
 
 OUTCOMES = ("density", "pct_uninsured_under65")
+GROUPS = {"treated": "gained", "control": "NOT gained"}
 
 # Counties are similar if they share these bands before the change (coarsened exact matching).
 BANDS = {
@@ -34,45 +35,22 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
     A county is matched within its state if it can be, else nationwide; ``unmatched_counties`` have
     no similar county anywhere. The two baselines show how well the matching has balanced the groups.
     """
-    in_stratum = f"OVER (PARTITION BY {', '.join(STRATUM)})"
-    # One row per stratum and state, so the windows below see a few dozen rows each.
-    cells = (
-        _steps(panel)
-        .groupBy(*STRATUM, STATE)
-        .agg(
-            *[
-                F.expr(f"sum(if({is_member}, {term}, 0)) AS {group}_{name}")
-                for group, is_member in (("treated", "gained"), ("control", "NOT gained"))
-                for name, term in (
-                    ("count", "1"),
-                    ("baseline", "baseline"),
-                    ("change", "change"),
-                    ("square", "change * change"),
-                )
-            ]
-        )
-        .selectExpr(
-            "*",
-            f"int(sum(control_count) {in_stratum} > 0) AS treated_weight",
-            f"""coalesce(try_divide(treated_count, control_count), 0)
-                + coalesce(try_divide(sum(if(control_count = 0, treated_count, 0)) {in_stratum},
-                                      sum(control_count) {in_stratum}), 0) AS control_weight""",
-        )
-        .withColumn("opened_in", F.explode(F.array(RELEASE, F.lit("all"))))
-    )
     matched = "sum(treated_weight * treated_count)"
 
     def mean(group: str, name: str) -> str:
-        return f"try_divide(sum({group}_weight * {group}_{name}), {matched})"
+        return f"try_divide(sum({group}_weight * {group}_count * {group}_{name}), {matched})"
 
     def variance_of_mean(group: str) -> str:
-        weight, center = f"pow({group}_weight, 2)", mean(group, "change")
-        scatter = f"""sum({weight} * {group}_square) - 2 * {center} * sum({weight} * {group}_change)
-                      + pow({center}, 2) * sum({weight} * {group}_count)"""
+        weight, center = f"pow({group}_weight, 2) * {group}_count", mean(group, "excess")
+        scatter = f"""sum({weight} * ({group}_variance + pow({group}_excess, 2)))
+                      - 2 * {center} * sum({weight} * {group}_excess)
+                      + pow({center}, 2) * sum({weight})"""
         return f"try_divide(greatest({scatter}, 0), {matched} * ({matched} - 1))"
 
     return (
-        cells.groupBy("outcome", "opened_in")
+        _weighted_cells(_steps(panel))
+        .withColumn("opened_in", F.explode(F.array(RELEASE, F.lit("all"))))
+        .groupBy("outcome", "opened_in")
         .agg(
             F.expr(f"{matched} AS treated_counties"),
             F.expr(f"sum(treated_count) - {matched} AS unmatched_counties"),
@@ -80,12 +58,10 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
             *[
                 F.expr(mean(group, name)).alias(f"{group}_{name}")
                 for name in ("baseline", "change")
-                for group in ("treated", "control")
+                for group in GROUPS
             ],
             F.expr(f"{mean('treated', 'change')} - {mean('control', 'change')} AS effect"),
-            F.sqrt(F.expr(" + ".join(map(variance_of_mean, ("treated", "control"))))).alias(
-                "standard_error"
-            ),
+            F.expr(f"sqrt({' + '.join(map(variance_of_mean, GROUPS))}) AS standard_error"),
         )
         .where("treated_counties + unmatched_counties > 0")
         .selectExpr(
@@ -96,6 +72,46 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_cells(steps: DataFrame) -> DataFrame:
+    """One row per stratum and state, so that the windows over a stratum see few rows.
+
+    The weights give a stratum's controls as much weight in all as its treated counties. ``excess``
+    is a change less that of the stratum's controls: the part that matching does not explain.
+    """
+    statistics = {
+        "count": "count(*)",
+        "baseline": "avg(baseline)",
+        "change": "avg(change)",
+        "variance": "var_pop(change)",
+    }
+
+    def total(term: str) -> str:
+        return f"sum({term}) OVER (PARTITION BY {', '.join(STRATUM)})"
+
+    def per_control(term: str) -> str:
+        return f"coalesce(try_divide({total(term)}, {total('control_count')}), 0)"
+
+    usual_change = per_control("control_count * control_change")
+    for_own_state = "coalesce(try_divide(treated_count, control_count), 0)"
+    for_other_states = per_control("if(control_count = 0, treated_count, 0)")
+    return (
+        steps.groupBy(*STRATUM, STATE)
+        .agg(
+            *[
+                F.expr(f"{aggregate} FILTER (WHERE {is_member}) AS {group}_{name}")
+                for group, is_member in GROUPS.items()
+                for name, aggregate in statistics.items()
+            ]
+        )
+        .selectExpr(
+            "*",
+            f"int({total('control_count')} > 0) AS treated_weight",
+            f"{for_own_state} + {for_other_states} AS control_weight",
+            *[f"{group}_change - {usual_change} AS {group}_excess" for group in GROUPS],
+        )
+    )
+
+
 def _steps(panel: DataFrame) -> DataFrame:
     """One row per outcome and step between two releases of a county that never had a center."""
     in_time = f"PARTITION BY {COUNTY} ORDER BY {RELEASE}"

@@ -24,16 +24,6 @@ from careatlas.vocabulary import KEY, Release, Variable
 ENCODING = "ISO-8859-1"
 MAX_CELLS_PER_LINE = 100_000
 
-# CSV options under which a line is one untouched cell: Latin-1 has none of these three characters.
-WHOLE_LINES = {
-    "sep": "\u0100",
-    "quote": "\u0101",
-    "escape": "\u0102",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 @dataclass(frozen=True)
 class SourceFile:
@@ -53,6 +43,11 @@ def read_release_list(spark: SparkSession, path: str) -> list[Release]:
     return [Release(**entry) for entry in json.loads(read_text(spark, path))]
 
 
+def read_variable_list(spark: SparkSession, path: str) -> list[Variable]:
+    """Read a JSON list of variables, each with ``name``, ``category`` and ``base_names``."""
+    return [Variable(**entry) for entry in json.loads(read_text(spark, path))]
+
+
 def list_files(spark: SparkSession, releases: Sequence[Release], input_dir: str) -> DataFrame:
     """The file list of a delivery. Only first lines are read; a missing file has no header."""
     expected = [

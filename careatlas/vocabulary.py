@@ -36,7 +36,7 @@ class Variable:
 
     name: str
     category: str
-    base_names: tuple[str, ...]
+    base_names: Sequence[str]
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
