@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.jobs import JOBS
+from careatlas.jobs import JOBS, run_job
 from careatlas.plans.intake.archiving import archive_delivery
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.flows import rebuild_fact, refresh_warehouse, reload_release
 from careatlas.plans.warehouse.ingest import Delivery, ingest
 from careatlas.plans.warehouse.load import load_releases
 from careatlas.plans.warehouse.panel import read_figures
+from careatlas.plans.warehouse.views import create_views
 from careatlas.session import session_builder
 from careatlas.sources.delivery import read_release_list, read_variable_list
-from careatlas.sources.tables import read_raw_tables, read_table, write_table
+from careatlas.sources.scratch import temporary_steps
+from careatlas.sources.tables import read_raw_tables, read_table
 from careatlas.streaming.alerts import watch_shortages
 from careatlas.streaming.inbox import Inbox
 from careatlas.streaming.releases import assemble_counties, extend_fact
@@ -46,8 +48,11 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--files-per-batch": {"type": int, "help": "most files to take in at once"},
     "--poll": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "query": {"help": "Spark SQL over the tables and the view staged_releases"},
+    "--tables": {"required": True, "nargs": "+", "help": "folders of tables"},
 }
-DELIVERY_OPTIONS = ("--releases", "--input", "--variables", "--multi-line")
+DELIVERY = ("--releases", "--input", "--variables", "--multi-line")
+FOLDERS = ("--data", "--output")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,25 +64,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("careatlas").setLevel(logging.INFO)
-    result = args.command(session_builder().getOrCreate(), args)
-    if result is not None:
-        result.show()
+    spark = session_builder().getOrCreate()
+    with temporary_steps(spark):
+        result = args.command(spark, args)
+        if result is not None:
+            result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Command, Sequence[str]]] = {
-        "ingest": (_ingest, [*DELIVERY_OPTIONS, "--landing", "--publish"]),
+        "ingest": (_ingest, [*DELIVERY, "--landing", "--publish"]),
         "load": (_load, ["labels", "--landing", "--warehouse"]),
-        "refresh": (_refresh, [*DELIVERY_OPTIONS, "--landing", "--warehouse", "--run-id"]),
-        "rebuild": (_rebuild, [*DELIVERY_OPTIONS, "--data", "--output"]),
-        "reload": (_reload, ["labels", *DELIVERY_OPTIONS, "--data", "--output"]),
+        "refresh": (_refresh, [*DELIVERY, "--landing", "--warehouse", "--run-id"]),
+        "rebuild": (_rebuild, [*DELIVERY, *FOLDERS]),
+        "reload": (_reload, ["labels", *DELIVERY, *FOLDERS]),
         "archive": (_archive, ["--releases", "--input", "--output"]),
-        "run": (_run, ["job", "--data", "--output"]),
-        "follow": (_follow, ["stream", "--inbox", "--data", "--output", "--files-per-batch", "--poll"]),
+        "run": (_run, ["job", *FOLDERS]),
+        "follow": (_follow, ["stream", "--inbox", *FOLDERS, "--files-per-batch", "--poll"]),
+        "sql": (_sql, ["query", "--tables"]),
     }
     parser = argparse.ArgumentParser(prog="careatlas")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    subparsers.add_parser("jobs", help="List the jobs that run can start.").set_defaults(command=None)
+    listing = subparsers.add_parser("jobs", help="List the jobs that run can start.")
+    listing.set_defaults(command=None)
     for name, (command, options) in commands.items():
         subparser = subparsers.add_parser(name, help=_summary(command))
         subparser.set_defaults(command=command)
@@ -107,7 +116,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest and then load all releases, resumably."""
-    return refresh_warehouse(spark, _delivery(spark, args), args.landing, args.warehouse, args.run_id)
+    delivery = _delivery(spark, args)
+    return refresh_warehouse(spark, delivery, args.landing, args.warehouse, args.run_id)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,10 +139,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job on a folder of tables and store its result."""
-    job = JOBS[args.job]
-    if "output_dir" not in inspect.signature(job).parameters:
-        return write_table(job(spark, args.data), args.output, args.job)
-    return write_table(job(spark, args.data, args.output), args.output, f"{args.job}_result")
+    return run_job(spark, args.job, args.data, args.output)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -151,3 +158,10 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             return monitor_daily_volume(spark, inbox, args.output)
         case _:
             return watch_shortages(spark, read_figures(spark, args.data), inbox, args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ask the stored tables a question in SQL."""
+    for folder in args.tables:
+        create_views(spark, folder)
+    return spark.sql(args.query)

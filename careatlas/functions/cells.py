@@ -16,15 +16,17 @@ QUOTED_COMMA_PATTERN = r'(?:^|,)"(?:[^",]++|"")*+,'
 CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?[^,]*+),'
 
 
-def split_cells(line: str) -> Column:
+def split_cells(line: str, needed: str | None = None) -> Column:
     """The cells of a line, still in their quotes.
 
-    Only the few lines with a comma inside quotes pay for a regular expression per cell.
+    If only some leading cells are ``needed``, the rest of the line may be left in one piece. Only
+    the few lines with a comma inside quotes pay for a regular expression per cell.
     """
+    pieces = f"{needed} + 1" if needed else "-1"
     return F.expr(f"""
         CASE WHEN contains({line}, '"') AND {line} RLIKE r'{QUOTED_COMMA_PATTERN}'
              THEN regexp_extract_all({line} || ',', r'{CELL_PATTERN}', 1)
-             ELSE split({line}, ',') END""")
+             ELSE split({line}, ',', {pieces}) END""")
 
 
 def unquoted_sql(cell: str) -> str:
@@ -40,6 +42,18 @@ def trimmed_sql(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def cell_text_sql(cell: str) -> str:
+    """SQL for ``cell_text``."""
+    return trimmed_sql(unquoted_sql(cell))
+
+
+def number_sql(text: str) -> str:
+    """SQL for ``number``."""
+    return f"""
+        CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs(double({text})) < double('Infinity')
+             THEN double({text}) END"""
+
+
 def trimmed(text: str) -> Column:
     """A text without surrounding white space."""
     return F.expr(trimmed_sql(text))
@@ -47,26 +61,19 @@ def trimmed(text: str) -> Column:
 
 def is_blank(text: str) -> Column:
     """Whether a text holds nothing but white space."""
-    return F.expr(f"{trimmed_sql(text)} = ''")
+    return F.expr(f"trim(LEADING '{WHITE_SPACE}' FROM {text}) = ''")
 
 
 def cell_text(cell: str) -> Column:
     """The unquoted, trimmed text of one element of ``split_cells``."""
-    return trimmed(unquoted_sql(cell))
+    return F.expr(cell_text_sql(cell))
 
 
-def text_at(cells: str, position: str) -> Column:
-    """The text of the cell at a position from 1; null if the line or the position is lacking."""
-    return cell_text(f"get({cells}, {position} - 1)")
+def cell_at(cells: str, position: str) -> Column:
+    """The cell at a position from 1; null if the line or the position is lacking."""
+    return F.expr(f"get({cells}, {position} - 1)")
 
 
 def number(text: str) -> Column:
-    """A trimmed text as a finite double, or null if it is anything else.
-
-    Single digits, the bulk of all cells, are decoded without the regular expression.
-    """
-    return F.expr(f"""
-        CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
-             THEN double(int({text}))
-             WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs(double({text})) < double('Infinity')
-             THEN double({text}) END""")
+    """A trimmed text as a finite double, or null if it is anything else."""
+    return F.expr(number_sql(text))

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.operators.kernels import tile_components
-from careatlas.operators.tiles import Tiles
+from careatlas.operators.tiles import NODE, TILE, Tiles
 from careatlas.sources.scratch import materialize
 
+_LABEL_SCHEMA = "layer STRING, node STRING, component STRING"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges (``low``, ``high``), the smallest node of its ``component``.
+    """Per ``layer`` and ``node`` of the edges (``low``, ``high``): the node's ``component``.
 
-    Every tile shrinks its own components to single nodes. A node shared by tiles links what it
-    became in each, and those links form a much smaller graph that is solved in the same way. The
-    number of passes thus depends on the size of the graph, not on the length of its chains.
+    A component is named after its smallest node. Every tile shrinks its own components to single
+    nodes. A node shared by tiles links what it became in each, and those links form a much smaller
+    graph that is solved in the same way. The number of passes thus depends on the size of the
+    graph, not on the length of its chains.
     """
     tiles = Tiles.of(edges)
-    local = tiles.edges.groupBy("tile").applyInArrow(tile_components, "node STRING, component STRING")
+    local = tiles.edges.groupBy(TILE).applyInArrow(tile_components, _LABEL_SCHEMA)
     if not tiles.is_split:
         return local
-    local = materialize(local.withColumn("low", F.min("component").over(Window.partitionBy("node"))))
-    links = local.where("low < component").selectExpr("low", "component AS high").distinct()
-    merged = connected_components(links).selectExpr("node AS low", "component AS merged")
+    local = materialize(local.withColumn("low", F.min("component").over(Window.partitionBy(NODE))))
+    links = local.where("low < component").selectExpr("layer", "low", "component AS high")
+    merged = connected_components(links.distinct()).toDF("layer", "low", "merged")
     return (
-        local.select("node", "low")
+        local.select(*NODE, "low")
         .distinct()
-        .join(merged, "low", "left")
-        .selectExpr("node", "coalesce(merged, low) AS component")
+        .join(merged, ["layer", "low"], "left")
+        .selectExpr(*NODE, "coalesce(merged, low) AS component")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.frames import union_by_name
-from careatlas.session import broadcast_limit, rows_per_task
+from careatlas.session import broadcast_limit, rows_per_task, shuffle_partitions
 from careatlas.sources.scratch import materialize
 
 _BYTES_PER_FIELD = 8
@@ -101,12 +101,15 @@ def _grid_join(
     sides = range(len(frames))
     axes = [f"_axis_{side}" for side in sides]
     # A fixed count, because partitions that are small going in may be large coming out.
-    partitions = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(crowded.sparkSession)
 
     def on_grid(own: int) -> DataFrame:
         frame = frames[own]
-        # The salt does not depend on row order, so a retried task sends each row to the same cell.
-        salted = frame.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *frame.columns))
+        # Rows are salted by their number, so that exact copies part too. They are sorted first,
+        # so that a retried task sends each row to the same cell.
+        salted = frame.sortWithinPartitions(frame.columns).withColumn(
+            "_salt", F.xxhash64(F.monotonically_increasing_id())
+        )
         placed = null_safe_join(salted, crowded, keys, "left")
         for side, axis in enumerate(axes):
             pieces = f"coalesce(_pieces[{side}], 1)"

@@ -24,35 +24,33 @@ def tile_components(edges: pa.Table) -> pa.Table:
         np.minimum.at(roots, roots[tails], roots[heads])
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"node": nodes, "component": nodes.take(roots)})
+    return _node_table(edges, nodes, component=nodes.take(roots))
 
 
 def tile_routes(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """Extend the known routes of each layer along a tile's edges until none gets any better."""
-    labels = labels.select(["layer", "node", "distance", "source"])
-    nodes, tails, heads = _arcs(edges)
+    """Extend the known routes along a tile's edges until none gets any better."""
+    if not labels.num_rows:
+        return labels.select(["layer", "node", "distance", "source"])
+    nodes, tails, heads = _arcs(edges, labels["node"])
     lengths = np.tile(edges["length"].to_numpy().astype(np.int64), 2)
+    sources = pc.unique(labels["source"]).sort()
     unknown = np.iinfo(np.int64).max
-    results = [labels.schema.empty_table()]
-    for layer in pc.unique(labels["layer"]):
-        known = labels.filter(pc.equal(labels["layer"], layer))
-        sources = pc.unique(known["source"]).sort()
-        distance, source = np.full(len(nodes), unknown), np.full(len(nodes), unknown)
-        targets, offers = _indices(known["node"], nodes), known["distance"].to_numpy()
-        origins = _indices(known["source"], sources)
-        while len(targets):
-            earlier_distance, earlier_source = distance.copy(), source.copy()
-            np.minimum.at(distance, targets, offers)
-            source[distance < earlier_distance] = unknown
-            shortest = offers == distance[targets]
-            np.minimum.at(source, targets[shortest], origins[shortest])
-            onward = ((distance < earlier_distance) | (source < earlier_source))[tails]
-            starts = tails[onward]
-            targets, offers, origins = heads[onward], distance[starts] + lengths[onward], source[starts]
-        reached = np.flatnonzero(distance < unknown)
-        columns = [nodes.take(reached), distance[reached], sources.take(source[reached])]
-        results.append(pa.table([pa.repeat(layer, len(reached)), *columns], schema=labels.schema))
-    return pa.concat_tables(results)
+    distance, source = np.full(len(nodes), unknown), np.full(len(nodes), unknown)
+
+    targets, origins = _indices(labels["node"], nodes), _indices(labels["source"], sources)
+    offers = labels["distance"].to_numpy()
+    while len(targets):
+        earlier_distance, earlier_source = distance.copy(), source.copy()
+        np.minimum.at(distance, targets, offers)
+        source[distance < earlier_distance] = unknown
+        shortest = offers == distance[targets]
+        np.minimum.at(source, targets[shortest], origins[shortest])
+        onward = ((distance < earlier_distance) | (source < earlier_source))[tails]
+        targets, origins = heads[onward], source[tails[onward]]
+        offers = distance[tails[onward]] + lengths[onward]
+    reached = np.flatnonzero(distance < unknown)
+    nearest = sources.take(source[reached])
+    return _node_table(labels, nodes.take(reached), distance=distance[reached], source=nearest)
 
 
 def tile_balance(members: pa.Table, edges: pa.Table) -> pa.Table:
@@ -61,18 +59,20 @@ def tile_balance(members: pa.Table, edges: pa.Table) -> pa.Table:
     Shared nodes keep their given value. Returns every node's value and its neighbors' sum.
     """
     nodes, tails, heads = _arcs(edges)
-    members = members.take(_indices(nodes, members["node"].combine_chunks()))
-    own = ~members["is_shared"].to_numpy()
-    weight, load, value = (members[name].to_numpy() for name in ("weight", "load", "value"))
+    linked = members.take(_indices(nodes, members["node"].combine_chunks()))
+    anchor, value = linked["anchor"].to_numpy(), linked["value"].to_numpy()
+    own = linked["tile_count"].to_numpy() == 1
+    degree = np.bincount(tails)
+    weight, load = degree * np.where(np.isnan(anchor), 1, 2), degree * np.nan_to_num(anchor)
 
     def neighbor_sum(values: np.ndarray) -> np.ndarray:
-        return np.bincount(tails, values[heads], len(nodes))
+        return np.bincount(tails, values[heads]).astype(float)
 
     # Conjugate gradients, scaled by the weights.
     residual = own * (load + neighbor_sum(value))
     step = residual / weight
     direction, energy = step, (residual * step).sum()
-    floor = min(1.0, np.abs(step).max())
+    floor = min(1.0, np.abs(step).max(initial=0))
     while (np.abs(step) > LOCAL_TOLERANCE * np.maximum(np.abs(value), floor)).any() and energy > 0:
         effect = own * (weight * direction - neighbor_sum(direction))
         length = energy / (direction * effect).sum()
@@ -80,9 +80,8 @@ def tile_balance(members: pa.Table, edges: pa.Table) -> pa.Table:
         step = residual / weight
         earlier_energy, energy = energy, (residual * step).sum()
         direction = step + energy / earlier_energy * direction
-    return pa.table(
-        {"node": nodes, "is_shared": ~own, "value": value, "neighbor_sum": neighbor_sum(value)}
-    )
+    sums = neighbor_sum(value)
+    return _node_table(members, nodes, is_shared=~own, value=value, neighbor_sum=sums)
 
 
 def curve_positions(points: pa.Array, rotations: np.ndarray) -> pa.Array:
@@ -105,7 +104,8 @@ def block_neighbors(block: pa.Table, count: int) -> pa.Table:
     count = min(count, len(points) - 1)
     centered = points - points.mean(axis=0)
     # Squared distances less a constant per row, which does not change the order within the row.
-    remoteness = np.einsum("nd,md->nm", -2 * centered, centered) + (centered**2).sum(axis=1)
+    remoteness = -2 * centered @ centered.T
+    remoteness += (centered**2).sum(axis=1)
     rows = np.arange(len(points))
     remoteness[rows, rows] = np.inf
     nearest = np.empty((len(points), count), np.int64)
@@ -120,9 +120,14 @@ def block_neighbors(block: pa.Table, count: int) -> pa.Table:
     return pa.table({"space": block["space"], "node": block["node"], "found": lists})
 
 
-def _arcs(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _node_table(tile: pa.Table, nodes: pa.Array, **columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table({"layer": pa.repeat(tile["layer"][0], len(nodes)), "node": nodes, **columns})
+
+
+def _arcs(edges: pa.Table, *more_nodes: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A tile's nodes in order, and its edges in both directions as indices into them."""
-    nodes = pc.unique(pa.chunked_array([*edges["low"].chunks, *edges["high"].chunks])).sort()
+    chunks = [c for names in (edges["low"], edges["high"], *more_nodes) for c in names.chunks]
+    nodes = pc.unique(pa.chunked_array(chunks, edges["low"].type)).sort()
     low, high = _indices(edges["low"], nodes), _indices(edges["high"], nodes)
     return nodes, np.concatenate([low, high]), np.concatenate([high, low])
 

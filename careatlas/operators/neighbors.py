@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.kernels import block_neighbors, curve_positions
 from careatlas.operators.scans import OrderedGroups, Scan
+from careatlas.session import shuffle_partitions
 
 CURVES = 6
 BLOCK_POINTS = 1024
 SEED = 1
 
+_BLOCK = ("space", "curve", "block")
+_FOUND_SCHEMA = "space STRING, node STRING, found ARRAY<STRUCT<distance DOUBLE, neighbor STRING>>"
+
 
 def nearest_neighbors(points: DataFrame, dimensions: int, count: int) -> DataFrame:
     """Per ``space`` and ``node``: ``count`` rows of ``neighbor``, ``rank`` and true ``distance``.
@@ -51,10 +55,9 @@ def nearest_neighbors(points: DataFrame, dimensions: int, count: int) -> DataFra
             "node",
             "point",
         )
-        .groupBy("space", "curve", "block")
-        .applyInArrow(
-            search, "space STRING, node STRING, found ARRAY<STRUCT<distance DOUBLE, neighbor STRING>>"
-        )
+        .repartition(shuffle_partitions(points.sparkSession), *_BLOCK)
+        .groupBy(*_BLOCK)
+        .applyInArrow(search, _FOUND_SCHEMA)
         .groupBy("space", "node")
         .agg(F.expr(best).alias("best"))
         .selectExpr("space", "node", "posexplode(best) AS (index, found)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.kernels import tile_routes
-from careatlas.operators.tiles import Tiles
+from careatlas.operators.tiles import NODE, Tiles
 from careatlas.sources.scratch import materialize
 
 _LABEL_SCHEMA = "layer STRING, node STRING, distance BIGINT, source STRING"
@@ -15,30 +15,31 @@ _LABEL_SCHEMA = "layer STRING, node STRING, distance BIGINT, source STRING"
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``layer`` and reachable ``node``: the nearest ``source`` and the ``distance`` to it.
 
-    ``sources`` has ``layer`` and ``node``; each layer is a search of its own over the same edges
-    (``low``, ``high`` and a positive whole ``length``). Ties go to the smaller source.
+    ``sources`` has ``layer`` and ``node``. ``edges`` has ``layer``, ``low``, ``high`` and a
+    positive whole ``length``. Ties go to the smaller source.
 
     Every tile finds its shortest routes from what it knows. Then the tiles exchange the best route
     of each shared node, until they all agree on them.
     """
     tiles = Tiles.of(edges)
-    members = materialize(tiles.members().drop("degree"))
-    shared = members.where("tile_count > 1").select("node", "tile_count").distinct()
-    starts = materialize(sources.selectExpr("layer", "node", "0L AS distance", "node AS source"))
-    route = F.struct("distance", "source")
+    starts = sources.selectExpr(*NODE, "0L AS distance", "node AS source")
+    found = tiles.apply(tiles.place(starts), tile_routes, _LABEL_SCHEMA)
+    if not tiles.is_split:
+        return found
 
-    known = starts
+    shared = tiles.members.where("tile_count > 1").select(*NODE, "tile_count").distinct()
     while True:
-        found = tiles.apply(known.join(members, "node"), tile_routes, _LABEL_SCHEMA)
-        if not tiles.is_split:
-            break
         found = materialize(found)
         exchanged = materialize(
-            found.join(shared, "node")
-            .groupBy("layer", "node", "tile_count")
-            .agg(F.min(route).alias("best"), F.max(route).alias("worst"), F.count("*").alias("tiles"))
+            found.join(shared, NODE)
+            .groupBy(*NODE, "tile_count")
+            .agg(
+                F.expr("min(struct(distance, source)) AS best"),
+                F.expr("max(struct(distance, source)) AS worst"),
+                F.expr("count(*) AS tiles_reached"),
+            )
         )
-        if exchanged.where("best < worst OR tiles < tile_count").isEmpty():
-            break
-        known = starts.unionByName(exchanged.select("layer", "node", "best.*"))
-    return found.unionByName(starts).distinct()
+        if exchanged.where("best < worst OR tiles_reached < tile_count").isEmpty():
+            return found.unionByName(starts).distinct()
+        known = starts.unionByName(exchanged.select(*NODE, "best.*"))
+        found = tiles.apply(tiles.place(known), tile_routes, _LABEL_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import null_safe_join
-from careatlas.session import rows_per_task
+from careatlas.session import rows_per_task, shuffle_partitions
 from careatlas.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -65,16 +65,18 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Store the rows, find the groups that are too large for one task and slice those."""
         rows = materialize(rows)
-        large = rows.groupBy(*group).count().where(f"count > {rows_per_task(rows.sparkSession)}")
-        if large.isEmpty():
+        limit = rows_per_task(rows.sparkSession)
+        large = rows.groupBy(*group).count().where(f"count > {limit}")
+        if rows.count() <= limit or large.isEmpty():
             return cls(group, order, rows, None)
         large = materialize(large)
+        slices = shuffle_partitions(rows.sparkSession)
         # Range boundaries come from a sample, so the slices are stored to keep them fixed.
         sliced = materialize(
             null_safe_join(rows, large, group, "left_semi")
-            .repartitionByRange(*group, *order)
+            .repartitionByRange(slices, *group, *order)
             .withColumn(_SLICE, F.spark_partition_id())
-        )
+        ).repartitionById(slices, _SLICE)
         return cls(group, order, null_safe_join(rows, large, group, "left_anti"), sliced)
 
     def scan(self, **scans: Scan) -> OrderedGroups:

@@ -13,63 +13,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.kernels import tile_balance
-from careatlas.operators.tiles import Tiles
+from careatlas.operators.tiles import NODE, Tiles
 from careatlas.sources.scratch import materialize
 
 TOLERANCE = 1e-10
 
 # Values are raised by this much while solving, so a node that no value reaches stands out at 0.
 _LIFT = 1.0
-_BALANCE_SCHEMA = "node STRING, is_shared BOOLEAN, value DOUBLE, neighbor_sum DOUBLE"
+_BALANCE_SCHEMA = "layer STRING, node STRING, is_shared BOOLEAN, value DOUBLE, neighbor_sum DOUBLE"
 
 
 def smooth_over_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``smoothed`` to rows with a unique ``node`` and a non-negative or null ``value``.
+    """Add ``smoothed`` to one row per ``layer`` and ``node`` with a non-negative or null ``value``.
 
     A node without edges keeps its value, and one that no chain links to a value stays null.
     """
     tiles = Tiles.of(edges)
-    members = materialize(
-        tiles.members()
-        .join(nodes.select("node", "value"), "node", "left")
-        .selectExpr(
-            "tile",
-            "node",
-            "tile_count > 1 AS is_shared",
-            "double(degree) * if(value IS NULL, 1, 2) AS weight",
-            f"double(degree) * coalesce(value + {_LIFT}, 0) AS load",
-        )
-    )
-    at_shared = _solve_shared_nodes(tiles, members) if tiles.is_split else None
+    anchors = tiles.place(nodes.selectExpr(*NODE, f"value + {_LIFT} AS anchor"))
+    at_shared = None
+    if tiles.is_split:
+        anchors = materialize(anchors)
+        at_shared = _solve_shared_nodes(tiles, anchors)
     solved = (
-        _balance(tiles, members, at_shared)
+        _balance(tiles, anchors, at_shared)
         .where(f"value > {_LIFT} / 2")
-        .groupBy("node")
+        .groupBy(NODE)
         .agg((F.max("value") - _LIFT).alias("smoothed"))
     )
-    return nodes.join(solved, "node", "left").withColumn("smoothed", F.coalesce("smoothed", "value"))
+    return nodes.join(solved, NODE, "left").withColumn("smoothed", F.coalesce("smoothed", "value"))
 
 
-def _balance(tiles: Tiles, members: DataFrame, at_shared: DataFrame | None) -> DataFrame:
+def _balance(tiles: Tiles, anchors: DataFrame, at_shared: DataFrame | None) -> DataFrame:
     """Solve every tile with the shared nodes held at the given values, or else at 0."""
-    placed = members.withColumn("value", F.lit(0.0))
+    placed = anchors.withColumn("value", F.lit(0.0))
     if at_shared is not None:
-        held = members.where("is_shared").join(at_shared, "node")
-        placed = placed.where("NOT is_shared").unionByName(held)
+        held = anchors.where("tile_count > 1").join(at_shared, NODE)
+        placed = placed.where("tile_count = 1").unionByName(held)
     return tiles.apply(placed, tile_balance, _BALANCE_SCHEMA)
 
 
-def _solve_shared_nodes(tiles: Tiles, members: DataFrame) -> DataFrame:
+def _solve_shared_nodes(tiles: Tiles, anchors: DataFrame) -> DataFrame:
     def neighbor_sums(balanced: DataFrame) -> DataFrame:
-        return balanced.where("is_shared").groupBy("node").agg(F.sum("neighbor_sum").alias("pull"))
+        return balanced.where("is_shared").groupBy(NODE).agg(F.sum("neighbor_sum").alias("pull"))
 
-    unloaded = members.withColumn("load", F.lit(0.0))
+    unloaded = anchors.withColumn("anchor", F.col("anchor") * 0)
     state = materialize(
-        members.where("is_shared")
-        .select("node", "weight", "load")
+        anchors.where("tile_count > 1")
+        .select(*NODE, "anchor", "degree")
         .distinct()
-        .join(neighbor_sums(_balance(tiles, members, None)), "node")
-        .selectExpr("node", "weight", "0D AS value", "load + pull AS residual", "0D AS direction")
+        .join(neighbor_sums(_balance(tiles, anchors, None)), NODE)
+        .selectExpr(
+            *NODE,
+            "double(degree) * if(anchor IS NULL, 1, 2) AS weight",
+            "degree * coalesce(anchor, 0) + pull AS residual",
+            "0D AS value",
+            "0D AS direction",
+        )
     )
     earlier_energy = float("inf")
     while True:
@@ -78,12 +77,12 @@ def _solve_shared_nodes(tiles: Tiles, members: DataFrame) -> DataFrame:
             f"max(abs(residual) / weight / greatest(value, {_LIFT}))",
         ).first()
         if not (error or 0) > TOLERANCE:
-            return state.select("node", "value")
+            return state.select(*NODE, "value")
         carried_on = F.col("direction") * (energy / earlier_energy)
         state = state.withColumn("direction", F.expr("residual / weight") + carried_on)
-        moved = _balance(tiles, unloaded, state.selectExpr("node", "direction AS value"))
+        moved = _balance(tiles, unloaded, state.selectExpr(*NODE, "direction AS value"))
         state = materialize(
-            state.join(neighbor_sums(moved), "node").selectExpr(
+            state.join(neighbor_sums(moved), NODE).selectExpr(
                 *state.columns, "weight * direction - pull AS effect"
             )
         )

@@ -1,9 +1,12 @@
 """Undirected graphs cut into tiles of bounded size.
 
 Passing messages edge by edge takes one shuffle per hop. A task can instead work through a whole
-tile at once, so that only the nodes shared between tiles need messages. Tiles are ranges of the
-sorted edges: nodes with similar names, such as the counties of a state, stay together, and the
-edges of a node with very many neighbors are spread over several tiles.
+tile at once, so that only the nodes shared between tiles need messages.
+
+A graph comes in layers that are independent of each other, such as one per release or state, and no
+tile spans two of them. A layer that is too large for one tile is cut into ranges of its sorted
+edges: nodes with similar names, such as the counties of a state, stay together, and the edges of a
+node with very many neighbors are spread over several tiles.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,13 +23,16 @@ from pyspark.sql import functions as F
 from careatlas.session import rows_per_task
 from careatlas.sources.scratch import materialize
 
+NODE = ["layer", "node"]
+TILE = ["layer", "tile"]
+
 # An edge is handled as two array entries, so a task can take more of them than it can rows.
 EDGES_PER_ROW = 5
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """Distinct edges, given by their text nodes ``low`` < ``high``, each with its ``tile``."""
+    """Distinct edges, each with its ``layer``, text nodes ``low`` < ``high`` and ``tile``."""
 
     edges: DataFrame
     is_split: bool
@@ -34,29 +41,37 @@ class Tiles:
     def of(cls, edges: DataFrame) -> Tiles:
         """Count the edges and cut them into as many tiles as their number calls for."""
         edges = materialize(edges)
-        count = math.ceil(edges.count() / (EDGES_PER_ROW * rows_per_task(edges.sparkSession)))
-        if count <= 1:
+        limit = EDGES_PER_ROW * rows_per_task(edges.sparkSession)
+        largest, total = edges.groupBy("layer").count().agg(F.max("count"), F.sum("count")).first()
+        if (largest or 0) <= limit:
             return cls(edges.withColumn("tile", F.lit(0)), is_split=False)
-        ranges = edges.repartitionByRange(count, "high", "low")
+        ranges = edges.repartitionByRange(math.ceil(total / limit), "layer", "high", "low")
         return cls(materialize(ranges.withColumn("tile", F.spark_partition_id())), is_split=True)
 
+    @cached_property
     def members(self) -> DataFrame:
-        """One row per tile and ``node`` of it, with the node's whole ``degree`` and ``tile_count``."""
-        same_node = Window.partitionBy("node")
-        return (
-            self.edges.selectExpr("tile", "explode(array(low, high)) AS node")
-            .groupBy("tile", "node")
+        """One row per tile and ``node``, with the node's whole ``degree`` and ``tile_count``."""
+        same_node = Window.partitionBy(NODE)
+        return materialize(
+            self.edges.selectExpr(*TILE, "explode(array(low, high)) AS node")
+            .groupBy(*TILE, "node")
             .count()
             .select(
-                "tile",
+                *TILE,
                 "node",
                 F.sum("count").over(same_node).alias("degree"),
                 F.count("*").over(same_node).alias("tile_count"),
             )
         )
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every ``tile`` that has its node, adding the node's ``tile_count``."""
+        if self.is_split:
+            return rows.join(self.members, NODE)
+        return rows.withColumns({"tile": F.lit(0), "tile_count": F.lit(1)})
+
     def apply(
-        self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, placed: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Run a kernel on each tile, given the rows with that ``tile`` and the tile's edges."""
-        return rows.groupBy("tile").cogroup(self.edges.groupBy("tile")).applyInArrow(kernel, schema)
+        """Run a kernel on each tile, given the rows placed in it and its edges."""
+        return placed.groupBy(TILE).cogroup(self.edges.groupBy(TILE)).applyInArrow(kernel, schema)

@@ -1,9 +1,5 @@
--- uses: county_figures
-WITH steps AS (
-    SELECT release_year AS from_release, lead(release_year) OVER (ORDER BY release_year) AS to_release
-    FROM (SELECT DISTINCT release_year FROM county_figures)
-    QUALIFY to_release IS NOT NULL
-), banded AS (
+-- uses: county_figures, release_steps
+WITH banded AS (
     SELECT county_fips_code, release_year,
            CASE WHEN density >= 20 THEN 'high' WHEN density >= 10 THEN 'middle'
                 WHEN density > 0 THEN 'low' WHEN density = 0 THEN 'none' ELSE 'unknown' END AS band
@@ -11,8 +7,8 @@ WITH steps AS (
 ), moves AS (
     SELECT from_release, to_release, coalesce(a.band, 'absent') AS from_band,
            coalesce(b.band, 'absent') AS to_band, count(*) AS counties
-    FROM (FROM steps JOIN banded ON release_year = from_release) AS a
-    FULL JOIN (FROM steps JOIN banded ON release_year = to_release) AS b
+    FROM (FROM release_steps JOIN banded ON release_year = from_release) AS a
+    FULL JOIN (FROM release_steps JOIN banded ON release_year = to_release) AS b
         USING (from_release, to_release, county_fips_code)
     GROUP BY ALL
 )

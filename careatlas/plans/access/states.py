@@ -10,10 +10,15 @@ from careatlas.operators.distributions import distribution, median
 from careatlas.operators.joins import with_summary
 from careatlas.plans.warehouse.panel import read_panel
 from careatlas.sources.tables import write_table
-from careatlas.vocabulary import PROVIDER_MEASURES, RELEASE, SHORTAGE_DENSITY, STATE
+from careatlas.vocabulary import (
+    HIGH_POVERTY_PERCENT,
+    PROVIDER_MEASURES,
+    RELEASE,
+    SHORTAGE_DENSITY,
+    STATE,
+)
 
 AREA = (RELEASE, "area_level", STATE)
-HIGH_POVERTY_PERCENT = 20
 PROVIDER_SHARES = dict(zip(("md_share", "do_share", "np_share", "pa_share"), PROVIDER_MEASURES))
 
 # The dashboard's filters, each with the group that a county falls into.

@@ -5,10 +5,20 @@ The windows here are per county, which has at most one panel row per release.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures, read_panel, release_labels
+from careatlas.functions.rates import per_10k, providers_fully_reported
+from careatlas.plans.access.states import in_state_and_nation
+from careatlas.plans.warehouse.panel import (
+    MOMENTS,
+    PANEL_KEY,
+    STEP,
+    across_releases,
+    read_figures,
+    read_panel,
+    release_labels,
+)
 from careatlas.vocabulary import CATEGORY_MEASURES, COUNTY, RELEASE, SHORTAGE_DENSITY, STATE
 
 TRENDS = {
@@ -62,9 +72,11 @@ def find_facility_losses(panel: DataFrame) -> DataFrame:
 
 def find_shortage_spells(panel: DataFrame) -> DataFrame:
     """Each county's unbroken runs of releases in shortage. A missing row or density ends a run."""
+    releases = release_labels(panel)
+    release_number = F.array_position(F.lit(releases).cast("array<string>"), F.col(RELEASE))
     return (
-        _with_release_number(panel)
-        .where(f"density < {SHORTAGE_DENSITY}")
+        panel.where(f"density < {SHORTAGE_DENSITY}")
+        .withColumn("release_number", release_number)
         .selectExpr("*", f"release_number - row_number() {_IN_TIME} AS spell")
         .groupBy(COUNTY, "spell")
         .agg(
@@ -72,7 +84,7 @@ def find_shortage_spells(panel: DataFrame) -> DataFrame:
             F.max(RELEASE).alias("last_release"),
             F.count("*").cast("int").alias("release_count"),
             F.min("density").alias("lowest_density"),
-            F.expr("bool_or(release_number = size(releases)) AS ongoing"),
+            F.expr(f"max(release_number) = {len(releases)} AS ongoing"),
         )
         .drop("spell")
     )
@@ -87,39 +99,62 @@ def count_band_transitions(panel: DataFrame) -> DataFrame:
         .when(F.col("density") < AMPLE_DENSITY, "middle")
         .otherwise("high")
     )
-    # A row gives the step out of its release, and the step into it if the county was absent before.
-    steps = """inline(array(
-        struct(release_number AS step, band AS from_band, if(stays, next_band, 'absent') AS to_band),
-        struct(if(stayed, NULL, release_number - 1) AS step, 'absent' AS from_band, band AS to_band)
-    ))"""
     same_start = Window.partitionBy("from_release", "from_band")
     return (
-        _with_release_number(panel)
-        .withColumn("band", band)
-        .selectExpr(
-            "*",
-            f"lead(band) {_IN_TIME} AS next_band",
-            f"lead(release_number) {_IN_TIME} = release_number + 1 AS stays",
-            f"lag(release_number) {_IN_TIME} = release_number - 1 AS stayed",
-        )
-        .selectExpr("releases", steps)
-        .where("step >= 1 AND step < size(releases)")
-        .groupBy(
-            F.expr("get(releases, step - 1)").alias("from_release"),
-            F.expr("get(releases, step)").alias("to_release"),
-            "from_band",
-            "to_band",
-        )
+        across_releases(panel.withColumn("band", band), ["band"])
+        .withColumnsRenamed({"band_before": "from_band", "band_after": "to_band"})
+        .fillna("absent", ["from_band", "to_band"])
+        .groupBy(*STEP, "from_band", "to_band")
         .agg(F.count("*").alias("counties"))
         .withColumn("band_share", F.col("counties") / F.sum("counties").over(same_start))
     )
 
 
-def _with_release_number(panel: DataFrame) -> DataFrame:
-    """Add the list of the panel's ``releases`` and each row's place in it, from 1."""
-    releases = F.lit(release_labels(panel)).cast("array<string>")
-    number = F.array_position(releases, F.col(RELEASE)).cast("int")
-    return panel.withColumns({"releases": releases, "release_number": number})
+def explain_density_change(panel: DataFrame) -> DataFrame:
+    """Split each state's and the nation's change in providers per 10,000 into three effects.
+
+    The supply and population effects are Das Gupta's decomposition of a rate, over the counties
+    that report all professions in both releases. The reporting effect is the rest: it comes from
+    counties that appear, vanish or leave a profession out. The three add up to the change.
+    """
+    counties = panel.withColumns(
+        {
+            "population": F.expr("nullif(population, 0)"),
+            "providers": F.expr("if(population > 0, providers, NULL)"),
+            "complete": providers_fully_reported() & (F.col("population") > 0),
+        }
+    )
+    comparable = "complete_before AND complete_after"
+    amounts = [f"{name}_{moment}" for name in ("providers", "population") for moment in MOMENTS]
+
+    def rate(supply: str, residents: str) -> Column:
+        return per_10k(f"same_providers_{supply}", f"same_population_{residents}")
+
+    supply_effect = sum(rate("after", moment) - rate("before", moment) for moment in MOMENTS) / 2
+    people_effect = sum(rate(moment, "after") - rate(moment, "before") for moment in MOMENTS) / 2
+    rest = "per_10k_after - per_10k_before - supply_effect - population_effect"
+    return (
+        across_releases(counties, [STATE, "providers", "population", "complete"])
+        .withColumn(STATE, F.coalesce(f"{STATE}_before", f"{STATE}_after"))
+        .withColumn("population", F.coalesce("population_before", "population_after"))
+        .transform(in_state_and_nation)
+        .groupBy(*STEP, "area_level", STATE)
+        .agg(
+            F.expr(f"count_if({comparable}) AS compared"),
+            *[F.expr(f"sum({name}) AS {name}") for name in amounts],
+            *[F.expr(f"sum(if({comparable}, {name}, NULL)) AS same_{name}") for name in amounts],
+        )
+        .select(
+            *STEP,
+            "area_level",
+            STATE,
+            "compared",
+            *[per_10k(f"providers_{m}", f"population_{m}").alias(f"per_10k_{m}") for m in MOMENTS],
+            F.zeroifnull(supply_effect).alias("supply_effect"),
+            F.zeroifnull(people_effect).alias("population_effect"),
+        )
+        .withColumn("reporting_effect", F.expr(rest))
+    )
 
 
 def county_access_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +175,8 @@ def shortage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the counties that move between levels of access from one release to the next."""
     return count_band_transitions(read_figures(spark, data_dir))
+
+
+def density_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a state's provider density moved with supply, population or mere reporting."""
+    return explain_density_change(read_panel(spark, data_dir))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import number, text_at
+from careatlas.functions.cells import cell_text_sql, number_sql
 from careatlas.operators.frames import computed_once
 from careatlas.operators.joins import balanced_join
 from careatlas.sources.archive import LineArchive, measure_cells, with_slots
@@ -39,24 +39,16 @@ def fill_from_other_years(archive: LineArchive) -> DataFrame:
 
     The years are tried in the release's order of preference, and no others are used.
     """
-    most_years = archive.files.selectExpr("max(size(year_suffixes))").first()[0] or 0
-    ranks = range(1, max(most_years, 2))
-    choices = {rank: f"get(choices, {rank})" for rank in ranks}
-    used_year = " ".join(f"WHEN value_{r} IS NOT NULL THEN {choices[r]}.data_year" for r in ranks)
+    cells = "transform(choices, choice -> get(cells, choice.position - 1))"
+    texts = f"transform({cells}, c -> {cell_text_sql('c')})"
+    offers = f"""zip_with(choices, {texts}, (choice, t) ->
+        struct(choice.data_year AS used_year, {number_sql("t")} AS filled_value))"""
+    first_number = f"get(filter({offers}, offer -> offer.filled_value IS NOT NULL), 0)"
     return (
         computed_once(measure_cells(archive.data_lines()), "value")
         .where("value IS NULL")
-        .withColumns({f"text_{r}": text_at("cells", f"{choices[r]}.position") for r in ranks})
-        .withColumns({f"value_{rank}": number(f"text_{rank}") for rank in ranks})
-        .selectExpr(
-            "line_id",
-            RELEASE,
-            KEY,
-            "measure_name",
-            "data_year AS wanted_year",
-            f"CASE {used_year} END AS used_year",
-            f"coalesce({', '.join(f'value_{rank}' for rank in ranks)}) AS filled_value",
-        )
+        .withColumn("fill", F.expr(first_number))
+        .selectExpr("line_id", RELEASE, KEY, "measure_name", "data_year AS wanted_year", "fill.*")
     )
 
 

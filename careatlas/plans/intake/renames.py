@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import split_cells, text_at
-from careatlas.operators.frames import computed_once
+from careatlas.functions.cells import cell_text_sql
 from careatlas.plans.intake.headers import successive_files
-from careatlas.sources.archive import LineArchive
+from careatlas.sources.archive import LineArchive, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
 from careatlas.vocabulary import KEY, RELEASE
@@ -22,67 +21,75 @@ SIDES = {"old": "NOT is_new", "new": "is_new"}
 
 
 def match_renamed_columns(
-    archive: LineArchive, min_compared: int = 10, min_agreement_percent: int = 70
+    archive: LineArchive, min_compared: int = 10, min_percent: int = 70
 ) -> DataFrame:
-    """Dropped and added columns of successive files that agree for most counties.
+    """Dropped and added columns of successive files that agree for ``min_percent`` of counties.
 
     Only columns of the same data year, or without one, are compared. A county counts if both its
     cells are filled and not both 0, since sparse columns agree on zeros by chance.
     """
-    pairs = materialize(successive_files(archive.usable_files()).drop("previous_release"))
-    columns = materialize(_unshared_columns(archive.files, pairs))
-    lines = _lines_side_by_side(archive, pairs)
-    candidates = _candidates(lines, columns).where(
-        f"100 * agreeing >= {min_agreement_percent} * greatest(least_compared, {min_compared})"
+    columns = materialize(_unshared_columns(archive))
+    counties = materialize(_texts_side_by_side(archive, columns))
+    candidates = _candidates(counties, columns).where(
+        f"100 * agreeing >= {min_percent} * greatest(least_compared, {min_compared})"
     )
+    counts = "old NOT IN ('', '.') AND new NOT IN ('', '.') AND NOT (old = '0' AND new = '0')"
     return (
-        lines.join(F.broadcast(candidates), PAIR)
-        .withColumns({side: text_at(f"{side}_cells", f"{side}_position") for side in SIDES})
+        counties.join(F.broadcast(candidates), PAIR)
+        .withColumns({side: F.get(f"{side}_texts", f"{side}_slot") for side in SIDES})
         .groupBy(*PAIR, "old_name", "new_name", "agreeing")
-        .agg(
-            F.expr("""count_if(old NOT IN ('', '.') AND new NOT IN ('', '.')
-                               AND NOT (old = '0' AND new = '0')) AS compared""")
-        )
-        .where(f"compared >= {min_compared} AND 100 * agreeing >= {min_agreement_percent} * compared")
+        .agg(F.expr(f"count_if({counts}) AS compared"))
+        .where(f"compared >= {min_compared} AND 100 * agreeing >= {min_percent} * compared")
         .select(*PAIR, "old_name", "new_name", "compared", "agreeing")
     )
 
 
-def _unshared_columns(files: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The columns that only one file of a pair has, if the other has such columns of that year."""
+def _unshared_columns(archive: LineArchive) -> DataFrame:
+    """The columns that only one file of a pair has, if the other has such columns of that year.
+
+    ``slot`` numbers them from 0 within their file and pair.
+    """
     same_name = Window.partitionBy(*PAIR, "column_name")
     same_year = Window.partitionBy(*PAIR, "data_year")
+    in_file = Window.partitionBy(*PAIR, "is_new").orderBy("position")
+    on_both_sides = F.min("is_new").over(same_year) < F.max("is_new").over(same_year)
     return (
-        pairs.join(header_columns(files).drop(*PAIR), "file_id")
+        successive_files(archive.usable_files())
+        .join(header_columns(archive.files).drop(*PAIR), "file_id")
+        .repartition(*PAIR)
         .withColumn("files_with_name", F.count("*").over(same_name))
         .where("files_with_name = 1")
-        .withColumn("has_partner", F.min("is_new").over(same_year) < F.max("is_new").over(same_year))
+        .withColumn("has_partner", on_both_sides)
         .where("has_partner")
-        .selectExpr(*PAIR, "is_new", "column_name", "position", "coalesce(data_year, 0) AS data_year")
+        .withColumn("slot", F.row_number().over(in_file) - 1)
+        .fillna(0, "data_year")
+        .select(*PAIR, "file_id", "is_new", "column_name", "position", "slot", "data_year")
     )
 
 
-def _lines_side_by_side(archive: LineArchive, pairs: DataFrame) -> DataFrame:
-    """Per pair and key that both files have: the cells of the key's last line in each."""
-    last_lines = materialize(
-        archive.data_lines()
-        .where(f"{KEY} IS NOT NULL")
-        .select("file_id", KEY, "line_id", "line_text")
-        .join(F.broadcast(pairs), "file_id")
+def _texts_side_by_side(archive: LineArchive, columns: DataFrame) -> DataFrame:
+    """Per pair and key that both files have: the texts, by slot, of the key's last line in each."""
+    wanted = columns.groupBy("file_id", *PAIR, "is_new").agg(
+        F.sort_array(F.collect_list("position")).alias("positions")
+    )
+    cells = "transform(positions, position -> get(cells, position - 1))"
+    return (
+        with_cells(archive.data_lines().where(f"{KEY} IS NOT NULL"))
+        .select("file_id", KEY, "line_id", "cells")
+        .join(F.broadcast(wanted), "file_id")
+        .withColumn("texts", F.expr(f"transform({cells}, cell -> {cell_text_sql('cell')})"))
         .groupBy(*PAIR, KEY)
         .agg(
             *[
-                F.expr(f"max_by(line_text, line_id) FILTER (WHERE {is_side}) AS {side}_line")
+                F.expr(f"max_by(texts, line_id) FILTER (WHERE {is_side}) AS {side}_texts")
                 for side, is_side in SIDES.items()
             ]
         )
         .dropna()
     )
-    cells = {f"{side}_cells": split_cells(f"{side}_line") for side in SIDES}
-    return computed_once(last_lines.withColumns(cells), *cells)
 
 
-def _candidates(lines: DataFrame, columns: DataFrame) -> DataFrame:
+def _candidates(counties: DataFrame, columns: DataFrame) -> DataFrame:
     """The column pairs that agree anywhere; their number is bounded by the widths of the headers.
 
     Agreements come from an equi-join on county and text, so unrelated columns never meet.
@@ -91,36 +98,34 @@ def _candidates(lines: DataFrame, columns: DataFrame) -> DataFrame:
 
     def side_cells(side: str) -> DataFrame:
         return (
-            lines.join(F.broadcast(columns.where(SIDES[side])), PAIR)
-            .withColumn("text", text_at(f"{side}_cells", "position"))
-            .withColumnsRenamed({"position": f"{side}_position", "column_name": f"{side}_name"})
-            .transform(computed_once, "text")
+            counties.join(F.broadcast(columns.where(SIDES[side])), PAIR)
+            .withColumn("text", F.get(f"{side}_texts", "slot"))
+            .withColumnsRenamed({"slot": f"{side}_slot", "column_name": f"{side}_name"})
         )
 
     def telling_cells(side: str) -> DataFrame:
         telling = side_cells(side).where("text NOT IN ('', '.', '0')")
-        return telling.select(*PAIR, KEY, "data_year", "text", f"{side}_position")
+        return telling.select(*PAIR, KEY, "data_year", "text", f"{side}_slot")
 
     def fill(side: str) -> DataFrame:
         return (
             side_cells(side)
-            .groupBy(*PAIR, f"{side}_position", f"{side}_name")
+            .groupBy(*PAIR, f"{side}_slot", f"{side}_name")
             .agg(
                 F.expr(f"count_if(text NOT IN ('', '.', '0')) AS {side}_telling"),
                 F.expr(f"count_if(text IS NULL OR text IN ('', '.')) AS {side}_missing"),
             )
         )
 
+    least_compared = "greatest(old_telling - new_missing, new_telling - old_missing)"
     return (
         telling_cells("old")
-        .join(telling_cells("new").hint("merge"), [*PAIR, KEY, "data_year", "text"])
-        .groupBy(*PAIR, "old_position", "new_position")
+        .join(telling_cells("new").hint("merge"), [KEY, "text", "data_year", *PAIR])
+        .groupBy(*PAIR, "old_slot", "new_slot")
         .agg(F.count("*").alias("agreeing"))
-        .join(fill("old"), [*PAIR, "old_position"])
-        .join(fill("new"), [*PAIR, "new_position"])
-        .withColumn(
-            "least_compared", F.expr("greatest(old_telling - new_missing, new_telling - old_missing)")
-        )
+        .join(fill("old"), [*PAIR, "old_slot"])
+        .join(fill("new"), [*PAIR, "new_slot"])
+        .withColumn("least_compared", F.expr(least_compared))
     )
 
 

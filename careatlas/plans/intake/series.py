@@ -10,14 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import number, split_cells, text_at
+from careatlas.functions.cells import cell_at, split_cells
 from careatlas.functions.rates import per_10k
-from careatlas.operators.frames import computed_once, small_frame
-from careatlas.sources.archive import LineArchive
+from careatlas.operators.frames import computed_once
+from careatlas.sources.archive import LineArchive, all_cells, read_cells, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import write_table
-from careatlas.vocabulary import COUNTY, MEASURE_VARIABLES, PROVIDER_MEASURES, RELEASE
+from careatlas.vocabulary import (
+    COUNTY,
+    DENSITY_MEASURES,
+    MEASURE_VARIABLES,
+    PROVIDER_MEASURES,
+    RELEASE,
+)
 
 SERIES = ("category", "base_name", "data_year")
 
@@ -29,52 +35,42 @@ def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFram
     county's lines of all releases are laid side by side and then unpivoted in place. Only counties
     that a file repeats are settled cell by cell, each cell by the last line with a number in it.
     """
-    slots = range(len(releases))
-    line_names = [f"line_{slot}" for slot in slots]
-
-    def by_release(column: str, name: str) -> dict[str, Column]:
-        return {
-            f"{name}_{slot}": F.when(F.col(RELEASE) == release, F.col(column))
-            for slot, release in enumerate(releases)
-        }
-
-    positions = (
-        header_columns(archive.files)
-        .where("data_year IS NOT NULL")
-        .groupBy(*SERIES)
-        .agg(*[F.max(column).alias(name) for name, column in by_release("position", "at").items()])
-    )
 
-    def unpivoted(rows: DataFrame) -> DataFrame:
-        cells = {f"cells_{slot}": split_cells(f"line_{slot}") for slot in slots}
-        values = {f"value_{slot}": number(f"text_{slot}") for slot in slots}
-        return (
-            computed_once(rows.withColumns(cells), *cells)
-            .join(F.broadcast(positions), "category")
-            .withColumns({f"text_{s}": text_at(f"cells_{s}", f"at_{s}") for s in slots})
-            .withColumns(values)
-            .transform(computed_once, *values)
-        )
+    def by_release(name: str, aggregate: str, condition: str = "true") -> list[Column]:
+        return [
+            F.expr(f"{aggregate} FILTER (WHERE slot = {n} AND {condition}) AS {name}_{n}")
+            for n in slots
+        ]
 
-    lines = archive.county_lines().withColumns(by_release("line_text", "line"))
+    slots = range(len(releases))
+    slot = F.array_position(F.lit(list(releases)), F.col(RELEASE)) - 1
+    dated = header_columns(archive.files).where("data_year IS NOT NULL").withColumn("slot", slot)
+    lines = archive.county_lines()
     side_by_side = materialize(
-        lines.groupBy(COUNTY, "category").agg(
-            *[F.max(name).alias(name) for name in line_names],
-            F.expr(" OR ".join(f"count({name}) > 1" for name in line_names)).alias("repeated"),
-        )
+        lines.withColumn("slot", slot)
+        .groupBy(COUNTY, "category")
+        .agg(*by_release("line", "max(line_text)"), *by_release("lines", "count(*)"))
+        .withColumn("repeated", F.greatest(*[f"lines_{n}" for n in slots]) > 1)
     )
-    repeated_counties = materialize(side_by_side.where("repeated").select(COUNTY, "category"))
+
+    repeated = materialize(side_by_side.where("repeated").select(COUNTY, "category"))
     settled = (
-        unpivoted(lines.join(repeated_counties, [COUNTY, "category"], "left_semi"))
+        all_cells(lines.join(repeated, [COUNTY, "category"], "left_semi"))
+        .join(F.broadcast(dated.drop("category")), ["file_id", "position"])
         .groupBy(COUNTY, *SERIES)
-        .agg(
-            *[
-                F.expr(f"max_by({name}, line_id) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-                for name in _value_names(releases)
-            ]
-        )
+        .agg(*by_release("value", "max_by(value, line_id)", "value IS NOT NULL"))
+    )
+
+    split = {f"cells_{n}": split_cells(f"line_{n}") for n in slots}
+    positions = dated.groupBy(*SERIES).agg(*by_release("at", "max(position)"))
+    return (
+        computed_once(side_by_side.where("NOT repeated").withColumns(split), *split)
+        .join(F.broadcast(positions), "category")
+        .transform(read_cells, {f"_{n}": cell_at(f"cells_{n}", f"at_{n}") for n in slots})
+        .transform(computed_once, *_value_names(releases))
+        .select(settled.columns)
+        .union(settled)
     )
-    return unpivoted(side_by_side.where("NOT repeated")).select(settled.columns).union(settled)
 
 
 def newest_values(archive: LineArchive) -> DataFrame:
@@ -129,31 +125,30 @@ def density_by_data_year(archive: LineArchive) -> DataFrame:
 
     Negative numbers are missing-value markers. The newest release wins, then the last line.
     """
-    needed = [*PROVIDER_MEASURES, "population"]
-    wanted = small_frame(
-        archive.files.sparkSession,
-        [(v.category, v.base_names[0], v.name) for v in MEASURE_VARIABLES if v.name in needed],
-        "category STRING, base_name STRING, measure_name STRING",
-    )
+    variables = [variable for variable in MEASURE_VARIABLES if variable.name in DENSITY_MEASURES]
+    own_positions = [
+        f"""max(position) FILTER (WHERE category = '{v.category}'
+                                    AND base_name = '{v.base_names[0]}') AS {v.name}_at"""
+        for v in variables
+    ]
     positions = (
         header_columns(archive.files)
-        .join(wanted, ["category", "base_name"])
         .groupBy("file_id", "data_year")
-        .pivot("measure_name", needed)
-        .max("position")
+        .agg(*map(F.expr, own_positions))
+        .dropna(how="all", subset=[f"{name}_at" for name in DENSITY_MEASURES])
     )
+    newest = [
+        f"max_by(value_{name}, ({RELEASE}, line_id)) FILTER (WHERE value_{name} >= 0) AS {name}"
+        for name in DENSITY_MEASURES
+    ]
     return (
         archive.county_lines()
+        .where(F.col("category").isin([variable.category for variable in variables]))
+        .transform(with_cells)
         .join(F.broadcast(positions), "file_id")
-        .withColumns({name: text_at("cells", name) for name in needed})
-        .withColumns({name: number(name) for name in needed})
+        .transform(read_cells, {f"_{m}": cell_at("cells", f"{m}_at") for m in DENSITY_MEASURES})
         .groupBy(COUNTY, "data_year")
-        .agg(
-            *[
-                F.expr(f"max_by({name}, ({RELEASE}, line_id)) FILTER (WHERE {name} >= 0) AS {name}")
-                for name in needed
-            ]
-        )
+        .agg(*map(F.expr, newest))
         .withColumn("providers", F.expr(" + ".join(PROVIDER_MEASURES)))
         .where("providers IS NOT NULL AND population > 0")
         .select(COUNTY, "data_year", "providers", "population")

@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.rates import per_10k, provider_total
 from careatlas.operators.scans import OrderedGroups, Scan
-from careatlas.plans.revisions.feed import (
-    DENSITY_MEASURES,
-    FIGURE,
-    STAMPED_VALUE,
-    read_revisions,
-    valid_revisions,
-)
+from careatlas.plans.revisions.feed import FIGURE, STAMPED_VALUE, read_revisions, valid_revisions
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures, with_places
 from careatlas.sources.tables import write_table
-from careatlas.vocabulary import RELEASE, STATE
+from careatlas.vocabulary import DENSITY_MEASURES, RELEASE, STATE
 
 QUARTER_ENDS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1))
 

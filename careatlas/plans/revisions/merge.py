@@ -14,7 +14,14 @@ from careatlas.plans.revisions.feed import (
     read_revisions,
 )
 from careatlas.plans.warehouse.areas import read_lookup
-from careatlas.plans.warehouse.panel import PANEL_KEY, PANEL_SCHEMA, read_panel, with_places, with_supply
+from careatlas.plans.warehouse.panel import (
+    PANEL_KEY,
+    PANEL_SCHEMA,
+    read_panel,
+    with_places,
+    with_supply,
+)
+from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
 from careatlas.sources.scratch import output_folder
 from careatlas.sources.upserts import UpsertTable
@@ -47,7 +54,19 @@ class RevisedPanel:
 
         A county and release that the panel lacks gets a new row, which is named from the lookup.
         """
-        quarantine_invalid(revisions, self._output_dir, batch)
+        changed = with_places(with_supply(self._changed_rows(revisions)), lookup)
+        side_by_side(
+            self._table.spark,
+            lambda: quarantine_invalid(revisions, self._output_dir, batch),
+            lambda: self._table.upsert(changed, self._table.next_version()),
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows; ``row_status`` tells the inserted and revised from the untouched."""
+        return self._table.read().drop("applied")
+
+    def _changed_rows(self, revisions: DataFrame) -> DataFrame:
+        # A county and release has at most one newest revision per measure to collect.
         arrived = (
             newest_revisions(revisions)
             .groupBy(*PANEL_KEY)
@@ -55,22 +74,18 @@ class RevisedPanel:
         )
         newest = f"""map_zip_with(coalesce(applied, {_NONE_APPLIED}), arrived,
                                   (measure, old, new) -> greatest(old, new))"""
-        changed = (
+        values = [
+            f"if(by_measure[{index}] IS NULL, {name}, by_measure[{index}].new_value) AS {name}"
+            for index, name in enumerate(MEASURES)
+        ]
+        status = "if(row_status IN ('untouched', 'revised'), 'revised', 'inserted')"
+        return (
             arrived.join(self._table.read(), list(PANEL_KEY), "left")
             .where("exists(map_keys(arrived), m -> applied[m] IS NULL OR applied[m] < arrived[m])")
             .withColumn("applied", F.expr(newest))
-            .selectExpr(
-                *PANEL_KEY,
-                *[f"if(applied['{m}'] IS NULL, {m}, applied['{m}'].new_value) AS {m}" for m in MEASURES],
-                "if(row_status IN ('untouched', 'revised'), 'revised', 'inserted') AS row_status",
-                "applied",
-            )
+            .withColumn("by_measure", F.expr(f"transform(array{MEASURES}, m -> applied[m])"))
+            .selectExpr(*PANEL_KEY, *values, f"{status} AS row_status", "applied")
         )
-        self._table.upsert(with_places(with_supply(changed), lookup), self._table.next_version())
-
-    def read(self) -> DataFrame:
-        """The current rows; ``row_status`` tells the inserted and revised from the untouched."""
-        return self._table.read().drop("applied")
 
 
 def merge_revisions(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.sources.tables import read_table
@@ -45,15 +45,10 @@ def neighborhoods(counties: DataFrame, borders: DataFrame) -> DataFrame:
     return own.unionByName(sent.withColumn("is_own", F.lit(False)))
 
 
-def node(code: str = COUNTY) -> Column:
-    """The name of a county within one release, for a graph that holds all releases side by side."""
-    return F.concat(RELEASE, code)
-
-
 def edges_among(counties: DataFrame, borders: DataFrame) -> DataFrame:
-    """Per release, the borders whose two counties both have a row, as edges between ``node`` names."""
+    """The borders whose two counties both have a row, in one ``layer`` per release."""
     return (
         borders.join(counties.selectExpr(f"{COUNTY} AS low", RELEASE), "low")
         .join(counties.selectExpr(f"{COUNTY} AS high", RELEASE), ["high", RELEASE])
-        .select(node("low").alias("low"), node("high").alias("high"))
+        .selectExpr(f"{RELEASE} AS layer", "low", "high")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from careatlas.functions.rates import RESIDENTS_PER_RATE
 from careatlas.operators.joins import with_summary
 from careatlas.operators.smoothing import smooth_over_graph
-from careatlas.plans.spatial.borders import edges_among, neighborhoods, node, read_borders
+from careatlas.plans.spatial.borders import edges_among, neighborhoods, read_borders
 from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures
 from careatlas.sources.scratch import materialize
-from careatlas.vocabulary import RELEASE
+from careatlas.vocabulary import COUNTY, RELEASE
 
 
 def share_providers(panel: DataFrame, borders: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def smooth_density(panel: DataFrame, borders: DataFrame) -> DataFrame:
     A county without a density takes its neighbors' mean, if any chain of them leads to a density.
     """
     counties = materialize(panel.select(*PANEL_KEY, "density"))
-    nodes = counties.withColumns({"node": node(), "value": F.col("density")})
+    nodes = counties.selectExpr("*", f"{RELEASE} AS layer", f"{COUNTY} AS node", "density AS value")
     ranges = counties.groupBy(RELEASE).agg(
         F.min("density").alias("lowest"), F.max("density").alias("highest")
     )

@@ -2,39 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careatlas.functions.rates import sum_or_zero
 from careatlas.operators.coverage import greedy_cover
 from careatlas.operators.frames import small_frame
 from careatlas.operators.routes import nearest_sources
 from careatlas.plans.spatial.borders import NEIGHBOR, neighborhoods, read_borders
-from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures
+from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, release_labels
 from careatlas.sources.scratch import materialize
 from careatlas.vocabulary import COUNTY, RELEASE
 
-SERVICES = ["fqhcs", "short_term_gen_hospitals", "psychiatrists"]
+HOSPITALS = "short_term_gen_hospitals"
+SERVICES = ("fqhcs", HOSPITALS, "psychiatrists")
 SITE_SCHEMA = f"pick_order INT, {COUNTY} STRING, newly_covered DOUBLE, still_uncovered DOUBLE"
 
 
-def nearest_care(panel: DataFrame, borders: DataFrame) -> DataFrame:
+def nearest_care(
+    panel: DataFrame, borders: DataFrame, services: Sequence[str] = SERVICES
+) -> DataFrame:
     """Per county, release and service: the nearest county by road that offers the service.
 
     Routes may pass through counties that the panel lacks. Distance and county are null if no
     route leads to the service.
     """
-    needs = (
-        materialize(panel.select(*PANEL_KEY, *SERVICES))
-        .unpivot(list(PANEL_KEY), SERVICES, "service", "offered")
-        .withColumns({"layer": F.concat_ws(" ", "service", RELEASE), "node": F.col(COUNTY)})
+    counties = materialize(panel.select(*PANEL_KEY, *services))
+    needs = counties.unpivot(list(PANEL_KEY), list(services), "service", "offered").withColumns(
+        {"layer": F.concat_ws(" ", "service", RELEASE), "node": F.col(COUNTY)}
+    )
+    layers = [" ".join(layer) for layer in product(services, release_labels(counties))]
+    roads = (
+        borders.where("road_km IS NOT NULL")
+        .withColumnRenamed("road_km", "length")
+        .withColumn("layer", F.explode(F.lit(layers).cast("array<string>")))
     )
-    roads = borders.where("road_km IS NOT NULL").withColumnRenamed("road_km", "length")
     routes = nearest_sources(needs.where("offered > 0"), roads)
     return needs.join(routes, ["layer", "node"], "left").selectExpr(
         *PANEL_KEY, "service", "distance AS distance_km", "source AS nearest_county"
     )
 
 
+def count_hospital_users(panel: DataFrame, borders: DataFrame) -> DataFrame:
+    """Per release and county with a general hospital: the residents who have none nearer.
+
+    ``visitors`` are those of them who live in other counties. With a single hospital, all of them
+    would have to travel farther if it closed. An unknown population counts as 0.
+    """
+    counties = materialize(panel.select(*PANEL_KEY, "population", "hospital_beds", HOSPITALS))
+    served = (
+        nearest_care(counties, borders, [HOSPITALS])
+        .join(counties, list(PANEL_KEY))
+        .groupBy(F.col("nearest_county").alias(COUNTY), RELEASE)
+        .agg(
+            F.count("*").alias("counties_served"),
+            sum_or_zero("population").alias("residents_served"),
+            sum_or_zero("if(distance_km > 0, population, 0)").alias("visitors"),
+            F.max("distance_km").alias("farthest_km"),
+        )
+    )
+    return served.join(counties, list(PANEL_KEY)).selectExpr(
+        *served.columns,
+        f"{HOSPITALS} AS hospitals",
+        "try_divide(1000 * hospital_beds, residents_served) AS beds_per_1000_served",
+    )
+
+
 def choose_sites(counties: DataFrame, borders: DataFrame, sites: int = 25) -> DataFrame:
     """Choose counties for new health centers, each time the one that covers the most residents.
 
@@ -63,6 +99,11 @@ def distance_to_nearest_care(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_care(read_figures(spark, data_dir), read_borders(spark, data_dir))
 
 
+def hospital_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many residents rely on each county's hospitals, and how far their beds stretch."""
+    return count_hospital_users(read_figures(spark, data_dir), read_borders(spark, data_dir))
+
+
 def site_new_health_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the 25 counties whose new health centers bring the most residents within reach."""
     return choose_sites(latest_release(read_figures(spark, data_dir)), read_borders(spark, data_dir))

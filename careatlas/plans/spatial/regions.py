@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from careatlas.functions.rates import per_10k
 from careatlas.operators.components import connected_components
 from careatlas.operators.joins import lookup_join
-from careatlas.plans.spatial.borders import NEIGHBOR, both_directions, edges_among, node, read_borders
+from careatlas.plans.spatial.borders import NEIGHBOR, both_directions, edges_among, read_borders
 from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, read_panel
 from careatlas.sources.scratch import materialize
-from careatlas.vocabulary import COUNTY, SHORTAGE_DENSITY, STATE
+from careatlas.vocabulary import COUNTY, RELEASE, SHORTAGE_DENSITY, STATE
 
 AREA_NEED_INDICATORS = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
 
@@ -29,18 +29,19 @@ def join_short_counties(panel: DataFrame, borders: DataFrame) -> DataFrame:
     short = materialize(
         panel.where(f"density < {SHORTAGE_DENSITY}").select(*PANEL_KEY, "population", "providers")
     )
+    linked = connected_components(edges_among(short, borders)).toDF(RELEASE, COUNTY, "region_code")
     members = materialize(
-        short.withColumn("node", node())
-        .join(connected_components(edges_among(short, borders)), "node", "left")
-        .select(*short.columns, F.coalesce("component", "node").alias("region"))
+        short.join(linked, list(PANEL_KEY), "left").withColumn(
+            "region_code", F.coalesce("region_code", COUNTY)
+        )
     )
-    regions = members.groupBy("region").agg(
-        F.min(COUNTY).alias("region_code"),
+    region = [RELEASE, "region_code"]
+    regions = members.groupBy(region).agg(
         F.count("*").alias("region_counties"),
         F.sum("population").alias("region_population"),
         F.sum("providers").alias("region_providers"),
     )
-    return lookup_join(members.select(*PANEL_KEY, "region"), regions, ["region"]).drop("region")
+    return lookup_join(members.select(COUNTY, *region), regions, region)
 
 
 def form_service_areas(
@@ -76,7 +77,7 @@ def form_service_areas(
         mergers = materialize(_best_partners(described, borders))
         if mergers.isEmpty():
             return described.select(*PANEL_KEY, STATE, "need", *areas.columns)
-        merged = connected_components(mergers).withColumnRenamed("node", "service_area")
+        merged = connected_components(mergers).selectExpr("node AS service_area", "component")
         members = materialize(
             members.join(merged, "service_area", "left")
             .withColumn("service_area", F.coalesce("component", "service_area"))
@@ -119,11 +120,15 @@ def _best_partners(members: DataFrame, borders: DataFrame) -> DataFrame:
         .join(both_directions(borders), COUNTY)
         .join(partners, [NEIGHBOR, STATE])
         .where("service_area <> partner")
-        .groupBy("service_area", "partner")
+        .groupBy(STATE, "service_area", "partner")
         .agg(F.round(F.expr(cost), 9).alias("cost"))
-        .groupBy("service_area")
+        .groupBy(STATE, "service_area")
         .agg(F.expr("min_by(partner, (cost, partner)) AS partner"))
-        .selectExpr("least(service_area, partner) AS low", "greatest(service_area, partner) AS high")
+        .selectExpr(
+            f"{STATE} AS layer",
+            "least(service_area, partner) AS low",
+            "greatest(service_area, partner) AS high",
+        )
         .distinct()
     )
 

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import balanced_join
-from careatlas.plans.warehouse.receipts import FileReport, ReleaseReport, write_receipt
+from careatlas.plans.warehouse.receipts import (
+    FileReport,
+    ReleaseReport,
+    void_receipt,
+    write_receipt,
+)
 from careatlas.session import concurrently
 from careatlas.sources.delivery import SourceFile, inspect_release, scan_file
-from careatlas.sources.files import literal_path
+from careatlas.sources.files import literal_path, size_in_bytes
 from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import raw_table_name, table_path, write_table
 from careatlas.vocabulary import KEY, MEASURE_VARIABLES, PLACE_COLUMNS, RELEASE, Release, Variable
@@ -91,7 +96,10 @@ def land_release(
     merged = merge_release(spark, delivery, release)
     if merged.rows is not None:
         table = raw_table_name(release.label)
+        void_receipt(spark, landing_dir, release.label)
         landed = write_table(merged.rows, landing_dir, table)
+        path = table_path(landing_dir, table)
+        log.info("%s has landed in %s, %d bytes", release.label, path, size_in_bytes(spark, path))
         if publish_dir:
             write_table(landed, publish_dir, table)
     write_receipt(spark, landing_dir, merged.report, run_id)

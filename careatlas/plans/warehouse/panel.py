@@ -6,14 +6,15 @@ the greatest plausible value of a county's rows, so repeated or reordered rows c
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.keys import has_county_code, padded_key
 from careatlas.functions.rates import density, plausible, provider_total
-from careatlas.operators.frames import union_by_name
+from careatlas.operators.frames import small_frame, union_by_name
 from careatlas.plans.warehouse.areas import counties, read_lookup
 from careatlas.plans.warehouse.staging import append_releases
 from careatlas.sources.scratch import output_folder
@@ -27,6 +28,9 @@ PANEL_COLUMNS = {
 }
 PANEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PANEL_COLUMNS.items())
 
+STEP = ("from_release", "to_release")
+MOMENTS = ("before", "after")
+
 
 def county_figures(raw_tables: Iterable[DataFrame]) -> DataFrame:
     """The panel without county name and state, for reports that need no lookup."""
@@ -61,6 +65,26 @@ def latest_release(panel: DataFrame) -> DataFrame:
     return panel.where(F.col(RELEASE).isin(release_labels(panel)[-1:]))
 
 
+def across_releases(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``STEP`` from a release to the next and county that has a row in either.
+
+    Each of the columns comes as ``<name>_before`` and ``<name>_after``, null if the row is lacking.
+    """
+    ends = [(release, *step) for step in pairwise(release_labels(panel)) for release in step]
+    schema = ", ".join(f"{name} STRING" for name in (RELEASE, *STEP))
+    return (
+        panel.join(F.broadcast(small_frame(panel.sparkSession, ends, schema)), RELEASE)
+        .groupBy(COUNTY, *STEP)
+        .agg(
+            *[
+                F.expr(f"max({name}) FILTER (WHERE {RELEASE} = {release}) AS {name}_{moment}")
+                for name in columns
+                for moment, release in zip(MOMENTS, STEP)
+            ]
+        )
+    )
+
+
 def read_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """``county_figures`` of the raw tables in a folder."""
     return county_figures(read_raw_tables(spark, data_dir).values())

@@ -55,6 +55,11 @@ def write_receipt(
     write_text(spark, _receipt_path(folder, report.release), receipt)
 
 
+def void_receipt(spark: SparkSession, folder: str, release: str) -> None:
+    """Withdraw a release's receipt, so that no run relies on a table that is being replaced."""
+    write_text(spark, _receipt_path(folder, release), "")
+
+
 def read_receipt(
     spark: SparkSession, folder: str, release: str, run_id: str | None = None
 ) -> ReleaseReport | None:

@@ -1,10 +1,10 @@
 -- The fact rows of the raw tables and of the delivered files, told apart by origin.
 -- DuckDB divides decimals as doubles, so the ratio is worked out in whole billionths.
--- uses: raw_rows, ingest_releases
+-- uses: raw_rows, landed_rows
 WITH landed AS (
     SELECT * EXCLUDE (st_name, st_name_abbrev, cnty_name, fips_st, fips_cnty)
     FROM (SELECT 'tables' AS origin, * FROM raw_rows
-          UNION ALL BY NAME SELECT 'files' AS origin, * FROM ingest_releases)
+          UNION ALL BY NAME SELECT 'files' AS origin, * FROM landed_rows)
 ), exact AS (
     SELECT origin, fips_st_cnty, release_year,
            try_cast(COLUMNS(* EXCLUDE (origin, fips_st_cnty, release_year))::VARCHAR AS DECIMAL(26, 9))

@@ -1,12 +1,12 @@
--- uses: file_intake_report, header_resolution, ingest_releases
+-- uses: file_intake_report, header_resolution, landed_rows
 WITH releases AS (
     SELECT release_year,
            count(*) FILTER (status = 'usable')::INT AS files_used,
            count(*) FILTER (status <> 'usable')::INT AS files_skipped
     FROM file_intake_report GROUP BY release_year
-), landed_rows AS (
-    SELECT release_year, count(*) AS n FROM ingest_releases GROUP BY release_year
-), landed_columns AS (
+), row_counts AS (
+    SELECT release_year, count(*) AS n FROM landed_rows GROUP BY release_year
+), column_counts AS (
     SELECT release_year, count(DISTINCT wanted_column) + 1 AS n
     FROM header_resolution JOIN file_intake_report USING (file_id, release_year)
     WHERE status = 'usable' AND cell_position IS NOT NULL
@@ -15,5 +15,5 @@ WITH releases AS (
 SELECT release_year, if(files_used > 0, 'loaded', 'skipped') AS status, files_used, files_skipped,
        coalesce(r.n, 0) AS row_count, coalesce(c.n, 0)::INT AS column_count
 FROM releases
-LEFT JOIN landed_rows AS r USING (release_year)
-LEFT JOIN landed_columns AS c USING (release_year)
+LEFT JOIN row_counts AS r USING (release_year)
+LEFT JOIN column_counts AS c USING (release_year)

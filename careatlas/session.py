@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ ROWS_PER_TASK = "spark.careatlas.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 CONCURRENT_JOBS = 8
 
+# The JVM only interprets methods of more bytes than this, which code for wide rows can reach.
+LONGEST_COMPILED_METHOD = 8000
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,6 +33,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", LONGEST_COMPILED_METHOD)
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
 
@@ -38,6 +43,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions to ask for where a shuffle must not be coalesced by its size in bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -74,7 +84,15 @@ def concurrently(
         return [job(item) for item in items]
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs ``concurrently`` and return their results."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -6,13 +6,13 @@ unparsed, numbered in file order. All files are parsed in one scan, each by its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import cell_text, is_blank, number, split_cells, text_at
+from careatlas.functions.cells import cell_at, cell_text, is_blank, number, split_cells
 from careatlas.functions.keys import has_county_code, normal_key, padded_key
 from careatlas.operators.frames import computed_once, use_all_cores
 from careatlas.sources.headers import file_layouts
@@ -54,19 +54,20 @@ class LineArchive:
         return self.files.join(keyed, "file_id", "left_semi").join(filled, "file_id", "left_semi")
 
     def data_lines(self, variables: Sequence[Variable] = MEASURE_VARIABLES) -> DataFrame:
-        """The non-blank lines of the files that have a key column.
+        """The non-blank lines of the files that have a key column, parsed only up to their key.
 
-        Each comes with its ``cells``, its key and the ``file_layouts`` columns of its file.
+        Each comes with its key and the ``file_layouts`` columns of its file.
         """
         layouts = file_layouts(self.files, variables).where("key_position IS NOT NULL")
-        parsed = (
+        keyed = (
             self.lines.where(~is_blank("line_text"))
             .join(F.broadcast(layouts), "file_id")
-            .withColumn("cells", split_cells("line_text"))
-            .withColumn(KEY, text_at("cells", "key_position"))
+            .withColumn("first_cells", split_cells("line_text", needed="key_position"))
+            .withColumn(KEY, cell_at("first_cells", "key_position"))
+            .withColumn(KEY, cell_text(KEY))
             .withColumn(KEY, normal_key(KEY))
         )
-        return computed_once(parsed, "cells", KEY)
+        return computed_once(keyed, KEY)
 
     def county_lines(self) -> DataFrame:
         """The data lines whose key gives a county code, with that code."""
@@ -74,28 +75,54 @@ class LineArchive:
         return computed_once(lines, COUNTY)
 
 
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add all ``cells`` of each line. This is the costly step, so filter the lines before it."""
+    return computed_once(lines.withColumn("cells", split_cells("line_text")), "cells")
+
+
+def read_cells(rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
+    """Add ``text<suffix>`` and ``value<suffix>``: the cell of each suffix as text and as a number.
+
+    Single digits, the bulk of all cells, skip the cleaning and the regular expression.
+    """
+    texts, values = {}, {}
+    for suffix in cells:
+        cell, text = f"cell{suffix}", f"text{suffix}"
+        is_digit = F.expr(f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'")
+        digit = F.expr(f"double(int({cell}))")
+        texts[text] = F.when(is_digit, F.col(cell)).otherwise(cell_text(cell))
+        values[f"value{suffix}"] = F.when(is_digit, digit).otherwise(number(text))
+    raw = {f"cell{suffix}": cell for suffix, cell in cells.items()}
+    return rows.withColumns(raw).withColumns(texts).withColumns(values)
+
+
+def with_slots(lines: DataFrame, slots: Sequence[int] = MEASURE_SLOTS) -> DataFrame:
+    """Add ``text_<n>`` and ``value_<n>`` for the n-th variable of each data line's category."""
+    cells = {f"cell_{n}": cell_at("cells", f"get(variables, {n}).position") for n in slots}
+    return (
+        with_cells(lines)
+        .withColumns(cells)
+        .withColumns({f"text_{n}": cell_text(f"cell_{n}") for n in slots})
+        .withColumns({f"value_{n}": number(f"text_{n}") for n in slots})
+    )
+
+
 def measure_cells(lines: DataFrame) -> DataFrame:
     """One row per data line and resolved variable: ``measure_name``, ``text`` and ``value``."""
     return (
-        lines.selectExpr("*", "inline(variables)")
+        with_cells(lines)
+        .selectExpr("*", "inline(variables)")
         .where("position IS NOT NULL")
         .withColumnRenamed("name", "measure_name")
-        .withColumn("text", text_at("cells", "position"))
-        .withColumn("value", number("text"))
+        .transform(read_cells, {"": cell_at("cells", "position")})
     )
 
 
-def with_slots(lines: DataFrame, slots: Sequence[int] = MEASURE_SLOTS) -> DataFrame:
-    """Add ``text_<n>`` and ``value_<n>`` for the n-th variable of each data line's category."""
-    return lines.withColumns(
-        {f"text_{slot}": text_at("cells", f"get(variables, {slot}).position") for slot in slots}
-    ).withColumns({f"value_{slot}": number(f"text_{slot}") for slot in slots})
-
-
 def all_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of each data line, with its ``position``, ``text`` and ``value``."""
     return (
-        lines.selectExpr("*", "posexplode(cells) AS (index, cell)")
-        .withColumns({"position": F.expr("index + 1"), "text": cell_text("cell")})
-        .withColumn("value", number("text"))
+        with_cells(lines)
+        .selectExpr("*", "posexplode(cells) AS (index, cell)")
+        .withColumn("position", F.expr("index + 1"))
+        .transform(read_cells, {"": F.col("cell")})
     )

@@ -19,7 +19,7 @@ from careatlas.session import concurrently
 from careatlas.sources.files import exists, join_path, literal_path, read_text
 from careatlas.sources.headers import file_layouts
 from careatlas.sources.tables import SCHEMAS
-from careatlas.vocabulary import KEY, Release, Variable
+from careatlas.vocabulary import KEY, Release, Variable, usual_suffixes
 
 ENCODING = "ISO-8859-1"
 MAX_CELLS_PER_LINE = 100_000
@@ -39,8 +39,12 @@ class SourceFile:
 
 
 def read_release_list(spark: SparkSession, path: str) -> list[Release]:
-    """Read a JSON list of releases, each with ``label``, ``year_suffixes`` and ``files``."""
-    return [Release(**entry) for entry in json.loads(read_text(spark, path))]
+    """Read a JSON list of releases, each with ``label``, ``files`` and maybe ``year_suffixes``."""
+    releases = []
+    for entry in json.loads(read_text(spark, path)):
+        suffixes = entry.pop("year_suffixes", None) or usual_suffixes(entry["label"])
+        releases.append(Release(year_suffixes=suffixes, **entry))
+    return releases
 
 
 def read_variable_list(spark: SparkSession, path: str) -> list[Variable]:

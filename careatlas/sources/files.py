@@ -20,19 +20,25 @@ def literal_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of the same place."""
-    located = [_locate(spark, path) for path in (first, second)]
+    located = [locate(spark, path) for path in (first, second)]
     return len({system.makeQualified(location).toString() for system, location in located}) == 1
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob, relative to that folder."""
-    file_system, location = _locate(spark, join_path(literal_path(str(folder)), pattern))
+    file_system, location = locate(spark, join_path(literal_path(str(folder)), pattern))
     depth = pattern.count("/") + 1
     found = file_system.globStatus(location) or []
     return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
@@ -40,7 +46,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -50,7 +56,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -58,6 +64,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

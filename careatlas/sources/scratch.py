@@ -8,13 +8,18 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.sources.files import join_path, literal_path
+from careatlas.sources.files import join_path, literal_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder."""
@@ -35,14 +40,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
+    _step_folders.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the folders that ``materialize`` has made within it.
+
+    The block must store its results, because the frames that it builds cannot be read afterwards.
+    """
+    made: list[str] = []
+    token = _step_folders.set(made)
+    try:
+        yield
+    finally:
+        _step_folders.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder()
 

@@ -16,6 +16,7 @@ from careatlas.vocabulary import release_name
 
 TABLE_SUFFIX = ".parquet"
 RAW_PREFIX = "raw_"
+RAW_PATTERN = RAW_PREFIX + "[0-9]*"
 
 # The input tables with a fixed layout. Raw tables drift, so each is read with its own schema.
 SCHEMAS = {
@@ -54,12 +55,18 @@ def read_table(
     return reader.parquet(literal_path(table_path(folder, name)))
 
 
+def table_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of the tables in a folder that match a glob."""
+    found = matching_paths(spark, folder, pattern + TABLE_SUFFIX)
+    return [path.removesuffix(TABLE_SUFFIX) for path in found]
+
+
 def raw_table_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of all raw tables in a folder, oldest release first."""
-    found = matching_paths(spark, folder, f"{RAW_PREFIX}[0-9]*{TABLE_SUFFIX}")
-    if not found:
+    names = table_names(spark, folder, RAW_PATTERN)
+    if not names:
         raise FileNotFoundError(f"{folder} holds no raw table")
-    return [path.removesuffix(TABLE_SUFFIX) for path in found]
+    return names
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.frames import union_by_name
 from careatlas.operators.scans import OrderedGroups, Scan
-from careatlas.plans.revisions.feed import DENSITY_MEASURES, STAMPED_VALUE, valid_revisions
+from careatlas.plans.revisions.feed import STAMPED_VALUE, valid_revisions
 from careatlas.plans.warehouse.panel import PANEL_KEY
+from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
 from careatlas.sources.tables import SCHEMAS, read_batches, write_batch
 from careatlas.sources.upserts import UpsertTable
 from careatlas.streaming.inbox import Inbox
-from careatlas.vocabulary import PROVIDER_MEASURES
+from careatlas.vocabulary import DENSITY_MEASURES, PROVIDER_MEASURES
 
 ALERT_TABLE = "shortage_alerts"
 ALERT_SCHEMA = (
@@ -52,13 +53,16 @@ def watch_shortages(
 
     def store(revisions: DataFrame, batch: int) -> None:
         timeline = _timeline(revisions, figures.read(before=batch + 1))
-        write_batch(_alerts(timeline), output_dir, ALERT_TABLE, batch)
         revised = (
             timeline.rows()
             .groupBy(*PANEL_KEY)
             .agg(*[F.max(name).alias(name) for name in (*DENSITY_MEASURES, "is_watched")])
         )
-        figures.upsert(revised.where("is_watched"), version=batch + 1)
+        side_by_side(
+            spark,
+            lambda: write_batch(_alerts(timeline), output_dir, ALERT_TABLE, batch),
+            lambda: figures.upsert(revised.where("is_watched"), version=batch + 1),
+        )
 
     inbox.run(inbox.read(spark, SCHEMAS["measure_revisions"]), store, output_dir, ALERT_TABLE)
     return read_batches(spark, output_dir, ALERT_TABLE, ALERT_SCHEMA)

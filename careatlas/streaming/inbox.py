@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from careatlas.session import setting
 from careatlas.sources.files import join_path, literal_path
+from careatlas.sources.scratch import temporary_steps
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,17 @@ class Inbox:
     ) -> None:
         """Pass the new or changed rows of each batch to ``store``, with the batch's number."""
 
-        def store_adaptively(rows: DataFrame, batch: int) -> None:
+        def store_batch(rows: DataFrame, batch: int) -> None:
+            spark = rows.sparkSession
             # Spark turns this off for stateful streams, but what ``store`` runs are batch queries.
-            with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            with setting(spark, "spark.sql.adaptive.enabled", "true"), temporary_steps(spark):
                 store(rows, batch)
 
-        trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
+        interval = self.poll_interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(store_adaptively)
+            .foreachBatch(store_batch)
             .option("checkpointLocation", join_path(output_dir, "_progress", job))
             .trigger(**trigger)
             .start()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from careatlas.functions.keys import county_code
 from careatlas.plans.revisions.feed import FIGURE, fault, newest_revisions, quarantine_invalid
+from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
 from careatlas.sources.tables import SCHEMAS
 from careatlas.sources.upserts import UpsertTable
@@ -41,8 +42,11 @@ def track_current_figures(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     )
 
     def store(revisions: DataFrame, batch: int) -> None:
-        quarantine_invalid(revisions, output_dir, batch)
-        table.upsert(newest_revisions(revisions).select(*FIGURE, "newest.*"), batch)
+        side_by_side(
+            spark,
+            lambda: quarantine_invalid(revisions, output_dir, batch),
+            lambda: table.upsert(newest_revisions(revisions).select(*FIGURE, "newest.*"), batch),
+        )
 
     inbox.run(inbox.read(spark, SCHEMAS["measure_revisions"]), store, output_dir, "current_figures")
     return table.read()

@@ -26,6 +26,9 @@ SUBDIVISION_LEVEL = "061"
 # A county is short of primary care below this many providers per 10,000 residents.
 SHORTAGE_DENSITY = 10
 
+# A county is poor from this share of residents below the poverty line.
+HIGH_POVERTY_PERCENT = 20
+
 
 @dataclass(frozen=True)
 class Variable:
@@ -95,9 +98,18 @@ PROVIDER_MEASURES = (
     "physician_assistants",
 )
 
+# The measures that provider density depends on.
+DENSITY_MEASURES = (*PROVIDER_MEASURES, "population")
+
 
 def release_name(label: str) -> str:
     """Turn a release label such as ``2022-2023`` into the form used in table and folder names."""
     if not re.fullmatch(r"[\w-]+", label):
         raise ValueError(f"release label {label!r} cannot name a table")
     return label.replace("-", "_")
+
+
+def usual_suffixes(label: str) -> list[str]:
+    """The data years to try unless told otherwise: the label's first year, then the nearest."""
+    year = int(label.split("-")[0])
+    return [f"{(year + offset) % 100:02}" for offset in (0, -1, 1, -2)]

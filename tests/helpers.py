@@ -15,24 +15,35 @@ from careatlas.plans.warehouse.panel import PANEL_COLUMNS, PANEL_SCHEMA, with_su
 from careatlas.statements import statement
 
 
-def expected(name: str, data_dir: str) -> pa.Table:
-    """What the named SQL statement returns on the tables of a folder."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """What a DuckDB query returns on the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def expected(name: str, data_dir: str) -> pa.Table:
+    """What the named SQL statement returns on the tables of a folder."""
+    return run_sql(statement(name), data_dir)
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the named statement."""
-    actual, wanted = result.toArrow(), expected(name, data_dir)
+    assert_same_table(result.toArrow(), expected(name, data_dir))
+
+
+def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
+    """Both have the same columns, types and rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, wanted)))
 
 
-def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], wanted: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """Both hold the same rows equally often, in any order, floats within the tolerance."""
 
     def order(row: tuple) -> tuple:

@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
+import shlex
 from pathlib import Path
 
+import pytest
+
 from careatlas.cli import main
 from careatlas.jobs import JOBS
-from careatlas.sources.tables import read_table
-from tests.helpers import assert_same_rows
+from careatlas.operators.frames import small_frame
+from careatlas.plans.warehouse.fact import FACT_COLUMNS, RATIO, read_fact
+from careatlas.sources.tables import SCHEMAS, read_table, write_table
+from careatlas.vocabulary import usual_suffixes
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
+POPULATION = {"2022-2023": 800, "2023-2024": 900, "2024-2025": 950}
+
+
+@pytest.fixture
+def careatlas(spark, tmp_path):
+    """Run a command line in which ``@name`` is a folder and ``DELIVERY`` names the CSV files."""
+    for label, people in POPULATION.items():
+        (tmp_path / label).mkdir()
+        text = f"fips_st_cnty,popn_est_{label[2:4]}\n01001,{people}\n"
+        (tmp_path / label / "population.csv").write_text(text)
+    words = {
+        "DELIVERY": ["--releases", str(EXAMPLES / "releases.json"), "--input", str(tmp_path)],
+        "VARIABLES": ["--variables", str(EXAMPLES / "variables.json")],
+    }
+
+    def expanded(word):
+        return [str(tmp_path / word[1:])] if word.startswith("@") else words.get(word, [word])
+
+    return lambda line: main([part for word in shlex.split(line) for part in expanded(word)])
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -17,20 +41,43 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
 
 
-def test_refresh_archive_and_report(spark, tmp_path):
-    for label, year, people in (("2023-2024", 23, 900), ("2024-2025", 24, 950)):
-        (tmp_path / label).mkdir()
-        (tmp_path / label / "population.csv").write_text(f"fips_st_cnty,popn_est_{year}\n01001,{people}\n")
-    delivery = ["--releases", str(EXAMPLES / "releases.json"), "--input", str(tmp_path)]
-    variables = ["--variables", str(EXAMPLES / "variables.json")]
-    landing, tables, reports = (str(tmp_path / name) for name in ("landing", "tables", "reports"))
-
-    main(["refresh", *delivery, *variables, "--landing", landing, "--warehouse", tables, "--run-id", "a"])
-    main(["archive", *delivery, "--output", tables])
-    main(["run", "county_access_trend", "--data", tables, "--output", reports])
-    main(["run", "file_intake_report", "--data", tables, "--output", reports])
-
-    trend = read_table(spark, reports, "county_access_trend").select("release_year", "population_change")
-    assert_same_rows(trend.collect(), [("2023-2024", None), ("2024-2025", 50.0)])
+def test_a_release_prefers_its_own_year_and_then_the_nearest():
+    assert usual_suffixes("2023-2024") == ["23", "22", "24", "21"]
+    assert usual_suffixes("2000-2001") == ["00", "99", "01", "98"]
+
+
+def test_refresh_archive_and_report(spark, careatlas, tmp_path):
+    careatlas("refresh DELIVERY VARIABLES --landing @landing --warehouse @tables --run-id a")
+    careatlas("archive DELIVERY --output @tables")
+    careatlas("run county_access_trend --data @tables --output @reports")
+    careatlas("run file_intake_report --data @tables --output @reports")
+
+    reports = str(tmp_path / "reports")
+    trend = read_table(spark, reports, "county_access_trend")
+    changes = dict(trend.select("release_year", "population_change").collect())
+    assert changes == {"2022-2023": None, "2023-2024": 100, "2024-2025": 50}
     intake = read_table(spark, reports, "file_intake_report").groupBy("status").count()
-    assert dict(intake.collect()) == {"usable": 2, "missing": 4}
+    assert dict(intake.collect()) == {"usable": 3, "missing": 6}
+
+
+def test_all_ways_to_the_fact_table_agree_and_sql_can_ask_it(spark, careatlas, tmp_path, capsys):
+    lookup = small_frame(spark, [("01001", "Elm", "01", "050")], SCHEMAS["fips_codes_all"])
+    write_table(lookup, str(tmp_path / "tables"), "fips_codes_all")
+    careatlas("rebuild DELIVERY --data @tables --output @reloaded")
+    (tmp_path / "2023-2024" / "professions.csv").write_text("fips_st_cnty,np_npi_22\n1001,9\n")
+    careatlas("reload 2023-2024 DELIVERY --data @tables --output @reloaded")
+
+    careatlas("ingest DELIVERY --landing @landing --publish @bucket")
+    careatlas(f"load {' '.join(POPULATION)} --landing @bucket --warehouse @tables")
+    careatlas("run fact_primary_care --data @tables --output @built")
+    careatlas("follow fact --inbox @landing --data @tables --output @streamed")
+
+    for mart in ("reloaded", "built", "streamed"):
+        rows = read_fact(spark, str(tmp_path / mart)).select("county_name", "population", RATIO)
+        assert sorted(rows.collect()) == [("Elm", 800, 0), ("Elm", 900, 100), ("Elm", 950, 0)]
+
+    total = """SELECT sum(s.population + f.population)
+               FROM staged_releases s JOIN fact_primary_care f USING (release_year)"""
+    careatlas(f"sql '{total}' --tables @tables @built")
+    assert str(2 * sum(POPULATION.values())) in capsys.readouterr().out
+    assert tuple(spark.table("fact_primary_care").columns) == FACT_COLUMNS

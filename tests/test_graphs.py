@@ -1,7 +1,8 @@
-"""The graph operators agree with brute force when a graph is cut into many tiles."""
+"""The graph operators agree with brute force, also when a graph is cut into many tiles."""
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -16,16 +17,20 @@ from careatlas.session import ROWS_PER_TASK, setting
 from tests import brute_force
 from tests.helpers import assert_same_rows
 
-EDGE_SCHEMA = "low STRING, high STRING, length INT"
 NODES = [f"n{number:03}" for number in range(130)]
 
 
-@pytest.fixture
-def small_tiles(spark):
-    with setting(spark, ROWS_PER_TASK, 8):
+@pytest.fixture(params=[8, 1000], ids=["split", "whole"])
+def any_tiles(spark, request):
+    with setting(spark, ROWS_PER_TASK, request.param):
         yield
 
 
+def graph(spark, **layers):
+    rows = [(layer, *edge) for layer, edges in layers.items() for edge in edges]
+    return small_frame(spark, rows, "layer STRING, low STRING, high STRING, length INT")
+
+
 @pytest.fixture(scope="module")
 def edges():
     """A long chain, a hub with a third of all edges, and an island. The last node stands alone."""
@@ -38,41 +43,55 @@ def edges():
     return [(low, high, random.choice([1, 1, 2, 5])) for low, high in pairs]
 
 
-def test_a_hub_is_spread_over_tiles(spark, small_tiles, edges):
-    tiles = Tiles.of(small_frame(spark, edges, EDGE_SCHEMA))
-    hub = tiles.members().where(f"node = '{NODES[110]}'").first()
+def test_a_hub_is_spread_over_tiles(spark, edges):
+    with setting(spark, ROWS_PER_TASK, 8):
+        tiles = Tiles.of(graph(spark, only=edges))
+    hub = tiles.members.where(f"node = '{NODES[110]}'").first()
     assert hub.degree == 50 and hub.tile_count > 1
 
 
-def test_components_of_chains_whose_names_are_in_no_order(spark, small_tiles):
+def test_components_of_chains_whose_names_are_in_no_order(spark, any_tiles):
     names = [f"n{number}" for number in Random(5).sample(range(1000), 400)]
     chains = [names[:300], names[300:398], names[398:]]
-    pairs = [(*sorted(pair), 1) for chain in chains for pair in zip(chain, chain[1:])]
-    found = connected_components(small_frame(spark, pairs, EDGE_SCHEMA))
-    assert_same_rows(found.collect(), brute_force.components(pairs).items())
+    pairs = [(*sorted(pair), 1) for chain in chains for pair in pairwise(chain)]
+    layers = {"long": pairs, "broken": pairs[:40] + pairs[41:60]}
+    wanted = [
+        (layer, *label)
+        for layer, links in layers.items()
+        for label in brute_force.components(links).items()
+    ]
+    assert_same_rows(connected_components(graph(spark, **layers)).collect(), wanted)
 
 
-def test_routes_cross_tiles_and_break_ties_by_source(spark, small_tiles, edges):
-    layers = {"one end": NODES[:1], "ties": NODES[::4], "alone": NODES[-1:]}
-    sources = [(layer, node) for layer, nodes in layers.items() for node in nodes]
+def test_routes_cross_tiles_and_break_ties_by_source(spark, any_tiles, edges):
+    starts = {"end": NODES[:1], "ties": NODES[::4], "alone": NODES[-1:], "none": [], "bare": ["n"]}
+    roads = {layer: [] if layer == "bare" else edges for layer in starts}
+    sources = [(layer, node) for layer, nodes in starts.items() for node in nodes]
     found = nearest_sources(
-        small_frame(spark, sources, "layer STRING, node STRING"), small_frame(spark, edges, EDGE_SCHEMA)
+        small_frame(spark, sources, "layer STRING, node STRING"), graph(spark, **roads)
     )
     wanted = [
         (layer, node, *route)
-        for layer, nodes in layers.items()
-        for node, route in brute_force.routes(nodes, edges).items()
+        for layer, nodes in starts.items()
+        for node, route in brute_force.routes(nodes, roads[layer]).items()
     ]
     assert_same_rows(found.collect(), wanted)
 
 
-def test_smoothing_bridges_long_gaps_and_leaves_islands_empty(spark, small_tiles, edges):
+def test_smoothing_bridges_long_gaps_and_leaves_islands_empty(spark, any_tiles, edges):
     random = Random(6)
     values = {node: float(random.randint(0, 60)) for node in NODES}
     values |= dict.fromkeys([*NODES[5:58], NODES[110], *NODES[120:129]])
-    nodes = small_frame(spark, values.items(), "node STRING, value DOUBLE")
-    found = smooth_over_graph(nodes, small_frame(spark, edges, EDGE_SCHEMA)).drop("value")
-    assert_same_rows(found.collect(), brute_force.smoothed(values, edges).items(), tolerance=1e-7)
+    layers = {"linked": edges, "bare": []}
+    rows = [(layer, *item) for layer in layers for item in values.items()]
+    nodes = small_frame(spark, rows, "layer STRING, node STRING, value DOUBLE")
+    found = smooth_over_graph(nodes, graph(spark, **layers)).drop("value")
+    wanted = [
+        (layer, *item)
+        for layer, links in layers.items()
+        for item in brute_force.smoothed(values, links).items()
+    ]
+    assert_same_rows(found.collect(), wanted, tolerance=1e-7)
 
 
 @pytest.mark.parametrize(("shortlist", "max_overlaps"), [(256, 2**16), (6, 4)])

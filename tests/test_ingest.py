@@ -21,7 +21,7 @@ def test_ingest_matches_its_statement(spark, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     reports = ingest(spark, delivery_of(odd_dir, tmp_path), landing)
     landed = [report.release for report in reports if report.has_rows]
-    assert_matches_sql(read_landed(spark, landing, landed), "ingest_releases", odd_dir)
+    assert_matches_sql(read_landed(spark, landing, landed), "landed_rows", odd_dir)
     assert [file.status for file in reports[-1].files] == ["no_key", "empty", "missing"]
     assert not (tmp_path / "landing" / "raw_2025_2026.parquet").exists()
 

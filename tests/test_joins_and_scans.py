@@ -50,6 +50,13 @@ def test_salted_join_gives_every_combination_once(spark, tiny_tasks, how):
     assert largest_partition_share(joined.rows.where("key = 'hot'")) < 0.4
 
 
+def test_exact_copies_of_one_row_are_spread_over_tasks(spark, tiny_tasks):
+    copies = small_frame(spark, [("hot", 7)] * 400, "key STRING, listed INT").coalesce(1)
+    joined = lookup_join(small_frame(spark, [("hot",)], "key STRING"), copies, ["key"])
+    assert_same_rows(joined.collect(), [("hot", 7)] * 400)
+    assert largest_partition_share(joined) < 0.4
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, capsys):
     rows, lookup = side(spark, 0)[1], side(spark, 1)[1]
     assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, lookup, ["key"]), capsys)

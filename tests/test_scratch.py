@@ -6,7 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from careatlas.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from careatlas.session import side_by_side
+from careatlas.sources.files import exists
+from careatlas.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    temporary_steps,
+)
+from careatlas.sources.tables import write_table
 
 
 def session_without_shared_folder(master):
@@ -19,6 +27,18 @@ def test_materialized_frames_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_only_the_steps_made_within_the_block_are_removed(spark):
+    def is_there(files):
+        return [exists(spark, path) for path in files]
+
+    kept = materialize(spark.range(3)).inputFiles()
+    with temporary_steps(spark):
+        (step,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        kept += write_table(step, None, "result").inputFiles()
+        removed = step.inputFiles()
+    assert all(is_there(kept)) and removed and not any(is_there(removed))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(session_without_shared_folder("local[2]"), "step")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

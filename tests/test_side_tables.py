@@ -42,5 +42,5 @@ def test_each_difference_of_a_reissue_is_listed(spark, odd_dir, tmp_path):
 
 def test_a_variable_that_no_release_has_is_reported_and_left_null(spark, odd_dir, caplog):
     rows = extract_chosen_variables(spark, odd_dir, variables=[Variable("midwives", "hp", ("cnm",))])
-    assert rows.where("midwives IS NULL").count() == expected("ingest_releases", odd_dir).num_rows
+    assert rows.where("midwives IS NULL").count() == expected("landed_rows", odd_dir).num_rows
     assert "2023-2024 has no column for midwives" in caplog.text

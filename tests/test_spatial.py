@@ -9,7 +9,14 @@ import pytest
 
 from careatlas.plans.spatial.borders import read_borders
 from careatlas.plans.spatial.neighborhoods import smooth_density_map
-from careatlas.plans.spatial.reach import SERVICES, choose_sites, distance_to_nearest_care, site_new_health_centers
+from careatlas.plans.spatial.reach import (
+    HOSPITALS,
+    SERVICES,
+    choose_sites,
+    distance_to_nearest_care,
+    hospital_dependence,
+    site_new_health_centers,
+)
 from careatlas.plans.spatial.regions import design_service_areas
 from tests import brute_force
 from tests.helpers import assert_same_rows, expected, panel_of
@@ -45,6 +52,25 @@ def test_distance_to_nearest_care(spark, data_dir, releases, borders):
     assert_same_rows(distance_to_nearest_care(spark, data_dir).collect(), wanted)
 
 
+def test_hospital_dependence(spark, data_dir, releases, borders):
+    roads = [road for road in borders if (road[2] or 0) > 0]
+    wanted = []
+    for release, counties in releases.items():
+        users = defaultdict(list)
+        offering = [code for code, row in counties.items() if row[HOSPITALS]]
+        for code, (km, nearest) in brute_force.routes(offering, roads).items():
+            if code in counties:
+                users[nearest].append((km, counties[code]["population"] or 0.0))
+        for code, trips in users.items():
+            residents = sum(people for _, people in trips)
+            visitors = sum(people for km, people in trips if km)
+            hospitals, beds = counties[code][HOSPITALS], counties[code]["hospital_beds"]
+            supply = 1000 * beds / residents if residents and beds is not None else None
+            served = (len(trips), residents, visitors, max(trips)[0])
+            wanted.append((code, release, *served, hospitals, supply))
+    assert_same_rows(hospital_dependence(spark, data_dir).collect(), wanted)
+
+
 def test_smooth_density_map(spark, data_dir, releases, borders):
     wanted = []
     for release, counties in releases.items():

@@ -7,12 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from careatlas.operators.frames import small_frame
+from careatlas.plans.warehouse import ingest
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.fact import fact_primary_care, read_fact
 from careatlas.plans.warehouse.flows import rebuild_fact, refresh_warehouse, reload_release
 from careatlas.plans.warehouse.load import load_release
 from careatlas.plans.warehouse.staging import STAGING_VIEW, decimals_as_doubles, stage_releases
-from careatlas.sources.tables import read_table, write_table
+from careatlas.sources.tables import write_table
 from careatlas.vocabulary import MEASURES
 from tests.csv_files import delivery_of, write_release
 from tests.helpers import assert_matches_sql, physical_plan
@@ -76,7 +77,7 @@ def test_a_rebuild_replaces_the_whole_fact(spark, odd_dir, tmp_path):
     mart, lookup = str(tmp_path / "mart"), read_lookup(spark, odd_dir)
     rebuild_fact(spark, write_release(tmp_path, "1999-2000", hp="fips_st_cnty\n1\n"), lookup, mart)
     fact = rebuild_fact(spark, delivery_of(odd_dir, tmp_path), lookup, mart)
-    assert_matches_sql(decimals_as_doubles(fact), "files_to_fact", odd_dir)
+    assert_matches_sql(decimals_as_doubles(fact), "fact_from_files", odd_dir)
 
 
 def test_a_reload_rewrites_only_its_release(spark, odd_dir, tmp_path):
@@ -91,7 +92,7 @@ def test_a_reload_rewrites_only_its_release(spark, odd_dir, tmp_path):
         reload_release(spark, delivery_of(odd_dir, tmp_path), "2023-2024", lookup, str(mart))
     kept = {path: time for path, time in before.items() if "2023-2024" not in path.parent.name}
     assert data_files(mart).items() & before.items() == kept.items()
-    assert_matches_sql(decimals_as_doubles(read_fact(spark, str(mart))), "reload_one_release", odd_dir)
+    assert_matches_sql(decimals_as_doubles(read_fact(spark, str(mart))), "fact_after_reissue", odd_dir)
 
 
 def test_a_stopped_refresh_resumes_and_never_loads_a_half_written_release(spark, odd_dir, tmp_path):
@@ -109,5 +110,20 @@ def test_a_stopped_refresh_resumes_and_never_loads_a_half_written_release(spark,
     write_table(spark.range(3), str(landing), "raw_2022_2023")
     (landing / "receipts" / "2022_2023.json").write_text('{"run_id": "janu')
 
-    assert_matches_sql(refresh_warehouse(*arguments), "annual_refresh", odd_dir)
+    assert_matches_sql(refresh_warehouse(*arguments), "refresh_summary", odd_dir)
     assert first_release.items() <= data_files(landing).items()
+
+
+def test_a_resumed_run_does_not_trust_a_table_that_another_run_broke(spark, tmp_path, monkeypatch):
+    delivery = write_release(tmp_path, pop="fips_st_cnty\n1\n2\n")
+    arguments = (spark, delivery, str(tmp_path / "landing"), str(tmp_path / "warehouse"))
+    refresh_warehouse(*arguments, "january")
+
+    def write_half(rows, folder, name):
+        write_table(rows.limit(1), folder, name)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "write_table", write_half)
+        refresh_warehouse(*arguments, "february")
+    assert refresh_warehouse(*arguments, "january").first().row_count == 2
