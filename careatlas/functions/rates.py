@@ -54,10 +54,9 @@ def density(providers: str, population: str) -> Column:
     The quotient is kept to nine digits before it is scaled. Doubles would be 0.01 off in about
     one case in 2,000.
     """
-    return F.expr(f"""
-        CASE WHEN {population} > 0 THEN round(
-            try_divide(CAST({providers} AS {EXACT_SUM_TYPE}), CAST({population} AS {EXACT_SUM_TYPE}))
-            * {RESIDENTS_PER_RATE}, 2) END""")
+    dividend, divisor = (f"CAST({name} AS {EXACT_SUM_TYPE})" for name in (providers, population))
+    rate = f"round(try_divide({dividend}, {divisor}) * {RESIDENTS_PER_RATE}, 2)"
+    return F.expr(f"CASE WHEN {population} > 0 THEN {rate} END")
 
 
 def per_10k(amount: str, population: str) -> Column:

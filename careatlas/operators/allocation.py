@@ -45,7 +45,8 @@ def fill_lowest_first(recipients: DataFrame, budgets: DataFrame) -> DataFrame:
     claims = (
         with_summary(recipients, bounds, ["pool"])
         .withColumn("certain", F.expr("greatest(floor(low * size - held), 0)"))
-        .withColumn("k", F.expr("explode(sequence(certain, greatest(ceil(high * size - held), 0)))"))
+        .withColumn("possible", F.expr("greatest(ceil(high * size - held), 0)"))
+        .withColumn("k", F.explode(F.sequence("certain", "possible")))
         .selectExpr(
             *recipients.columns,
             "budget",

@@ -25,7 +25,7 @@ SETTLED_SHARE = 0.01
 
 @dataclass(frozen=True)
 class Clusters:
-    """A row belongs to the nearest of ``centers``; ``means`` are those of the resulting clusters."""
+    """A row belongs to the nearest of ``centers``; ``means`` are those of the clusters so made."""
 
     columns: Sequence[str]
     centers: np.ndarray
@@ -48,7 +48,9 @@ def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Clusters:
     earlier_centers = None
     while True:
         cluster = _nearest(columns, centers)["cluster"]
-        earlier = F.lit(-1) if earlier_centers is None else _nearest(columns, earlier_centers)["cluster"]
+        earlier = F.lit(-1)
+        if earlier_centers is not None:
+            earlier = _nearest(columns, earlier_centers)["cluster"]
         found = sorted(
             rows.select(*columns, cluster.alias("cluster"), earlier.alias("earlier"))
             .groupBy("cluster")

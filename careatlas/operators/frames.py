@@ -32,9 +32,3 @@ def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
     """
     others = [name for name in frame.columns if name not in columns]
     return frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores; a large one is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame

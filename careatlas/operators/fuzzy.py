@@ -54,7 +54,8 @@ def _signatures(
 
     middle_start = start("first_spoiled + 1")
     head = f"left({text}, {start('first_spoiled')})"
-    middle = f"substring({text}, {middle_start} + shift + 1, {start('last_spoiled')} - {middle_start})"
+    middle_length = f"{start('last_spoiled')} - {middle_start}"
+    middle = f"substring({text}, {middle_start} + shift + 1, {middle_length})"
     tail = f"substring({text}, {start('last_spoiled + 1')} + growth + 1)"
     spoiled = list(combinations(range(SEGMENTS), MAX_EDITS))
     return (

@@ -135,5 +135,6 @@ def _grid_join(
 
 def _size_in_memory(frame: DataFrame) -> int:
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string"]
-    return frame.selectExpr(f"sum({' + '.join([str(fixed), *texts])})").first()[0] or 0
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(fixed))
+    return frame.agg(F.sum(row_size)).first()[0] or 0

@@ -31,7 +31,10 @@ class Moments:
         """The moments of the rows of several groups together."""
         count = sum(part.count for part in parts)
         mean = sum(part.count * part.mean for part in parts) / count
-        scatter = sum(p.count * (p.covariance + np.outer(p.mean - mean, p.mean - mean)) for p in parts)
+        scatter = sum(
+            part.count * (part.covariance + np.outer(part.mean - mean, part.mean - mean))
+            for part in parts
+        )
         return cls(count, mean, scatter / count)
 
     @property
@@ -106,10 +109,13 @@ def group_moments(
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of non-null columns over all rows; zeros if there are none."""
     size = len(columns)
-    return group_moments(rows, columns, []).get((), Moments(0, np.zeros(size), np.zeros((size, size))))
+    of_no_rows = Moments(0, np.zeros(size), np.zeros((size, size)))
+    return group_moments(rows, columns, []).get((), of_no_rows)
 
 
-def weighted_sum(columns: Sequence[str], weights: Sequence[float], center: Sequence[float]) -> Column:
+def weighted_sum(
+    columns: Sequence[str], weights: Sequence[float], center: Sequence[float]
+) -> Column:
     """The sum of ``weight * (column - center)``."""
     terms = zip(columns, map(float, weights), map(float, center))
     return F.expr(" + ".join(f"{weight!r}D * ({name} - {c!r}D)" for name, weight, c in terms))

@@ -46,10 +46,11 @@ def measure_inequality(panel: DataFrame) -> DataFrame:
     that a county forms with all worse served ones follow from two running totals.
     """
     counties = in_state_and_nation(panel).withColumn("rate", F.expr("providers / population"))
+    amounts = {"providers": "sum(providers)", "population": "sum(population)"}
     pair_sum = "sum(providers * population_before - population * providers_before)"
     surplus = "(providers * population_total - providers_total * population) / population_total"
     return (
-        distribution(counties, AREA, "rate", providers="sum(providers)", population="sum(population)")
+        distribution(counties, AREA, "rate", **amounts)
         .groupBy(*AREA)
         .agg(
             F.expr("sum(rows) AS counties"),
@@ -60,7 +61,7 @@ def measure_inequality(panel: DataFrame) -> DataFrame:
 
 
 def density_percentiles(panel: DataFrame) -> DataFrame:
-    """Per state and nation: the county density at the 10th, 50th and 90th percentile of residents."""
+    """Per state and nation: the density at the 10th, 50th and 90th percentile of residents."""
     return (
         distribution(in_state_and_nation(panel), AREA, "density", population="sum(population)")
         .groupBy(*AREA)

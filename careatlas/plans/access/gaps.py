@@ -22,9 +22,10 @@ DISCIPLINES = {
 
 def count_shortfall(panel: DataFrame) -> DataFrame:
     """Per county and discipline that misses its target: the whole clinicians who close the gap."""
-    supplies = ", ".join(f"'{n}', {supply}, {target}" for n, (supply, target) in DISCIPLINES.items())
+    supplies = [f"'{name}', {supply}, {target}" for name, (supply, target) in DISCIPLINES.items()]
+    by_discipline = f"stack({len(supplies)}, {', '.join(supplies)}) AS (discipline, supply, target)"
     return (
-        panel.selectExpr("*", f"stack({len(DISCIPLINES)}, {supplies}) AS (discipline, supply, target)")
+        panel.selectExpr("*", by_discipline)
         .withColumn("unserved_residents", F.expr("population - supply * target"))
         .where("unserved_residents > 0")
         .selectExpr(
@@ -95,5 +96,5 @@ def top_safety_net_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_new_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribute a 5% rise in each state's providers so that its worst served counties gain first."""
+    """Distribute a 5% rise in each state's providers, worst served counties first."""
     return allocate_posts(latest_release(read_panel(spark, data_dir)))

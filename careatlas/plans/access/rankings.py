@@ -84,12 +84,13 @@ def score_need(panel: DataFrame) -> DataFrame:
         .agg(F.sum("rows_before").alias("points"))
     )
     most_points = f"{len(NEED_INDICATORS)} * (rows_total - 1)"
+    underserved = f"need_score >= {HIGH_NEED_SCORE} AND density < {SHORTAGE_DENSITY}"
     return with_standing(points, [RELEASE], "points").selectExpr(
         *PANEL_KEY,
         "density",
         f"coalesce(try_divide(100 * points, {most_points}), 0) AS need_score",
         "rows_total - rows_before - rows + 1 AS need_rank",
-        f"(need_score >= {HIGH_NEED_SCORE} AND density < {SHORTAGE_DENSITY}) IS TRUE AS underserved",
+        f"({underserved}) IS TRUE AS underserved",
     )
 
 
@@ -141,9 +142,8 @@ def _correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation; null, not an error, if either side is constant."""
     paired = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
     both_vary = " AND ".join(f"min({side}) {paired} < max({side}) {paired}" for side in (x, y))
-    return F.expr(f"""
-        CASE WHEN {both_vary}
-             THEN try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))) END""")
+    spread = f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
+    return F.expr(f"CASE WHEN {both_vary} THEN try_divide(regr_sxy({y}, {x}), {spread}) END")
 
 
 def county_access_rank(spark: SparkSession, data_dir: str) -> DataFrame:

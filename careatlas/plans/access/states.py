@@ -32,7 +32,7 @@ DASHBOARD_FILTERS = {
 
 
 def in_state_and_nation(panel: DataFrame) -> DataFrame:
-    """Every inhabited county twice, so that grouping by ``AREA`` gives the states and the nation."""
+    """Every inhabited county twice, so that grouping by ``AREA`` gives states and nation."""
     return (
         panel.where("population > 0")
         .withColumn("area_level", F.expr("explode(array('state', 'nation'))"))
@@ -122,9 +122,9 @@ def build_cube(panel: DataFrame) -> DataFrame:
     )
     for name in DASHBOARD_FILTERS:
         counties = counties.withColumn(name, F.explode(F.array(name, F.lit("all"))))
-    amounts = {"rows": "sum(counties)", "population": "sum(population)", "providers": "sum(providers)"}
+    amounts = {name: f"sum({name})" for name in ("population", "providers")}
     return (
-        distribution(counties, cell, "density", **amounts)
+        distribution(counties, cell, "density", rows="sum(counties)", **amounts)
         .groupBy(*cell)
         .agg(
             F.sum("rows").alias("counties"),

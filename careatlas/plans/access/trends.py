@@ -91,7 +91,7 @@ def find_shortage_spells(panel: DataFrame) -> DataFrame:
 
 
 def count_band_transitions(panel: DataFrame) -> DataFrame:
-    """For each two successive releases: how many counties go from each access band to each other."""
+    """Per step between releases: how many counties go from each access band to each other."""
     band = (
         F.when(F.isnull("density"), "unknown")
         .when(F.col("density") == 0, "none")

@@ -32,10 +32,9 @@ def archive_delivery(
     delivered = files.where("header_line IS NOT NULL").select("file_id", "file_path").collect()
     if not delivered:
         raise FileNotFoundError(f"{input_dir} holds none of the listed files")
-    lines = materialize(
-        union_by_name(_read_lines(spark, id_, join_path(input_dir, path)) for id_, path in delivered)
-    )
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+    scans = [_read_lines(spark, file_id, join_path(input_dir, path)) for file_id, path in delivered]
+    lines = materialize(union_by_name(scans))
+    splits = lines.groupBy(_SPLIT).agg(F.expr("count(*) AS lines"), F.expr("min(row) AS first_row"))
     starts = running_totals(splits.withColumn("all", F.lit(True)), ["all"], _SPLIT, ["lines"])
     numbered = (
         lookup_join(lines, starts, _SPLIT)

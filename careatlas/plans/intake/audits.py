@@ -14,7 +14,7 @@ from careatlas.vocabulary import CATEGORIES, KEY, RELEASE
 
 
 def describe_files(archive: LineArchive) -> DataFrame:
-    """One row per expected file: whether it is usable, the size of its header and its line counts."""
+    """One row per expected file: whether it is usable, its header size and its line counts."""
     headers = file_layouts(archive.files).selectExpr(
         "file_id",
         "key_position",

@@ -19,7 +19,7 @@ SKETCHES_IN_MEMORY = 8192
 
 
 def profile_dated_columns(archive: LineArchive) -> DataFrame:
-    """Per usable file and dated column: its fill, its zeros and the range and spread of its numbers."""
+    """Per usable file and dated column: its fill, its zeros, and its range and spread."""
     statistics = _per_position(
         all_cells(archive.data_lines()),
         F.count("value").alias("number_cells"),
@@ -48,7 +48,7 @@ def profile_dated_columns(archive: LineArchive) -> DataFrame:
 
 
 def estimate_cardinalities(archive: LineArchive) -> DataFrame:
-    """Per usable file and column: its filled cells, and a sketch's estimate of its distinct texts."""
+    """Per usable file and column: its filled cells, and an estimate of its distinct texts."""
     cells = all_cells(archive.data_lines()).withColumn(
         "filled", F.expr("if(text IN ('', '.'), NULL, text)")
     )

@@ -12,7 +12,9 @@ from careatlas.sources.tables import read_table
 from careatlas.vocabulary import KEY, MEASURE_VARIABLES, RELEASE, Variable
 
 
-def resolve_headers(files: DataFrame, variables: Sequence[Variable] = MEASURE_VARIABLES) -> DataFrame:
+def resolve_headers(
+    files: DataFrame, variables: Sequence[Variable] = MEASURE_VARIABLES
+) -> DataFrame:
     """One row per delivered file and wanted column, with the header cell that supplies it.
 
     Each variable picks its own year suffix, so one release may mix data years; the landed tables

@@ -130,5 +130,5 @@ def _candidates(counties: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def renamed_column_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns that a release renamed, such as place columns that ingest no longer finds."""
+    """Find the columns that a release renamed, such as place columns that ingest has lost."""
     return match_renamed_columns(LineArchive.read(spark, data_dir))

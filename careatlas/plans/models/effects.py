@@ -33,7 +33,7 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
     """Per outcome and release of opening (and ``all``): the mean effect on the gaining counties.
 
     A county is matched within its state if it can be, else nationwide; ``unmatched_counties`` have
-    no similar county anywhere. The two baselines show how well the matching has balanced the groups.
+    no similar county anywhere. The two baselines show how well matching has balanced the groups.
     """
     matched = "sum(treated_weight * treated_count)"
 

@@ -45,7 +45,7 @@ def train_risk_model(panel: DataFrame, earlier: str, later: str) -> PipelineMode
     The model is a logistic regression that derives its own features from panel rows.
     """
     examples = _release(panel, earlier).join(_outcomes(panel, later), COUNTY)
-    # One county on the line going either way keeps the model defined however few examples there are.
+    # One county on the line going either way keeps the model defined with however few examples.
     prior = small_frame(
         panel.sparkSession,
         [(float(SHORTAGE_DENSITY), 1.0, outcome) for outcome in (0.0, 1.0)],
@@ -76,11 +76,12 @@ def risk_accuracy(risks: DataFrame, panel: DataFrame, release: str) -> DataFrame
         served="sum(1 - is_short)",
     )
     right_pairs = "sum(short * (served_before + served / 2))"
+    squared_errors = "sum(short * pow(1 - risk, 2) + served * pow(risk, 2))"
     return by_risk.groupBy(RELEASE).agg(
         F.expr("sum(rows) AS counties"),
         F.expr("sum(short) / sum(rows) AS short_share"),
         F.expr(f"try_divide({right_pairs}, sum(short) * sum(served)) AS area_under_roc"),
-        F.expr("sum(short * pow(1 - risk, 2) + served * pow(risk, 2)) / sum(rows) AS squared_error"),
+        F.expr(f"{squared_errors} / sum(rows) AS squared_error"),
     )
 
 
@@ -112,6 +113,7 @@ def project_providers(panel: DataFrame, targets: dict[str, str]) -> Fitted:
         )
     )
     so_far = Window.partitionBy("profession").orderBy(RELEASE)
+    growth_so_far = F.try_divide(F.sum("later").over(so_far), F.sum("earlier").over(so_far))
     steps = ", ".join(f"'{m}', {m}_earlier, {m}" for m in PROVIDER_MEASURES)
     ordinary = f"greatest(earlier, later) <= 2 * least(earlier, later) + {SLIP_MIN_COUNT}"
     growth = (
@@ -125,7 +127,7 @@ def project_providers(panel: DataFrame, targets: dict[str, str]) -> Fitted:
                 for count in ("earlier", "later")
             ]
         )
-        .withColumn("growth", F.try_divide(F.sum("later").over(so_far), F.sum("earlier").over(so_far)))
+        .withColumn("growth", growth_so_far)
         .groupBy(RELEASE)
         .agg(F.expr("map_from_entries(collect_list((profession, growth))) AS growth"))
     )
@@ -135,8 +137,9 @@ def project_providers(panel: DataFrame, targets: dict[str, str]) -> Fitted:
         slipped = f"{measure}_earlier >= {SLIP_MIN_COUNT} AND {measure} BETWEEN {low} AND {high}"
         return f"{measure} / if({slipped}, 10, 1) * coalesce(growth['{measure}'], 1)"
 
-    starts = small_frame(panel.sparkSession, targets.items(), f"{RELEASE} STRING, target_release STRING")
-    forecasts = with_summary(history.join(F.broadcast(starts), RELEASE), growth, [RELEASE]).selectExpr(
+    schema = f"{RELEASE} STRING, target_release STRING"
+    starts = F.broadcast(small_frame(panel.sparkSession, targets.items(), schema))
+    forecasts = with_summary(history.join(starts, RELEASE), growth, [RELEASE]).selectExpr(
         COUNTY,
         "target_release",
         "providers AS last_providers",

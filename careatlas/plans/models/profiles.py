@@ -121,13 +121,17 @@ def fit_expected_supply(panel: DataFrame) -> Fitted:
         for (release,), found in group_moments(profiles, [*FEATURES, "density"], [RELEASE]).items()
     }
     expected = by_group(RELEASE, {release: fit.column(FEATURES) for release, fit in fits.items()})
-    counties = profiles.select(*PANEL_KEY, "density", expected.alias("expected_density")).withColumn(
-        "supply_ratio", F.expr("CASE WHEN expected_density > 0 THEN density / expected_density END")
+    counties = profiles.withColumn("expected_density", expected).selectExpr(
+        *PANEL_KEY,
+        "density",
+        "expected_density",
+        "CASE WHEN expected_density > 0 THEN density / expected_density END AS supply_ratio",
     )
+    origin = np.zeros(len(FEATURES))
     summary = [
         (release, fit.variance_explained, *term)
         for release, fit in fits.items()
-        for term in [("constant", fit.at(np.zeros(len(FEATURES)))), *zip(FEATURES, fit.slopes.tolist())]
+        for term in [("constant", fit.at(origin)), *zip(FEATURES, fit.slopes.tolist())]
     ]
     schema = f"{RELEASE} STRING, variance_explained DOUBLE, term STRING, coefficient DOUBLE"
     return Fitted(counties, small_frame(panel.sparkSession, summary, schema))
@@ -151,6 +155,6 @@ def need_components(spark: SparkSession, data_dir: str, output_dir: str | None =
 def expected_supply_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show which counties have fewer providers than their size and need would lead one to expect."""
+    """Show which counties have fewer providers than is usual for their size and need."""
     fitted = fit_expected_supply(read_figures(spark, data_dir))
     return fitted.store_summary(output_dir, "supply_coefficients")

@@ -44,10 +44,11 @@ def shrink_to_state(panel: DataFrame) -> DataFrame:
         F.expr("avg(population) AS mean_population"),
     )
     spread = "greatest(mean_square - state_rate * state_rate - state_rate / mean_population, 0)"
+    own_weight = "if(spread > 0, spread / (spread + state_rate / population), 0)"
     blended = "state_rate + own_weight * (providers / population - state_rate)"
     return (
         with_summary(counties, states.withColumn("spread", F.expr(spread)), [RELEASE, STATE])
-        .withColumn("own_weight", F.expr("if(spread > 0, spread / (spread + state_rate / population), 0)"))
+        .withColumn("own_weight", F.expr(own_weight))
         .selectExpr(
             *PANEL_KEY,
             "density",
@@ -78,7 +79,8 @@ def estimate_uninsurance(panel: DataFrame) -> Fitted:
             *[f"{value} AS {name}" for name, value in features.items()],
         )
     )
-    cells = group_moments(counties.where("target IS NOT NULL"), [*features, "target"], ["fold", STATE])
+    reported = counties.where("target IS NOT NULL")
+    cells = group_moments(reported, [*features, "target"], ["fold", STATE])
 
     estimates, state_levels = {}, []
     for fold in range(FOLDS):
@@ -89,12 +91,13 @@ def estimate_uninsurance(panel: DataFrame) -> Fitted:
         fit = Moments.pooled([found for _, found in others]).least_squares()
         estimates[fold] = fit.column(list(features))
         state_levels += [(fold, *level) for level in _state_levels(others, fit).items()]
-    levels = small_frame(panel.sparkSession, state_levels, f"fold INT, {STATE} STRING, level DOUBLE")
+    schema = f"fold INT, {STATE} STRING, level DOUBLE"
+    levels = small_frame(panel.sparkSession, state_levels, schema)
 
     estimated = (
         with_summary(counties, levels, ["fold", STATE])
         .withColumn("raw", by_group("fold", estimates) + F.expr("coalesce(level, 0)"))
-        .withColumn("estimated_pct", F.expr("CASE WHEN raw < 0 THEN 0 WHEN raw > 100 THEN 100 ELSE raw END"))
+        .withColumn("estimated_pct", F.expr("if(raw < 0, 0, if(raw > 100, 100, raw))"))
     )
     summary = estimated.selectExpr(
         "count(target) AS rows_tested",
@@ -104,7 +107,9 @@ def estimate_uninsurance(panel: DataFrame) -> Fitted:
     return Fitted(estimated.select(*PANEL_KEY, "reported_pct", "estimated_pct"), summary)
 
 
-def _state_levels(cells: list[tuple[str | None, Moments]], fit: LinearFit) -> dict[str | None, float]:
+def _state_levels(
+    cells: list[tuple[str | None, Moments]], fit: LinearFit
+) -> dict[str | None, float]:
     """Each state's mean residual, shrunk toward 0 if the state has few rows."""
     residuals, rows = defaultdict(float), defaultdict(int)
     for state, found in cells:

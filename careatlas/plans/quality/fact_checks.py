@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import lookup_join, with_summary
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.fact import build_fact
 from careatlas.plans.warehouse.staging import append_releases
@@ -13,6 +13,8 @@ from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import read_raw_tables, write_table
 from careatlas.vocabulary import KEY, MEASURES, PROVIDER_MEASURES, RELEASE
 
+PERCENTAGES = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
+
 # Each check with the condition under which a row fails it. A condition that is null passes.
 CHECKS = {
     "null_key": f"{KEY} IS NULL",
@@ -21,43 +23,33 @@ CHECKS = {
     "no_population": "population IS NULL OR population <= 0",
     "no_supply_reported": f"coalesce({', '.join(PROVIDER_MEASURES)}) IS NULL",
     "negative_measure": f"least({', '.join(MEASURES)}) < 0",
-    "percent_over_100": "greatest(pct_below_poverty, pct_uninsured_under65, unemployment_rate) > 100",
+    "percent_over_100": f"greatest({', '.join(PERCENTAGES)}) > 100",
     "seniors_exceed_population": "population_65plus > population",
     "beds_without_hospital": "hospital_beds > 0 AND short_term_gen_hospitals = 0",
 }
 
 
-def flag_rows(fact: DataFrame) -> DataFrame:
-    """The fact rows with one boolean column per check, true where the row fails it."""
-    repeated_keys = materialize(
-        fact.where(f"{KEY} IS NOT NULL")
-        .groupBy(RELEASE, KEY)
-        .agg(F.count("*").alias("rows_with_key"))
-        .where("rows_with_key > 1")
-    )
-    return lookup_join(fact, repeated_keys, [RELEASE, KEY]).selectExpr(
-        *fact.columns, *[f"({failure}) IS TRUE AS {name}" for name, failure in CHECKS.items()]
-    )
-
+def check_fact(fact: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Store each failing row with its check, and return one row of counts per release and check.
 
-def failing_rows(flagged: DataFrame) -> DataFrame:
-    """One row per fact row and check that it fails."""
-    fact_columns = [name for name in flagged.columns if name not in CHECKS]
-    return (
-        flagged.where(" OR ".join(CHECKS))
-        .unpivot(fact_columns, list(CHECKS), "check_name", "fails")
-        .where("fails")
-        .drop("fails")
+    Sound rows are never stored: the counts come from the failures and from the rows per key.
+    """
+    keys = materialize(fact.groupBy(RELEASE, KEY).agg(F.count("*").alias("rows_with_key")))
+    repeated_keys = keys.where(f"{KEY} IS NOT NULL AND rows_with_key > 1")
+    failed = F.array(*[F.when(F.expr(failure), name) for name, failure in CHECKS.items()])
+    failures = (
+        lookup_join(fact, repeated_keys, [RELEASE, KEY])
+        .select(*fact.columns, F.explode(F.array_compact(failed)).alias("check_name"))
+        .transform(write_table, output_dir, "fact_check_failures")
     )
-
-
-def summarize_checks(flagged: DataFrame) -> DataFrame:
-    """One row per release and check, also where nothing fails."""
-    return (
-        flagged.groupBy(RELEASE)
-        .agg(F.count("*").alias("total_rows"), *[F.count_if(name).alias(name) for name in CHECKS])
-        .unpivot([RELEASE, "total_rows"], list(CHECKS), "check_name", "failing_rows")
-        .select(RELEASE, "check_name", "failing_rows", "total_rows")
+    checks = (
+        keys.groupBy(RELEASE)
+        .agg(F.sum("rows_with_key").alias("total_rows"))
+        .withColumn("check_name", F.explode(F.lit(list(CHECKS))))
+    )
+    check = [RELEASE, "check_name"]
+    return with_summary(checks, failures.groupBy(check).count(), check).selectExpr(
+        *check, "coalesce(count, 0) AS failing_rows", "total_rows"
     )
 
 
@@ -66,6 +58,4 @@ def fact_quality_checks(
 ) -> DataFrame:
     """Test the fact rows before they are published, and store the failing ones for inspection."""
     staged = append_releases(read_raw_tables(spark, data_dir).values())
-    flagged = materialize(flag_rows(build_fact(staged, read_lookup(spark, data_dir))))
-    write_table(failing_rows(flagged), output_dir, "fact_check_failures")
-    return summarize_checks(flagged)
+    return check_fact(build_fact(staged, read_lookup(spark, data_dir)), output_dir)

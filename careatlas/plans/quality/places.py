@@ -59,13 +59,14 @@ def reconcile_with_lookup(raw_tables: Iterable[DataFrame], lookup: DataFrame) ->
         .agg(F.count("matches").alias("matched_codes"))
         .withColumn("county_codes", listings.select(F.count("*")).scalar() - F.col("matched_codes"))
         .where("county_codes > 0")
-        .selectExpr(RELEASE, "'absent' AS outcome", "0 AS raw_rows", "county_codes", "0 AS fact_rows")
+        .withColumns({"outcome": F.lit("absent"), "raw_rows": F.lit(0), "fact_rows": F.lit(0)})
+        .drop("matched_codes")
     )
     return outcomes.unionByName(absent)
 
 
 def backfill_names(raw_tables: Iterable[DataFrame], lookup: DataFrame) -> DataFrame:
-    """Every raw row with its null names filled: from the newest release, or else from the lookup."""
+    """Every raw row with its null names filled from the newest release, else from the lookup."""
     rows = append_releases(raw_tables, measures=(), texts=NAME_COLUMNS).withColumn(
         COUNTY, county_code(KEY)
     )
@@ -78,16 +79,11 @@ def backfill_names(raw_tables: Iterable[DataFrame], lookup: DataFrame) -> DataFr
     listed = with_state_name(counties(lookup), lookup).selectExpr(
         COUNTY, "state_name AS st_name", "county_name AS cnty_name"
     )
-    known = materialize(
-        union_by_name([by_release, listed])
-        .groupBy(COUNTY)
-        .agg(
-            *[
-                F.expr(f"max_by({n}, struct({RELEASE})) FILTER (WHERE {n} IS NOT NULL) AS known_{n}")
-                for n in NAME_COLUMNS
-            ]
-        )
-    )
+    newest = [
+        F.expr(f"max_by({n}, struct({RELEASE})) FILTER (WHERE {n} IS NOT NULL) AS known_{n}")
+        for n in NAME_COLUMNS
+    ]
+    known = materialize(union_by_name([by_release, listed]).groupBy(COUNTY).agg(*newest))
     filled = " + ".join(f"int({n} IS NULL AND known_{n} IS NOT NULL)" for n in NAME_COLUMNS)
     return lookup_join(rows, known, [COUNTY]).selectExpr(
         KEY,
@@ -112,12 +108,13 @@ def recover_keys(raw_tables: Iterable[DataFrame], lookup: DataFrame) -> DataFram
         .withColumn(STATE, F.expr("if(length(fips_st) = 1, '0' || fips_st, fips_st)"))
         .withColumn("sought", F.lower("cnty_name"))
     )
-    listed = county_listings(lookup).dropna().select(COUNTY, STATE, F.lower("county_name").alias("known"))
+    namesakes = materialize(_namesakes(lookup))
+    codes = "sum(if(listed_twice IS NULL, codes, 0)) + count(DISTINCT listed_twice)"
     nearest = (
-        close_texts(lost, listed, [STATE])
-        .join(listed.distinct(), [STATE, "known"])
+        close_texts(lost, namesakes, [STATE])
+        .join(namesakes, [STATE, "known"])
         .groupBy(STATE, "sought", "edit_distance")
-        .agg(F.count_distinct(COUNTY).alias("codes"), F.min(COUNTY).alias("code"))
+        .agg(F.expr(codes).alias("codes"), F.min("code").alias("code"))
         .groupBy(STATE, "sought")
         .agg(F.min(F.struct("edit_distance", "codes", "code")).alias("nearest"))
     )
@@ -131,6 +128,26 @@ def recover_keys(raw_tables: Iterable[DataFrame], lookup: DataFrame) -> DataFram
     )
 
 
+def _namesakes(lookup: DataFrame) -> DataFrame:
+    """Per state and ``known`` name: how many ``codes`` bear it, and the smallest ``code``.
+
+    So a name that many counties share meets each misspelling once. Only a county with several names
+    keeps rows of its own, marked by ``listed_twice``, because it must not be counted for each.
+    """
+    names = (
+        county_listings(lookup)
+        .selectExpr(COUNTY, STATE, "lower(county_name) AS known")
+        .dropna()
+        .distinct()
+    )
+    renamed = names.groupBy(COUNTY, STATE).count().where("count > 1")
+    return (
+        names.join(materialize(renamed), [COUNTY, STATE], "left")
+        .groupBy(STATE, "known", F.expr(f"if(count > 1, {COUNTY}, NULL)").alias("listed_twice"))
+        .agg(F.count("*").alias("codes"), F.min(COUNTY).alias("code"))
+    )
+
+
 def lookup_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the misses, multiple matches and accidental matches between raw rows and the lookup."""
     raw_tables = read_raw_tables(spark, data_dir).values()

@@ -18,7 +18,7 @@ from careatlas.vocabulary import CATEGORY_MEASURES, COUNTY, KEY, MEASURES, RELEA
 
 
 def old_and_new_values(raw_tables: Iterable[DataFrame], archive: LineArchive) -> DataFrame:
-    """One row per release that both sides have, county and measure, with its greatest value in each.
+    """Per release that both sides have, county and measure: the greatest value on each side.
 
     Rows without a county code only show that their release exists; their values are left out.
     """
@@ -49,7 +49,7 @@ def old_and_new_values(raw_tables: Iterable[DataFrame], archive: LineArchive) ->
     triples = ", ".join(f"'{name}', old_{name}, new_{name}" for name in MEASURES)
     return (
         per_county.join(F.broadcast(shared_releases), RELEASE, "left_semi")
-        .selectExpr(RELEASE, COUNTY, f"stack({len(MEASURES)}, {triples}) AS (measure_name, old, new)")
+        .selectExpr("*", f"stack({len(MEASURES)}, {triples}) AS (measure_name, old, new)")
         .selectExpr(
             RELEASE,
             COUNTY,

@@ -33,7 +33,8 @@ def compare_layouts(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = small_frame(
         next(iter(tables.values())).sparkSession,
         described,
-        "table_name STRING, column_name STRING, column_position INT, data_type STRING, drift STRING",
+        "table_name STRING, column_name STRING, column_position INT, data_type STRING, "
+        "drift STRING",
     )
     nulls = union_by_name(_null_counts(table, frame) for table, frame in tables.items())
     return columns.join(nulls, ["table_name", "column_position"], "left").select(
@@ -56,7 +57,8 @@ def _null_counts(table: str, frame: DataFrame) -> DataFrame:
         frame.toDF(*names)
         .selectExpr(f"array({counts}) AS counts")
         .selectExpr("posexplode(counts) AS (index, null_rows)")
-        .select(F.lit(table).alias("table_name"), F.expr("index + 1 AS column_position"), "null_rows")
+        .selectExpr("index + 1 AS column_position", "null_rows")
+        .withColumn("table_name", F.lit(table))
     )
 
 

@@ -45,11 +45,12 @@ def valid_revisions(revisions: DataFrame) -> DataFrame:
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
     """One row per revised figure, with the stamped value of its ``newest`` valid revision."""
-    return valid_revisions(revisions).groupBy(*FIGURE).agg(F.expr(f"max({STAMPED_VALUE}) AS newest"))
+    newest = F.expr(f"max({STAMPED_VALUE}) AS newest")
+    return valid_revisions(revisions).groupBy(*FIGURE).agg(newest)
 
 
 def quarantine_invalid(revisions: DataFrame, output_dir: str, batch: int) -> None:
-    """Store a batch's invalid revisions with their ``reason``; a repeated batch replaces its own."""
+    """Store a batch's invalid revisions with their ``reason``; a repeat replaces them."""
     invalid = revisions.withColumn("reason", fault()).where("reason IS NOT NULL")
     write_batch(invalid, output_dir, QUARANTINE_TABLE, batch)
 

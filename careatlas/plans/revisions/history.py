@@ -67,7 +67,10 @@ def access_known_before(
     )
 
     def snapshot(index: int) -> str:
-        values = [f"if({m}_{index} IS NULL, {m}, {m}_{index}.new_value) AS {m}" for m in DENSITY_MEASURES]
+        values = [
+            f"if({name}_{index} IS NULL, {name}, {name}_{index}.new_value) AS {name}"
+            for name in DENSITY_MEASURES
+        ]
         return f"struct(DATE '{dates[index]}' AS known_before, {', '.join(values)})"
 
     snapshots = ", ".join(map(snapshot, range(len(dates))))
@@ -86,7 +89,9 @@ def access_known_before(
     )
 
 
-def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the versions of every corrected figure as a slowly changing dimension."""
     versions = figure_versions(read_revisions(spark, data_dir))
     return write_table(versions, output_dir, "revision_history")

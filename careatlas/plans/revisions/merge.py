@@ -12,6 +12,7 @@ from careatlas.plans.revisions.feed import (
     newest_revisions,
     quarantine_invalid,
     read_revisions,
+    valid_revisions,
 )
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.panel import (
@@ -78,9 +79,10 @@ class RevisedPanel:
             f"if(by_measure[{index}] IS NULL, {name}, by_measure[{index}].new_value) AS {name}"
             for index, name in enumerate(MEASURES)
         ]
+        stored = self._table.read(touched_by=valid_revisions(revisions))
         status = "if(row_status IN ('untouched', 'revised'), 'revised', 'inserted')"
         return (
-            arrived.join(self._table.read(), list(PANEL_KEY), "left")
+            arrived.join(stored, list(PANEL_KEY), "left")
             .where("exists(map_keys(arrived), m -> applied[m] IS NULL OR applied[m] < arrived[m])")
             .withColumn("applied", F.expr(newest))
             .withColumn("by_measure", F.expr(f"transform(array{MEASURES}, m -> applied[m])"))

@@ -12,7 +12,7 @@ NEIGHBOR = "neighbor_fips_code"
 
 
 def clean_borders(listed: DataFrame) -> DataFrame:
-    """Each border once, as ``low`` < ``high``, however often and in whichever direction it is listed.
+    """Each border once, as ``low`` < ``high``, however often and whichever way it is listed.
 
     ``road_km`` is the shortest positive distance given, or null.
     """
@@ -30,14 +30,15 @@ def read_borders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_directions(borders: DataFrame) -> DataFrame:
     """Each border as seen from either county."""
-    return borders.selectExpr(f"stack(2, low, high, high, low) AS ({COUNTY}, {NEIGHBOR})", "road_km")
+    ends = f"stack(2, low, high, high, low) AS ({COUNTY}, {NEIGHBOR})"
+    return borders.selectExpr(ends, "road_km")
 
 
 def neighborhoods(counties: DataFrame, borders: DataFrame) -> DataFrame:
     """Each row of ``counties`` once under its own code, and once under that of each neighbor.
 
     The row's own code moves to ``neighbor_fips_code`` and ``is_own`` marks the first kind. Grouping
-    by county then sums up a neighborhood; a group without an own row is a code outside ``counties``.
+    by county then sums up a neighborhood; one without an own row lies outside ``counties``.
     """
     senders = counties.withColumnRenamed(COUNTY, NEIGHBOR)
     own = senders.withColumns({COUNTY: F.col(NEIGHBOR), "is_own": F.lit(True)})

@@ -80,7 +80,8 @@ def choose_sites(counties: DataFrame, borders: DataFrame, sites: int = 25) -> Da
     counties = materialize(counties.select(COUNTY, "population", "fqhcs"))
     borders = materialize(borders)
     covered = neighborhoods(counties.where("fqhcs > 0").select(COUNTY), borders).select(COUNTY)
-    uncovered = materialize(counties.where("population > 0").join(covered.distinct(), COUNTY, "left_anti"))
+    inhabited = counties.where("population > 0")
+    uncovered = materialize(inhabited.join(covered.distinct(), COUNTY, "left_anti"))
     reach = (
         neighborhoods(uncovered, borders)
         .join(counties, COUNTY, "left_semi")
@@ -106,4 +107,5 @@ def hospital_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_new_health_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the 25 counties whose new health centers bring the most residents within reach."""
-    return choose_sites(latest_release(read_figures(spark, data_dir)), read_borders(spark, data_dir))
+    counties = latest_release(read_figures(spark, data_dir))
+    return choose_sites(counties, read_borders(spark, data_dir))

@@ -63,7 +63,9 @@ def build_county_dimension(lookup: DataFrame) -> DataFrame:
     )
 
 
-def county_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def county_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the stored county dimension from the area lookup."""
     dimension = build_county_dimension(read_lookup(spark, data_dir))
     return write_table(dimension, output_dir, "county_dimension")

@@ -12,13 +12,15 @@ from careatlas.functions.rates import EXACT_SUM_TYPE, EXACT_TYPE, density, provi
 from careatlas.operators.joins import lookup_join
 from careatlas.plans.warehouse.areas import county_listings, read_lookup
 from careatlas.plans.warehouse.staging import create_staging_view, decimals_as_doubles
+from careatlas.sources.files import matching_paths
 from careatlas.sources.scratch import output_folder
-from careatlas.sources.tables import read_raw_tables, read_table, write_table
+from careatlas.sources.tables import read_raw_tables, read_table, table_path, write_table
 from careatlas.vocabulary import COUNTY, KEY, PROVIDER_MEASURES, RELEASE, STATE
 
 FACT_TABLE = "fact_primary_care"
 TOTAL = "total_primary_care_providers"
 RATIO = "primary_care_providers_per_10k"
+STREAMED_BATCH = "load"
 
 LABEL_COLUMNS = (KEY, "county_name", STATE, RELEASE)
 SAFETY_NET_MEASURES = (
@@ -73,7 +75,9 @@ def build_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def write_fact(fact: DataFrame, mart_dir: str | None, keep_other_releases: bool = False) -> DataFrame:
+def write_fact(
+    fact: DataFrame, mart_dir: str | None, keep_other_releases: bool = False
+) -> DataFrame:
     """Store fact rows, partitioned by release and clustered by key, and return the whole table."""
     return write_table(
         fact,
@@ -85,6 +89,16 @@ def write_fact(fact: DataFrame, mart_dir: str | None, keep_other_releases: bool
     )
 
 
+def require_layout(spark: SparkSession, mart_dir: str, streamed: bool) -> None:
+    """Refuse to add to a fact table that is kept in the other way, which would make it unreadable.
+
+    A streamed table has one more level of folders within each release, one for each batch.
+    """
+    other = "*.parquet" if streamed else f"{STREAMED_BATCH}=*"
+    if matching_paths(spark, table_path(mart_dir, FACT_TABLE), f"{RELEASE}=*/{other}"):
+        raise ValueError(f"the fact table in {mart_dir} {'is not' if streamed else 'is'} streamed")
+
+
 def read_fact(
     spark: SparkSession,
     mart_dir: str,
@@ -105,7 +119,9 @@ def read_fact(
     return fact
 
 
-def fact_primary_care(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_primary_care(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the staging view, replace the stored fact table from it and return that table."""
     staged = create_staging_view(read_raw_tables(spark, data_dir).values())
     fact = build_fact(staged, read_lookup(spark, data_dir))

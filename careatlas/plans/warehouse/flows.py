@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators.frames import small_frame
-from careatlas.plans.warehouse.fact import build_fact, write_fact
+from careatlas.plans.warehouse.fact import build_fact, require_layout, write_fact
 from careatlas.plans.warehouse.ingest import Delivery, land_release, merge_release
 from careatlas.plans.warehouse.load import load_releases
 from careatlas.plans.warehouse.receipts import ReleaseReport, read_receipt, write_receipt
@@ -75,7 +75,8 @@ def rebuild_fact(
     """
     merged = concurrently(spark, lambda r: merge_release(spark, delivery, r), delivery.releases)
     releases = [release.rows for release in merged if release.rows is not None]
-    staged = append_releases(releases or [small_frame(spark, [], f"{KEY} STRING, {RELEASE} STRING")])
+    no_rows = small_frame(spark, [], f"{KEY} STRING, {RELEASE} STRING")
+    staged = append_releases(releases or [no_rows])
     fact = write_fact(build_fact(staged, lookup), mart_dir)
 
     fact_rows = dict(fact.groupBy(RELEASE).count().collect())
@@ -94,6 +95,7 @@ def reload_release(
     Only that release's partition is rewritten, so the reload can be repeated after a stop. If the
     reissue has no usable file, the table stays as it is.
     """
+    require_layout(spark, mart_dir, streamed=False)
     merged = merge_release(spark, delivery, delivery.release(release))
     if merged.rows is not None:
         fact = build_fact(append_releases([merged.rows]), lookup)

@@ -145,7 +145,13 @@ def _file_report(file: SourceFile, data_lines: int) -> FileReport:
         status = "usable" if data_lines else "empty"
     columns_read = 1 + len(file.places) + len(file.variables) if data_lines else 0
     return FileReport(
-        file.category, file.path, status, data_lines, file.header_cells, columns_read, file.unmatched
+        file.category,
+        file.path,
+        status,
+        data_lines,
+        file.header_cells,
+        columns_read,
+        file.unmatched,
     )
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.cells import cell_at, cell_text, is_blank, number, split_cells
 from careatlas.functions.keys import has_county_code, normal_key, padded_key
-from careatlas.operators.frames import computed_once, use_all_cores
+from careatlas.operators.frames import computed_once
 from careatlas.sources.headers import file_layouts
-from careatlas.sources.tables import read_table
+from careatlas.sources.tables import read_on_all_cores, read_table
 from careatlas.vocabulary import (
     CATEGORY_MEASURES,
     COUNTY,
@@ -39,7 +39,7 @@ class LineArchive:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> LineArchive:
         """Open the archive in a folder."""
-        lines = use_all_cores(read_table(spark, data_dir, "csv_lines"))
+        lines = read_on_all_cores(spark, data_dir, "csv_lines")
         return cls(read_table(spark, data_dir, "release_files"), lines)
 
     def releases(self) -> list[str]:

@@ -108,9 +108,10 @@ def scan_file(spark: SparkSession, file: SourceFile, multi_line: bool = False) -
         multiLine=multi_line,
         maxColumns=MAX_CELLS_PER_LINE,
     )
-    # Spark skips blank lines, except those with a no-break space: a blank cell and nothing after it.
+    # Spark skips blank lines, except those with a no-break space: one blank cell and no other.
     later_cells = [f"cell_{position}" for position in sorted({2, *wanted.values()} - {1})]
-    blank_line = is_blank("cell_1").eqNullSafe(True) & F.coalesce(*later_cells).isNull()
+    unskipped_blank = is_blank("cell_1") & F.col("cell_1").rlike(r"[\x85\xa0]")
+    blank_line = F.coalesce(*later_cells).isNull() & unskipped_blank.eqNullSafe(True)
     texts = cells.where(~blank_line).select(
         *[trimmed(f"cell_{position}").alias(name) for name, position in wanted.items()]
     )

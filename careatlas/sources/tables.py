@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from careatlas.operators.frames import small_frame
 from careatlas.session import concurrently
-from careatlas.sources.files import exists, join_path, literal_path, matching_paths
+from careatlas.sources.files import exists, join_path, literal_path, matching_paths, size_in_bytes
 from careatlas.sources.scratch import output_folder
 from careatlas.vocabulary import release_name
 
@@ -18,6 +18,9 @@ TABLE_SUFFIX = ".parquet"
 RAW_PREFIX = "raw_"
 RAW_PATTERN = RAW_PREFIX + "[0-9]*"
 
+# Spark cuts no file into smaller pieces than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 # The input tables with a fixed layout. Raw tables drift, so each is read with its own schema.
 SCHEMAS = {
     "release_files": (
@@ -55,6 +58,14 @@ def read_table(
     return reader.parquet(literal_path(table_path(folder, name)))
 
 
+def read_on_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, spreading it if it has too few splits."""
+    table = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    splits = size_in_bytes(spark, table_path(folder, name)) / _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores) if 2 * splits <= cores else table
+
+
 def table_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of the tables in a folder that match a glob."""
     found = matching_paths(spark, folder, pattern + TABLE_SUFFIX)

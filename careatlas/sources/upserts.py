@@ -33,10 +33,16 @@ class UpsertTable:
     newest_by: Sequence[str] = ()
     max_folders: int = 8
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before a given version."""
+    def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the table held before a given version.
+
+        ``touched_by`` keeps only a batch's keys, so that a small batch does not shuffle the table.
+        """
         versions = self._live_versions(before)
         stored = self._stored_rows(versions)
+        if touched_by is not None:
+            keys = list(self.keys)
+            stored = stored.join(touched_by.select(keys).distinct(), keys, "left_semi")
         return stored.drop("version") if len(versions) <= 1 else self._newest(stored)
 
     def next_version(self) -> int:

@@ -47,12 +47,14 @@ def watch_shortages(
             for m in DENSITY_MEASURES
         ],
     )
-    figures = UpsertTable(spark, join_path(output_dir, "watched_figures"), unrevised.schema, PANEL_KEY)
+    path = join_path(output_dir, "watched_figures")
+    figures = UpsertTable(spark, path, unrevised.schema, PANEL_KEY)
     if figures.next_version() == 0:
         figures.upsert(unrevised, version=0)
 
     def store(revisions: DataFrame, batch: int) -> None:
-        timeline = _timeline(revisions, figures.read(before=batch + 1))
+        arrivals = valid_revisions(revisions).where(f"measure_name IN {DENSITY_MEASURES}")
+        timeline = _timeline(arrivals, figures.read(before=batch + 1, touched_by=arrivals))
         revised = (
             timeline.rows()
             .groupBy(*PANEL_KEY)
@@ -68,10 +70,8 @@ def watch_shortages(
     return read_batches(spark, output_dir, ALERT_TABLE, ALERT_SCHEMA)
 
 
-def _timeline(revisions: DataFrame, figures: DataFrame) -> OrderedGroups:
+def _timeline(arrivals: DataFrame, stored: DataFrame) -> OrderedGroups:
     """Per revised county and release: its stored figures, then its revisions as they arrived."""
-    arrivals = valid_revisions(revisions).where(f"measure_name IN {DENSITY_MEASURES}")
-    stored = figures.join(arrivals.select(*PANEL_KEY).distinct(), list(PANEL_KEY), "left_semi")
     changes = arrivals.distinct().selectExpr(
         *PANEL_KEY,
         "received_at",
@@ -90,7 +90,8 @@ def _alerts(timeline: OrderedGroups) -> DataFrame:
         capacity = f"{RESIDENTS_PER_PROVIDER} * ({providers(moment)})"
         return f"((population_{moment}.new_value > {capacity}) IS TRUE)"
 
-    scans = {f"{name}_before": Scan("max", name, "before") for name in (*DENSITY_MEASURES, "is_watched")}
+    carried = (*DENSITY_MEASURES, "is_watched")
+    scans = {f"{name}_before": Scan("max", name, "before") for name in carried}
     return (
         timeline.scan(**scans)
         .rows()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careatlas.plans.warehouse.fact import FACT_TABLE, build_fact
+from careatlas.plans.warehouse.fact import FACT_TABLE, STREAMED_BATCH, build_fact, require_layout
 from careatlas.plans.warehouse.panel import PANEL_KEY
 from careatlas.plans.warehouse.staging import append_releases
 from careatlas.session import concurrently
@@ -82,10 +82,10 @@ def extend_fact(
         def store(rows: DataFrame, batch: int) -> None:
             fact = build_fact(append_releases([rows]), lookup)
             write_table(
-                fact.withColumn("load", F.lit(f"{table}-{batch}")),
+                fact.withColumn(STREAMED_BATCH, F.lit(f"{table}-{batch}")),
                 mart_dir,
                 FACT_TABLE,
-                partition_by=[RELEASE, "load"],
+                partition_by=[RELEASE, STREAMED_BATCH],
                 cluster_by=[KEY],
                 keep_other_partitions=True,
             )
@@ -93,4 +93,5 @@ def extend_fact(
         inbox = replace(landing, folder=table_path(landing.folder, table))
         inbox.run(inbox.read(spark, schemas[table]), store, mart_dir, table)
 
+    require_layout(spark, mart_dir, streamed=True)
     concurrently(spark, follow, schemas, at_once=len(schemas))

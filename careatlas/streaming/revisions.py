@@ -87,7 +87,10 @@ def _sightings(revisions: DataFrame) -> DataFrame:
     An aggregate takes the place of ``dropDuplicates`` because it merges the copies within a task
     before the shuffle, so that one county or revision that floods the feed overloads no task.
     """
-    categories = " ".join(f"WHEN measure_name IN {m} THEN '{c}'" for c, m in CATEGORY_MEASURES.items())
+    categories = " ".join(
+        f"WHEN measure_name IN {measures} THEN '{category}'"
+        for category, measures in CATEGORY_MEASURES.items()
+    )
     made = "unix_micros(revised_at)"
     return (
         revisions.withColumns({"fault": fault(), "code": county_code(KEY)})

@@ -95,4 +95,5 @@ def edit_distance(a, b):
 
 def standardized(matrix):
     varies = np.ptp(matrix, axis=0) > 0
-    return np.where(varies, matrix - matrix.mean(axis=0), 0) / np.where(varies, matrix.std(axis=0), 1)
+    centered = np.where(varies, matrix - matrix.mean(axis=0), 0)
+    return centered / np.where(varies, matrix.std(axis=0), 1)

@@ -30,7 +30,7 @@ CODES = [
 BAD_KEYS = [None, "", "1001.0", "010011", " 1002", "43e01"]
 NAMES = ["Doña Ana", "Dona Ana", "Elm", "Elms", 'O"Hara, Upper', "Łąka 𝔸", "A", "", "Long" * 40]
 BAD_FIGURES = [None, None, float("nan"), float("inf"), float("-inf"), -9.0, 0.0, 1e17]
-BAD_CELLS = ["", ".", " . ", "NA", "nan", "inf", "<11", "7d", "12,345", "1e999", "1_0", "²", "+", "-9"]
+BAD_CELLS = ["", ".", " . ", *"NA nan inf <11 7d 12,345 1e999 1_0 ² + -9".split()]
 RAW_RELEASES = ["2022-2023", "2023-2024", "2024-2025"]
 
 TEXT, WHOLE, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
@@ -61,12 +61,15 @@ def _key(random: Random, code: str) -> str:
 
 def _figure(random: Random, measure: str) -> float:
     if measure == "population":
-        return float(random.choice([3000, 8000, 10_000, 16_000, 100_000, random.randint(900, 60_000)]))
+        sizes = [3000, 8000, 10_000, 16_000, 100_000, random.randint(900, 60_000)]
+        return float(random.choice(sizes))
     if measure in ("population_65plus", "median_household_income"):
         return float(random.randrange(500, 4000, 250))
     if measure.startswith(("pct_", "unemployment")):
         return random.choice([20.0, 12.5, 131.0, *(random.randint(30, 300) / 10 for _ in range(9))])
-    return random.choice([0, 1, 2, 2.5, 4, 9, 21] if measure in PROVIDER_MEASURES else [0] * 9 + [1, 3])
+    if measure in PROVIDER_MEASURES:
+        return random.choice([0, 1, 2, 2.5, 4, 9, 21])
+    return random.choice([0] * 9 + [1, 3])
 
 
 def _raw_table(random: Random, label: str) -> pa.Table:
@@ -82,8 +85,9 @@ def _raw_table(random: Random, label: str) -> pa.Table:
 
     def row(key: str | None) -> tuple:
         name = random.choice(NAMES)
+        spellings = [name, name.upper(), name[1:], f"x{name}yz", name[::-1]]
         texts = {
-            "cnty_name": random.choice([None, name, name.upper(), name[1:], f"x{name}yz", name[::-1]]),
+            "cnty_name": random.choice([None, *spellings]),
             "fips_st": random.choice(["1", "01", "43", "7", None]),
         }
         reported = random.random() > 0.05
@@ -101,7 +105,7 @@ def _raw_table(random: Random, label: str) -> pa.Table:
 
 
 def _lookup(random: Random) -> pa.Table:
-    rows = [(f"{state}000", name, state, "040") for state in ("01", "43") for name in ("Zed", "Émar")]
+    rows = [(f"{s}000", name, s, "040") for s in ("01", "43") for name in ("Zed", "Émar")]
     for code in [*CODES[2:], *CODES[5:9], CODES[5], "55555", "1001", None]:
         state = random.choice([(code or "01")[:2]] * 12 + [None])
         rows.append((code, random.choice([*NAMES, None]), state, "050"))
@@ -167,7 +171,8 @@ def _archive(random: Random) -> dict[str, pa.Table]:
             names = _header_names(random, year, category)
             if defect == "no_key":
                 names.remove(KEY)
-            header = ",".join(_cell(random, random.choice([n, n.upper(), n.title()])) for n in names)
+            cells = [_cell(random, random.choice([n, n.upper(), n.title()])) for n in names]
+            header = ",".join(cells)
             files.append(
                 (
                     file_id,
@@ -232,9 +237,11 @@ def _lines(random: Random, names: list[str]) -> list[str]:
         if name.startswith("area_"):
             return key[-1:]
         number = random.choice([0, 0, 1, 2, 7, 30, 4500])
-        return random.choice(["{}"] * 8 + ["+{}", "0{}", "{}.", ".{}", "{}e0", "{}E-1"]).format(number)
+        forms = ["{}"] * 8 + ["+{}", "0{}", "{}.", ".{}", "{}e0", "{}E-1"]
+        return random.choice(forms).format(number)
 
-    keys = [_key(random, code) for code in CODES + CODES[:3] + CODES[:1] * 4 if random.random() < 0.9]
+    codes = CODES + CODES[:3] + CODES[:1] * 4
+    keys = [_key(random, code) for code in codes if random.random() < 0.9]
     lines = []
     for key in [*keys, "", "", "1001.0", "0001001", "43e01"]:
         cells = [_cell(random, text(name, key)) for name in names]

@@ -18,7 +18,8 @@ def test_allocate_new_providers(spark, data_dir):
     states = defaultdict(dict)
     for row in panel:
         if row["release_year"] == latest and row["population"] and row["state_fips_code"]:
-            states[row["state_fips_code"]][row["county_fips_code"]] = row["providers"], row["population"]
+            supply = row["providers"], row["population"]
+            states[row["state_fips_code"]][row["county_fips_code"]] = supply
     wanted = []
     for state, counties in states.items():
         posts = units_one_by_one(counties, int(sum(held for held, _ in counties.values()) // 20))
@@ -32,8 +33,9 @@ def test_allocate_new_providers(spark, data_dir):
 def test_ties_and_one_dominant_recipient_under_any_budget(spark, tiny_tasks):
     random = Random(8)
     budgets = {f"pool {budget}": budget for budget in (0, 1, 7, 30, 31, 500)}
+    holdings, sizes = [0, 0, 1, 2.5, 40], [10, 20, 30]
     pools = {
-        pool: {f"r{n:02}": (random.choice([0, 0, 1, 2.5, 40]), random.choice([10, 20, 30])) for n in range(29)}
+        pool: {f"r{n:02}": (random.choice(holdings), random.choice(sizes)) for n in range(29)}
         | {"giant": (3, 900)}
         for pool in budgets
     }
@@ -43,14 +45,17 @@ def test_ties_and_one_dominant_recipient_under_any_budget(spark, tiny_tasks):
         small_frame(spark, budgets.items(), "pool STRING, budget BIGINT"),
     )
     wanted = [
-        (pool, *share) for pool in pools for share in units_one_by_one(pools[pool], budgets[pool]).items()
+        (pool, *share)
+        for pool in pools
+        for share in units_one_by_one(pools[pool], budgets[pool]).items()
     ]
     assert_same_rows(found.select("pool", "recipient", "units").collect(), wanted)
 
 
 def test_the_work_does_not_grow_with_the_budget(spark):
+    same = {"state_fips_code": "01", "population": 1000}
     counties = [
-        {"county_fips_code": code, "state_fips_code": "01", "population": 1000, "primary_care_mds": held}
+        {"county_fips_code": code, "primary_care_mds": held, **same}
         for code, held in {"01001": 0, "01002": 0, "01003": 2e13 + 20}.items()
     ]
     found = allocate_posts(panel_of(spark, counties)).select("county_fips_code", "new_posts")

@@ -72,6 +72,11 @@ def test_all_ways_to_the_fact_table_agree_and_sql_can_ask_it(spark, careatlas, t
     careatlas("run fact_primary_care --data @tables --output @built")
     careatlas("follow fact --inbox @landing --data @tables --output @streamed")
 
+    with pytest.raises(ValueError, match="is not streamed"):
+        careatlas("follow fact --inbox @landing --data @tables --output @built")
+    with pytest.raises(ValueError, match="is streamed"):
+        careatlas("reload 2023-2024 DELIVERY --data @tables --output @streamed")
+
     for mart in ("reloaded", "built", "streamed"):
         rows = read_fact(spark, str(tmp_path / mart)).select("county_name", "population", RATIO)
         assert sorted(rows.collect()) == [("Elm", 800, 0), ("Elm", 900, 100), ("Elm", 950, 0)]

@@ -22,21 +22,28 @@ def applied(spark, function, values, kind="STRING"):
 
 def test_only_plain_finite_numbers_are_numbers(spark):
     numbers = {"5": 5, "+5": 5, "05": 5, "5.": 5, ".5": 0.5, "5e0": 5, "1E-1": 0.1, "-9": -9}
-    others = ["", ".", "NA", "nan", "inf", "1e999", "7d", "1f", "1,234", "0x10", "²", "e5", "5\n", None]
+    others = ["", "5\n", None, *". NA nan inf 1e999 7d 1f 1,234 0x10 ² e5".split()]
     assert applied(spark, number, [*numbers, *others]) == {**numbers, **dict.fromkeys(others)}
 
 
 def test_cells_lose_quotes_and_all_kinds_of_white_space(spark):
-    texts = {'" 5\t"': "5", "\xa0Doña Ana\x85": "Doña Ana", '"a ""b"""': 'a "b"', '""': "", '5"': '5"'}
+    texts = {
+        '" 5\t"': "5",
+        "\xa0Doña Ana\x85": "Doña Ana",
+        '"a ""b"""': 'a "b"',
+        '""': "",
+        '5"': '5"',
+    }
     assert applied(spark, cell_text, list(texts)) == texts
 
 
 def test_splitting_undoes_a_csv_writer(spark):
     random = Random(1)
-    rows = [
-        ["".join(random.choices('a,"" é', k=random.randint(0, 4))) for _ in range(random.randint(2, 6))]
-        for _ in range(500)
-    ]
+
+    def cell():
+        return "".join(random.choices('a,"" é', k=random.randint(0, 4)))
+
+    rows = [[cell() for _ in range(random.randint(2, 6))] for _ in range(500)]
     rows.append(["1", 'a long, "quoted" remark ' * 20_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(rows)
@@ -65,7 +72,8 @@ def test_key_spellings():
 
 
 def test_exact_measures_keep_nine_digits_and_drop_what_does_not_fit(spark):
-    kept = {-9.0: Decimal(-9), 5e-10: Decimal("1e-9"), -5e-10: Decimal("-1e-9"), 0.1: Decimal("0.1")}
+    kept = {-9.0: Decimal(-9), 0.1: Decimal("0.1")}
+    kept |= {5e-10: Decimal("1e-9"), -5e-10: Decimal("-1e-9")}
     dropped = [float("nan"), float("inf"), 1e17, -1e17]
     assert applied(spark, exact, [*kept, *dropped], "DOUBLE") == {**kept, **dict.fromkeys(dropped)}
     largest = 10**17 - 1

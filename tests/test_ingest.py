@@ -12,7 +12,7 @@ from careatlas.plans.warehouse.ingest import Delivery, ingest, merge_release, re
 from careatlas.session import setting
 from careatlas.sources.delivery import inspect_release, scan_file
 from careatlas.sources.tables import read_table
-from careatlas.vocabulary import MEASURE_VARIABLES, Release, Variable, release_name
+from careatlas.vocabulary import KEY, MEASURE_VARIABLES, RELEASE, Release, Variable, release_name
 from tests.csv_files import delivery_of, write_release
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 
@@ -29,7 +29,8 @@ def test_ingest_matches_its_statement(spark, odd_dir, tmp_path):
 def test_a_release_lands_with_the_columns_found_and_a_receipt(spark, tmp_path):
     delivery = write_release(
         tmp_path,
-        hp='NP_NPI_22, Fips_St_Cnty ,np_npi_23,cnty_name,NP_NPI_23\n1,01001,2,"Doña, ""Ana""",3\n\xa0\n',
+        hp="NP_NPI_22, Fips_St_Cnty ,np_npi_23,cnty_name,NP_NPI_23\n"
+        '1,01001,2,"Doña, ""Ana""",3\n\xa0\n',
         hf="fips_st_cnty,stgh_23\n",
         pop="fips_st_cnty,popn_est_21,medn_hhi_saipe_19\n1001, 900 ,5\n1003,.\n",
     )
@@ -38,20 +39,25 @@ def test_a_release_lands_with_the_columns_found_and_a_receipt(spark, tmp_path):
 
     for folder in ("landing", "bucket"):
         landed = read_table(spark, str(tmp_path / folder), "raw_2023_2024")
-        assert landed.columns == ["fips_st_cnty", "cnty_name", "nurse_practitioners", "population", "release_year"]
+        assert landed.columns == [KEY, "cnty_name", "nurse_practitioners", "population", RELEASE]
         assert_same_rows(
             landed.collect(),
-            [("1001", 'Doña, "Ana"', 3.0, 900.0, "2023-2024"), ("1003", None, None, None, "2023-2024")],
+            [
+                ("1001", 'Doña, "Ana"', 3.0, 900.0, "2023-2024"),
+                ("1003", None, None, None, "2023-2024"),
+            ],
         )
     receipt = json.loads((tmp_path / "landing" / "receipts" / "2023_2024.json").read_text())
     assert (receipt["row_count"], receipt["column_count"]) == (2, 5)
-    assert [(f["status"], f["data_lines"]) for f in receipt["files"]] == [("usable", 1), ("empty", 0), ("usable", 2)]
+    files = [(file["status"], file["data_lines"]) for file in receipt["files"]]
+    assert files == [("usable", 1), ("empty", 0), ("usable", 2)]
     assert "median_household_income" in receipt["files"][2]["unmatched"]
 
 
 def test_a_full_width_file_is_scanned_for_the_wanted_columns_only(spark, tmp_path, capsys):
     header = ["fips_st_cnty", *(f"other_{n}_23" for n in range(1798)), "np_npi_23"]
-    delivery = write_release(tmp_path, hp=f"{','.join(header)}\r\n{','.join(map(str, range(1800)))}\r\n")
+    line = ",".join(map(str, range(1800)))
+    delivery = write_release(tmp_path, hp=f"{','.join(header)}\r\n{line}\r\n")
     (file,) = inspect_release(spark, delivery.releases[0], delivery.input_dir, MEASURE_VARIABLES)
     scanned = scan_file(spark, file)
     assert "struct<cell_1:string,cell_2:string,cell_1800:string>" in physical_plan(scanned, capsys)
@@ -66,6 +72,12 @@ def test_own_variables_and_line_breaks_inside_quotes(spark, tmp_path):
     assert_same_rows(merged.rows.collect(), [("7", 4.0, "2023-2024")])
 
 
+def test_a_line_of_blank_cells_is_data_but_a_blank_line_is_not(spark, tmp_path):
+    delivery = write_release(tmp_path, pop='fips_st_cnty,popn_est_23\n ,\n" "\n \t\n\xa0 \n\n')
+    rows = merge_release(spark, delivery, delivery.releases[0]).rows
+    assert_same_rows(rows.collect(), [(None, None, "2023-2024")] * 2)
+
+
 def test_many_lines_without_a_key_are_merged_whole(spark, tmp_path, tiny_tasks):
     delivery = write_release(
         tmp_path,
@@ -82,7 +94,8 @@ def test_archiving_keeps_every_line_in_file_order(spark, tmp_path):
     content = "\n".join(["fips_st_cnty,x", *lines, ""]).encode("latin-1")
     (tmp_path / "plain.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
-    release = Release("2023-2024", ["23"], {"hp": "plain.csv", "hf": "absent.csv", "pop": "packed.csv.gz"})
+    files = {"hp": "plain.csv", "hf": "absent.csv", "pop": "packed.csv.gz"}
+    release = Release("2023-2024", ["23"], files)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
         archive = archive_delivery(spark, [release], str(tmp_path), str(tmp_path / "archive"))
 
@@ -90,7 +103,8 @@ def test_archiving_keeps_every_line_in_file_order(spark, tmp_path):
     assert headers == {"hp": "fips_st_cnty,x", "hf": None, "pop": "fips_st_cnty,x"}
     stored = sorted(archive.lines.collect())
     assert len({row.line_id for row in stored}) == len(stored)
-    assert [(row.file_id, row.line_text) for row in stored] == [(f, line) for f in (1, 3) for line in lines]
+    wanted = [(file_id, line) for file_id in (1, 3) for line in lines]
+    assert [(row.file_id, row.line_text) for row in stored] == wanted
 
 
 @pytest.mark.parametrize("label", ["", "../2023", "2023/2024"])

@@ -72,7 +72,8 @@ def test_sliced_scans_equal_a_single_pass(spark, tiny_tasks):
         for name, size in {"large": 300, None: 60, "small": 3}.items()
     }
     rows = [(name, at, value) for name, values in groups.items() for at, value in enumerate(values)]
-    ordered = OrderedGroups.of(small_frame(spark, rows, "name STRING, at INT, value INT"), ["name"], ["at"])
+    frame = small_frame(spark, rows, "name STRING, at INT, value INT")
+    ordered = OrderedGroups.of(frame, ["name"], ["at"])
     scanned = ordered.scan(
         sum_before=Scan("sum", "value", "before"),
         max_before=Scan("max", "value", "before"),
@@ -81,17 +82,19 @@ def test_sliced_scans_equal_a_single_pass(spark, tiny_tasks):
     ).rows()
 
     def by_hand(name, at, value):
-        before, after = ([v for v in part if v is not None] for part in (groups[name][:at], groups[name][at + 1 :]))
+        before = [v for v in groups[name][:at] if v is not None]
+        after = [v for v in groups[name][at + 1 :] if v is not None]
         total = sum(before) + (value or 0) + sum(after)
-        return name, at, value, sum(before), max(before, default=None), min(after, default=None), total
+        extremes = max(before, default=None), min(after, default=None)
+        return name, at, value, sum(before), *extremes, total
 
     assert_same_rows(scanned.collect(), [by_hand(*row) for row in rows])
     assert largest_partition_share(ordered.sliced.where("name = 'large'")) < 0.4
 
 
 def test_medians_are_exact_for_even_odd_and_tied_values(spark, tiny_tasks):
-    groups = {"even": list(range(40)), "odd": [5, 1, 9], "tied": [0] * 30 + list(range(1, 31)), None: [7]}
+    groups = {"even": range(40), "odd": [5, 1, 9], "tied": [0] * 30 + [*range(1, 31)], None: [7]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     frame = small_frame(spark, [*rows, ("odd", None), ("empty", None)], "name STRING, value DOUBLE")
-    wanted = [(name, float(statistics.median(values)), len(values)) for name, values in groups.items()]
+    wanted = [(name, float(statistics.median(own)), len(own)) for name, own in groups.items()]
     assert_same_rows(medians(frame, ["name"], "value").collect(), wanted)

@@ -31,15 +31,17 @@ def result_table(frame, key=KEY):
 def features(data_dir):
     panel = panel_table(data_dir).query("population > 0")
     return panel.assign(
-        log_population=np.log(panel.population), senior_share=panel.population_65plus / panel.population
+        log_population=np.log(panel.population),
+        senior_share=panel.population_65plus / panel.population,
     ).dropna(subset=profiles.FEATURES)
 
 
 def profile_rows(points):
     names = ["pct_below_poverty", "pct_uninsured_under65"]
-    same = {"population": 900, "population_65plus": 90, "unemployment_rate": 0.1, "median_household_income": 7}
+    same = {"population": 900, "population_65plus": 90}
+    same |= {"unemployment_rate": 0.1, "median_household_income": 7}
     return [
-        {"county_fips_code": f"{n:05}", "primary_care_mds": n % 4, **same, **dict(zip(names, point))}
+        dict(zip(names, point), county_fips_code=f"{n:05}", primary_care_mds=n % 4, **same)
         for n, point in enumerate(points)
     ]
 
@@ -57,7 +59,8 @@ def test_expected_supply_is_the_least_squares_fit(spark, data_dir, features, tmp
 
 
 def test_expected_supply_with_collinear_and_constant_features(spark):
-    fitted = profiles.fit_expected_supply(panel_of(spark, profile_rows([(n, 2 * n) for n in range(4)])))
+    panel = panel_of(spark, profile_rows([(n, 2 * n) for n in range(4)]))
+    fitted = profiles.fit_expected_supply(panel)
     found = result_table(fitted.counties)
     np.testing.assert_allclose(found.expected_density, found.density, atol=1e-9)
 
@@ -65,7 +68,8 @@ def test_expected_supply_with_collinear_and_constant_features(spark):
 def test_need_components_are_the_principal_components(spark, data_dir, features):
     found = result_table(profiles.need_components(spark, data_dir))
     scores = standardized(features[profiles.NEED_FEATURES].to_numpy())
-    directions = [v * np.sign(max(v, key=abs)) for v in np.linalg.svd(scores, full_matrices=False)[2][:2]]
+    axes = np.linalg.svd(scores, full_matrices=False).Vh[:2]
+    directions = [axis * np.sign(max(axis, key=abs)) for axis in axes]
     assert found.index.equals(features.index)
     np.testing.assert_allclose(found.to_numpy(), scores @ np.transpose(directions), atol=1e-8)
 
@@ -87,7 +91,8 @@ def test_types_are_stable_and_close_to_the_best_of_many_tries(spark, data_dir, f
 
     types = found.type_id.to_numpy()
     assert found.index.equals(features.index) and set(types) == {1, 2, 3, 4, 5}
-    np.testing.assert_allclose(found.center_distance, distances(types)[range(len(types)), types - 1], atol=1e-9)
+    to_own_mean = distances(types)[range(len(types)), types - 1]
+    np.testing.assert_allclose(found.center_distance, to_own_mean, atol=1e-9)
     assert (distances(types).argmin(axis=1) == types - 1).mean() >= 0.99
     assert (found.center_distance**2).sum() <= 1.05 * min(map(cost_from, range(20)))
     sizes = read_table(spark, str(tmp_path), "county_types").select("type_id", "counties")
@@ -106,7 +111,8 @@ def share_of_true_peers(found, features):
     for release, rows in features.groupby("release_year"):
         rows = rows.droplevel("release_year")
         points = standardized(rows[profiles.FEATURES].to_numpy())
-        peers_of = found[found.release_year == release].sort_values("peer_rank").groupby("county_fips_code")
+        ranked = found[found.release_year == release].sort_values("peer_rank")
+        peers_of = ranked.groupby("county_fips_code")
         assert peers_of.ngroups == len(rows)
         for code, peers in peers_of:
             own, others = rows.index.get_loc(code), rows.index.get_indexer(peers.peer_fips_code)
@@ -114,7 +120,8 @@ def share_of_true_peers(found, features):
             assert list(peers.peer_rank) == [1, 2, 3, 4, 5] and len({own, *others}) == 6
             assert peers.feature_distance.is_monotonic_increasing
             assert np.allclose(peers.feature_distance, distances[others])
-            assert np.allclose(peers.density_gap, rows.density.iloc[own] - rows.density.iloc[others])
+            gaps = rows.density.iloc[own] - rows.density.iloc[others]
+            assert np.allclose(peers.density_gap, gaps)
             hits += list(distances[others] <= np.partition(distances, 5)[5] + 1e-12)
     return np.mean(hits)
 
@@ -152,8 +159,10 @@ def test_uninsured_estimates_beat_the_mean(spark, sample_dir, tmp_path):
 def test_a_county_s_own_reports_do_not_move_its_estimates(spark, odd_dir):
     panel = read_panel(spark, odd_dir)
     own = "county_fips_code = '01005'"
-    altered = panel.withColumn("pct_uninsured_under65", F.expr(f"if({own}, 99, pct_uninsured_under65)"))
-    before, after = (result_table(small_areas.estimate_uninsurance(p).counties) for p in (panel, altered))
+    reported = F.expr(f"if({own}, 99, pct_uninsured_under65)")
+    altered = panel.withColumn("pct_uninsured_under65", reported)
+    before = result_table(small_areas.estimate_uninsurance(panel).counties)
+    after = result_table(small_areas.estimate_uninsurance(altered).counties)
     assert before.estimated_pct.between(0, 100).all()
     np.testing.assert_allclose(before.estimated_pct["01005"], after.estimated_pct["01005"])
     assert not np.allclose(before.estimated_pct, after.estimated_pct)
@@ -168,10 +177,11 @@ def test_a_single_report_serves_all_counties_but_its_own(spark):
 
 def area_under_roc(scores, outcomes):
     positives = outcomes.sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    right_pairs = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return right_pairs / (positives * (~outcomes).sum())
 
 
-def test_risk_is_accurate_on_the_held_out_release_and_the_model_is_reusable(spark, sample_dir, tmp_path):
+def test_risk_is_accurate_when_held_out_and_the_model_is_reusable(spark, sample_dir, tmp_path):
     risks = outlook.shortage_risk_model(spark, sample_dir, str(tmp_path))
     found = result_table(risks, "county_fips_code")
     density = panel_table(sample_dir).density.unstack()
@@ -187,7 +197,8 @@ def test_risk_is_accurate_on_the_held_out_release_and_the_model_is_reusable(spar
 
     model = PipelineModel.load(str(tmp_path / outlook.RISK_MODEL))
     without_last = read_figures(spark, sample_dir).where("release_year < '2024-2025'")
-    assert_same_rows(outlook.score_risk(model, without_last, "2023-2024").collect(), risks.collect())
+    scored_again = outlook.score_risk(model, without_last, "2023-2024")
+    assert_same_rows(scored_again.collect(), risks.collect())
 
 
 def test_risk_is_a_probability_despite_missing_measures(spark, odd_dir):
@@ -244,17 +255,20 @@ def test_matching_recovers_a_planted_effect_that_a_plain_comparison_misses(spark
 
 def test_every_gaining_county_is_matched_or_counted_as_unmatched(spark, data_dir):
     panel = panel_table(data_dir)
-    before = panel.assign(most=panel.fqhcs.groupby("county_fips_code").cummax()).groupby("county_fips_code").shift()
+    most = panel.fqhcs.groupby("county_fips_code").cummax()
+    before = panel.assign(most=most).groupby("county_fips_code").shift()
     has_outcome = (panel.pct_uninsured_under65 - before.pct_uninsured_under65).notna()
     gaining = (before.most == 0) & (before.population > 0) & (panel.fqhcs > 0) & has_outcome
-    rows = effects.health_center_effect(spark, data_dir).where("opened_in = 'all' AND outcome <> 'density'")
-    assert sum(row.treated_counties + row.unmatched_counties for row in rows.collect()) == gaining.sum()
+    found = effects.health_center_effect(spark, data_dir)
+    rows = found.where("opened_in = 'all' AND outcome <> 'density'").collect()
+    assert sum(row.treated_counties + row.unmatched_counties for row in rows) == gaining.sum()
 
 
 def test_class_breaks_are_within_a_percentage_point(spark, data_dir):
     raw = expected("raw_measures", data_dir).to_pandas()
     values = pd.concat([raw, raw.assign(release_year="all")]).melt("release_year", MEASURES)
-    groups = values[np.isfinite(values.value) & (values.value >= 0)].groupby(["release_year", "variable"])
+    usable = values[np.isfinite(values.value) & (values.value >= 0)]
+    groups = usable.groupby(["release_year", "variable"])
     rows = summaries.approx_measure_quantiles(spark, data_dir).collect()
     assert len(rows) == 7 * groups.ngroups
     for row in rows:
@@ -269,4 +283,5 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
     found = result_table(approx_column_cardinality(spark, data_dir), key)
     true = expected("exact_column_cardinality", data_dir).to_pandas().set_index(key).sort_index()
     assert found.filled_cells.equals(true.filled_cells)
-    assert ((found.distinct_estimate - true.distinct_texts).abs() <= 0.05 * true.distinct_texts).all()
+    errors = (found.distinct_estimate - true.distinct_texts).abs()
+    assert (errors <= 0.05 * true.distinct_texts).all()

@@ -42,7 +42,8 @@ def test_close_texts_misses_nothing(spark):
 
 def test_recover_keys_by_name(spark, data_dir):
     listed = defaultdict(set)
-    for code, name, state, level in zip(*pq.read_table(f"{data_dir}/fips_codes_all.parquet").to_pydict().values()):
+    lookup = pq.read_table(f"{data_dir}/fips_codes_all.parquet")
+    for code, name, state, level in zip(*lookup.to_pydict().values()):
         if level == "050" and code is not None and name is not None:
             listed[state].add((name.lower(), code))
     wanted = set()

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from careatlas.operators.frames import small_frame
-from careatlas.plans.revisions.feed import QUARANTINE_TABLE, arrival_batches, read_revisions, valid_revisions
+from careatlas.plans.revisions.feed import (
+    QUARANTINE_TABLE,
+    arrival_batches,
+    read_revisions,
+    valid_revisions,
+)
 from careatlas.plans.revisions.merge import RevisedPanel
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.panel import read_panel

@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, expected
 
 def test_every_data_line_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
     quarantined = quarantine_bad_lines(spark, odd_dir, str(tmp_path)).collect()
-    accepted = spark.read.parquet(str(tmp_path / "checked_lines.parquet" / "outcome=accepted")).collect()
+    accepted = spark.read.parquet(f"{tmp_path}/checked_lines.parquet/outcome=accepted").collect()
     data_lines = expected("data_lines", odd_dir)["line_id"].to_pylist()
     assert sorted(row.line_id for row in quarantined + accepted) == sorted(data_lines)
     assert len({(row.file_id, row.fips_st_cnty) for row in accepted}) == len(accepted)
@@ -41,6 +41,7 @@ def test_each_difference_of_a_reissue_is_listed(spark, odd_dir, tmp_path):
 
 
 def test_a_variable_that_no_release_has_is_reported_and_left_null(spark, odd_dir, caplog):
-    rows = extract_chosen_variables(spark, odd_dir, variables=[Variable("midwives", "hp", ("cnm",))])
+    variables = [Variable("midwives", "hp", ("cnm",))]
+    rows = extract_chosen_variables(spark, odd_dir, variables=variables)
     assert rows.where("midwives IS NULL").count() == expected("landed_rows", odd_dir).num_rows
     assert "2023-2024 has no column for midwives" in caplog.text

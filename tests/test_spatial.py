@@ -48,7 +48,7 @@ def test_distance_to_nearest_care(spark, data_dir, releases, borders):
         for service in SERVICES:
             offering = [code for code, row in counties.items() if row[service]]
             routes = brute_force.routes(offering, roads)
-            wanted += [(code, release, service, *routes.get(code, (None, None))) for code in counties]
+            wanted += [(c, release, service, *routes.get(c, (None, None))) for c in counties]
     assert_same_rows(distance_to_nearest_care(spark, data_dir).collect(), wanted)
 
 
@@ -101,7 +101,7 @@ def test_no_site_is_chosen_when_everyone_is_covered(spark, odd_dir):
     assert choose_sites(counties, read_borders(spark, odd_dir)).isEmpty()
 
 
-def test_service_areas_are_contiguous_and_as_large_as_they_can_be(spark, data_dir, releases, borders):
+def test_service_areas_are_contiguous_and_large_enough(spark, data_dir, releases, borders):
     counties = releases[max(releases)]
     rows = design_service_areas(spark, data_dir).collect()
     assert sorted(row.county_fips_code for row in rows) == sorted(counties)

@@ -1,4 +1,4 @@
-"""Streams end with the batch result, even if they crash after storing a batch and must replay it."""
+"""Streams end with the batch result, even if they crash after storing a batch and replay it."""
 
 from __future__ import annotations
 
@@ -70,7 +70,9 @@ def test_county_rows(spark, odd_dir, tmp_path):
 
 def test_current_figures(spark, odd_dir, feed, tmp_path):
     inbox = tmp_path / "measure_revisions.parquet"
-    stored = follow_with_a_crash(feed, inbox, lambda inbox: track_current_figures(spark, inbox, str(tmp_path)))
+    stored = follow_with_a_crash(
+        feed, inbox, lambda inbox: track_current_figures(spark, inbox, str(tmp_path))
+    )
     assert_matches_sql(stored, "current_figures", odd_dir)
     valid = valid_revisions(read_revisions(spark, str(tmp_path))).count()
     assert read_table(spark, str(tmp_path), QUARANTINE_TABLE).count() == feed.num_rows - valid
@@ -83,7 +85,7 @@ def test_daily_revisions(spark, odd_dir, feed, tmp_path):
     assert_matches_sql(stored, "daily_revisions", odd_dir)
 
 
-def test_shortage_alerts_with_a_county_that_is_split_over_tasks(spark, odd_dir, feed, tmp_path, tiny_tasks):
+def test_shortage_alerts_with_a_county_split_over_tasks(spark, odd_dir, feed, tmp_path, tiny_tasks):
     panel = read_figures(spark, odd_dir)
     stored = follow_with_a_crash(
         feed, tmp_path / "inbox", lambda inbox: watch_shortages(spark, panel, inbox, str(tmp_path))
@@ -94,12 +96,15 @@ def test_shortage_alerts_with_a_county_that_is_split_over_tasks(spark, odd_dir,
 def test_a_further_release_can_join_the_fact_stream(spark, odd_dir, tmp_path):
     schemas = {name: table.schema for name, table in read_raw_tables(spark, odd_dir).items()}
     first, *later = schemas
-    landing, mart, lookup = tmp_path / "landing", str(tmp_path / "mart"), read_lookup(spark, odd_dir)
+    landing, mart = tmp_path / "landing", str(tmp_path / "mart")
+    lookup = read_lookup(spark, odd_dir)
 
     def follow_first(inbox):
-        extend_fact(spark, replace(inbox, folder=str(landing)), {first: schemas[first]}, lookup, mart)
+        whole_landing = replace(inbox, folder=str(landing))
+        extend_fact(spark, whole_landing, {first: schemas[first]}, lookup, mart)
 
-    follow_with_a_crash(pq.read_table(f"{odd_dir}/{first}.parquet"), landing / f"{first}.parquet", follow_first)
+    rows = pq.read_table(f"{odd_dir}/{first}.parquet")
+    follow_with_a_crash(rows, landing / f"{first}.parquet", follow_first)
     for name in later:
         for part in range(PARTS):
             deliver(pq.read_table(f"{odd_dir}/{name}.parquet"), landing / f"{name}.parquet", part)

@@ -26,9 +26,11 @@ def data_files(folder):
 def test_a_load_copies_rows_and_types_unchanged_over_an_earlier_schema(spark, odd_dir, tmp_path):
     write_table(small_frame(spark, [(1,)], "earlier INT"), str(tmp_path), "raw_2024_2025")
     load_release(spark, "2024-2025", odd_dir, str(tmp_path))
-    landed, loaded = (pd.read_parquet(f"{d}/raw_2024_2025.parquet", dtype_backend="pyarrow") for d in (odd_dir, tmp_path))
+    paths = [f"{folder}/raw_2024_2025.parquet" for folder in (odd_dir, tmp_path)]
+    landed, loaded = (pd.read_parquet(path, dtype_backend="pyarrow") for path in paths)
     assert landed.dtypes.equals(loaded.dtypes)
-    assert sorted(map(repr, landed.to_numpy().tolist())) == sorted(map(repr, loaded.to_numpy().tolist()))
+    before, after = (sorted(map(repr, table.to_numpy().tolist())) for table in (landed, loaded))
+    assert before == after
 
 
 def test_a_damaged_release_leaves_its_earlier_table_intact(spark, tmp_path):
@@ -57,7 +59,8 @@ def test_staging_is_a_view_of_exact_decimals_that_passes_filters_on(spark, odd_d
 
 def test_reading_one_release_opens_no_other(spark, odd_dir, tmp_path, capsys):
     stored = fact_primary_care(spark, odd_dir, str(tmp_path))
-    wanted = stored.where("release_year = '2024-2025' AND fips_st_cnty IN ('1004', '01004')").count()
+    latest = stored.where("release_year = '2024-2025'")
+    wanted = latest.where("fips_st_cnty IN ('1004', '01004')").count()
     for path in data_files(tmp_path / "fact_primary_care.parquet" / "release_year=2022-2023"):
         path.write_text("made unreadable for the test")
     county = read_fact(spark, str(tmp_path), "2024-2025", ["1004"])
@@ -65,7 +68,7 @@ def test_reading_one_release_opens_no_other(spark, odd_dir, tmp_path, capsys):
     assert "PushedFilters: [In(fips_st_cnty, [01004,1004])]" in physical_plan(county, capsys)
 
 
-def test_stored_files_hold_sorted_ranges_of_keys_that_do_not_overlap(spark, odd_dir, tmp_path, tiny_tasks):
+def test_stored_files_hold_sorted_and_separate_ranges_of_keys(spark, odd_dir, tmp_path, tiny_tasks):
     fact_primary_care(spark, odd_dir, str(tmp_path))
     paths = data_files(tmp_path / "fact_primary_care.parquet" / "release_year=2023-2024")
     ranges = sorted(list(pd.read_parquet(path).fips_st_cnty.dropna()) for path in paths)
@@ -92,7 +95,8 @@ def test_a_reload_rewrites_only_its_release(spark, odd_dir, tmp_path):
         reload_release(spark, delivery_of(odd_dir, tmp_path), "2023-2024", lookup, str(mart))
     kept = {path: time for path, time in before.items() if "2023-2024" not in path.parent.name}
     assert data_files(mart).items() & before.items() == kept.items()
-    assert_matches_sql(decimals_as_doubles(read_fact(spark, str(mart))), "fact_after_reissue", odd_dir)
+    stored = decimals_as_doubles(read_fact(spark, str(mart)))
+    assert_matches_sql(stored, "fact_after_reissue", odd_dir)
 
 
 def test_a_stopped_refresh_resumes_and_never_loads_a_half_written_release(spark, odd_dir, tmp_path):
