@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.cells import cell_text_sql, number_sql
 from careatlas.operators.frames import computed_once
 from careatlas.operators.joins import balanced_join
+from careatlas.session import side_by_side
 from careatlas.sources.archive import LineArchive, measure_cells, with_slots
 from careatlas.sources.headers import file_layouts
 from careatlas.sources.scratch import materialize
@@ -64,16 +65,20 @@ def extract_variables(archive: LineArchive, variables: Sequence[Variable]) -> Da
             RELEASE, KEY, "category", *[f"value_{slot}" for slot in slots]
         )
     )
-    for release, lacking in lacking_variables(archive.files, lines, variables).items():
-        log.warning("%s has no column for %s", release, ", ".join(lacking))
     categories = [
         lines.where(F.col("category") == category).select(
             RELEASE, KEY, *[F.col(f"value_{slot}").alias(name) for slot, name in enumerate(wanted)]
         )
         for category, wanted in names.items()
     ]
-    merged = balanced_join(categories, [RELEASE, KEY], "full").rows
-    return merged.select(KEY, *sorted(variable.name for variable in variables), RELEASE)
+    merged, lacking = side_by_side(
+        lines.sparkSession,
+        lambda: balanced_join(categories, [RELEASE, KEY], "full"),
+        lambda: lacking_variables(archive.files, lines, variables),
+    )
+    for release, absent in lacking.items():
+        log.warning("%s has no column for %s", release, ", ".join(absent))
+    return merged.rows.select(KEY, *sorted(variable.name for variable in variables), RELEASE)
 
 
 def lacking_variables(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.cells import cell_at, split_cells
 from careatlas.functions.rates import per_10k
 from careatlas.operators.frames import computed_once
+from careatlas.session import setting
 from careatlas.sources.archive import LineArchive, all_cells, read_cells, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
@@ -27,6 +28,10 @@ from careatlas.vocabulary import (
 
 SERIES = ("category", "base_name", "data_year")
 
+# A task that keeps one file open per data year need not sort its rows by year first.
+OPEN_FILES = 16
+BUFFER_BYTES_PER_FILE = 16 * 1024**2
+
 
 def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFrame:
     """One row per county and dated variable, with ``value_<n>`` as the n-th release gives it.
@@ -171,7 +176,11 @@ def variable_time_series(
 ) -> DataFrame:
     """Store all dated columns of all releases as one long county time series, by data year."""
     series = newest_values(LineArchive.read(spark, data_dir))
-    return write_table(series, output_dir, "variable_time_series", partition_by=["data_year"])
+    with (
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES),
+        setting(spark, "parquet.block.size", BUFFER_BYTES_PER_FILE),
+    ):
+        return write_table(series, output_dir, "variable_time_series", partition_by=["data_year"])
 
 
 def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from careatlas.operators.frames import small_frame, union_by_name
 from careatlas.operators.joins import with_summary
 from careatlas.plans.models.fitted import Fitted
 from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures
+from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
 from careatlas.sources.scratch import materialize, output_folder
 from careatlas.sources.tables import write_table
 from careatlas.vocabulary import COUNTY, PROVIDER_MEASURES, RELEASE, SHORTAGE_DENSITY
 
 RISK_MODEL = "shortage_risk_model"
+RISK_ACCURACY = "shortage_risk_accuracy"
 RISK_INPUTS = ("density", "providers", "primary_care_mds", "pct_below_poverty")
 
 # Risk falls steeply around the shortage line, and less steeply where one provider decides it.
@@ -173,9 +175,12 @@ def shortage_risk_model(
     earlier, current, coming = releases
     panel = materialize(read_figures(spark, data_dir).select(*PANEL_KEY, *RISK_INPUTS))
     model = train_risk_model(panel, earlier, current)
-    model.write().overwrite().save(join_path(output_dir, RISK_MODEL))
     risks = score_risk(model, panel, current)
-    write_table(risk_accuracy(risks, panel, coming), output_dir, "shortage_risk_accuracy")
+    side_by_side(
+        spark,
+        lambda: model.write().overwrite().save(join_path(output_dir, RISK_MODEL)),
+        lambda: write_table(risk_accuracy(risks, panel, coming), output_dir, RISK_ACCURACY),
+    )
     return risks
 
 

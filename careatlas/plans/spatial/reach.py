@@ -14,7 +14,7 @@ from careatlas.operators.frames import small_frame
 from careatlas.operators.routes import nearest_sources
 from careatlas.plans.spatial.borders import NEIGHBOR, neighborhoods, read_borders
 from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, release_labels
-from careatlas.sources.scratch import materialize
+from careatlas.sources.scratch import materialize, materialize_all
 from careatlas.vocabulary import COUNTY, RELEASE
 
 HOSPITALS = "short_term_gen_hospitals"
@@ -77,8 +77,7 @@ def choose_sites(counties: DataFrame, borders: DataFrame, sites: int = 25) -> Da
     ``counties`` are the panel rows of one release. A county is covered if it or a neighbor has a
     center, old or new. Fewer sites are chosen if nobody is left to cover.
     """
-    counties = materialize(counties.select(COUNTY, "population", "fqhcs"))
-    borders = materialize(borders)
+    counties, borders = materialize_all(counties.select(COUNTY, "population", "fqhcs"), borders)
     covered = neighborhoods(counties.where("fqhcs > 0").select(COUNTY), borders).select(COUNTY)
     inhabited = counties.where("population > 0")
     uncovered = materialize(inhabited.join(covered.distinct(), COUNTY, "left_anti"))

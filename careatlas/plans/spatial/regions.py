@@ -11,7 +11,7 @@ from careatlas.operators.frames import union_by_name
 from careatlas.operators.joins import lookup_join
 from careatlas.plans.spatial.borders import NEIGHBOR, both_directions, edges_among, read_borders
 from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, read_panel
-from careatlas.sources.scratch import materialize
+from careatlas.sources.scratch import materialize, materialize_all
 from careatlas.vocabulary import COUNTY, RELEASE, SHORTAGE_DENSITY, STATE
 
 AREA_NEED_INDICATORS = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
@@ -62,10 +62,8 @@ def form_service_areas(
     ``need`` is the county's mean standard score of poverty, uninsurance and unemployment, and
     ``area_need_spread`` tells how much it varies within the area.
     """
-    counties = materialize(
-        counties.select(*PANEL_KEY, STATE, "population", "providers", *AREA_NEED_INDICATORS)
-    )
-    borders = materialize(borders)
+    counties = counties.select(*PANEL_KEY, STATE, "population", "providers", *AREA_NEED_INDICATORS)
+    counties, borders = materialize_all(counties, borders)
     members = _with_need(counties).fillna(0, "population").withColumn("service_area", F.col(COUNTY))
     while True:
         areas = materialize(

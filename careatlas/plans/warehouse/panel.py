@@ -17,6 +17,7 @@ from careatlas.functions.rates import density, plausible, provider_total
 from careatlas.operators.frames import small_frame, union_by_name
 from careatlas.plans.warehouse.areas import counties, read_lookup
 from careatlas.plans.warehouse.staging import append_releases
+from careatlas.session import side_by_side
 from careatlas.sources.scratch import output_folder
 from careatlas.sources.tables import read_raw_tables, write_table
 from careatlas.vocabulary import COUNTY, KEY, MEASURES, RELEASE, STATE
@@ -100,8 +101,11 @@ def county_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output_dir = output_folder(spark, output_dir)
     raw_tables = read_raw_tables(spark, data_dir).values()
     set_aside = union_by_name(raw_tables).where(~has_county_code(KEY))
-    write_table(set_aside, output_dir, "rows_without_county")
     panel = with_places(county_figures(raw_tables), read_lookup(spark, data_dir))
-    return write_table(
-        panel.selectExpr(*PANEL_COLUMNS), output_dir, "county_panel", partition_by=[RELEASE]
+    panel = panel.selectExpr(*PANEL_COLUMNS)
+    stored, _ = side_by_side(
+        spark,
+        lambda: write_table(panel, output_dir, "county_panel", partition_by=[RELEASE]),
+        lambda: write_table(set_aside, output_dir, "rows_without_county"),
     )
+    return stored

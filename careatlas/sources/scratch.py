@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careatlas.session import concurrently
 from careatlas.sources.files import join_path, literal_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,6 +45,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent frames side by side."""
+    return concurrently(frames[0].sparkSession, materialize, frames)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """At the end of a ``with`` block, remove the folders that ``materialize`` has made within it.
