@@ -19,6 +19,7 @@ from careatlas.plans.warehouse.panel import read_figures
 from careatlas.plans.warehouse.views import create_views
 from careatlas.session import session_builder
 from careatlas.sources.delivery import read_release_list, read_variable_list
+from careatlas.sources.files import exists, join_path
 from careatlas.sources.scratch import temporary_steps
 from careatlas.sources.tables import read_raw_tables, read_table
 from careatlas.streaming.alerts import watch_shortages
@@ -100,8 +101,13 @@ def _summary(function: Callable) -> str:
 
 
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    releases = read_release_list(spark, args.releases)
+    # Single files may be missing. If all are, the folder is wrong and must not empty any table.
+    paths = [join_path(args.input, path) for release in releases for path in release.files.values()]
+    if not any(exists(spark, path) for path in paths):
+        raise FileNotFoundError(f"{args.input} holds none of the listed files")
     variables = read_variable_list(spark, args.variables) if args.variables else MEASURE_VARIABLES
-    return Delivery(args.input, read_release_list(spark, args.releases), variables, args.multi_line)
+    return Delivery(args.input, releases, variables, args.multi_line)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

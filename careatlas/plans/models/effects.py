@@ -2,12 +2,13 @@
 
 Centers open where need is high, so counties with and without one differ from the start. The change
 in a county that gains one is therefore set against the change, over the same releases, in similar
-counties that still have none. That is an effect only if both would otherwise have moved alike.
+counties that still have none. That is an effect only if both would otherwise have moved alike, so
+the same comparison is also made for the time before the opening, where it should find nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.rates import providers_fully_reported
@@ -17,23 +18,30 @@ from careatlas.vocabulary import COUNTY, RELEASE, STATE
 OUTCOMES = ("density", "pct_uninsured_under65")
 GROUPS = {"treated": "gained", "control": "NOT gained"}
 
-# Counties are similar if they share these bands before the change (coarsened exact matching).
+# Each period with its first and last release, counted from the one that first shows the center.
+PERIODS = {"before": (-2, -1), "opening": (-1, 0), "through_next": (-1, 1)}
+
+# Counties are similar if they share these bands before the opening (coarsened exact matching).
 BANDS = {
-    "size_band": "floor(ln(population_before))",
-    "poverty_band": "floor(1.5 * log1p(pct_below_poverty_before))",
+    "size_band": "floor(ln(population))",
+    "poverty_band": "floor(1.5 * log1p(poverty))",
     "baseline_band": "floor(2 * log1p(baseline))",
 }
-STRATUM = ("outcome", f"{RELEASE}_before", RELEASE, *BANDS)
+STRATUM = ("outcome", "period", "opened_in", "first_release", "last_release", *BANDS)
+
+# What is averaged in both groups. All but the change should be about equal after matching.
+COMPARED = ("population", "poverty", "baseline", "change")
 
 # The 97.5th percentile of the normal distribution, for a 95% interval.
 CONFIDENCE_FACTOR = 1.96
 
 
 def estimate_effect(panel: DataFrame) -> DataFrame:
-    """Per outcome and release of opening (and ``all``): the mean effect on the gaining counties.
+    """Per outcome, period and release of opening (and ``all``): the effect on gaining counties.
 
     A county is matched within its state if it can be, else nationwide; ``unmatched_counties`` have
-    no similar county anywhere. The two baselines show how well matching has balanced the groups.
+    no similar county anywhere. The two groups' mean population, poverty and ``baseline``, the
+    outcome at the start of the period, show how well matching has balanced them.
     """
     matched = "sum(treated_weight * treated_count)"
 
@@ -48,18 +56,14 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
         return f"try_divide(greatest({scatter}, 0), {matched} * ({matched} - 1))"
 
     return (
-        _weighted_cells(_steps(panel))
-        .withColumn("opened_in", F.explode(F.array(RELEASE, F.lit("all"))))
-        .groupBy("outcome", "opened_in")
+        _weighted_cells(_changes(panel))
+        .withColumn("opened_in", F.explode(F.array("opened_in", F.lit("all"))))
+        .groupBy("outcome", "period", "opened_in")
         .agg(
             F.expr(f"{matched} AS treated_counties"),
             F.expr(f"sum(treated_count) - {matched} AS unmatched_counties"),
             F.expr("sum(if(control_weight > 0, control_count, 0)) AS control_counties"),
-            *[
-                F.expr(mean(group, name)).alias(f"{group}_{name}")
-                for name in ("baseline", "change")
-                for group in GROUPS
-            ],
+            *[F.expr(mean(g, name)).alias(f"{g}_{name}") for name in COMPARED for g in GROUPS],
             F.expr(f"{mean('treated', 'change')} - {mean('control', 'change')} AS effect"),
             F.expr(f"sqrt({' + '.join(map(variance_of_mean, GROUPS))}) AS standard_error"),
         )
@@ -72,18 +76,56 @@ def estimate_effect(panel: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_cells(steps: DataFrame) -> DataFrame:
+def _changes(panel: DataFrame) -> DataFrame:
+    """One row per outcome, period, and release in which a county could gain its first center."""
+    in_time = Window.partitionBy(COUNTY).orderBy(RELEASE)
+    figures = F.struct(RELEASE, "fqhcs", "population", "pct_below_poverty", *OUTCOMES)
+    periods = [
+        F.struct(
+            F.lit(period).alias("period"),
+            F.lead("figures", first).over(in_time).alias("first"),
+            F.lead("figures", last).over(in_time).alias("last"),
+        )
+        for period, (first, last) in PERIODS.items()
+    ]
+    history = {
+        "periods": F.array(*periods),
+        "previous": F.lag("figures").over(in_time),
+        "most_centers": F.max("fqhcs").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    changes = ", ".join(f"'{name}', first.{name}, last.{name} - first.{name}" for name in OUTCOMES)
+    return (
+        # An unreported profession would look like a loss of providers.
+        panel.withColumn("density", F.when(providers_fully_reported(), F.col("density")))
+        .withColumns({"figures": figures, "gained": F.col("fqhcs") > 0})
+        .withColumns(history)
+        .where("previous.fqhcs = 0 AND most_centers = 0 AND previous.population > 0")
+        .select("*", F.inline("periods"))
+        .where("gained OR (NOT gained AND last.fqhcs = 0)")
+        .selectExpr(
+            STATE,
+            "gained",
+            "period",
+            f"{RELEASE} AS opened_in",
+            f"first.{RELEASE} AS first_release",
+            f"last.{RELEASE} AS last_release",
+            "previous.population",
+            "previous.pct_below_poverty AS poverty",
+            f"stack({len(OUTCOMES)}, {changes}) AS (outcome, baseline, change)",
+        )
+        .where("change IS NOT NULL")
+        .withColumns({name: F.expr(band) for name, band in BANDS.items()})
+    )
+
+
+def _weighted_cells(changes: DataFrame) -> DataFrame:
     """One row per stratum and state, so that the windows over a stratum see few rows.
 
     The weights give a stratum's controls as much weight in all as its treated counties. ``excess``
     is a change less that of the stratum's controls: the part that matching does not explain.
     """
-    statistics = {
-        "count": "count(*)",
-        "baseline": "avg(baseline)",
-        "change": "avg(change)",
-        "variance": "var_pop(change)",
-    }
+    statistics = {"count": "count(*)", "variance": "var_pop(change)"}
+    statistics |= {name: f"avg({name})" for name in COMPARED}
 
     def total(term: str) -> str:
         return f"sum({term}) OVER (PARTITION BY {', '.join(STRATUM)})"
@@ -95,7 +137,7 @@ def _weighted_cells(steps: DataFrame) -> DataFrame:
     for_own_state = "coalesce(try_divide(treated_count, control_count), 0)"
     for_other_states = per_control("if(control_count = 0, treated_count, 0)")
     return (
-        steps.groupBy(*STRATUM, STATE)
+        changes.groupBy(*STRATUM, STATE)
         .agg(
             *[
                 F.expr(f"{aggregate} FILTER (WHERE {is_member}) AS {group}_{name}")
@@ -112,30 +154,6 @@ def _weighted_cells(steps: DataFrame) -> DataFrame:
     )
 
 
-def _steps(panel: DataFrame) -> DataFrame:
-    """One row per outcome and step between two releases of a county that never had a center."""
-    in_time = f"PARTITION BY {COUNTY} ORDER BY {RELEASE}"
-    earlier = [RELEASE, "fqhcs", "population", "pct_below_poverty", *OUTCOMES]
-    changes = ", ".join(f"'{name}', {name}_before, {name} - {name}_before" for name in OUTCOMES)
-    return (
-        # An unreported profession would look like a loss of providers.
-        panel.withColumn("density", F.when(providers_fully_reported(), F.col("density")))
-        .selectExpr(
-            "*",
-            *[f"lag({name}) OVER ({in_time}) AS {name}_before" for name in earlier],
-            f"max(fqhcs) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS most",
-        )
-        .where("fqhcs_before = 0 AND most = 0 AND fqhcs IS NOT NULL AND population_before > 0")
-        .selectExpr(
-            "*",
-            "fqhcs > 0 AS gained",
-            f"stack({len(OUTCOMES)}, {changes}) AS (outcome, baseline, change)",
-        )
-        .where("change IS NOT NULL")
-        .withColumns({name: F.expr(band) for name, band in BANDS.items()})
-    )
-
-
 def health_center_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how a county's first health center changes its provider density and uninsurance."""
     return estimate_effect(read_panel(spark, data_dir))

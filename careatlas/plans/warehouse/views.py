@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from careatlas.plans.warehouse.fact import FACT_TABLE, read_fact
 from careatlas.plans.warehouse.staging import create_staging_view
 from careatlas.sources.tables import RAW_PATTERN, read_table, table_names
+from careatlas.sources.upserts import UpsertTable
 
 
 def create_views(spark: SparkSession, folder: str) -> None:
@@ -14,5 +15,7 @@ def create_views(spark: SparkSession, folder: str) -> None:
     for name in table_names(spark, folder):
         table = read_fact(spark, folder) if name == FACT_TABLE else read_table(spark, folder, name)
         table.createOrReplaceTempView(f"`{name}`")
+    for name, upserts in UpsertTable.all_in(spark, folder).items():
+        upserts.read().createOrReplaceTempView(f"`{name}`")
     if raw_names := table_names(spark, folder, RAW_PATTERN):
         create_staging_view(map(spark.table, raw_names))

@@ -9,6 +9,7 @@ and can simply be repeated. Folders before the last whole one may be expired by
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careatlas.operators.frames import small_frame
-from careatlas.sources.files import join_path, literal_path, matching_paths, write_text
+from careatlas.sources.files import join_path, literal_path, matching_paths, read_text, write_text
 
 _WHOLE, _CHANGES = "_whole.done", "_changes.done"
+_DESCRIPTION = "_table.json"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,17 @@ class UpsertTable:
     newest_by: Sequence[str] = ()
     max_folders: int = 8
 
+    @classmethod
+    def all_in(cls, spark: SparkSession, folder: str) -> dict[str, UpsertTable]:
+        """The tables of a folder by name, each opened from the description stored with it."""
+        tables = {}
+        for found in matching_paths(spark, folder, f"*/{_DESCRIPTION}"):
+            name = found.split("/")[0]
+            description = json.loads(read_text(spark, join_path(folder, found)))
+            schema = StructType.fromDDL(description.pop("schema"))
+            tables[name] = cls(spark, join_path(folder, name), schema, **description)
+        return tables
+
     def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the table held before a given version.
 
@@ -53,6 +66,8 @@ class UpsertTable:
         """Store a batch with at most one row per key. Storing it again changes nothing."""
         rows = rows.selectExpr(*self.schema.names)
         earlier = self._live_versions(before=version)
+        if not earlier:
+            self._describe()
         compact = len(earlier) >= self.max_folders
         if compact:
             batch = rows.withColumn("version", F.lit(version))
@@ -61,6 +76,10 @@ class UpsertTable:
         rows.write.mode("overwrite").parquet(folder)
         write_text(self.spark, join_path(folder, _WHOLE if compact else _CHANGES), "")
 
+    def _describe(self) -> None:
+        fields = {"schema": self.schema.toDDL(), "keys": self.keys, "newest_by": self.newest_by}
+        write_text(self.spark, join_path(self.path, _DESCRIPTION), json.dumps(fields))
+
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"version={version}")
 

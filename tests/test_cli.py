@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shlex
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from careatlas.operators.frames import small_frame
 from careatlas.plans.warehouse.fact import FACT_COLUMNS, RATIO, read_fact
 from careatlas.sources.tables import SCHEMAS, read_table, write_table
 from careatlas.vocabulary import usual_suffixes
+from tests.helpers import assert_matches_sql
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 POPULATION = {"2022-2023": 800, "2023-2024": 900, "2024-2025": 950}
@@ -86,3 +88,20 @@ def test_all_ways_to_the_fact_table_agree_and_sql_can_ask_it(spark, careatlas, t
     careatlas(f"sql '{total}' --tables @tables @built")
     assert str(2 * sum(POPULATION.values())) in capsys.readouterr().out
     assert tuple(spark.table("fact_primary_care").columns) == FACT_COLUMNS
+
+
+def test_a_wrong_input_folder_stops_a_rebuild(careatlas, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="none of the listed files"):
+        careatlas(f"rebuild DELIVERY --input @mistyped --data {odd_dir} --output @mart")
+    assert not (tmp_path / "mart").exists()
+
+
+@pytest.mark.parametrize("stream", ["county-rows", "current-figures", "daily-revisions"])
+def test_a_followed_table_can_be_asked_by_name(spark, careatlas, odd_dir, tmp_path, stream):
+    source = "csv_lines" if stream == "county-rows" else "measure_revisions"
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_dir}/{source}.parquet", tmp_path / "inbox")
+    table = stream.replace("-", "_")
+    careatlas(f"follow {stream} --inbox @inbox --data {odd_dir} --output @kept")
+    careatlas(f"sql 'SELECT count(*) FROM {table}' --tables @kept")
+    assert_matches_sql(spark.table(table), table, odd_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -253,13 +255,33 @@ def test_matching_recovers_a_planted_effect_that_a_plain_comparison_misses(spark
     assert found.treated_baseline == pytest.approx(found.control_baseline)
 
 
+def test_a_trend_that_began_before_the_opening_shows_in_the_period_before(spark):
+    """Gaining counties rise by 1 a release anyway; a center adds 2 from the release after."""
+    rows = []
+    for n, year in product(range(40), range(4)):
+        gains = n % 4 == 0
+        rows.append(
+            {
+                "county_fips_code": f"{n:05}",
+                "release_year": f"202{year}-202{year + 1}",
+                "population": 10_000,
+                "fqhcs": int(gains and year >= 2),
+                **dict.fromkeys(PROVIDER_MEASURES, 6),
+                "primary_care_mds": 6 + gains * (year + 2 * (year == 3)),
+            }
+        )
+    found = effects.estimate_effect(panel_of(spark, rows)).where("opened_in = 'all'")
+    by_period = dict(found.select("period", "effect").collect())
+    assert by_period == pytest.approx({"before": 1, "opening": 1, "through_next": 4})
+
+
 def test_every_gaining_county_is_matched_or_counted_as_unmatched(spark, data_dir):
     panel = panel_table(data_dir)
     most = panel.fqhcs.groupby("county_fips_code").cummax()
     before = panel.assign(most=most).groupby("county_fips_code").shift()
     has_outcome = (panel.pct_uninsured_under65 - before.pct_uninsured_under65).notna()
     gaining = (before.most == 0) & (before.population > 0) & (panel.fqhcs > 0) & has_outcome
-    found = effects.health_center_effect(spark, data_dir)
+    found = effects.health_center_effect(spark, data_dir).where("period = 'opening'")
     rows = found.where("opened_in = 'all' AND outcome <> 'density'").collect()
     assert sum(row.treated_counties + row.unmatched_counties for row in rows) == gaining.sum()
 
