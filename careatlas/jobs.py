@@ -11,7 +11,7 @@ from careatlas.plans.intake import audits, columns, extracts, headers, quarantin
 from careatlas.plans.models import effects, outlook, profiles, small_areas, summaries
 from careatlas.plans.quality import fact_checks, places, reissues, schema_drift, shifts, values
 from careatlas.plans.revisions import bias, history, merge
-from careatlas.plans.spatial import designation, neighborhoods, reach, regions
+from careatlas.plans.spatial import designation, neighborhoods, reach, regions, service_areas
 from careatlas.plans.warehouse import areas, fact, load, panel, staging
 from careatlas.sources.tables import write_table
 
@@ -76,7 +76,7 @@ REPORT_JOBS = (
     neighborhoods.access_hot_spots,
     neighborhoods.smooth_density_map,
     regions.shortage_regions,
-    regions.design_service_areas,
+    service_areas.design_service_areas,
     designation.shortage_area_screen,
     reach.distance_to_nearest_care,
     reach.hospital_dependence,

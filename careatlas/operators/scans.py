@@ -70,13 +70,12 @@ class OrderedGroups:
         if rows.count() <= limit or large.isEmpty():
             return cls(group, order, rows, None)
         large = materialize(large)
-        slices = shuffle_partitions(rows.sparkSession)
         # Range boundaries come from a sample, so the slices are stored to keep them fixed.
         sliced = materialize(
             null_safe_join(rows, large, group, "left_semi")
-            .repartitionByRange(slices, *group, *order)
+            .repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
             .withColumn(_SLICE, F.spark_partition_id())
-        ).repartitionById(slices, _SLICE)
+        )
         return cls(group, order, null_safe_join(rows, large, group, "left_anti"), sliced)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
@@ -113,7 +112,9 @@ class OrderedGroups:
                 ],
             )
         )
-        local = self.sliced.withColumns({n: s.over(piece, self.order) for n, s in scans.items()})
+        slices = shuffle_partitions(self.sliced.sparkSession)
+        one_per_task = self.sliced.repartitionById(slices, _SLICE)
+        local = one_per_task.withColumns({n: s.over(piece, self.order) for n, s in scans.items()})
         return (
             null_safe_join(local, F.broadcast(summaries), piece, "inner")
             .withColumns({name: s.corrected(name, carried[name]) for name, s in scans.items()})

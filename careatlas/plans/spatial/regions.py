@@ -1,29 +1,16 @@
-"""Joining counties into contiguous regions: areas of shortage, and areas to plan services for."""
+"""Joining counties in shortage into contiguous regions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.rates import per_10k
 from careatlas.operators.components import connected_components
-from careatlas.operators.frames import union_by_name
 from careatlas.operators.joins import lookup_join
-from careatlas.plans.spatial.borders import NEIGHBOR, both_directions, edges_among, read_borders
-from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, read_panel
-from careatlas.sources.scratch import materialize, materialize_all
-from careatlas.vocabulary import COUNTY, RELEASE, SHORTAGE_DENSITY, STATE
-
-AREA_NEED_INDICATORS = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
-
-# These weigh equally in choosing a partner: a difference in need of so many standard deviations, a
-# road of this length, and so many more counties. The length also stands in for an unknown one.
-COST_UNIT_NEED = 0.5
-COST_UNIT_KM = 50
-COST_UNIT_COUNTIES = 4
-
-# Small areas should rather join each other than one that is large enough already.
-COST_OF_SUFFICIENT_PARTNER = 0.5
+from careatlas.plans.spatial.borders import edges_among, read_borders
+from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures
+from careatlas.sources.scratch import materialize
+from careatlas.vocabulary import COUNTY, RELEASE, SHORTAGE_DENSITY
 
 
 def join_short_counties(panel: DataFrame, borders: DataFrame) -> DataFrame:
@@ -49,123 +36,6 @@ def join_short_counties(panel: DataFrame, borders: DataFrame) -> DataFrame:
     return lookup_join(members.select(COUNTY, *region), regions, region)
 
 
-def form_service_areas(
-    counties: DataFrame, borders: DataFrame, min_population: int = 100_000
-) -> DataFrame:
-    """Assign the panel rows of one release to contiguous service areas within their states.
-
-    Every county starts as an area of its own. In each pass, every area below ``min_population``
-    asks for the touching area of its state that suits it best, and merges with that one or with
-    those that asked for it. That at least halves the number of such areas. One stays too small,
-    with ``is_sufficient`` false, only if it has no neighbor left in its state or has no state.
-
-    ``need`` is the county's mean standard score of poverty, uninsurance and unemployment, and
-    ``area_need_spread`` tells how much it varies within the area.
-    """
-    counties = counties.select(*PANEL_KEY, STATE, "population", "providers", *AREA_NEED_INDICATORS)
-    counties, borders = materialize_all(counties, borders)
-    members = _with_need(counties).fillna(0, "population").withColumn("service_area", F.col(COUNTY))
-    while True:
-        areas = materialize(
-            members.groupBy("service_area").agg(
-                F.count("*").alias("area_counties"),
-                F.sum("population").alias("area_population"),
-                per_10k("sum(providers)", "sum(population)").alias("area_providers_per_10k"),
-                F.avg("need").alias("area_need"),
-                F.stddev_pop("need").alias("area_need_spread"),
-                (F.sum("population") >= min_population).alias("is_sufficient"),
-            )
-        )
-        described = members.join(areas, "service_area")
-        wishes = materialize(_best_partners(described, borders))
-        if wishes.isEmpty():
-            return described.select(*PANEL_KEY, STATE, "need", *areas.columns)
-        mergers = _granted(wishes, min_population)
-        merged = connected_components(mergers).selectExpr("node AS service_area", "component")
-        members = materialize(
-            members.join(merged, "service_area", "left")
-            .withColumn("service_area", F.coalesce("component", "service_area"))
-            .drop("component")
-        )
-
-
-def _with_need(counties: DataFrame) -> DataFrame:
-    """Replace the indicators by ``need``; an unknown indicator counts as average."""
-    names = AREA_NEED_INDICATORS
-    spreads = [f"array(avg({name}), stddev_pop({name}))" for name in names]
-    found = counties.selectExpr(*spreads).first()
-    scores = [
-        F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
-        for name, (mean, deviation) in zip(names, found)
-        if deviation
-    ]
-    return counties.withColumn("need", sum(scores, F.lit(0.0)) / len(names)).drop(*names)
-
-
-def _best_partners(members: DataFrame, borders: DataFrame) -> DataFrame:
-    """Each area that is too small, with its cheapest ``partner``.
-
-    A partner is cheap if its need is similar and if the union is compact: few counties, short
-    roads, and many borders in common.
-    """
-    partners = members.selectExpr(
-        f"{COUNTY} AS {NEIGHBOR}",
-        STATE,
-        "service_area AS partner",
-        "area_need AS partner_need",
-        "area_counties AS partner_counties",
-        "is_sufficient AS partner_is_sufficient",
-    )
-    cost = f"""
-        max(abs(area_need - partner_need)) / {COST_UNIT_NEED}
-        + if(max(partner_is_sufficient), {COST_OF_SUFFICIENT_PARTNER}, 0)
-        + avg(coalesce(road_km, {COST_UNIT_KM})) / {COST_UNIT_KM}
-        + max(area_counties + partner_counties) / {COST_UNIT_COUNTIES}
-        + 1 / count(*)"""
-    return (
-        members.where("NOT is_sufficient")
-        .join(both_directions(borders), COUNTY)
-        .join(partners, [NEIGHBOR, STATE])
-        .where("service_area <> partner")
-        .groupBy(STATE, "service_area", "area_population", "partner")
-        .agg(F.round(F.expr(cost), 9).alias("cost"))
-        .groupBy(STATE, "service_area", "area_population")
-        .agg(F.expr("min_by(partner, (cost, partner)) AS partner"))
-    )
-
-
-def _granted(wishes: DataFrame, min_population: int) -> DataFrame:
-    """The wishes to carry out, as edges. Granting all would chain areas into sprawling ones.
-
-    An area gives up its own wish if those that ask for it would make it large enough, and at least
-    one of them is sure to come.
-    """
-
-    def with_total_of_askers(areas: DataFrame, amount: str, total: str) -> DataFrame:
-        area = [STATE, "service_area"]
-        asked = areas.selectExpr(STATE, "partner AS service_area", f"{amount} AS {total}")
-        own = [F.max(name).alias(name) for name in areas.columns if name not in area]
-        return union_by_name([areas, asked]).groupBy(area).agg(*own, F.sum(total).alias(total))
-
-    stays_small = F.expr(f"area_population + coalesce(newcomers, 0) < {min_population}")
-    return (
-        with_total_of_askers(wishes, "area_population", "newcomers")
-        .withColumn("is_sure", stays_small)
-        .where("partner IS NOT NULL")
-        .transform(with_total_of_askers, "int(is_sure)", "sure_guests")
-        .where("partner IS NOT NULL AND (is_sure OR sure_guests = 0)")
-        .select(STATE, F.least("service_area", "partner"), F.greatest("service_area", "partner"))
-        .toDF("layer", "low", "high")
-        .distinct()
-    )
-
-
 def shortage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join touching counties with low provider density into contiguous shortage regions."""
     return join_short_counties(read_figures(spark, data_dir), read_borders(spark, data_dir))
-
-
-def design_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide each state into compact service areas of similar need, from the latest release."""
-    counties = latest_release(read_panel(spark, data_dir))
-    return form_service_areas(counties, read_borders(spark, data_dir))

@@ -22,6 +22,9 @@ CONCURRENT_JOBS = 8
 # The JVM only interprets methods of more bytes than this, which code for wide rows can reach.
 LONGEST_COMPILED_METHOD = 8000
 
+# Room for the generated code of a whole pass or batch, so that the next need not compile it again.
+CACHED_CLASSES = 1000
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -34,6 +37,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.hugeMethodLimit", LONGEST_COMPILED_METHOD)
+        .config("spark.sql.codegen.cache.maxEntries", CACHED_CLASSES)
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
 

@@ -38,7 +38,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """Both have the same columns, types and rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in wanted.schema]
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, wanted)))
+    order = [(name, "ascending") for name in actual.column_names]
+    # Row by row is slow, and only needed where floats differ in their last digits.
+    if actual.sort_by(order).columns != wanted.sort_by(order).columns:
+        assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, wanted)))
 
 
 def assert_same_rows(

@@ -17,7 +17,7 @@ from careatlas.plans.spatial.reach import (
     hospital_dependence,
     site_new_health_centers,
 )
-from careatlas.plans.spatial.regions import design_service_areas
+from careatlas.plans.spatial.service_areas import design_service_areas
 from tests import brute_force
 from tests.helpers import assert_same_rows, expected, panel_of
 
