@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from careatlas.plans.access import equity, gaps, rankings, states, trends
 from careatlas.plans.intake import audits, columns, extracts, headers, quarantine, renames, series
 from careatlas.plans.models import effects, outlook, profiles, small_areas, summaries
-from careatlas.plans.quality import fact_checks, places, reissues, schema_drift, shifts, values
+from careatlas.plans.quality import (
+    fact_checks,
+    places,
+    reissues,
+    schema_drift,
+    shifts,
+    totals,
+    values,
+)
 from careatlas.plans.revisions import bias, history, merge
 from careatlas.plans.spatial import designation, neighborhoods, reach, regions, service_areas
 from careatlas.plans.warehouse import areas, fact, load, panel, staging
@@ -51,6 +59,7 @@ REPORT_JOBS = (
     places.geo_backfill,
     places.recover_keys_by_name,
     fact_checks.fact_quality_checks,
+    totals.control_totals,
     reissues.reissue_diff,
     shifts.release_shift_check,
     values.fill_missing_measures,

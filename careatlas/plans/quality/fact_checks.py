@@ -11,9 +11,7 @@ from careatlas.plans.warehouse.fact import build_fact
 from careatlas.plans.warehouse.staging import append_releases
 from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import read_raw_tables, write_table
-from careatlas.vocabulary import KEY, MEASURES, PROVIDER_MEASURES, RELEASE
-
-PERCENTAGES = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
+from careatlas.vocabulary import KEY, MEASURES, PERCENTAGES, PROVIDER_MEASURES, RELEASE
 
 # Each check with the condition under which a row fails it. A condition that is null passes.
 CHECKS = {

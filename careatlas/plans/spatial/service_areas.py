@@ -83,12 +83,14 @@ def _passes(counties: DataFrame, borders: DataFrame, min_population: int) -> Ite
         "1L AS borders",
         f"coalesce(road_km, {COST_UNIT_KM}) AS road_km",
     )
+    # Ties are drawn by lot. By name, equal counties would all ask one way and form one long chain.
+    lot = "xxhash64(least(service_area, partner), greatest(service_area, partner))"
     while True:
         options = materialize(_priced(links, areas, min_population))
         if options.isEmpty():
             return
         wishes = options.groupBy(STATE, "service_area", "population").agg(
-            F.expr("min_by(partner, (cost, partner)) AS partner")
+            F.expr(f"min_by(partner, (cost, {lot}, partner)) AS partner")
         )
         merged = connected_components(_granted(wishes, min_population))
         mergers = materialize(merged.selectExpr("node AS old_name", "component AS new_name"))

@@ -90,6 +90,9 @@ CATEGORY_MEASURES = {
     for category in CATEGORIES
 }
 
+# Apart from these and the income, which is in dollars, all measures are counts.
+PERCENTAGES = ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate")
+
 # The clinicians who count as primary care providers.
 PROVIDER_MEASURES = (
     "primary_care_mds",

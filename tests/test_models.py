@@ -208,6 +208,44 @@ def test_risk_is_a_probability_despite_missing_measures(spark, odd_dir):
     assert len(found) and found.risk.between(0, 1).all()
 
 
+def test_risk_learns_what_density_alone_does_not_show(spark):
+    """All counties start just above the line and the poor ones fall below it; some lack a rate."""
+    poverty = {f"{n:05}": [35, 8, 8, None][n % 4] for n in range(200)}
+    rows = [
+        {
+            "county_fips_code": code,
+            "release_year": release,
+            "population": 10_000,
+            "pct_below_poverty": rate,
+            "nurse_practitioners": 9 if rate == 35 and release == "later" else 11,
+        }
+        for code, rate in poverty.items()
+        for release in (("earlier", "later") if code < "00150" else ("unseen",))
+    ]
+    panel = panel_of(spark, rows)
+    model = outlook.train_risk_model(panel, "earlier", "later")
+    risks = outlook.score_risk(model, panel, "unseen").collect()
+    assert len(risks) == 50
+    assert all((row.risk > 0.5) == (poverty[row.county_fips_code] == 35) for row in risks)
+
+
+def test_forecast_learns_each_profession_s_growth_and_undoes_a_slipped_digit(spark):
+    rows = [
+        {
+            "county_fips_code": f"{n:05}",
+            "release_year": release,
+            **dict.fromkeys(PROVIDER_MEASURES, 10 * n),
+            "nurse_practitioners": growth * n,
+        }
+        for n in range(30)
+        for release, growth in (("2023-2024", 100), ("2024-2025", 110))
+    ]
+    rows[-1]["primary_care_mds"] *= 10
+    forecasts = outlook.project_providers(panel_of(spark, rows), {"2024-2025": "next"}).counties
+    found = result_table(forecasts, "county_fips_code").forecast
+    np.testing.assert_allclose(found, (30 + 121) * np.arange(30))
+
+
 def test_forecast_beats_carrying_the_last_value_forward(spark, sample_dir, tmp_path):
     forecasts = outlook.forecast_providers(spark, sample_dir, str(tmp_path))
     found = result_table(forecasts.withColumnRenamed("target_release", "release_year"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
+from careatlas.operators.frames import small_frame
 from careatlas.plans.spatial.borders import read_borders
 from careatlas.plans.spatial.neighborhoods import smooth_density_map
 from careatlas.plans.spatial.reach import (
@@ -17,7 +19,7 @@ from careatlas.plans.spatial.reach import (
     hospital_dependence,
     site_new_health_centers,
 )
-from careatlas.plans.spatial.service_areas import design_service_areas
+from careatlas.plans.spatial.service_areas import design_service_areas, form_service_areas
 from tests import brute_force
 from tests.helpers import assert_same_rows, expected, panel_of
 
@@ -121,3 +123,17 @@ def test_service_areas_are_contiguous_and_large_enough(spark, data_dir, releases
         assert row.is_sufficient == (row.area_population >= 100_000)
         assert row.is_sufficient or row.service_area not in could_grow
     assert sum(row.area_need_spread**2 for row in rows) < sum(row.need**2 for row in rows)
+
+
+def test_a_row_of_like_counties_gives_small_areas_that_keep_poor_and_rich_apart(spark):
+    codes = [f"01{number:03}" for number in range(120)]
+    alike = {"state_fips_code": "01", "population": 60_000}
+    counties = [
+        {"county_fips_code": code, "pct_below_poverty": 30 if code < "01061" else 5, **alike}
+        for code in codes
+    ]
+    roads = [(*pair, 30) for pair in pairwise(codes)]
+    borders = small_frame(spark, roads, "low STRING, high STRING, road_km INT")
+    rows = form_service_areas(panel_of(spark, counties), borders).collect()
+    assert all(row.is_sufficient and row.area_need_spread < 1e-9 for row in rows)
+    assert max(row.area_counties for row in rows) <= 6
