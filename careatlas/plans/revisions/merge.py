@@ -45,10 +45,9 @@ class RevisedPanel:
         self._table = UpsertTable(spark, join_path(output_dir, "revised_panel"), schema, PANEL_KEY)
 
     def start_from(self, panel: DataFrame) -> None:
-        """Store the unrevised panel, unless the table has been started before."""
-        if self._table.next_version() == 0:
-            rows = panel.selectExpr("*", "'untouched' AS row_status", f"{_NONE_APPLIED} AS applied")
-            self._table.upsert(rows, version=0)
+        """Replace the stored table by the unrevised panel, as after a new release."""
+        unrevised = ["'untouched' AS row_status", f"{_NONE_APPLIED} AS applied"]
+        self._table.replace(panel.selectExpr("*", *unrevised))
 
     def apply(self, revisions: DataFrame, lookup: DataFrame, batch: int) -> None:
         """Merge one batch, writing only the rows that it changes, and quarantine what is invalid.
@@ -93,7 +92,10 @@ class RevisedPanel:
 def merge_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store the panel, merge the feed into it in order of arrival and return the stored table."""
+    """Store the panel, merge the feed into it in order of arrival and return the stored table.
+
+    This starts afresh from the raw tables. To add only a new batch, use ``RevisedPanel.apply``.
+    """
     revised = RevisedPanel(spark, output_folder(spark, output_dir))
     revised.start_from(read_panel(spark, data_dir))
     lookup = read_lookup(spark, data_dir)

@@ -64,21 +64,24 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store a batch with at most one row per key. Storing it again changes nothing."""
-        rows = rows.selectExpr(*self.schema.names)
         earlier = self._live_versions(before=version)
-        if not earlier:
-            self._describe()
-        compact = len(earlier) >= self.max_folders
-        if compact:
-            batch = rows.withColumn("version", F.lit(version))
-            rows = self._newest(self._stored_rows(earlier).unionByName(batch))
-        folder = self._folder(version)
-        rows.write.mode("overwrite").parquet(folder)
-        write_text(self.spark, join_path(folder, _WHOLE if compact else _CHANGES), "")
+        if len(earlier) < self.max_folders:
+            self._write(rows, version, _CHANGES if earlier else _WHOLE)
+            return
+        batch = rows.selectExpr(*self.schema.names, f"{version} AS version")
+        self._write(self._newest(self._stored_rows(earlier).unionByName(batch)), version, _WHOLE)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. Readers see the earlier ones until all are written."""
+        self._write(rows, self.next_version(), _WHOLE)
 
-    def _describe(self) -> None:
-        fields = {"schema": self.schema.toDDL(), "keys": self.keys, "newest_by": self.newest_by}
-        write_text(self.spark, join_path(self.path, _DESCRIPTION), json.dumps(fields))
+    def _write(self, rows: DataFrame, version: int, marker: str) -> None:
+        folder = self._folder(version)
+        rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(folder)
+        if marker == _WHOLE:
+            fields = {"schema": self.schema.toDDL(), "keys": self.keys, "newest_by": self.newest_by}
+            write_text(self.spark, join_path(self.path, _DESCRIPTION), json.dumps(fields))
+        write_text(self.spark, join_path(folder, marker), "")
 
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"version={version}")

@@ -11,7 +11,7 @@ from careatlas.plans.revisions.feed import (
     read_revisions,
     valid_revisions,
 )
-from careatlas.plans.revisions.merge import RevisedPanel
+from careatlas.plans.revisions.merge import RevisedPanel, merge_revisions
 from careatlas.plans.warehouse.areas import read_lookup
 from careatlas.plans.warehouse.panel import read_panel
 from careatlas.sources.tables import read_table
@@ -41,9 +41,9 @@ def test_upserts_survive_repeats_compaction_and_unfinished_writes(spark, tmp_pat
 def test_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     revisions, lookup = read_revisions(spark, odd_dir), read_lookup(spark, odd_dir)
     batches = arrival_batches(revisions, 3)
+    RevisedPanel(spark, str(tmp_path)).start_from(read_panel(spark, odd_dir))
     for batch in (2, 1, 2, 0):
         revised = RevisedPanel(spark, str(tmp_path))
-        revised.start_from(read_panel(spark, odd_dir))
         revised.apply(batches[batch], lookup, batch)
     assert_matches_sql(revised.read(), "merge_revisions", odd_dir)
 
@@ -51,3 +51,11 @@ def test_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     assert len(invalid) == revisions.count() - valid_revisions(revisions).count()
     reasons = {"no_county_code", "no_release", "unknown_measure", "value_out_of_range"}
     assert {row.reason for row in invalid} == reasons
+
+
+def test_a_new_run_takes_in_a_new_release_and_what_a_stopped_run_left(spark, odd_dir, tmp_path):
+    stopped = RevisedPanel(spark, str(tmp_path))
+    stopped.start_from(read_panel(spark, odd_dir).where("release_year < '2024-2025'"))
+    first_batch = arrival_batches(read_revisions(spark, odd_dir), 2)[0]
+    stopped.apply(first_batch, read_lookup(spark, odd_dir), 0)
+    assert_matches_sql(merge_revisions(spark, odd_dir, str(tmp_path)), "merge_revisions", odd_dir)
