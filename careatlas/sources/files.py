@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,6 +55,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new UTF-8 file appear whole or not at all; an existing one is an error."""
+    folder, _, name = path.rpartition("/")
+    draft = join_path(folder, f"_{name}-{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
+    file_system, target = locate(spark, path)
+    _, source = locate(spark, draft)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        file_system.delete(source, False)
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = locate(spark, path)
