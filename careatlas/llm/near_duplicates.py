@@ -8,7 +8,8 @@
 3. The members of a bucket are compared with its most typical member on their full sets. That
    settles a group of near copies in linear work.
 4. Where a bucket still spans several components, the shingles that a document shares with other
-   components bound its similarity to them. Only pairs that pass this exact bound are compared.
+   components bound its similarity to them. The few documents that pass this exact bound are sent
+   to the larger components nearby, which are searched in blocks for a first link.
 
 So every candidate pair is confirmed, ruled out or already connected, and nothing is capped.
 """
@@ -27,6 +28,8 @@ from careatlas.llm.frames import broadcast_if_few, sliced_udf, unused_name, with
 from careatlas.llm.kernels import minhash
 from careatlas.sources.scratch import materialize, materialize_all
 
+BLOCK_SHINGLES = 2**16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,6 +60,11 @@ class Similarity:
         """SQL for whether two sets of these sizes are linked by so many shared shingles."""
         return f"{100 + self.percent} * {shared} >= {self.percent} * ({size} + {other_size})"
 
+    def links(self, shingles: str, others: str) -> str:
+        """SQL for whether two full sets are linked."""
+        sets = (f"array_intersect({shingles}, {others})", shingles, others)
+        return self.reached(*[f"bigint(size({one}))" for one in sets])
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept``.
@@ -122,12 +130,18 @@ def _stars(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
         candidates.select(F.col("doc_id").alias("node"), shingles), _followers(keyed)
     )
 
-    alike = similarity.reached("least(size, leader.size)", "size", "leader.size")
-    led = followers.where(alike).selectExpr("node", "leader.node AS other")
-    links = _confirmed(led, sets, similarity)
+    links = _links_to_leaders(followers, sets, similarity)
     stars = as_stars(links.union(copies.select("low", "node")))
-    further = _confirmed(_open_pairs(followers, stars, sets, similarity), sets, similarity)
-    return stars if further.isEmpty() else as_stars(stars.union(further))
+
+    undecided = _undecided(followers, stars, sets, similarity)
+    if undecided.isEmpty():
+        return stars
+    further = _links_between_components(undecided.join(keyed, ["node", "size"]), sets, similarity)
+    if further.isEmpty():
+        return stars
+    merged = as_stars(further)
+    moved = stars.join(broadcast_if_few(merged.toDF("least", "low")), "low", "left")
+    return materialize(moved.selectExpr("coalesce(least, low) AS low", "high").union(merged))
 
 
 def _shared_halves(nodes: DataFrame) -> DataFrame:
@@ -169,55 +183,79 @@ def _followers(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(
+def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each follower once with each of its leaders.
+
+    A leader may have very many followers. It is joined last, when the rows are large enough for
+    adaptive execution to see the skew.
+    """
+    return materialize(
+        followers.where(similarity.reached("least(size, leader.size)", "size", "leader.size"))
+        .selectExpr("node", "leader.node AS other")
+        .distinct()
+        .join(sets, "node")
+        .join(sets.toDF("other", "others"), "other")
+        .where(similarity.links("shingles", "others"))
+        .selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
+    )
+
+
+def _undecided(
     followers: DataFrame, stars: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs of followers that are not connected yet and might still be linked."""
+    """The followers that might be linked to another ``component`` in one of their buckets.
+
+    ``shared`` counts their shingles that other components have, which no overlap can exceed.
+    """
     placed = followers.join(broadcast_if_few(stars), F.col("node") == F.col("high"), "left")
     placed = placed.selectExpr("bucket", "node", "size", "coalesce(low, node) AS component")
     is_mixed = F.min("component") < F.max("component")
-    unsettled = materialize(with_group_figures(placed, "bucket", "mixed", mixed=is_mixed))
-
-    shingles = sets.join(unsettled.select("node", "component").distinct(), "node").select(
-        "node", "component", F.explode("shingles").alias("shingle")
+    member = ["node", "size", "component"]
+    unsettled = with_group_figures(placed, "bucket", "mixed", mixed=is_mixed).select(member)
+    shingles = sets.join(broadcast_if_few(materialize(unsettled.distinct())), "node").select(
+        *member, F.explode("shingles").alias("shingle")
     )
-    foreign = (
+    return materialize(
         with_group_figures(shingles, "shingle", "mixed", mixed=is_mixed)
-        .groupBy("node")
+        .groupBy(member)
         .agg(F.count("*").alias("shared"))
-    )
-    viable = materialize(
-        unsettled.join(foreign, "node").where(similarity.reached("shared", "size", "shared"))
-    )
-
-    # Pairs start outside a bucket's largest component, so its members never meet each other.
-    largest = (
-        viable.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    )
-    outsiders = viable.join(materialize(largest), "bucket").where("component != largest")
-    others = viable.select("bucket", F.struct("node", "size", "shared", "component").alias("to"))
-    return (
-        outsiders.join(others, "bucket")
-        .where("to.component = largest OR to.component < component")
-        .where(similarity.reached("least(shared, to.shared)", "size", "to.size"))
-        .selectExpr("node", "to.node AS other")
+        .where(similarity.reached("shared", "size", "shared"))
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among pairs (``node``, ``other``), judged on their full sets.
+def _links_between_components(
+    undecided: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Have each document search the larger components with which it shares one of its ``firsts``.
 
-    ``other`` may be in very many pairs. It is joined last, when the rows are large enough for
-    adaptive execution to see the skew.
+    A component's sets are shuffled once, in blocks of bounded size, and no pair of documents
+    becomes a row. The members of a component never meet each other.
     """
-    shared = "bigint(size(array_intersect(shingles, others)))"
-    return materialize(
-        pairs.distinct()
+    blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES)
+    members = materialize(with_group_figures(undecided.drop("seconds"), "component", blocks=blocks))
+    halves = members.withColumn("half", F.explode("firsts"))
+    bounds = (F.max("shared").alias("shared"), F.min("size").alias("size"))
+    targets = halves.groupBy("half", "component", "blocks").agg(
+        F.struct("component", "blocks", *bounds).alias("target")
+    )
+    searches = (
+        halves.join(targets.select("half", "target"), "half")
+        .where("array(blocks, component) < array(target.blocks, target.component)")
+        .where(similarity.reached("least(shared, target.shared)", "size", "target.size"))
+        .selectExpr("node", "shared", "component", "target.component AS other", "target.blocks")
+        .distinct()
         .join(sets, "node")
-        .join(sets.toDF("other", "others"), "other")
-        .where(similarity.reached(shared, "bigint(size(shingles))", "size(others)"))
-        .selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    )
+    bundles = (
+        members.join(sets, "node")
+        .groupBy(F.expr("component AS other"), F.expr("pmod(xxhash64(node), blocks) AS block"))
+        .agg(F.collect_list(F.struct("size", "shared", "shingles")).alias("bundle"))
+    )
+    possible = similarity.reached("least(shared, one.shared)", "size(shingles)", "one.size")
+    linked = similarity.links("shingles", "one.shingles")
+    return materialize(
+        searches.join(bundles, ["other", "block"])
+        .where(f"exists(bundle, one -> {possible} AND {linked})")
+        .selectExpr("least(component, other) AS low", "greatest(component, other) AS high")
     )
