@@ -55,9 +55,9 @@ def find_contamination(
     """One row per document and item (``item_id``, ``text``) that it holds.
 
     ``matched_tokens`` of the ``item_tokens`` are covered, ``changed_slots`` of them by another
-    value. A window that is more than half slots must match as worded. Null and empty texts match
-    nothing, and if either table is empty, so is the result. Rows are told apart by id and text:
-    repeated ones count once, and ids may be null.
+    value. A window that is short or more than half slots must match as worded. Null and empty texts
+    match nothing, and if either table is empty, so is the result. Rows are told apart by id and
+    text: repeated ones count once, and ids may be null.
     """
     index = materialize(_index(benchmark, overlap))
     widths = [width for (width,) in index.select("width").distinct().collect()]
@@ -159,6 +159,7 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = _templates(benchmark.select("item_id", "text").distinct(), "item_id")
     width = f"greatest({overlap.shortest_item}, least(size(words), {overlap.window}))"
+    slot_count = "size(filter(slots, is_slot -> is_slot))"
     return (
         _windows(items, F.array(F.expr(width)))
         .selectExpr(
@@ -167,7 +168,7 @@ def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             "slice(words, at, width) AS originals",
             f"transform(slice(template, at, width), code -> code IN {_SLOTS}) AS slots",
         )
-        .where("worded = 1 OR 2 * size(filter(slots, is_slot -> is_slot)) <= width")
+        .where(f"worded = 1 OR width = {overlap.window} AND 2 * {slot_count} <= width")
     )
 
 
