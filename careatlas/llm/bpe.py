@@ -4,7 +4,7 @@ The ids are those that the ``tokenizers`` library gives when it adds no special
 kept in a binary column as little-endian unsigned 32-bit integers, ready for a training loader.
 ``tokenizer`` is the path of a tokenizer file; a file that is no plain byte-level BPE is refused.
 
-The encoder is back in its first state after every word, so a task runs it once per distinct word.
+The encoder is back in its first state after every word, so it runs once per distinct word.
 A word of any length passes through its fixed window. Every row is treated by itself: repeated rows
 stay, null counts as empty, and an empty table gives an empty one.
 """
@@ -16,21 +16,19 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.llm.frames import sliced_udf, tokenizer_json, with_fields
+from careatlas.llm.frames import Step, once_per_worker, sliced_udf, tokenizer_json, with_fields
 from careatlas.llm.kernels.transducer import StreamDecoder, StreamEncoder, ascii_stand_ins
 from careatlas.llm.kernels.vocabulary import ID, ByteVocabulary, WordMemo
 
 # The characters, or ids, that a transducer is fed at a time.
 CHUNK = 8192
 
-_Step = Callable[[pa.Array], pa.Array]
-
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add the ``ids`` of each whole ``text``."""
-    encoder, _ = _transducers(tokenizer)
+    encoder, _ = _transducers(docs.sparkSession, tokenizer)
     return docs.withColumn("ids", sliced_udf(encoder, "BINARY")("text"))
 
 
@@ -39,15 +37,15 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     Unknown ids spell nothing, and bytes that are not UTF-8 give U+FFFD.
     """
-    _, decoder = _transducers(tokenizer)
+    _, decoder = _transducers(encoded.sparkSession, tokenizer)
     return encoded.withColumn("decoded", sliced_udf(decoder, "STRING")("ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``encode`` and ``decode`` in one pass, to show that the ids hold the whole text."""
-    encoder, decoder = _transducers(tokenizer)
+    encoder, decoder = _transducers(docs.sparkSession, tokenizer)
 
-    def both() -> _Step:
+    def both() -> Step:
         to_ids, to_text = encoder(), decoder()
 
         def step(texts: pa.Array) -> pa.Array:
@@ -60,7 +58,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return with_fields(docs, result, ids="ids", decoded="decoded")
 
 
-def _transducers(tokenizer: str | None) -> tuple[Callable[[], _Step], Callable[[], _Step]]:
+def _transducers(spark: SparkSession, tokenizer: str | None) -> list[Callable[[], Step]]:
     """What sets up a task's encoder and what sets up its decoder."""
     vocabulary = ByteVocabulary(json.loads(tokenizer_json(tokenizer)))
     stand_ins = ascii_stand_ins()
@@ -68,12 +66,12 @@ def _transducers(tokenizer: str | None) -> tuple[Callable[[], _Step], Callable[[
     def chunks(whole: Sequence) -> Iterator[Sequence]:
         return (whole[first : first + CHUNK] for first in range(0, len(whole), CHUNK))
 
-    def encoder() -> _Step:
+    def encoder() -> Step:
         stream = StreamEncoder(vocabulary, stand_ins)
         memo = WordMemo(vocabulary, lambda text: stream.encode(chunks(text)))
         return lambda texts: memo(texts).cast(pa.binary())
 
-    def decoder() -> _Step:
+    def decoder() -> Step:
         stream = StreamDecoder(vocabulary)
 
         def text(ids: bytes | None) -> str:
@@ -81,4 +79,4 @@ def _transducers(tokenizer: str | None) -> tuple[Callable[[], _Step], Callable[[
 
         return lambda column: pa.array(map(text, column.to_pylist()), pa.string())
 
-    return encoder, decoder
+    return [once_per_worker(spark, prepare) for prepare in (encoder, decoder)]

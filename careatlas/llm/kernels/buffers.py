@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 4 * 1024**2
 
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:

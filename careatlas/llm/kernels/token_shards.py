@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from careatlas.llm.kernels.buffers import bounded_slices, cut_bytes
-from careatlas.llm.kernels.vocabulary import ID, library_encoder
+from careatlas.llm.kernels.vocabulary import ID
 from careatlas.llm.kernels.wavelet import WaveletMatrix
 
 SHARD_SCHEMA = (
@@ -52,14 +52,17 @@ class Shard:
 
 
 def build_shards(
-    batches: Iterable[pa.RecordBatch], tokenizer_json: str, end_id: int, shard_tokens: int
+    batches: Iterable[pa.RecordBatch],
+    encoder: Callable[[], Callable[[pa.Array], pa.Array]],
+    end_id: int,
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     """The shards of one part, from its rows (``part``, ``doc_id``, ``text``) in order."""
     ending = np.array([end_id], ID).tobytes()
-    encode, first_token = None, 0
+    first_token = 0
     ids, doc_ids, doc_ends = bytearray(), [], []
     for batch in batches:
-        encode, part = encode or library_encoder(tokenizer_json), batch["part"][0].as_py()
+        encode, part = encoder(), batch["part"][0].as_py()
         for rows in bounded_slices(batch["text"]):
             encoded = encode(batch["text"][rows]).to_pylist()
             for doc_id, own in zip(batch["doc_id"][rows].to_pylist(), encoded):

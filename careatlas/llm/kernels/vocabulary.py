@@ -6,6 +6,7 @@ Token ids travel as bytes: one little-endian unsigned 32-bit integer each.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterable
 from itertools import chain
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from careatlas.llm.kernels.buffers import cut_bytes, flat_bytes
 
 ID = np.dtype("<u4")
-REMEMBERED_BYTES = 32 * 1024**2
+REMEMBERED_BYTES = 64 * 1024**2
 WORDS_PER_CALL = 256
 
 # The characters with the Unicode property White_Space.
@@ -56,7 +57,7 @@ class ByteVocabulary:
             and not (definition["normalizer"] or splitter["add_prefix_space"])
             and not any(map(model.get, options))
             and not any(
-                t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"])
+                t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"[\s.,]", t["content"])
                 for t in definition["added_tokens"]
             )
         )
@@ -65,8 +66,9 @@ class ByteVocabulary:
 class WordMemo:
     """Encodes texts word by word and remembers the words, up to ``REMEMBERED_BYTES``.
 
-    White space that follows anything else always starts a new token, and neither side affects the
-    other's tokens. So a text's ids are those of its words, each with the white space before it.
+    White space that follows anything else always starts a new token, and so does a period or comma
+    after a letter. Neither side affects the other's tokens, so a text's ids are those of the words
+    between such cuts.
     """
 
     def __init__(self, vocabulary: ByteVocabulary, encode: Callable[[str], Iterable[int]]) -> None:
@@ -82,8 +84,8 @@ class WordMemo:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data <= ord(" "))
-        is_cut[blanks] = self._starts_word(data, blanks)
+        marks = np.flatnonzero(data <= ord("."))
+        is_cut[marks] = self._starts_word(data, marks)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -92,7 +94,9 @@ class WordMemo:
 
     def _starts_word(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
         earlier, last, here = (data.take(places - back, mode="clip") for back in (2, 1, 0))
-        return self._ends_blank[0, here] & ~self._ends_blank[earlier, last]
+        after_word = self._ends_blank[0].take(here) & ~self._ends_blank[earlier, last]
+        after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+        return after_word | after_letter & ((here == ord(".")) | (here == ord(",")))
 
     def _recall(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
@@ -101,8 +105,8 @@ class WordMemo:
         unknown = words.filter(places < 0)
         if len(unknown):
             places[places < 0] = len(self._words) + np.arange(len(unknown))
-            self._words = pa.concat_arrays([self._words, unknown])
             self._ids = pa.concat_arrays([self._ids, self._work_out(unknown)])
+            self._words = pa.concat_arrays([self._words, unknown])
         return self._ids.take(places)
 
     def _work_out(self, words: pa.Array) -> pa.Array:
@@ -118,12 +122,14 @@ class WordMemo:
 
 def library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.Array]:
     """Encodes a column of whole texts with the ``tokenizers`` library, adding no tokens."""
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode_each(texts: pa.Array) -> pa.Array:
         encoded = [np.array(encode(text or ""), ID).tobytes() for text in texts.to_pylist()]

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm.frames import tokenizer_json
+from careatlas.llm.frames import once_per_worker, tokenizer_json
 from careatlas.llm.kernels.token_shards import SHARD_SCHEMA, Shard, build_shards, open_shards
+from careatlas.llm.kernels.vocabulary import library_encoder
 from careatlas.sources.files import literal_path
 
 SHARD_TOKENS = 2**21
@@ -51,16 +52,14 @@ class TokenStore:
         texts. An empty table gives an empty store.
         """
         definition = tokenizer_json(tokenizer)
+        encoder = once_per_worker(docs.sparkSession, lambda: library_encoder(definition))
         order = ["doc_id", "tie"]
         (
             docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")
-            .mapInArrow(
-                lambda batches: build_shards(batches, definition, end_id, shard_tokens),
-                SHARD_SCHEMA,
-            )
+            .mapInArrow(lambda rows: build_shards(rows, encoder, end_id, shard_tokens), SHARD_SCHEMA)
             .write.options(maxRecordsPerFile=1, compression="zstd")
             .option("parquet.enable.dictionary", False)
             .parquet(folder)
