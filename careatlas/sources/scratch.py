@@ -5,8 +5,6 @@ Intermediate results are stored here rather than on executors, so losing an exec
 
 from __future__ import annotations
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -72,11 +70,8 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    # The warehouse is the only other folder that a session names for all its executors.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder()
-
-
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="careatlas-")
+    return join_path(warehouse, "checkpoints")

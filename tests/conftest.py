@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from careatlas.session import ROWS_PER_TASK, session_builder, setting
 from tests.odd_tables import write_odd_tables
@@ -30,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """About a thousand counties."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -53,3 +59,23 @@ def tiny_tasks(spark):
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Returns the plans of some frames, along with those of all frames written during the test."""
+    written, printing = [], Lock()
+    kind = type(spark.range(0))
+    writer = kind.write.fget
+
+    def plan(frame: DataFrame) -> str:
+        with printing, redirect_stdout(io.StringIO()) as text:
+            frame.explain()
+        return text.getvalue()
+
+    def recording_writer(frame: DataFrame):
+        written.append(plan(frame))
+        return writer(frame)
+
+    monkeypatch.setattr(kind, "write", property(recording_writer))
+    return lambda *frames: [*written, *map(plan, frames)]

@@ -17,9 +17,9 @@ from careatlas.sources.scratch import (
 from careatlas.sources.tables import write_table
 
 
-def session_without_shared_folder(master):
+def session_without_shared_folder(master, warehouse):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={}, sparkContext=context)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
 
 
 def test_materialized_frames_lie_in_the_configured_folder(spark):
@@ -40,6 +40,8 @@ def test_only_the_steps_made_within_the_block_are_removed(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert scratch_folder(session_without_shared_folder("local[2]"), "step")
+    for master, warehouse in (("local[2]", "file:/tables"), ("yarn", "hdfs://cluster/tables")):
+        session = session_without_shared_folder(master, warehouse)
+        assert scratch_folder(session, "step").startswith(warehouse)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(session_without_shared_folder("yarn"), "step")
+        scratch_folder(session_without_shared_folder("yarn", "file:/tables"), "step")
