@@ -1,8 +1,7 @@
-"""K-means that gives the same clusters on every run and avoids poor local optima.
+"""K-means over all rows that avoids poor local optima.
 
-Restarts are what guards against a poor optimum, and restarting on all rows is costly. So the
-starting centers are the best of many tries on a small weighted sample (a lightweight coreset after
-Bachem, Lucic and Krause). Lloyd's passes over all rows then finish the job in Spark.
+Spark's k-means|| is seeded several times and run until no center moves. The cheapest of the results
+is kept, and any cluster that it has left empty is started again.
 """
 
 from __future__ import annotations
@@ -11,125 +10,75 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_POINTS = 4096
-TRIES = 12
-SEED = 1
-LEAST_GAIN = 1e-4
+from careatlas.session import concurrently
 
-# The passes end when at most this share of the rows lies nearer to another cluster's mean.
-SETTLED_SHARE = 0.01
+TRIES = 4
+
+# Only rounding is left when no center moves by more than this. The passes are not limited.
+_STANDSTILL = 1e-12
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """A row belongs to the nearest of ``centers``; ``means`` are those of the clusters so made."""
+    """Each row belongs to the nearest of ``means``, which are those of the clusters so made."""
 
     columns: Sequence[str]
-    centers: np.ndarray
     means: np.ndarray
 
     def cluster(self) -> Column:
         """The number of each row's cluster, from 0."""
-        return _nearest(self.columns, self.centers)["cluster"]
+        return _nearest(self.columns, self.means)["cluster"]
 
-    def distance(self, cluster: str) -> Column:
-        """The distance from each row to the mean of the cluster that the named column gives."""
-        squares = ", ".join(_squared_distance(self.columns, mean) for mean in self.means)
-        return F.expr(f"sqrt(get(array({squares}), {cluster}))")
+    def distance(self) -> Column:
+        """The distance from each row to the mean of its cluster."""
+        return F.sqrt(_nearest(self.columns, self.means)["distance"])
 
 
-def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> Clusters:
+def k_means(rows: DataFrame, columns: Sequence[str], k: int, tries: int = TRIES) -> Clusters:
     """Split rows with standardized columns into ``k`` clusters, fewer if fewer points differ."""
-    centers = _starting_centers(rows, columns, k)
-    # Holds the centers of the pass before whenever the present ones are the means that it found.
-    earlier_centers = None
-    while True:
-        cluster = _nearest(columns, centers)["cluster"]
-        earlier = F.lit(-1)
-        if earlier_centers is not None:
-            earlier = _nearest(columns, earlier_centers)["cluster"]
-        found = sorted(
-            rows.select(*columns, cluster.alias("cluster"), earlier.alias("earlier"))
-            .groupBy("cluster")
-            .agg(
-                F.expr("count(*) AS size"),
-                F.expr("count_if(cluster <> earlier) AS moved"),
-                F.array(*map(F.avg, columns)).alias("mean"),
-            )
-            .collect()
-        )
-        if sum(c.moved for c in found) <= SETTLED_SHARE * sum(c.size for c in found):
-            return Clusters(columns, earlier_centers if found else centers, centers)
-        means = [c.mean for c in found]
-        earlier_centers = centers if len(means) == len(centers) else None
-        while len(means) < len(centers):
-            # A cluster has run empty; it starts again at the row that is served worst.
-            remotest = _nearest(columns, np.array(means))["distance"].desc()
-            means.append(rows.select(*columns).orderBy(remotest, *columns).first())
-        centers = np.array(means)
-
-
-def _starting_centers(rows: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
-    # Priority sampling of the distinct points: frequent and remote ones are the likeliest.
-    origin = np.zeros(len(columns))
-    chance = f"(pmod(xxhash64({', '.join(f'float({c})' for c in columns)}), {2**40}) + 1) / {2**40}"
-    sample = (
-        rows.groupBy(*columns)
-        .count()
-        .selectExpr(
-            f"array({', '.join(columns)}) AS point",
-            "count AS copies",
-            f"1 + ({_squared_distance(columns, origin)}) / {len(columns)} AS importance",
-            f"copies * importance / ({chance}) AS priority",
-        )
-        .orderBy(F.desc("priority"))
-        .take(SAMPLE_POINTS + 1)
-    )
-    if len(sample) <= k:
-        return np.array([row.point for row in sample] or [origin])
-    threshold = sample.pop().priority if len(sample) > SAMPLE_POINTS else 0
-    points = np.array([row.point for row in sample])
-    weights = np.array([max(row.copies, threshold / row.importance) for row in sample])
-    generator = np.random.default_rng(SEED)
-    tries = [_one_try(points, weights, k, generator) for _ in range(TRIES)]
-    return min(tries, key=lambda found: found[0])[1]
-
-
-def _one_try(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """K-means++ on the sample: its cost and its centers."""
-
-    def squares(centers: np.ndarray) -> np.ndarray:
-        return np.array([np.einsum("nd,nd->n", points - c, points - c) for c in centers])
-
-    chosen, appeal = [], weights
-    for _ in range(k):
-        chosen.append(generator.choice(len(points), p=appeal / appeal.sum()))
-        appeal = weights * squares(points[chosen]).min(axis=0)
-    centers, cost = points[chosen], np.inf
+    points = rows.select(array_to_vector(F.array(*columns)).alias("features"))
+    if k == 1 or points.isEmpty():
+        return Clusters(columns, np.zeros((1, len(columns))))
+
+    def one_try(seed: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=k, seed=seed, tol=_STANDSTILL, maxIter=_UNLIMITED).fit(points)
+        return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
+
+    _, centers = min(concurrently(rows.sparkSession, one_try, range(tries)))
+    clusters = _settled(rows, Clusters(columns, np.array(centers)))
+    while len(clusters.means) < k:
+        # Many copies of one point can use up a seeding. The row served worst gets a cluster.
+        gaps = rows.select(*columns, clusters.distance().alias("gap"))
+        *point, gap = gaps.orderBy(F.desc("gap"), *columns).first()
+        if gap <= _STANDSTILL**0.5:
+            break
+        clusters = _settled(rows, Clusters(columns, np.vstack([clusters.means, point])))
+    return clusters
+
+
+def _settled(rows: DataFrame, clusters: Clusters) -> Clusters:
+    """Lloyd's passes until the centers are the means; a cluster without rows is dropped."""
     while True:
-        distances = squares(centers)
-        earlier_cost, cost = cost, (weights * distances.min(axis=0)).sum()
-        if cost >= (1 - LEAST_GAIN) * earlier_cost:
-            return cost, centers
-        nearest = distances.argmin(axis=0)
-        for cluster in np.unique(nearest):
-            inside = nearest == cluster
-            centers[cluster] = np.average(points[inside], axis=0, weights=weights[inside])
-
-
-def _squared_distance(columns: Sequence[str], center: np.ndarray) -> str:
-    offsets = [f"({name} - {float(value)!r}D)" for name, value in zip(columns, center)]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+        grouped = rows.groupBy(clusters.cluster()).agg(F.array(*map(F.avg, clusters.columns)))
+        means = np.array([mean for _, mean in sorted(grouped.collect())])
+        if len(means) == len(clusters.means) and np.allclose(means, clusters.means, 1e-10, 1e-10):
+            return clusters
+        clusters = Clusters(clusters.columns, means)
 
 
 def _nearest(columns: Sequence[str], centers: np.ndarray) -> Column:
+    def squared_distance(center: np.ndarray) -> str:
+        offsets = [f"({name} - {float(value)!r}D)" for name, value in zip(columns, center)]
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
     options = ", ".join(
-        f"struct({_squared_distance(columns, center)} AS distance, {number} AS cluster)"
+        f"struct({squared_distance(center)} AS distance, {number} AS cluster)"
         for number, center in enumerate(centers)
     )
     return F.expr(f"array_min(array({options}))")

@@ -79,8 +79,8 @@ def group_into_types(panel: DataFrame, types: int = 5) -> Fitted:
         dict(zip(scores, moments(profiles, FEATURES).standardized(FEATURES)))
     )
     clusters = k_means(standardized, scores, types)
-    typed = standardized.withColumn("cluster", clusters.cluster()).withColumns(
-        {"type_id": F.col("cluster") + 1, "center_distance": clusters.distance("cluster")}
+    typed = standardized.withColumns(
+        {"type_id": clusters.cluster() + 1, "center_distance": clusters.distance()}
     )
     summary = typed.groupBy("type_id").agg(
         F.count("*").alias("counties"), *[F.avg(name).alias(name) for name in FEATURES]

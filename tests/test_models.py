@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from careatlas.operators.clustering import k_means
 from careatlas.plans.intake.columns import approx_column_cardinality
 from careatlas.plans.models import effects, outlook, profiles, small_areas, summaries
 from careatlas.plans.warehouse.panel import read_figures, read_panel
@@ -101,6 +102,21 @@ def test_types_are_stable_and_close_to_the_best_of_many_tries(spark, data_dir, f
     assert dict(sizes.collect()) == found.type_id.value_counts().to_dict()
 
 
+def test_a_tiny_remote_group_among_many_points_gets_a_type_of_its_own(spark):
+    draw = np.random.default_rng(0)
+    corners = np.array([(0, 0), (0, 5), (5, 0), (5, 5)])[draw.integers(4, size=20_000)]
+    points = np.vstack([corners, [(120, 120)] * 3]) + draw.normal(size=(20_003, 2))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]))
+    clusters = k_means(rows, ["x", "y"], 5)
+    types, distances = np.array(rows.select(clusters.cluster(), clusters.distance()).collect()).T
+
+    means = np.array([points[types == number].mean(axis=0) for number in range(5)])
+    to_means = np.linalg.norm(points[:, None] - means, axis=2)
+    assert (to_means.argmin(axis=1) == types).all() and np.allclose(to_means.min(axis=1), distances)
+    assert (types == types[-1]).sum() == 3
+
+
 def test_fewer_distinct_points_give_fewer_types(spark):
     panel = panel_of(spark, profile_rows([(1, 1)] * 20 + [(2, 1), (9, 9)]))
     found = result_table(profiles.group_into_types(panel).counties)
