@@ -19,7 +19,6 @@ from careatlas.plans.warehouse.receipts import (
 from careatlas.session import concurrently
 from careatlas.sources.delivery import SourceFile, inspect_release, scan_file
 from careatlas.sources.files import literal_path, size_in_bytes
-from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import raw_table_name, table_path, write_table
 from careatlas.vocabulary import KEY, MEASURE_VARIABLES, PLACE_COLUMNS, RELEASE, Release, Variable
 
@@ -60,9 +59,7 @@ def merge_release(spark: SparkSession, delivery: Delivery, release: Release) ->
     rows, row_count, line_counts = None, 0, {}
     if keyed:
         # The wide files are parsed once; counting and joining then read the few wanted columns.
-        extracts = concurrently(
-            spark, lambda file: materialize(scan_file(spark, file, delivery.multi_line)), keyed
-        )
+        extracts = concurrently(spark, lambda f: scan_file(spark, f, delivery.multi_line), keyed)
         joined = balanced_join(extracts, [KEY], "full")
         row_count = joined.output_rows
         line_counts = {file.category: count for file, count in zip(keyed, joined.input_rows)}

@@ -9,15 +9,16 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import is_blank, number, trimmed
+from careatlas.functions.cells import cell_text, is_blank, number, split_cells, trimmed
 from careatlas.functions.keys import normal_key
-from careatlas.operators.frames import small_frame
+from careatlas.operators.frames import computed_once, small_frame
 from careatlas.session import concurrently
 from careatlas.sources.files import exists, join_path, literal_path, read_text
 from careatlas.sources.headers import file_layouts
+from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import SCHEMAS
 from careatlas.vocabulary import KEY, Release, Variable, usual_suffixes
 
@@ -31,12 +32,18 @@ class SourceFile:
 
     category: str
     path: str
+    header_line: str = ""
     header_cells: int = 0
     key_position: int | None = None
     places: Mapping[str, int] = field(default_factory=dict)
     variables: Mapping[str, int] = field(default_factory=dict)
     unmatched: tuple[str, ...] = ()
 
+    @property
+    def positions(self) -> dict[str, int]:
+        """Those of all wanted columns by name, the key first."""
+        return {KEY: self.key_position, **self.places, **self.variables}
+
 
 def read_release_list(spark: SparkSession, path: str) -> list[Release]:
     """Read a JSON list of releases, each with ``label``, ``files`` and maybe ``year_suffixes``."""
@@ -69,8 +76,9 @@ def inspect_release(
     spark: SparkSession, release: Release, input_dir: str, variables: Sequence[Variable]
 ) -> list[SourceFile]:
     """Resolve the wanted columns against the header of each file of a release."""
-    layouts = file_layouts(list_files(spark, [release], input_dir), variables).collect()
-    delivered = {layout.category: layout for layout in layouts}
+    files = list_files(spark, [release], input_dir)
+    headers = {file.category: file.header_line for file in files.collect()}
+    delivered = {layout.category: layout for layout in file_layouts(files, variables).collect()}
 
     def source_file(category: str) -> SourceFile:
         path = join_path(input_dir, release.files[category])
@@ -80,6 +88,7 @@ def inspect_release(
         return SourceFile(
             category,
             path,
+            header_line=headers[category],
             header_cells=len(layout.header_cells),
             key_position=layout.key_position,
             places={place.name: place.position for place in layout.places if place.position},
@@ -91,30 +100,59 @@ def inspect_release(
 
 
 def scan_file(spark: SparkSession, file: SourceFile, multi_line: bool = False) -> DataFrame:
-    """One cleaned row per data line: the key, the place columns and the variables found.
+    """Parse a file once and store one cleaned row per data line: key, places and variables found.
 
-    Columns are addressed by position, because header names may collide, and the scan parses only
-    the wanted ones. ``multi_line`` allows line breaks inside quotes, at the price that a single
-    file can no longer be read by several tasks.
+    A data line is any line after the header that is not blank as a whole. Columns are addressed by
+    position, because header names may collide. ``multi_line`` allows line breaks inside quotes, at
+    the price that a single file can no longer be read by several tasks.
     """
-    wanted = {KEY: file.key_position, **file.places, **file.variables}
-    width = max(file.header_cells, 2)
-    cells = spark.read.csv(
+    if multi_line:
+        return materialize(_cleaned(_texts_of_records(spark, file), file))
+
+    lines = spark.read.text(literal_path(file.path)).select(
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        (F.col("value").cast("binary") == file.header_line.encode(ENCODING)).alias("like_header"),
+        F.col("_metadata.file_path").alias("part"),
+    )
+    # A text scan cannot tell which line is the first of a part. So all lines that equal the header
+    # are counted and left out, and those beyond one per part are put back.
+    headers = Observation()
+    repeats = F.expr("count_if(like_header) - size(collect_set(if(like_header, part, NULL))) AS n")
+    data = lines.observe(headers, repeats).where(~F.col("like_header") & ~is_blank("line"))
+    rows = materialize(_cleaned(_texts_of_lines(data, file), file))
+    if not headers.get["n"]:
+        return rows
+    repeated = spark.range(headers.get["n"]).select(F.lit(file.header_line).alias("line"))
+    return rows.union(_cleaned(_texts_of_lines(repeated, file), file))
+
+
+def _texts_of_lines(lines: DataFrame, file: SourceFile) -> DataFrame:
+    """The wanted cells of each ``line``, which is split only as far as the last of them."""
+    cells = split_cells("line", str(max(file.positions.values()))).alias("cells")
+    return computed_once(lines.select(cells), "cells").select(
+        *[cell_text(f"get(cells, {at - 1})").alias(name) for name, at in file.positions.items()]
+    )
+
+
+def _texts_of_records(spark: SparkSession, file: SourceFile) -> DataFrame:
+    """The same from Spark's CSV reader, which also gives the whole text of a short record."""
+    cells = [f"cell_{position} STRING" for position in range(1, file.header_cells + 2)]
+    records = spark.read.csv(
         literal_path(file.path),
-        schema=", ".join(f"cell_{position} STRING" for position in range(1, width + 1)),
+        schema=", ".join([*cells, "whole STRING"]),
+        columnNameOfCorruptRecord="whole",
         header=True,
         encoding=ENCODING,
         escape='"',
-        multiLine=multi_line,
+        multiLine=True,
         maxColumns=MAX_CELLS_PER_LINE,
     )
-    # Spark skips blank lines, except those with a no-break space: one blank cell and no other.
-    later_cells = [f"cell_{position}" for position in sorted({2, *wanted.values()} - {1})]
-    unskipped_blank = is_blank("cell_1") & F.col("cell_1").rlike(r"[\x85\xa0]")
-    blank_line = F.coalesce(*later_cells).isNull() & unskipped_blank.eqNullSafe(True)
-    texts = cells.where(~blank_line).select(
-        *[trimmed(f"cell_{position}").alias(name) for name, position in wanted.items()]
+    return records.where(~is_blank("whole").eqNullSafe(True)).select(
+        *[trimmed(f"cell_{position}").alias(name) for name, position in file.positions.items()]
     )
+
+
+def _cleaned(texts: DataFrame, file: SourceFile) -> DataFrame:
     return texts.select(
         normal_key(KEY).alias(KEY),
         *[F.expr(f"nullif({name}, '') AS {name}") for name in file.places],

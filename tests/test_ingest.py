@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import gzip
 import json
+from dataclasses import replace
 
 import pytest
 
 from careatlas.plans.intake.archiving import archive_delivery
+from careatlas.plans.intake.audits import category_coverage
 from careatlas.plans.warehouse.ingest import Delivery, ingest, merge_release, read_landed
 from careatlas.session import setting
 from careatlas.sources.delivery import inspect_release, scan_file
 from careatlas.sources.tables import read_table
 from careatlas.vocabulary import KEY, MEASURE_VARIABLES, RELEASE, Release, Variable, release_name
 from tests.csv_files import delivery_of, write_release
-from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 def test_ingest_matches_its_statement(spark, odd_dir, tmp_path):
@@ -54,13 +56,15 @@ def test_a_release_lands_with_the_columns_found_and_a_receipt(spark, tmp_path):
     assert "median_household_income" in receipt["files"][2]["unmatched"]
 
 
-def test_a_full_width_file_is_scanned_for_the_wanted_columns_only(spark, tmp_path, capsys):
+def test_a_full_width_file_is_scanned_for_the_wanted_columns_only(spark, tmp_path, plans):
     header = ["fips_st_cnty", *(f"other_{n}_23" for n in range(1798)), "np_npi_23"]
     line = ",".join(map(str, range(1800)))
     delivery = write_release(tmp_path, hp=f"{','.join(header)}\r\n{line}\r\n")
     (file,) = inspect_release(spark, delivery.releases[0], delivery.input_dir, MEASURE_VARIABLES)
     scanned = scan_file(spark, file)
-    assert "struct<cell_1:string,cell_2:string,cell_1800:string>" in physical_plan(scanned, capsys)
+    (parsing,) = plans()
+    assert parsing.count("FileScan") == parsing.count(" split(") == 1 and "Exchange" not in parsing
+    assert scanned.columns == [KEY, "nurse_practitioners"]
     assert_same_rows(scanned.collect(), [("0", 1799.0)])
 
 
@@ -78,6 +82,19 @@ def test_a_line_of_blank_cells_is_data_but_a_blank_line_is_not(spark, tmp_path):
     assert_same_rows(rows.collect(), [(None, None, "2023-2024")] * 2)
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_every_line_that_is_not_blank_as_a_whole_lands(spark, tmp_path, multi_line):
+    header = "x_23,fips_st_cnty,popn_est_23,remarks"
+    lines = [header, "\xa0,,,real remark", "\x1a", "#N/A,1001,900", " \xa0\t", "\xa0,,,", header]
+    delivery = replace(write_release(tmp_path, pop="\n".join(lines)), multi_line=multi_line)
+    rows = merge_release(spark, delivery, delivery.releases[0]).rows.drop(RELEASE).collect()
+    assert_same_rows(rows, [*[(None, None)] * 3, ("1001", 900.0), ("fips_st_cnty", None)])
+
+    archive_delivery(spark, delivery.releases, delivery.input_dir, str(tmp_path / "archive"))
+    coverage = category_coverage(spark, str(tmp_path / "archive")).collect()
+    assert sum(row.merged_rows for row in coverage) == len(rows)
+
+
 def test_many_lines_without_a_key_are_merged_whole(spark, tmp_path, tiny_tasks):
     delivery = write_release(
         tmp_path,
