@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.frames import union_by_name
 from careatlas.session import broadcast_limit, rows_per_task, shuffle_partitions
-from careatlas.sources.scratch import materialize
+from careatlas.sources.scratch import materialize, materialize_all
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
@@ -64,7 +64,8 @@ def balanced_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) ->
 
     Adaptive execution cannot split a skewed full join, the right side of a left join, or a key
     whose few rows multiply into many. So the rows per key are counted first, with partial
-    aggregation, and every key that would yield too many rows for one task is salted.
+    aggregation. Only a key that would yield too many rows for one task is salted, and if just one
+    side has it, its rows are not shuffled at all.
     """
     counts = [f"rows_{side}" for side in range(len(frames))]
     limit = rows_per_task(frames[0].sparkSession)
@@ -79,40 +80,51 @@ def balanced_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) ->
         value or 0
         for value in census.agg(F.max("output"), *map(F.sum, ["output", *counts])).first()
     )
+
+    def plain_join(sides: Sequence[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: null_safe_join(left, right, keys, how), sides)
+
     if largest <= limit:
-        rows = reduce(lambda left, right: null_safe_join(left, right, keys, how), frames)
-    else:
-        # Every side is cut by the same power of its size, which leaves about ``limit`` rows a cell.
-        power = f"ln(output / {limit}) / ln(output)"
-        pieces = ", ".join(f"int(ceil(pow(greatest({name}, 1), {power})))" for name in counts)
-        crowded = census.where(f"output > {limit}").selectExpr(*keys, f"array({pieces}) AS _pieces")
-        rows = _grid_join(frames, keys, how, materialize(crowded))
-    return Joined(rows, tuple(input_rows), output_rows)
-
-
-def _grid_join(
-    frames: Sequence[DataFrame], keys: Sequence[str], how: str, crowded: DataFrame
-) -> DataFrame:
+        return Joined(plain_join(frames), tuple(input_rows), output_rows)
+
+    # Every side is cut by the same power of its size, which leaves about ``limit`` rows a cell.
+    power = f"ln(output / {limit}) / ln(output)"
+    pieces = ", ".join(f"int(ceil(pow(greatest({name}, 1), {power})))" for name in counts)
+    crowded = materialize(
+        census.where(f"output > {limit}").selectExpr(
+            *keys,
+            f"array({pieces}) AS _pieces",
+            f"{' + '.join(f'int({name} > 0)' for name in counts)} > 1 AS _matches",
+        )
+    )
+    lone, matched = (crowded.where(F.col("_matches") == m).drop("_matches") for m in (False, True))
+    parts = [plain_join([null_safe_join(frame, crowded, keys, "left_anti") for frame in frames])]
+    if not lone.isEmpty():
+        parts += [null_safe_join(frame, lone, keys, "left_semi") for frame in frames]
+    if not matched.isEmpty():
+        salted = [null_safe_join(frame, matched, keys, "inner") for frame in frames]
+        parts.append(_grid_join(materialize_all(*salted), keys, how))
+    return Joined(union_by_name(parts), tuple(input_rows), output_rows)
+
+
+def _grid_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
     """Join on a grid with one axis per frame, so that every combination meets in exactly one cell.
 
-    A row takes one place on its own frame's axis and is copied along the others. The grid of a key
-    that is not crowded is a single cell.
+    ``_pieces`` gives the size of a key's grid. A row takes one place on its own frame's axis and is
+    copied along the others.
     """
     sides = range(len(frames))
     axes = [f"_axis_{side}" for side in sides]
     # A fixed count, because partitions that are small going in may be large coming out.
-    partitions = shuffle_partitions(crowded.sparkSession)
+    partitions = shuffle_partitions(frames[0].sparkSession)
 
     def on_grid(own: int) -> DataFrame:
         frame = frames[own]
-        # Rows are salted by their number, so that exact copies part too. They are sorted first,
-        # so that a retried task sends each row to the same cell.
-        salted = frame.sortWithinPartitions(frame.columns).withColumn(
-            "_salt", F.xxhash64(F.monotonically_increasing_id())
-        )
-        placed = null_safe_join(salted, crowded, keys, "left")
+        # Rows are salted by their number, so that exact copies part too. They are read from stored
+        # files, so a retried task sends each row to the same cell.
+        placed = frame.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
         for side, axis in enumerate(axes):
-            pieces = f"coalesce(_pieces[{side}], 1)"
+            pieces = f"_pieces[{side}]"
             one_place = f"int(pmod(_salt, {pieces}))"
             all_places = f"explode(sequence(0, {pieces} - 1))"
             placed = placed.withColumn(axis, F.expr(one_place if side == own else all_places))
@@ -120,7 +132,7 @@ def _grid_join(
             placed.select(
                 F.struct(*keys, *axes, "_pieces").alias("_cell"),
                 F.lit(True).alias(f"_found_{own}"),
-                *[name for name in frame.columns if name not in keys],
+                *[name for name in frame.columns if name not in (*keys, "_pieces")],
             )
             .repartition(partitions, "_cell")
             .hint("merge")
@@ -128,8 +140,8 @@ def _grid_join(
 
     joined = reduce(lambda left, right: left.join(right, "_cell", how), map(on_grid, sides))
     # A side that was cut has rows for the key, so a cell that got none of them is no real miss.
-    real = " AND ".join(f"(_found_{s} OR coalesce(_cell._pieces[{s}], 1) = 1)" for s in sides)
-    columns = dict.fromkeys(name for frame in frames for name in frame.columns)
+    real = " AND ".join(f"(_found_{s} OR _cell._pieces[{s}] = 1)" for s in sides)
+    columns = dict.fromkeys(name for frame in frames for name in frame.drop("_pieces").columns)
     return joined.where(real).select([f"_cell.{c}" if c in keys else c for c in columns])
 
 

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from careatlas.operators import joins
 from careatlas.operators.distributions import medians
 from careatlas.operators.frames import small_frame
 from careatlas.operators.joins import balanced_join, lookup_join
@@ -50,6 +51,25 @@ def test_salted_join_gives_every_combination_once(spark, tiny_tasks, how):
     assert largest_partition_share(joined.rows.where("key = 'hot'")) < 0.4
 
 
+def test_ordinary_and_unmatchable_rows_bypass_the_grid(spark, tiny_tasks, monkeypatch, plans):
+    rows = [*[(None,)] * 50, *[("hot",)] * 50, ("plain",)]
+    left = small_frame(spark, rows, "key STRING")
+    right = small_frame(spark, [("hot", 1), ("plain", 2)], "key STRING, listed INT")
+    without_hot = lookup_join(left.where("key IS DISTINCT FROM 'hot'"), right, ["key"])
+    assert "_cell" not in "".join(plans(without_hot))
+
+    on_grid, grid_join = [], joins._grid_join
+
+    def spy(frames, *rest):
+        on_grid.extend(row.key for frame in frames for row in frame.collect())
+        return grid_join(frames, *rest)
+
+    monkeypatch.setattr(joins, "_grid_join", spy)
+    wanted = [*[(None, None)] * 50, *[("hot", 1)] * 50, ("plain", 2)]
+    assert_same_rows(lookup_join(left, right, ["key"]).collect(), wanted)
+    assert on_grid == ["hot"] * 51
+
+
 def test_exact_copies_of_one_row_are_spread_over_tasks(spark, tiny_tasks):
     copies = small_frame(spark, [("hot", 7)] * 400, "key STRING, listed INT").coalesce(1)
     joined = lookup_join(small_frame(spark, [("hot",)], "key STRING"), copies, ["key"])
