@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOCAL_TOLERANCE = 1e-13
 CURVE_BITS = 62
+CELLS_AT_ONCE = 2**22
+
+# From a tile's edges, members and messages to columns of results.
+TileKernel = Callable[[pa.Table, pa.Table, pa.Table], Iterable[dict]]
+
+
+def visit_tiles(kernel: TileKernel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run a kernel on each row of bundles, and label its results with the row's tile."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            bundles = (batch[name][row : row + 1] for name in ("edges", "members", "messages"))
+            parts = (pa.RecordBatch.from_struct_array(bundle.flatten()) for bundle in bundles)
+            for found in kernel(*map(pa.table, parts)):
+                size = len(found["node"])
+                tile = {name: pa.repeat(batch[name][row], size) for name in ("layer", "tile")}
+                yield pa.record_batch(tile | found)
 
 
 def tile_components(edges: pa.Table) -> pa.Table:
@@ -24,64 +41,90 @@ def tile_components(edges: pa.Table) -> pa.Table:
         np.minimum.at(roots, roots[tails], roots[heads])
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return _node_table(edges, nodes, component=nodes.take(roots))
+    layer = pa.repeat(edges["layer"][0], len(nodes))
+    return pa.table({"layer": layer, "node": nodes, "component": nodes.take(roots)})
 
 
-def tile_routes(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """Extend the known routes along a tile's edges until none gets any better."""
-    if not labels.num_rows:
-        return labels.select(["layer", "node", "distance", "source"])
-    nodes, tails, heads = _arcs(edges, labels["node"])
+def tile_routes(edges: pa.Table, shared: pa.Table, routes: pa.Table) -> Iterator[dict]:
+    """For each search, extend the known routes along a tile's edges until none gets any better."""
+    nodes, tails, heads = _arcs(edges, routes["node"])
     lengths = np.tile(edges["length"].to_numpy().astype(np.int64), 2)
-    sources = pc.unique(labels["source"]).sort()
     unknown = np.iinfo(np.int64).max
-    distance, source = np.full(len(nodes), unknown), np.full(len(nodes), unknown)
-
-    targets, origins = _indices(labels["node"], nodes), _indices(labels["source"], sources)
-    offers = labels["distance"].to_numpy()
-    while len(targets):
-        earlier_distance, earlier_source = distance.copy(), source.copy()
-        np.minimum.at(distance, targets, offers)
-        source[distance < earlier_distance] = unknown
-        shortest = offers == distance[targets]
-        np.minimum.at(source, targets[shortest], origins[shortest])
-        onward = ((distance < earlier_distance) | (source < earlier_source))[tails]
-        targets, origins = heads[onward], source[tails[onward]]
-        offers = distance[tails[onward]] + lengths[onward]
-    reached = np.flatnonzero(distance < unknown)
-    nearest = sources.take(source[reached])
-    return _node_table(labels, nodes.take(reached), distance=distance[reached], source=nearest)
-
-
-def tile_balance(members: pa.Table, edges: pa.Table) -> pa.Table:
-    """Solve ``weight * value - sum of neighbors' values = load`` for a tile's own nodes.
-
-    Shared nodes keep their given value. Returns every node's value and its neighbors' sum.
+    for search in pc.unique(routes["search"]):
+        known = routes.filter(pc.equal(routes["search"], search))
+        sources = pc.unique(known["source"]).sort()
+        distance, source = np.full(len(nodes), unknown), np.full(len(nodes), unknown)
+
+        targets, origins = _indices(known["node"], nodes), _indices(known["source"], sources)
+        offers = known["distance"].to_numpy()
+        while len(targets):
+            earlier_distance, earlier_source = distance.copy(), source.copy()
+            np.minimum.at(distance, targets, offers)
+            source[distance < earlier_distance] = unknown
+            shortest = offers == distance[targets]
+            np.minimum.at(source, targets[shortest], origins[shortest])
+            onward = ((distance < earlier_distance) | (source < earlier_source))[tails]
+            targets, origins = heads[onward], source[tails[onward]]
+            offers = distance[tails[onward]] + lengths[onward]
+        reached = np.flatnonzero(distance < unknown)
+        yield {
+            "search": pa.repeat(search, len(reached)),
+            "node": nodes.take(reached),
+            "distance": distance[reached],
+            "source": sources.take(source[reached]),
+        }
+
+
+def shared_routes(edges: pa.Table, shared: pa.Table, routes: pa.Table) -> Iterator[dict]:
+    """Those of the ``tile_routes`` that end at shared nodes."""
+    for found in tile_routes(edges, shared, routes):
+        wanted = pc.is_in(found["node"], shared["node"])
+        yield {name: pc.filter(column, wanted) for name, column in found.items()}
+
+
+def tile_balance(edges: pa.Table, members: pa.Table, given: pa.Table) -> Iterator[dict]:
+    """The values of a tile's nodes while the shared ones are held at the given values."""
+    nodes, values, _ = _balanced(edges, members, given, loaded=True)
+    yield {"node": nodes, "value": values}
+
+
+def shared_pulls(
+    loaded: bool, edges: pa.Table, members: pa.Table, given: pa.Table
+) -> Iterator[dict]:
+    """What the neighbors of each shared node then add up to, with or without the nodes' loads."""
+    nodes, _, sums = _balanced(edges, members, given, loaded)
+    shared = _indices(given["node"], nodes)
+    yield {"node": nodes.take(shared), "pull": sums[shared]}
+
+
+def count_agreements(
+    candidates: Mapping[int, np.ndarray], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's counts of ``compared`` and ``agreeing`` cells for the slots of each pair of files.
+
+    Cells that are empty or a period are not compared, nor are two zeros.
     """
-    nodes, tails, heads = _arcs(edges)
-    linked = members.take(_indices(nodes, members["node"].combine_chunks()))
-    anchor, value = linked["anchor"].to_numpy(), linked["value"].to_numpy()
-    own = linked["tile_count"].to_numpy() == 1
-    degree = np.bincount(tails)
-    weight, load = degree * np.where(np.isnan(anchor), 1, 2), degree * np.nan_to_num(anchor)
-
-    def neighbor_sum(values: np.ndarray) -> np.ndarray:
-        return np.bincount(tails, values[heads]).astype(float)
-
-    # Conjugate gradients, scaled by the weights.
-    residual = own * (load + neighbor_sum(value))
-    step = residual / weight
-    direction, energy = step, (residual * step).sum()
-    floor = min(1.0, np.abs(step).max(initial=0))
-    while (np.abs(step) > LOCAL_TOLERANCE * np.maximum(np.abs(value), floor)).any() and energy > 0:
-        effect = own * (weight * direction - neighbor_sum(direction))
-        length = energy / (direction * effect).sum()
-        value, residual = value + length * direction, residual - length * effect
-        step = residual / weight
-        earlier_energy, energy = energy, (residual * step).sum()
-        direction = step + energy / earlier_energy * direction
-    sums = neighbor_sum(value)
-    return _node_table(members, nodes, is_shared=~own, value=value, neighbor_sum=sums)
+    totals = {pair: np.zeros(slots.shape, np.int64) for pair, slots in candidates.items()}
+    for batch in batches:
+        for pair, slots in candidates.items():
+            rows = batch.filter(pc.equal(batch["pair"], pair))
+            if not rows.num_rows:
+                continue
+            sides = [rows[name].flatten().fill_null("") for name in ("old_texts", "new_texts")]
+            texts = pa.concat_arrays([pa.array(["", ".", "0"], sides[0].type), *sides])
+            codes = np.split(texts.dictionary_encode().indices.to_numpy()[3:] - 2, [len(sides[0])])
+            columns = [side.reshape(rows.num_rows, -1).T.copy() for side in codes]
+            step = max(1, CELLS_AT_ONCE // rows.num_rows)
+            for first in range(0, slots.shape[1], step):
+                some = slice(first, first + step)
+                old, new = (side[chosen] for side, chosen in zip(columns, slots[:, some]))
+                # Codes are negative for missing cells and 0 for zeros.
+                compared = old | new > 0
+                totals[pair][:, some] += compared.sum(axis=1), (compared & (old == new)).sum(axis=1)
+    for pair, slots in candidates.items():
+        found = np.vstack([np.full(slots.shape[1], pair), slots, totals[pair]])
+        names = ["pair", "old_slot", "new_slot", "compared", "agreeing"]
+        yield pa.record_batch(list(found.compress(totals[pair][0] > 0, axis=1)), names)
 
 
 def curve_positions(points: pa.Array, rotations: np.ndarray) -> pa.Array:
@@ -120,8 +163,36 @@ def block_neighbors(block: pa.Table, count: int) -> pa.Table:
     return pa.table({"space": block["space"], "node": block["node"], "found": lists})
 
 
-def _node_table(tile: pa.Table, nodes: pa.Array, **columns: pa.Array | np.ndarray) -> pa.Table:
-    return pa.table({"layer": pa.repeat(tile["layer"][0], len(nodes)), "node": nodes, **columns})
+def _balanced(
+    edges: pa.Table, members: pa.Table, given: pa.Table, loaded: bool
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Solve ``weight * value - sum of neighbors' values = load`` for a tile's own nodes.
+
+    Returns all its nodes, their values and their neighbors' sums.
+    """
+    nodes, tails, heads = _arcs(edges)
+    linked = members.take(_indices(nodes, members["node"].combine_chunks()))
+    anchor, own = linked["anchor"].to_numpy(), linked["tile_count"].to_numpy() == 1
+    value, degree = np.zeros(len(nodes)), np.bincount(tails)
+    value[_indices(given["node"], nodes)] = given["value"].to_numpy()
+    weight = degree * np.where(np.isnan(anchor), 1, 2)
+
+    def neighbor_sum(values: np.ndarray) -> np.ndarray:
+        return np.bincount(tails, values[heads]).astype(float)
+
+    # Conjugate gradients, scaled by the weights.
+    residual = own * (loaded * degree * np.nan_to_num(anchor) + neighbor_sum(value))
+    step = residual / weight
+    direction, energy = step, (residual * step).sum()
+    floor = min(1.0, np.abs(step).max(initial=0))
+    while (np.abs(step) > LOCAL_TOLERANCE * np.maximum(np.abs(value), floor)).any() and energy > 0:
+        effect = own * (weight * direction - neighbor_sum(direction))
+        length = energy / (direction * effect).sum()
+        value, residual = value + length * direction, residual - length * effect
+        step = residual / weight
+        earlier_energy, energy = energy, (residual * step).sum()
+        direction = step + energy / earlier_energy * direction
+    return nodes, value, neighbor_sum(value)
 
 
 def _arcs(edges: pa.Table, *more_nodes: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -5,41 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.kernels import tile_routes
-from careatlas.operators.tiles import NODE, Tiles
+from careatlas.operators.kernels import shared_routes, tile_routes
+from careatlas.operators.tiles import HeldTiles, Tiles
 from careatlas.sources.scratch import materialize
 
-_LABEL_SCHEMA = "layer STRING, node STRING, distance BIGINT, source STRING"
+_ROUTE_SCHEMA = "search STRING, node STRING, distance BIGINT, source STRING"
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``layer`` and reachable ``node``: the nearest ``source`` and the ``distance`` to it.
+    """Per ``search`` and reachable ``node``: the nearest ``source`` and the ``distance`` to it.
 
-    ``sources`` has ``layer`` and ``node``. ``edges`` has ``layer``, ``low``, ``high`` and a
-    positive whole ``length``. Ties go to the smaller source.
+    ``sources`` has distinct ``search`` and ``node``. All searches share the ``edges``, which have
+    ``low``, ``high`` and a positive whole ``length``. Ties go to the smaller source.
 
-    Every tile finds its shortest routes from what it knows. Then the tiles exchange the best route
-    of each shared node, until they all agree on them.
+    The tiles first agree on the routes to their shared nodes. Then each works out its own nodes.
     """
-    tiles = Tiles.of(edges)
-    starts = sources.selectExpr(*NODE, "0L AS distance", "node AS source")
-    found = tiles.apply(tiles.place(starts), tile_routes, _LABEL_SCHEMA)
-    if not tiles.is_split:
-        return found
-
-    shared = tiles.members.where("tile_count > 1").select(*NODE, "tile_count").distinct()
+    tiles = Tiles.of(edges.withColumn("layer", F.lit("")))
+    starts = sources.selectExpr("search", "node", "0L AS distance", "node AS source")
+    known = tiles.place(starts.withColumn("layer", F.lit("")))
+    known = known.select("layer", "tile", *starts.columns)
+    with tiles.held(tiles.shared_members) as held:
+        if tiles.is_split:
+            known = materialize(known)
+            agreed = _to_tiles(_agreed_routes(tiles, held, known), tiles)
+            known = known.union(agreed.select(known.columns))
+        found = held.visit(known, tile_routes, _ROUTE_SCHEMA).where("distance > 0")
+        found = found.select(starts.columns)
+        return starts.union(materialize(found.distinct()) if tiles.is_split else found)
+
+
+def _agreed_routes(tiles: Tiles, held: HeldTiles, news: DataFrame) -> DataFrame:
+    """The best routes to the shared nodes.
+
+    A pass carries only the routes that have just improved, and only to the other tiles of their
+    nodes. A tile that gets no such news is not visited.
+    """
+    best = None
     while True:
-        found = materialize(found)
-        exchanged = materialize(
-            found.join(shared, NODE)
-            .groupBy(*NODE, "tile_count")
-            .agg(
-                F.expr("min(struct(distance, source)) AS best"),
-                F.expr("max(struct(distance, source)) AS worst"),
-                F.expr("count(*) AS tiles_reached"),
-            )
+        offers = held.visit(news, shared_routes, _ROUTE_SCHEMA).selectExpr(
+            "search", "node", "struct(distance, source, true AS is_new, tile AS finder) AS route"
         )
-        if exchanged.where("best < worst OR tiles_reached < tile_count").isEmpty():
-            return found.unionByName(starts).distinct()
-        known = starts.unionByName(exchanged.select(*NODE, "best.*"))
-        found = tiles.apply(tiles.place(known), tile_routes, _LABEL_SCHEMA)
+        if best is not None:
+            settled = F.col("route").withField("is_new", F.lit(False))
+            offers = offers.union(best.withColumn("route", settled))
+        best = materialize(offers.groupBy("search", "node").agg(F.min("route").alias("route")))
+        improved = best.where("route.is_new")
+        if improved.isEmpty():
+            return best
+        news = _to_tiles(improved, tiles).where("tile <> finder")
+
+
+def _to_tiles(routes: DataFrame, tiles: Tiles) -> DataFrame:
+    return routes.select("search", "node", "route.*").join(tiles.shared_members, "node")

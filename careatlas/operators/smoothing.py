@@ -4,23 +4,35 @@ A node with a value settles halfway between it and the mean of its neighbors; a
 settles at that mean. Multiplied by the node's degree, these conditions form a symmetric linear
 system, ``weight * value - sum of neighbors' values = load``. Given the shared nodes, every tile can
 solve its own part, so conjugate gradients need only run on the shared nodes (their Schur
-complement), at one pass over the tiles per step.
+complement). A step is one query that shuffles only those, while edges and values stay in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from careatlas.operators.kernels import tile_balance
-from careatlas.operators.tiles import NODE, Tiles
+from careatlas.operators.frames import small_frame
+from careatlas.operators.kernels import shared_pulls, tile_balance
+from careatlas.operators.tiles import NODE, HeldTiles, Tiles
 from careatlas.sources.scratch import materialize
 
 TOLERANCE = 1e-10
 
 # Values are raised by this much while solving, so a node that no value reaches stands out at 0.
 _LIFT = 1.0
-_BALANCE_SCHEMA = "layer STRING, node STRING, is_shared BOOLEAN, value DOUBLE, neighbor_sum DOUBLE"
+_PULL_SCHEMA = "node STRING, pull DOUBLE"
+
+# All that a step needs in order to choose its length and the next direction.
+_STEP_FIGURES = {
+    "energy": "sum(residual * residual / weight)",
+    "curvature": "sum(direction * effect)",
+    "overlap": "sum(residual * effect / weight)",
+    "effect_energy": "sum(effect * effect / weight)",
+    "error": f"max(abs(residual) / weight / greatest(value, {_LIFT}))",
+}
 
 
 def smooth_over_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,67 +42,61 @@ def smooth_over_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     tiles = Tiles.of(edges)
     anchors = tiles.place(nodes.selectExpr(*NODE, f"value + {_LIFT} AS anchor"))
-    at_shared = None
-    if tiles.is_split:
-        anchors = materialize(anchors)
-        at_shared = _solve_shared_nodes(tiles, anchors)
-    solved = (
-        _balance(tiles, anchors, at_shared)
-        .where(f"value > {_LIFT} / 2")
-        .groupBy(NODE)
-        .agg((F.max("value") - _LIFT).alias("smoothed"))
-    )
+    with tiles.held(anchors) as held:
+        at_shared = small_frame(
+            nodes.sparkSession, [], "layer STRING, tile INT, node STRING, value DOUBLE"
+        )
+        if not tiles.shared_members.isEmpty():
+            at_shared = _solve_shared_nodes(held, anchors.where("tile_count > 1"))
+        balanced = held.visit(at_shared, tile_balance, "node STRING, value DOUBLE", everywhere=True)
+        solved = materialize(
+            balanced.where(f"value > {_LIFT} / 2")
+            .groupBy(NODE)
+            .agg((F.max("value") - _LIFT).alias("smoothed"))
+        )
     return nodes.join(solved, NODE, "left").withColumn("smoothed", F.coalesce("smoothed", "value"))
 
 
-def _balance(tiles: Tiles, anchors: DataFrame, at_shared: DataFrame | None) -> DataFrame:
-    """Solve every tile with the shared nodes held at the given values, or else at 0."""
-    placed = anchors.withColumn("value", F.lit(0.0))
-    if at_shared is not None:
-        held = anchors.where("tile_count > 1").join(at_shared, NODE)
-        placed = placed.where("tile_count = 1").unionByName(held)
-    return tiles.apply(placed, tile_balance, _BALANCE_SCHEMA)
+def _solve_shared_nodes(held: HeldTiles, shared: DataFrame) -> DataFrame:
+    """The final ``value`` of every shared node, once for each of its tiles."""
 
+    def to_tiles(state: DataFrame, column: str) -> DataFrame:
+        return state.selectExpr(*NODE, "explode(tiles) AS tile", f"{column} AS value")
 
-def _solve_shared_nodes(tiles: Tiles, anchors: DataFrame) -> DataFrame:
-    def neighbor_sums(balanced: DataFrame) -> DataFrame:
-        return balanced.where("is_shared").groupBy(NODE).agg(F.sum("neighbor_sum").alias("pull"))
+    def with_pull(state: DataFrame, column: str, loaded: bool) -> DataFrame:
+        pulls = held.visit(to_tiles(state, column), partial(shared_pulls, loaded), _PULL_SCHEMA)
+        return state.join(pulls.groupBy(NODE).agg(F.sum("pull").alias("pull")), NODE)
 
-    unloaded = anchors.withColumn("anchor", F.col("anchor") * 0)
     state = materialize(
-        anchors.where("tile_count > 1")
-        .select(*NODE, "anchor", "degree")
-        .distinct()
-        .join(neighbor_sums(_balance(tiles, anchors, None)), NODE)
-        .selectExpr(
-            *NODE,
+        shared.groupBy(*NODE, "anchor", "degree")
+        .agg(F.collect_list("tile").alias("tiles"))
+        .withColumn("value", F.lit(0.0))
+    )
+    state = materialize(
+        with_pull(state, "value", loaded=True).selectExpr(
+            *(*NODE, "tiles", "value"),
             "double(degree) * if(anchor IS NULL, 1, 2) AS weight",
             "degree * coalesce(anchor, 0) + pull AS residual",
-            "0D AS value",
-            "0D AS direction",
+            "residual / weight AS direction",
         )
     )
-    earlier_energy = float("inf")
     while True:
-        energy, error = state.selectExpr(
-            "sum(residual * residual / weight)",
-            f"max(abs(residual) / weight / greatest(value, {_LIFT}))",
-        ).first()
-        if not (error or 0) > TOLERANCE:
-            return state.select(*NODE, "value")
-        carried_on = F.col("direction") * (energy / earlier_energy)
-        state = state.withColumn("direction", F.expr("residual / weight") + carried_on)
-        moved = _balance(tiles, unloaded, state.selectExpr(*NODE, "direction AS value"))
+        observed = Observation()
         state = materialize(
-            state.join(neighbor_sums(moved), NODE).selectExpr(
-                *state.columns, "weight * direction - pull AS effect"
-            )
+            with_pull(state, "direction", loaded=False)
+            .selectExpr(*state.columns, "weight * direction - pull AS effect")
+            .observe(observed, *[F.expr(sql).alias(name) for name, sql in _STEP_FIGURES.items()])
         )
-        length = energy / state.selectExpr("sum(direction * effect)").first()[0]
+        energy, curvature, overlap, effect_energy, error = map(observed.get.get, _STEP_FIGURES)
+        if not error > TOLERANCE:
+            return to_tiles(state, "value")
+        length = energy / curvature
+        carried_on = max(0, 1 - length * (2 * overlap - length * effect_energy) / energy)
+        residual = F.col("residual") - length * F.col("effect")
         state = state.withColumns(
             {
                 "value": F.col("value") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("effect"),
+                "residual": residual,
+                "direction": residual / F.col("weight") + carried_on * F.col("direction"),
             }
         ).drop("effect")
-        earlier_energy = energy

@@ -12,15 +12,17 @@ node with very many neighbors are spread over several tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.session import rows_per_task
+from careatlas.operators.frames import small_frame
+from careatlas.operators.kernels import TileKernel, visit_tiles
+from careatlas.session import rows_per_task, shuffle_partitions
 from careatlas.sources.scratch import materialize
 
 NODE = ["layer", "node"]
@@ -64,14 +66,52 @@ class Tiles:
             )
         )
 
+    @property
+    def shared_members(self) -> DataFrame:
+        """One row per tile and ``node`` that another tile has too."""
+        if self.is_split:
+            return self.members.where("tile_count > 1").select(*TILE, "node")
+        return small_frame(self.edges.sparkSession, [], "layer STRING, tile INT, node STRING")
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every ``tile`` that has its node, adding the node's ``tile_count``."""
         if self.is_split:
             return rows.join(self.members, NODE)
         return rows.withColumns({"tile": F.lit(0), "tile_count": F.lit(1)})
 
-    def apply(
-        self, placed: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    @contextmanager
+    def held(self, members: DataFrame) -> Iterator[HeldTiles]:
+        """Keep each tile's edges and placed ``members`` where they are for a ``with`` block.
+
+        They are shuffled once and cached with their lineage, so a lost executor's are read again.
+        """
+        placed = _bundled(members, "members").hint("shuffle_hash")
+        rows = _bundled(self.edges, "edges").join(placed, TILE, "left")
+        if self.is_split:
+            rows.persist().count()
+        try:
+            yield HeldTiles(rows)
+        finally:
+            rows.unpersist()
+
+
+@dataclass(frozen=True)
+class HeldTiles:
+    """One row per tile, partitioned so that only the messages to it have to be shuffled."""
+
+    rows: DataFrame
+
+    def visit(
+        self, messages: DataFrame, kernel: TileKernel, schema: str, everywhere: bool = False
     ) -> DataFrame:
-        """Run a kernel on each tile, given the rows placed in it and its edges."""
-        return placed.groupBy(TILE).cogroup(self.edges.groupBy(TILE)).applyInArrow(kernel, schema)
+        """Run a kernel on the tiles that have messages, or on all; its rows get their tile."""
+        mail = _bundled(messages, "messages").hint("shuffle_hash")
+        visits = self.rows.join(mail, TILE, "left" if everywhere else "inner")
+        return visits.mapInArrow(partial(visit_tiles, kernel), f"layer STRING, tile INT, {schema}")
+
+
+def _bundled(rows: DataFrame, name: str) -> DataFrame:
+    """A tile's rows as one array, which the size of a tile bounds."""
+    bundle = F.collect_list(F.struct(*rows.drop(*TILE).columns)).alias(name)
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
+    return spread.groupBy(TILE).agg(bundle)

@@ -1,16 +1,24 @@
 """Finding renamed columns by their values.
 
 A renamed column looks like one that was dropped plus one that was added, but county by county the
-two hold the same texts.
+two hold the same texts. Histograms of the columns rule out most pairs, and the rest are counted on
+arrays within each task, so no row is ever made for a county and a pair of columns.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.cells import cell_text_sql
+from careatlas.operators.frames import union_by_name
+from careatlas.operators.kernels import count_agreements
 from careatlas.plans.intake.headers import successive_files
+from careatlas.session import rows_per_task
 from careatlas.sources.archive import LineArchive, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
@@ -18,6 +26,12 @@ from careatlas.vocabulary import KEY, RELEASE
 
 PAIR = ["category", RELEASE]
 SIDES = {"old": "NOT is_new", "new": "is_new"}
+HISTOGRAM_BINS = 32
+
+# A candidate is two array entries, so a task can take more of them than it can rows.
+CANDIDATES_PER_ROW = 5
+
+_CANDIDATE = ["pair", "old_slot", "new_slot"]
 
 
 def match_renamed_columns(
@@ -30,16 +44,15 @@ def match_renamed_columns(
     """
     columns = materialize(_unshared_columns(archive))
     counties = materialize(_texts_side_by_side(archive, columns))
-    candidates = _candidates(counties, columns).where(
-        f"100 * agreeing >= {min_percent} * greatest(least_compared, {min_compared})"
+    candidates = materialize(
+        _bounded_pairs(counties, columns).where(
+            f"100 * most_agreeing >= {min_percent} * greatest(least_compared, {min_compared})"
+        )
     )
-    counts = "old NOT IN ('', '.') AND new NOT IN ('', '.') AND NOT (old = '0' AND new = '0')"
     return (
-        counties.join(F.broadcast(candidates), PAIR)
-        .withColumns({side: F.get(f"{side}_texts", f"{side}_slot") for side in SIDES})
-        .groupBy(*PAIR, "old_name", "new_name", "agreeing")
-        .agg(F.expr(f"count_if({counts}) AS compared"))
+        _counted(counties, candidates)
         .where(f"compared >= {min_compared} AND 100 * agreeing >= {min_percent} * compared")
+        .join(candidates, _CANDIDATE)
         .select(*PAIR, "old_name", "new_name", "compared", "agreeing")
     )
 
@@ -89,43 +102,61 @@ def _texts_side_by_side(archive: LineArchive, columns: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(counties: DataFrame, columns: DataFrame) -> DataFrame:
-    """The column pairs that agree anywhere; their number is bounded by the widths of the headers.
+def _bounded_pairs(counties: DataFrame, columns: DataFrame) -> DataFrame:
+    """Exact bounds for the column pairs, whose number the widths of the headers limit.
 
-    Agreements come from an equi-join on county and text, so unrelated columns never meet.
-    ``least_compared`` is a lower bound on the counties that count, from each column's own fill.
+    Two columns cannot agree on more counties than their histograms have in common, and each one's
+    own fill gives a lower bound on the counties that count.
     """
-
-    def side_cells(side: str) -> DataFrame:
-        return (
-            counties.join(F.broadcast(columns.where(SIDES[side])), PAIR)
-            .withColumn("text", F.get(f"{side}_texts", "slot"))
-            .withColumnsRenamed({"slot": f"{side}_slot", "column_name": f"{side}_name"})
+    column = [*PAIR, "is_new", "data_year", "slot", "column_name"]
+    missing = "text IS NULL OR text IN ('', '.')"
+    profiles = materialize(
+        counties.join(F.broadcast(columns), PAIR)
+        .withColumn("text", F.expr("get(if(is_new, new_texts, old_texts), slot)"))
+        .where("text IS DISTINCT FROM '0'")
+        .groupBy(*column, F.expr(f"if({missing}, -1, pmod(hash(text), {HISTOGRAM_BINS})) AS bin"))
+        .count()
+        .groupBy(*column)
+        .agg(F.expr("map_from_entries(collect_list((bin, count))) AS counts"))
+        .selectExpr(
+            *column,
+            f"transform(sequence(0, {HISTOGRAM_BINS - 1}), b -> coalesce(counts[b], 0)) AS bins",
+            "aggregate(bins, 0L, (total, count) -> total + count) AS telling",
+            "coalesce(counts[-1], 0) AS missing",
         )
+    )
+    old, new = (
+        profiles.where(is_side).select(*PAIR, "data_year", F.struct("*").alias(side))
+        for side, is_side in SIDES.items()
+    )
+    common = "zip_with(old.bins, new.bins, (a, b) -> least(a, b))"
+    return old.join(new, [*PAIR, "data_year"]).selectExpr(
+        *PAIR,
+        f"xxhash64({', '.join(PAIR)}) AS pair",
+        *[f"{side}.slot AS {side}_slot" for side in SIDES],
+        *[f"{side}.column_name AS {side}_name" for side in SIDES],
+        f"aggregate({common}, 0L, (total, count) -> total + count) AS most_agreeing",
+        "greatest(old.telling - new.missing, new.telling - old.missing) AS least_compared",
+    )
 
-    def telling_cells(side: str) -> DataFrame:
-        telling = side_cells(side).where("text NOT IN ('', '.', '0')")
-        return telling.select(*PAIR, KEY, "data_year", "text", f"{side}_slot")
-
-    def fill(side: str) -> DataFrame:
-        return (
-            side_cells(side)
-            .groupBy(*PAIR, f"{side}_slot", f"{side}_name")
-            .agg(
-                F.expr(f"count_if(text NOT IN ('', '.', '0')) AS {side}_telling"),
-                F.expr(f"count_if(text IS NULL OR text IN ('', '.')) AS {side}_missing"),
-            )
-        )
 
-    least_compared = "greatest(old_telling - new_missing, new_telling - old_missing)"
+def _counted(counties: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The exact counts of the candidates, which are measured and sent out in bounded portions."""
+    limit = CANDIDATES_PER_ROW * rows_per_task(counties.sparkSession)
+    portions = max(1, math.ceil(candidates.count() / limit))
+    texts = counties.select(F.xxhash64(*PAIR).alias("pair"), "old_texts", "new_texts")
+    schema = ", ".join(f"{name} BIGINT" for name in (*_CANDIDATE, "compared", "agreeing"))
+
+    def counted(portion: int) -> DataFrame:
+        own = candidates.where(F.pmod(F.hash(*_CANDIDATE), F.lit(portions)) == portion)
+        pairs, *slots = map(np.asarray, own.select(_CANDIDATE).toArrow().columns)
+        by_pair = {int(pair): np.array(slots)[:, pairs == pair] for pair in np.unique(pairs)}
+        return texts.mapInArrow(partial(count_agreements, by_pair), schema)
+
     return (
-        telling_cells("old")
-        .join(telling_cells("new").hint("merge"), [KEY, "text", "data_year", *PAIR])
-        .groupBy(*PAIR, "old_slot", "new_slot")
-        .agg(F.count("*").alias("agreeing"))
-        .join(fill("old"), [*PAIR, "old_slot"])
-        .join(fill("new"), [*PAIR, "new_slot"])
-        .withColumn("least_compared", F.expr(least_compared))
+        union_by_name(map(counted, range(portions)))
+        .groupBy(_CANDIDATE)
+        .agg(F.sum("compared").alias("compared"), F.sum("agreeing").alias("agreeing"))
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from careatlas.operators.coverage import greedy_cover
 from careatlas.operators.frames import small_frame
 from careatlas.operators.routes import nearest_sources
 from careatlas.plans.spatial.borders import NEIGHBOR, neighborhoods, read_borders
-from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures, release_labels
+from careatlas.plans.warehouse.panel import PANEL_KEY, latest_release, read_figures
 from careatlas.sources.scratch import materialize, materialize_all
 from careatlas.vocabulary import COUNTY, RELEASE
 
@@ -32,16 +31,11 @@ def nearest_care(
     """
     counties = materialize(panel.select(*PANEL_KEY, *services))
     needs = counties.unpivot(list(PANEL_KEY), list(services), "service", "offered").withColumns(
-        {"layer": F.concat_ws(" ", "service", RELEASE), "node": F.col(COUNTY)}
-    )
-    layers = [" ".join(layer) for layer in product(services, release_labels(counties))]
-    roads = (
-        borders.where("road_km IS NOT NULL")
-        .withColumnRenamed("road_km", "length")
-        .withColumn("layer", F.explode(F.lit(layers).cast("array<string>")))
+        {"search": F.concat_ws(" ", "service", RELEASE), "node": F.col(COUNTY)}
     )
+    roads = borders.where("road_km IS NOT NULL").withColumnRenamed("road_km", "length")
     routes = nearest_sources(needs.where("offered > 0"), roads)
-    return needs.join(routes, ["layer", "node"], "left").selectExpr(
+    return needs.join(routes, ["search", "node"], "left").selectExpr(
         *PANEL_KEY, "service", "distance AS distance_km", "source AS nearest_county"
     )
 

@@ -10,9 +10,10 @@ import pytest
 from careatlas.operators import coverage
 from careatlas.operators.components import connected_components
 from careatlas.operators.frames import small_frame
+from careatlas.operators.kernels import tile_routes
 from careatlas.operators.routes import nearest_sources
 from careatlas.operators.smoothing import smooth_over_graph
-from careatlas.operators.tiles import Tiles
+from careatlas.operators.tiles import HeldTiles, Tiles
 from careatlas.session import ROWS_PER_TASK, setting
 from tests import brute_force
 from tests.helpers import assert_same_rows
@@ -63,19 +64,47 @@ def test_components_of_chains_whose_names_are_in_no_order(spark, any_tiles):
     assert_same_rows(connected_components(graph(spark, **layers)).collect(), wanted)
 
 
+def sources_of(spark, **searches):
+    rows = [(search, node) for search, nodes in searches.items() for node in nodes]
+    return small_frame(spark, rows, "search STRING, node STRING")
+
+
 def test_routes_cross_tiles_and_break_ties_by_source(spark, any_tiles, edges):
-    starts = {"end": NODES[:1], "ties": NODES[::4], "alone": NODES[-1:], "none": [], "bare": ["n"]}
-    roads = {layer: [] if layer == "bare" else edges for layer in starts}
-    sources = [(layer, node) for layer, nodes in starts.items() for node in nodes]
-    found = nearest_sources(
-        small_frame(spark, sources, "layer STRING, node STRING"), graph(spark, **roads)
-    )
-    wanted = [
-        (layer, node, *route)
-        for layer, nodes in starts.items()
-        for node, route in brute_force.routes(nodes, roads[layer]).items()
-    ]
-    assert_same_rows(found.collect(), wanted)
+    starts = {"end": NODES[:1], "ties": NODES[::4], "alone": NODES[-1:], "none": []}
+    for roads in (edges, []):
+        found = nearest_sources(sources_of(spark, **starts), graph(spark, all=roads).drop("layer"))
+        wanted = [
+            (search, node, *route)
+            for search, nodes in starts.items()
+            for node, route in brute_force.routes(nodes, roads).items()
+        ]
+        assert_same_rows(found.collect(), wanted)
+
+
+def test_a_route_visits_only_the_tile_that_it_has_just_reached(spark, edges, monkeypatch):
+    visited, visit = [], HeldTiles.visit
+
+    def spy(held, messages, *rest):
+        visited.append({row.tile for row in messages.collect()})
+        return visit(held, messages, *rest)
+
+    monkeypatch.setattr(HeldTiles, "visit", spy)
+    with setting(spark, ROWS_PER_TASK, 8):
+        found = nearest_sources(sources_of(spark, end=NODES[:1]), graph(spark, all=edges[:99]))
+    assert visited == [{0}, {1}, {2}, {0, 1, 2}] and found.count() == 100
+
+
+def test_a_visit_shuffles_its_messages_and_not_the_edges(spark, edges, plans):
+    schema = "layer STRING, tile INT, search STRING, node STRING, distance BIGINT, source STRING"
+    message = small_frame(spark, [("only", 0, "", NODES[0], 0, NODES[0])], schema)
+    with setting(spark, ROWS_PER_TASK, 8):
+        tiles = Tiles.of(graph(spark, only=edges))
+    with tiles.held(tiles.shared_members) as held:
+        found = held.visit(message, tile_routes, schema.split("INT, ", 1)[1])
+        assert found.collect()
+        plan = plans(found)[-1]
+    above_the_cache, _ = plan.split("InMemoryTableScan", 1)
+    assert "ShuffledHashJoin" in above_the_cache and "Exchange" not in above_the_cache
 
 
 def test_smoothing_bridges_long_gaps_and_leaves_islands_empty(spark, any_tiles, edges):
