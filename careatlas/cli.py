@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from careatlas.jobs import JOBS, run_job
 from careatlas.plans.intake.archiving import archive_delivery
 from careatlas.plans.warehouse.areas import read_lookup
+from careatlas.plans.warehouse.catalog import Warehouse
 from careatlas.plans.warehouse.flows import rebuild_fact, refresh_warehouse, reload_release
 from careatlas.plans.warehouse.ingest import Delivery, ingest
 from careatlas.plans.warehouse.load import load_releases
 from careatlas.plans.warehouse.panel import read_figures
+from careatlas.plans.warehouse.publishing import publish_fact
 from careatlas.plans.warehouse.views import create_views
 from careatlas.session import session_builder
 from careatlas.sources.delivery import read_release_list, read_variable_list
 from careatlas.sources.files import exists, join_path
 from careatlas.sources.scratch import temporary_steps
-from careatlas.sources.tables import read_raw_tables, read_table
+from careatlas.sources.tables import read_raw_tables, read_table, table_names, table_path
+from careatlas.sources.upserts import UpsertTable
+from careatlas.sources.versions import PublishedTable
 from careatlas.streaming.alerts import watch_shortages
 from careatlas.streaming.inbox import Inbox
 from careatlas.streaming.releases import assemble_counties, extend_fact
@@ -43,6 +47,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder of the landed releases"},
     "--publish": {"help": "second folder that gets a copy of each landed release"},
     "--warehouse": {"required": True, "help": "folder of the raw tables"},
+    "--schema": {"required": True, "help": "name of the schema in the session's catalog"},
     "--run-id": {"required": True, "help": "name of the run; give it again to resume"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder for the tables that are written"},
@@ -79,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, [*DELIVERY, "--landing", "--warehouse", "--run-id"]),
         "rebuild": (_rebuild, [*DELIVERY, *FOLDERS]),
         "reload": (_reload, ["labels", *DELIVERY, *FOLDERS]),
+        "publish": (_publish, FOLDERS),
+        "register": (_register, ["--schema", "--data", "--warehouse"]),
+        "superseded": (_superseded, ["--tables"]),
         "archive": (_archive, ["--releases", "--input", "--output"]),
         "run": (_run, ["job", *FOLDERS]),
         "follow": (_follow, ["stream", "--inbox", *FOLDERS, "--files-per-batch", "--poll"]),
@@ -138,6 +146,31 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
         reload_release(spark, delivery, label, lookup, args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the raw tables and replace the fact table from them in one step."""
+    raw_tables = list(read_raw_tables(spark, args.data).values())
+    outcome, reason = publish_fact(raw_tables, read_lookup(spark, args.data), args.output)
+    if outcome != "published":
+        raise SystemExit(f"{outcome}: {reason}")
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the raw tables, the lookup, the staging view and the fact under catalog names."""
+    warehouse = Warehouse(spark, args.schema, args.warehouse)
+    warehouse.register(read_raw_tables(spark, args.data), read_lookup(spark, args.data))
+    return warehouse.inventory()
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of earlier table versions, which may be expired."""
+    for folder in args.tables:
+        names = table_names(spark, folder)
+        published = [PublishedTable(spark, table_path(folder, name)) for name in names]
+        for table in (*published, *UpsertTable.all_in(spark, folder).values()):
+            for path in table.superseded():
+                print(path)
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the CSV files into the two tables that the file audits read."""
     archive_delivery(spark, read_release_list(spark, args.releases), args.input, args.output)

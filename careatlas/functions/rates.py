@@ -16,9 +16,14 @@ VALUE_LIMIT = 10**17
 RESIDENTS_PER_RATE = 10_000
 
 
+def exact_sql(measure: str) -> str:
+    """SQL for ``exact``."""
+    return f"try_cast({measure} AS {EXACT_TYPE})"
+
+
 def exact(measure: str) -> Column:
     """A measure with nine fraction digits; null for NaN, infinities and magnitudes from 1e17."""
-    return F.expr(f"try_cast({measure} AS {EXACT_TYPE})")
+    return F.expr(exact_sql(measure))
 
 
 def plausible(measure: str) -> Column:

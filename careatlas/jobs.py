@@ -20,7 +20,7 @@ from careatlas.plans.quality import (
 )
 from careatlas.plans.revisions import bias, history, merge
 from careatlas.plans.spatial import designation, neighborhoods, reach, regions, service_areas
-from careatlas.plans.warehouse import areas, fact, load, panel, staging
+from careatlas.plans.warehouse import areas, boundaries, fact, load, panel, staging
 from careatlas.sources.tables import write_table
 
 # Jobs that store the table which they return.
@@ -28,6 +28,7 @@ TABLE_JOBS = (
     fact.fact_primary_care,
     panel.county_panel,
     areas.county_dimension,
+    boundaries.harmonize_county_changes,
     quarantine.quarantine_bad_lines,
     series.variable_time_series,
     states.dashboard_cube,

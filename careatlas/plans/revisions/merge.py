@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careatlas.plans.revisions.feed import (
+    QUARANTINE_TABLE,
     STAMPED_VALUE_TYPE,
     arrival_batches,
     newest_revisions,
@@ -24,10 +25,12 @@ from careatlas.plans.warehouse.panel import (
 )
 from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
-from careatlas.sources.scratch import output_folder
+from careatlas.sources.scratch import materialize, output_folder
+from careatlas.sources.tables import clear_batches
 from careatlas.sources.upserts import UpsertTable
-from careatlas.vocabulary import MEASURES
+from careatlas.vocabulary import COUNTY, MEASURES, RELEASE, STATE
 
+_PLACES = ("county_name", STATE)
 _APPLIED_TYPE = f"MAP<STRING, {STAMPED_VALUE_TYPE}>"
 _NONE_APPLIED = f"CAST(map() AS {_APPLIED_TYPE})"
 
@@ -42,23 +45,31 @@ class RevisedPanel:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         schema = StructType.fromDDL(f"{PANEL_SCHEMA}, row_status STRING, applied {_APPLIED_TYPE}")
         self._output_dir = output_dir
-        self._table = UpsertTable(spark, join_path(output_dir, "revised_panel"), schema, PANEL_KEY)
+        path = join_path(output_dir, "revised_panel")
+        self._table = UpsertTable(spark, path, schema, PANEL_KEY, partition_by=[RELEASE])
 
     def start_from(self, panel: DataFrame) -> None:
-        """Replace the stored table by the unrevised panel, as after a new release."""
+        """Start afresh from the unrevised panel and an empty quarantine, as after a new release."""
         unrevised = ["'untouched' AS row_status", f"{_NONE_APPLIED} AS applied"]
         self._table.replace(panel.selectExpr("*", *unrevised))
+        clear_batches(self._table.spark, self._output_dir, QUARANTINE_TABLE)
 
     def apply(self, revisions: DataFrame, lookup: DataFrame, batch: int) -> None:
         """Merge one batch, writing only the rows that it changes, and quarantine what is invalid.
 
         A county and release that the panel lacks gets a new row, which is named from the lookup.
         """
-        changed = with_places(with_supply(self._changed_rows(revisions)), lookup)
+
+        def merge() -> None:
+            changed = with_supply(materialize(self._changed_rows(revisions)))
+            new = changed.where("is_new").drop(*_PLACES)
+            if not new.isEmpty():
+                listed = lookup.join(new, COUNTY, "left_semi")
+                changed = changed.where("NOT is_new").unionByName(with_places(new, listed))
+            self._table.upsert(changed)
+
         side_by_side(
-            self._table.spark,
-            lambda: quarantine_invalid(revisions, self._output_dir, batch),
-            lambda: self._table.upsert(changed, self._table.next_version()),
+            self._table.spark, lambda: quarantine_invalid(revisions, self._output_dir, batch), merge
         )
 
     def read(self) -> DataFrame:
@@ -85,7 +96,11 @@ class RevisedPanel:
             .where("exists(map_keys(arrived), m -> applied[m] IS NULL OR applied[m] < arrived[m])")
             .withColumn("applied", F.expr(newest))
             .withColumn("by_measure", F.expr(f"transform(array{MEASURES}, m -> applied[m])"))
-            .selectExpr(*PANEL_KEY, *values, f"{status} AS row_status", "applied")
+            .selectExpr(
+                *(*PANEL_KEY, *_PLACES, *values, "applied"),
+                f"{status} AS row_status",
+                "row_status IS NULL AS is_new",
+            )
         )
 
 

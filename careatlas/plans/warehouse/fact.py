@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,15 @@ from careatlas.functions.keys import key_spellings, padded_key
 from careatlas.functions.rates import EXACT_SUM_TYPE, EXACT_TYPE, density, provider_total
 from careatlas.operators.joins import lookup_join
 from careatlas.plans.warehouse.areas import county_listings, read_lookup
-from careatlas.plans.warehouse.staging import create_staging_view, decimals_as_doubles
+from careatlas.plans.warehouse.staging import (
+    create_staging_view,
+    decimals_as_doubles,
+    lacking_measures,
+)
 from careatlas.sources.files import matching_paths
 from careatlas.sources.scratch import output_folder
-from careatlas.sources.tables import read_raw_tables, read_table, table_path, write_table
+from careatlas.sources.tables import publish_table, read_raw_tables, read_table, table_path
+from careatlas.sources.versions import PublishedTable
 from careatlas.vocabulary import COUNTY, KEY, PROVIDER_MEASURES, RELEASE, STATE
 
 FACT_TABLE = "fact_primary_care"
@@ -76,26 +81,52 @@ def build_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def write_fact(
-    fact: DataFrame, mart_dir: str | None, keep_other_releases: bool = False
+    fact: DataFrame,
+    mart_dir: str,
+    keep_other_releases: bool = False,
+    on_written: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Store fact rows, partitioned by release and clustered by key, and return the whole table."""
-    return write_table(
+    """Publish fact rows, partitioned by release and clustered by key; return the whole table."""
+    return publish_table(
         fact,
         mart_dir,
         FACT_TABLE,
         partition_by=[RELEASE],
         cluster_by=[KEY],
         keep_other_partitions=keep_other_releases,
+        on_written=on_written,
     )
 
 
+def is_published(spark: SparkSession, mart_dir: str) -> bool:
+    """Whether ``write_fact`` has ever succeeded in a folder."""
+    return bool(PublishedTable(spark, table_path(mart_dir, FACT_TABLE)).folders())
+
+
+def refuse_to_lose_data(
+    spark: SparkSession, raw_tables: Sequence[DataFrame], mart_dir: str
+) -> None:
+    """Raise if a fact built from these tables would empty the stored one, or a measure of it."""
+    plain = matching_paths(spark, table_path(mart_dir, FACT_TABLE), f"{RELEASE}=*")
+    if not plain and not is_published(spark, mart_dir):
+        return
+    stored = read_fact(spark, mart_dir)
+    if all(table.isEmpty() for table in raw_tables) and not stored.isEmpty():
+        raise ValueError(f"there are no rows to replace the fact table in {mart_dir} with")
+    if lacking := lacking_measures(raw_tables):
+        counts = stored.agg(*map(F.count, lacking)).first()
+        if lost := [name for name, count in zip(lacking, counts) if count]:
+            raise ValueError(f"the fact table in {mart_dir} would lose {', '.join(lost)}")
+
+
 def require_layout(spark: SparkSession, mart_dir: str, streamed: bool) -> None:
-    """Refuse to add to a fact table that is kept in the other way, which would make it unreadable.
+    """Refuse to add to a fact table that is kept in the other way, which would hide rows.
 
-    A streamed table has one more level of folders within each release, one for each batch.
+    A streamed table is plain Parquet, with a folder for each batch within each release.
     """
     other = "*.parquet" if streamed else f"{STREAMED_BATCH}=*"
-    if matching_paths(spark, table_path(mart_dir, FACT_TABLE), f"{RELEASE}=*/{other}"):
+    found = matching_paths(spark, table_path(mart_dir, FACT_TABLE), f"{RELEASE}=*/{other}")
+    if streamed if is_published(spark, mart_dir) else found:
         raise ValueError(f"the fact table in {mart_dir} {'is not' if streamed else 'is'} streamed")
 
 
@@ -123,9 +154,11 @@ def fact_primary_care(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the staging view, replace the stored fact table from it and return that table."""
-    staged = create_staging_view(read_raw_tables(spark, data_dir).values())
-    fact = build_fact(staged, read_lookup(spark, data_dir))
-    return decimals_as_doubles(write_fact(fact, output_dir))
+    raw_tables = list(read_raw_tables(spark, data_dir).values())
+    mart_dir = output_folder(spark, output_dir)
+    refuse_to_lose_data(spark, raw_tables, mart_dir)
+    fact = build_fact(create_staging_view(raw_tables), read_lookup(spark, data_dir))
+    return decimals_as_doubles(write_fact(fact, mart_dir))
 
 
 def mart_dashboard_read(

@@ -8,13 +8,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators.frames import small_frame
-from careatlas.plans.warehouse.fact import build_fact, require_layout, write_fact
+from careatlas.plans.warehouse.fact import (
+    build_fact,
+    refuse_to_lose_data,
+    require_layout,
+    write_fact,
+)
 from careatlas.plans.warehouse.ingest import Delivery, land_release, merge_release
 from careatlas.plans.warehouse.load import load_releases
 from careatlas.plans.warehouse.receipts import ReleaseReport, read_receipt, write_receipt
 from careatlas.plans.warehouse.staging import append_releases
 from careatlas.session import CONCURRENT_JOBS, concurrently
-from careatlas.vocabulary import KEY, RELEASE, Release
+from careatlas.vocabulary import KEY, MEASURES, RELEASE, Release
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +77,12 @@ def rebuild_fact(
     """Go from the CSV files straight to the stored fact table, and return that table.
 
     The result is that of ingest, load, staging and fact in turn, without the copies in between.
+    A delivery that would empty the stored table, or one of its measures, is refused.
     """
+    _require_all_measures(delivery)
     merged = concurrently(spark, lambda r: merge_release(spark, delivery, r), delivery.releases)
     releases = [release.rows for release in merged if release.rows is not None]
+    refuse_to_lose_data(spark, releases, mart_dir)
     no_rows = small_frame(spark, [], f"{KEY} STRING, {RELEASE} STRING")
     staged = append_releases(releases or [no_rows])
     fact = write_fact(build_fact(staged, lookup), mart_dir)
@@ -95,6 +103,7 @@ def reload_release(
     Only that release's partition is rewritten, so the reload can be repeated after a stop. If the
     reissue has no usable file, the table stays as it is.
     """
+    _require_all_measures(delivery)
     require_layout(spark, mart_dir, streamed=False)
     merged = merge_release(spark, delivery, delivery.release(release))
     if merged.rows is not None:
@@ -102,3 +111,9 @@ def reload_release(
         write_fact(fact, mart_dir, keep_other_releases=True)
         write_receipt(spark, mart_dir, merged.report)
     return merged.report
+
+
+def _require_all_measures(delivery: Delivery) -> None:
+    wanted = {variable.name for variable in delivery.variables}
+    if lacking := [name for name in MEASURES if name not in wanted]:
+        raise ValueError(f"the fact table needs variables for {', '.join(lacking)}")

@@ -14,10 +14,10 @@ from careatlas.sources.files import same_location
 from careatlas.sources.scratch import output_folder
 from careatlas.sources.tables import (
     RAW_PREFIX,
+    publish_table,
     raw_table_name,
     raw_table_names,
     read_table,
-    write_table,
 )
 from careatlas.vocabulary import release_name
 
@@ -37,17 +37,13 @@ def load_release(
 ) -> LoadedTable:
     """Replace the rows and the schema of one release's table by its landed data, unchanged.
 
-    The landed data is read in full before the table is touched, so a damaged release raises an
-    error and leaves the earlier table as it was.
+    The table is switched only once all rows are written, so a damaged release raises an error and
+    leaves the earlier table as it was.
     """
     if same_location(spark, landing_dir, warehouse_dir):
         raise ValueError("the warehouse must not be the landing folder")
     table = raw_table_name(release)
-    landed = read_table(spark, landing_dir, table)
-    landed.write.format("noop").mode("append").save()
-    write_table(landed, warehouse_dir, table)
-
-    stored = read_table(spark, warehouse_dir, table)
+    stored = publish_table(read_table(spark, landing_dir, table), warehouse_dir, table)
     loaded = LoadedTable(release_name(release), stored.count(), len(stored.columns))
     log.info("%s holds %d rows in %d columns", table, loaded.row_count, loaded.column_count)
     return loaded
@@ -63,12 +59,7 @@ def load_releases(
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every release landed in ``data_dir``, reload it, and report what the tables then hold.
-
-    The counts are those after the reload, so they show that a load replaces rather than appends.
-    """
-    warehouse_dir = output_folder(spark, output_dir)
+    """Load every release landed in ``data_dir``, and report what the tables then hold."""
     releases = [name.removeprefix(RAW_PREFIX) for name in raw_table_names(spark, data_dir)]
-    load_releases(spark, releases, data_dir, warehouse_dir)
-    reloaded = load_releases(spark, releases, data_dir, warehouse_dir)
-    return small_frame(spark, reloaded, "release_name STRING, row_count BIGINT, column_count INT")
+    loaded = load_releases(spark, releases, data_dir, output_folder(spark, output_dir))
+    return small_frame(spark, loaded, "release_name STRING, row_count BIGINT, column_count INT")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.rates import exact
+from careatlas.functions.rates import exact, exact_sql
 from careatlas.operators.frames import union_by_name
 from careatlas.sources.tables import read_raw_tables
 from careatlas.vocabulary import KEY, MEASURES, RELEASE
@@ -40,6 +40,24 @@ def append_releases(
     return union_by_name(map(conformed, tables))
 
 
+def staging_sql(columns_by_table: Mapping[str, Sequence[str]]) -> str:
+    """``append_releases`` of named tables as a query, which is what a lasting view needs."""
+
+    def conformed(table: str, columns: Sequence[str]) -> str:
+        present = {name.lower() for name in columns}
+        measures = [f"{exact_sql(m if m in present else 'NULL')} AS {m}" for m in MEASURES]
+        selected = [f"string({KEY}) AS {KEY}", *measures, f"string({RELEASE}) AS {RELEASE}"]
+        return f"SELECT {', '.join(selected)} FROM {table}"
+
+    return " UNION ALL ".join(conformed(*entry) for entry in columns_by_table.items())
+
+
+def lacking_measures(tables: Iterable[DataFrame]) -> list[str]:
+    """The measures that none of the tables has a column for."""
+    present = {name.lower() for table in tables for name in table.columns}
+    return [name for name in MEASURES if name not in present]
+
+
 def create_staging_view(tables: Iterable[DataFrame], view: str = STAGING_VIEW) -> DataFrame:
     """Register the appended releases, measures as exact decimals, as a view that stores no rows."""
     staged = append_releases(tables)

@@ -31,10 +31,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path in the one spelling that has its scheme and starts at the root."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of the same place."""
-    located = [locate(spark, path) for path in (first, second)]
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    return absolute_path(spark, first) == absolute_path(spark, second)
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from careatlas.operators.frames import small_frame
 from careatlas.session import concurrently
 from careatlas.sources.files import exists, join_path, literal_path, matching_paths, size_in_bytes
 from careatlas.sources.scratch import output_folder
+from careatlas.sources.versions import PublishedTable
 from careatlas.vocabulary import release_name
 
 TABLE_SUFFIX = ".parquet"
@@ -32,6 +33,10 @@ SCHEMAS = {
         "county_fips_code STRING, area_name STRING, state_fips_code STRING, summary_level STRING"
     ),
     "county_borders": "county_fips_code STRING, neighbor_fips_code STRING, road_km INT",
+    "county_changes": (
+        "change_id BIGINT, old_fips_code STRING, new_fips_code STRING, change_year INT, "
+        "population_share DOUBLE"
+    ),
     "measure_revisions": (
         "revision_id BIGINT, fips_st_cnty STRING, release_year STRING, measure_name STRING, "
         "new_value DOUBLE, revised_at TIMESTAMP, received_at TIMESTAMP, note STRING"
@@ -53,9 +58,11 @@ def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a table with the given or declared schema, or else with the one it was written with."""
-    schema = schema or SCHEMAS.get(name)
+    schema, path = schema or SCHEMAS.get(name), table_path(folder, name)
+    if (published := PublishedTable(spark, path).read(schema)) is not None:
+        return published
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(literal_path(table_path(folder, name)))
+    return reader.parquet(literal_path(path))
 
 
 def read_on_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,7 +102,7 @@ def write_table(
     cluster_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
 ) -> DataFrame:
-    """Replace a table and return it as stored, with the frame's column order and types.
+    """Overwrite a plain table and return it as stored, with the frame's column order and types.
 
     Without a folder the table goes to scratch space. ``cluster_by`` gives every file a narrow,
     sorted range of those columns, so that readers can skip files by their statistics. With
@@ -115,16 +122,41 @@ def write_table(
     return stored.selectExpr(*frame.columns) if partition_by else stored
 
 
+def publish_table(
+    frame: DataFrame,
+    folder: str | None,
+    name: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
+    on_written: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Like ``write_table``, but as a ``PublishedTable``: readers always find a whole table."""
+    spark = frame.sparkSession
+    table = PublishedTable(spark, table_path(output_folder(spark, folder), name))
+    arranged = _clustered(frame, [*partition_by, *cluster_by]) if cluster_by else frame
+    table.publish(arranged, partition_by, keep_other_partitions, on_written)
+    return table.read().selectExpr(*frame.columns) if partition_by else table.read()
+
+
 def write_batch(frame: DataFrame, folder: str, name: str, batch: int) -> None:
     """Append rows to a table as a partition of their own, which a repeat of the batch replaces."""
     frame.write.mode("overwrite").parquet(join_path(table_path(folder, name), f"batch={batch}"))
 
 
-def read_batches(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """All rows that ``write_batch`` has appended to a table; none before its first batch."""
+def clear_batches(spark: SparkSession, folder: str, name: str) -> None:
+    """Overwrite a table of batches with one that has none."""
+    write_table(spark.range(0).withColumn("batch", F.lit(0)), folder, name, partition_by=["batch"])
+
+
+def read_batches(
+    spark: SparkSession, folder: str, name: str, schema: str, last: int | None = None
+) -> DataFrame:
+    """The rows that ``write_batch`` has appended to a table, if any, up to a ``last`` batch."""
     if not exists(spark, table_path(folder, name)):
         return small_frame(spark, [], schema)
-    return read_table(spark, folder, name, schema).drop("batch")
+    rows = read_table(spark, folder, name, f"{schema}, batch BIGINT")
+    return (rows if last is None else rows.where(F.col("batch") <= last)).drop("batch")
 
 
 def _clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

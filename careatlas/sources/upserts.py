@@ -1,110 +1,196 @@
-"""A keyed Parquet table that takes upserts in numbered batches.
+"""A keyed Parquet table that takes upserts in batches.
 
 Parquet files cannot be changed, and rewriting the table for every batch would cost as much for ten
-rows as for a billion. So a batch stores only its own rows, in a folder ``version=<n>``, and reading
-keeps the newest row of each key. Every few batches the whole table is written instead, which bounds
-the folders to read. A folder counts once its marker file exists, so a stopped write is never seen
-and can simply be repeated. Folders before the last whole one may be expired by the store.
+rows as for a billion. So the keys are hashed into buckets, a batch stores only its own rows, in
+folders ``version=<n>/bucket=<b>``, and reading keeps the newest row of each key. A bucket that has
+gathered too many folders is rewritten by itself. A batch thus reads and writes only the buckets
+that it touches.
+
+Folders count once a commit names them, so a stopped write is never seen and can be repeated. A
+table removes the folders that it has written itself once they are two commits out of date. Those of
+earlier runs are left to the store's expiry; ``superseded`` lists them.
 """
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careatlas.operators.frames import small_frame
-from careatlas.sources.files import join_path, literal_path, matching_paths, read_text, write_text
+from careatlas.sources.files import join_path, literal_path, locate, matching_paths
+from careatlas.sources.versions import COMMITS, CommitLog
 
-_WHOLE, _CHANGES = "_whole.done", "_changes.done"
-_DESCRIPTION = "_table.json"
+# The values of ``partition_by`` are hashed to this many groups, each with buckets of its own.
+_PARTITION_GROUPS = 64
+
+# Pairs of version and bucket.
+Folders = set[tuple[int, int]]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per key. The greatest ``newest_by`` columns win, and then the later batch."""
+    """One row per key. The greatest ``newest_by`` columns win, and then the later batch.
+
+    The first key column picks one of ``buckets``, by default as many as the cluster has cores when
+    the table is made. ``partition_by`` names key columns with few values that are also kept apart.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    buckets: int | None = None
     max_folders: int = 8
+    _own: Folders = field(default_factory=set, init=False, compare=False)
 
     @classmethod
     def all_in(cls, spark: SparkSession, folder: str) -> dict[str, UpsertTable]:
         """The tables of a folder by name, each opened from the description stored with it."""
         tables = {}
-        for found in matching_paths(spark, folder, f"*/{_DESCRIPTION}"):
+        for found in matching_paths(spark, folder, f"*/{COMMITS}"):
             name = found.split("/")[0]
-            description = json.loads(read_text(spark, join_path(folder, found)))
-            schema = StructType.fromDDL(description.pop("schema"))
-            tables[name] = cls(spark, join_path(folder, name), schema, **description)
+            commit = CommitLog(spark, join_path(folder, name)).latest()
+            if commit and "layout" in commit:
+                schema = StructType.fromDDL(commit["schema"])
+                tables[name] = cls(spark, join_path(folder, name), schema, **commit["layout"])
         return tables
 
     def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that the table held before a given version.
+        """The current rows, or those that the table held ``before`` its next or last batch.
 
-        ``touched_by`` keeps only a batch's keys, so that a small batch does not shuffle the table.
+        ``touched_by`` keeps only the keys of some rows, and opens no bucket but theirs.
         """
-        versions = self._live_versions(before)
-        stored = self._stored_rows(versions)
-        if touched_by is not None:
-            keys = list(self.keys)
-            stored = stored.join(touched_by.select(keys).distinct(), keys, "left_semi")
-        return stored.drop("version") if len(versions) <= 1 else self._newest(stored)
+        commit = self._log.latest()
+        folders = _live(commit, before)
+        if touched_by is None or not folders:
+            return self._newest(self._stored_rows(folders), folders)
+        keys = touched_by.select(*self.keys)
+        touched = {bucket for (bucket,) in keys.select(self._bucket(commit)).distinct().collect()}
+        folders = {folder for folder in folders if folder[1] in touched}
+        stored = self._stored_rows(folders).join(keys.distinct(), list(self.keys), "left_semi")
+        return self._newest(stored, folders)
 
     def next_version(self) -> int:
         """The version after the last one stored; 0 for a new table."""
-        return max(self._live_versions(), default=-1) + 1
+        return _next_version(self._log.latest())
+
+    def last_batch(self) -> int:
+        """The number of the last numbered batch stored; -1 if there is none."""
+        return (self._log.latest() or {"batch": -1})["batch"]
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store rows, at most one per key. A repeat of the last numbered ``batch`` replaces it."""
+        earlier = self._log.latest()
+        kept = _live(earlier, batch)
+        live = kept | self._write(rows, earlier)
+        commit = self._commit(earlier, live, live if batch is None else kept, batch)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store a batch with at most one row per key. Storing it again changes nothing."""
-        earlier = self._live_versions(before=version)
-        if len(earlier) < self.max_folders:
-            self._write(rows, version, _CHANGES if earlier else _WHOLE)
-            return
-        batch = rows.selectExpr(*self.schema.names, f"{version} AS version")
-        self._write(self._newest(self._stored_rows(earlier).unionByName(batch)), version, _WHOLE)
+        counts = Counter(bucket for _, bucket in live)
+        if crowded := {folder for folder in live if counts[folder[1]] > self.max_folders}:
+            whole = self._write(self._newest(self._stored_rows(crowded), crowded), commit)
+            self._commit(commit, live - crowded | whole, _live(commit, commit["batch"]), batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. Readers see the earlier ones until all are written."""
-        self._write(rows, self.next_version(), _WHOLE)
-
-    def _write(self, rows: DataFrame, version: int, marker: str) -> None:
-        folder = self._folder(version)
-        rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(folder)
-        if marker == _WHOLE:
-            fields = {"schema": self.schema.toDDL(), "keys": self.keys, "newest_by": self.newest_by}
-            write_text(self.spark, join_path(self.path, _DESCRIPTION), json.dumps(fields))
-        write_text(self.spark, join_path(folder, marker), "")
-
-    def _folder(self, version: int) -> str:
-        return join_path(self.path, f"version={version}")
-
-    def _live_versions(self, before: int | None = None) -> list[int]:
-        """The finished versions from the last whole one on."""
-        markers = [p.split("/") for p in matching_paths(self.spark, self.path, "version=*/_*.done")]
-        live: list[int] = []
-        for version, marker in sorted((int(f.removeprefix("version=")), m) for f, m in markers):
-            if before is None or version < before:
-                live = [version] if marker == _WHOLE else [*live, version]
-        return live
-
-    def _stored_rows(self, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema.toNullable()]).add("version", "long")
-        if not versions:
-            return small_frame(self.spark, [], schema.toDDL())
-        folders = [literal_path(self._folder(version)) for version in versions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(
-            *map(F.desc, [*self.newest_by, "version"])
-        )
-        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where("_rank = 1").drop("_rank", "version")
+        earlier = self._log.latest()
+        live = self._write(rows, earlier)
+        self._commit(earlier, live, live, None)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, unless a write is under way."""
+        return sorted(map(self._folder, self._found("*") - _needed(self._log.latest())))
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
+
+    def _layout(self, commit: dict | None) -> dict:
+        """How rows are keyed and placed, which the first commit fixes for good."""
+        if commit:
+            return commit["layout"]
+        names = {"keys": self.keys, "newest_by": self.newest_by, "partition_by": self.partition_by}
+        return {**names, "buckets": self.buckets or self._cores}
+
+    @cached_property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _bucket(self, commit: dict | None) -> Column:
+        layout = self._layout(commit)
+        group = F.pmod(F.xxhash64(F.lit(0), *layout["partition_by"]), F.lit(_PARTITION_GROUPS))
+        within = F.pmod(F.xxhash64(layout["keys"][0]), F.lit(layout["buckets"]))
+        return (group * layout["buckets"] + within).alias("bucket")
+
+    def _write(self, rows: DataFrame, earlier: dict | None) -> Folders:
+        version = _next_version(earlier)
+        placed = rows.select(*self.schema.names, self._bucket(earlier)).hint("rebalance", "bucket")
+        target = join_path(self.path, f"version={version}")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").parquet(target)
+        written = self._found(version)
+        self._own.update(written)
+        return written
+
+    def _commit(
+        self, earlier: dict | None, live: Folders, before: Folders, batch: int | None
+    ) -> dict:
+        if batch is None:
+            batch = earlier["batch"] if earlier else -1
+        description = {"schema": self.schema.toDDL(), "layout": self._layout(earlier)}
+        state = {"batch": batch, "live": sorted(live), "before": sorted(before)}
+        commit = self._log.add(earlier, description | state)
+
+        outdated = self._own - _needed(commit) - _live(earlier)
+        self._own.difference_update(outdated)
+        emptied = {version for version, _ in outdated} - {version for version, _ in self._own}
+        paths = [join_path(self.path, f"version={version}") for version in emptied]
+        for path in [*paths, *(self._folder(f) for f in outdated if f[0] not in emptied)]:
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+        return commit
+
+    def _folder(self, folder: tuple[int, int]) -> str:
+        return join_path(self.path, "version={}/bucket={}".format(*folder))
+
+    def _found(self, version: int | str) -> Folders:
+        paths = matching_paths(self.spark, self.path, f"version={version}/bucket=*")
+        return {tuple(int(part.split("=")[1]) for part in path.split("/")) for path in paths}
+
+    def _stored_rows(self, folders: Folders) -> DataFrame:
+        schema = f"{self.schema.toNullable().toDDL()}, version BIGINT, bucket BIGINT"
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        paths = [literal_path(self._folder(folder)) for folder in sorted(folders)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _newest(self, rows: DataFrame, folders: Folders) -> DataFrame:
+        if len({bucket for _, bucket in folders}) < len(folders):
+            newest_first = Window.partitionBy(*self.keys).orderBy(
+                *map(F.desc, [*self.newest_by, "version"])
+            )
+            rows = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+        return rows.select(*self.schema.names)
+
+
+def _next_version(commit: dict | None) -> int:
+    return commit["number"] + 1 if commit else 0
+
+
+def _live(commit: dict | None, before: int | None = None) -> Folders:
+    """The folders of a commit, or those from before its batch if that is the one named."""
+    if commit is None:
+        return set()
+    return set(map(tuple, commit["before" if commit["batch"] == before else "live"]))
+
+
+def _needed(commit: dict | None) -> Folders:
+    """The folders that readers and a repeat of the last batch rely on."""
+    return _live(commit) | _live(commit, commit and commit["batch"])

@@ -16,12 +16,14 @@ from careatlas.plans.revisions.feed import STAMPED_VALUE, valid_revisions
 from careatlas.plans.warehouse.panel import PANEL_KEY
 from careatlas.session import side_by_side
 from careatlas.sources.files import join_path
+from careatlas.sources.scratch import materialize, temporary_steps
 from careatlas.sources.tables import SCHEMAS, read_batches, write_batch
 from careatlas.sources.upserts import UpsertTable
 from careatlas.streaming.inbox import Inbox
-from careatlas.vocabulary import DENSITY_MEASURES, PROVIDER_MEASURES
+from careatlas.vocabulary import DENSITY_MEASURES, PROVIDER_MEASURES, RELEASE
 
 ALERT_TABLE = "shortage_alerts"
+WAITING_TABLE = "waiting_revisions"
 ALERT_SCHEMA = (
     "revision_id BIGINT, county_fips_code STRING, release_year STRING, received_at TIMESTAMP, "
     "alert STRING, providers DOUBLE, population DOUBLE"
@@ -34,9 +36,10 @@ def watch_shortages(
 ) -> DataFrame:
     """Append an alert for each revision that changes whether its county is short; return them all.
 
-    A county is short while it has more than 1,000 residents per provider. ``panel`` gives the
-    starting values on the first run, and revisions of counties that it lacks are ignored. Files
-    must reach the inbox in the order in which their revisions were received.
+    A county is short while it has more than 1,000 residents per provider. Every start takes in
+    the counties and releases of ``panel`` that are not watched yet, with their starting values.
+    Revisions of others wait until then, so a new release gets the alerts that a fresh stream would
+    give it. Files must reach the inbox in the order in which their revisions were received.
     """
     # A starting value has no stamp, and so is older than any revision.
     unrevised = panel.selectExpr(
@@ -48,28 +51,53 @@ def watch_shortages(
         ],
     )
     path = join_path(output_dir, "watched_figures")
-    figures = UpsertTable(spark, path, unrevised.schema, PANEL_KEY)
-    if figures.next_version() == 0:
-        figures.upsert(unrevised, version=0)
-
-    def store(revisions: DataFrame, batch: int) -> None:
-        arrivals = valid_revisions(revisions).where(f"measure_name IN {DENSITY_MEASURES}")
-        timeline = _timeline(arrivals, figures.read(before=batch + 1, touched_by=arrivals))
-        revised = (
-            timeline.rows()
-            .groupBy(*PANEL_KEY)
-            .agg(*[F.max(name).alias(name) for name in (*DENSITY_MEASURES, "is_watched")])
-        )
+    figures = UpsertTable(spark, path, unrevised.schema, PANEL_KEY, partition_by=[RELEASE])
+    feed = valid_revisions(inbox.read(spark, SCHEMAS["measure_revisions"]))
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        # The figures are stored last, so a batch that they have taken in is complete.
+        if batch <= figures.last_batch():
+            return
+        stored = figures.read(touched_by=arrivals)
+        timeline = _timeline(arrivals, stored)
+        waiting = arrivals.join(timeline.rows().where("is_watched"), list(PANEL_KEY), "left_anti")
         side_by_side(
             spark,
             lambda: write_batch(_alerts(timeline), output_dir, ALERT_TABLE, batch),
-            lambda: figures.upsert(revised.where("is_watched"), version=batch + 1),
+            lambda: write_batch(waiting, output_dir, WAITING_TABLE, batch),
         )
+        figures.upsert(_final_figures(timeline), batch)
 
-    inbox.run(inbox.read(spark, SCHEMAS["measure_revisions"]), store, output_dir, ALERT_TABLE)
+    with temporary_steps(spark):
+        _start_watching(figures, unrevised, feed.schema.toNullable().toDDL(), output_dir)
+    inbox.run(feed.where(f"measure_name IN {DENSITY_MEASURES}"), store, output_dir, ALERT_TABLE)
     return read_batches(spark, output_dir, ALERT_TABLE, ALERT_SCHEMA)
 
 
+def _start_watching(
+    figures: UpsertTable, unrevised: DataFrame, feed_schema: str, output_dir: str
+) -> None:
+    """Add the rows that the stored figures lack, and catch up on the revisions that waited."""
+    version = figures.next_version()
+    if version == 0:
+        figures.replace(unrevised)
+        return
+    added = materialize(unrevised.join(figures.read(), list(PANEL_KEY), "left_anti"))
+    if added.isEmpty():
+        return
+    last = figures.last_batch()
+    waiting = read_batches(figures.spark, output_dir, WAITING_TABLE, feed_schema, last)
+    timeline = _timeline(waiting, added)
+    # No batch has a negative number, and a start that is repeated after a stop gets the same one.
+    write_batch(_alerts(timeline), output_dir, ALERT_TABLE, -version)
+    figures.upsert(_final_figures(timeline))
+
+
+def _final_figures(timeline: OrderedGroups) -> DataFrame:
+    newest = [F.max(name).alias(name) for name in (*DENSITY_MEASURES, "is_watched")]
+    return timeline.rows().groupBy(*PANEL_KEY).agg(*newest).where("is_watched")
+
+
 def _timeline(arrivals: DataFrame, stored: DataFrame) -> OrderedGroups:
     """Per revised county and release: its stored figures, then its revisions as they arrived."""
     changes = arrivals.distinct().selectExpr(

@@ -59,7 +59,7 @@ def monitor_daily_volume(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     late if it arrives more than 24 hours after it was made. Returns the stored counts.
     """
     schema = StructType.fromDDL(DAILY_SCHEMA)
-    table = UpsertTable(spark, join_path(output_dir, "daily_revisions"), schema, DAY)
+    table = UpsertTable(spark, join_path(output_dir, "daily_revisions"), schema, DAY, buckets=1)
 
     def store(sightings: DataFrame, batch: int) -> None:
         additions = sightings.where("first_seen = last_seen").selectExpr(

@@ -45,6 +45,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "fips_codes_all": _lookup(random),
         "county_borders": _borders(random),
         "measure_revisions": _revisions(random),
+        "county_changes": _changes(random),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -247,3 +248,22 @@ def _lines(random: Random, names: list[str]) -> list[str]:
         cells = [_cell(random, text(name, key)) for name in names]
         lines.append(",".join(random.choice([cells] * 12 + [cells[:9], [*cells, "", "x"]])))
     return [*lines, *lines[:2], ",,,", '""']
+
+
+def _changes(random: Random) -> pa.Table:
+    def key() -> str | None:
+        code = _key(random, random.choice([*CODES, "55555"]))
+        return random.choice(BAD_KEYS) if random.random() < 0.1 else code
+
+    shares = [0.125, 0.25, 0.5, 1.0, 1.0, None, 0.0, -0.5, float("nan"), 40.0]
+    moves = [(key(), key(), random.choice([None, *range(2021, 2027)])) for _ in range(150)]
+    rows = [(n, *move, random.choice(shares)) for n, move in enumerate(moves + moves[:60])]
+    random.shuffle(rows)
+    return _table(
+        rows,
+        change_id=WHOLE,
+        old_fips_code=TEXT,
+        new_fips_code=TEXT,
+        change_year=pa.int32(),
+        population_share=pa.float64(),
+    )

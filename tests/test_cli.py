@@ -90,6 +90,21 @@ def test_all_ways_to_the_fact_table_agree_and_sql_can_ask_it(spark, careatlas, t
     assert tuple(spark.table("fact_primary_care").columns) == FACT_COLUMNS
 
 
+def test_publish_register_and_list_what_is_superseded(spark, careatlas, odd_dir, tmp_path, capsys):
+    careatlas(f"publish --data {odd_dir} --output @mart")
+    careatlas(f"register --schema by_command --data {odd_dir} --warehouse @mart")
+    capsys.readouterr()
+    careatlas("superseded --tables @mart")
+    (earlier,) = capsys.readouterr().out.splitlines()
+    assert "fact_primary_care.parquet/versions/" in earlier
+    assert spark.table("by_command.fact").count() == spark.read.parquet(earlier).count() > 0
+
+    write_table(small_frame(spark, [], "fips_st_cnty STRING"), str(tmp_path / "bad"), "raw_1")
+    shutil.copy(f"{odd_dir}/fips_codes_all.parquet", tmp_path / "bad")
+    with pytest.raises(SystemExit, match="refused"):
+        careatlas("publish --data @bad --output @mart")
+
+
 def test_a_wrong_input_folder_stops_a_rebuild(careatlas, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="none of the listed files"):
         careatlas(f"rebuild DELIVERY --input @mistyped --data {odd_dir} --output @mart")

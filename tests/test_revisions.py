@@ -22,7 +22,8 @@ SCHEMA = "key STRING, value INT"
 
 
 def test_upserts_survive_repeats_compaction_and_unfinished_writes(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], max_folders=2)
+    schema = StructType.fromDDL(SCHEMA)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], buckets=1, max_folders=2)
     assert table.read().isEmpty()
     batches = [{"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3}, {}, {"b": 5}]
     current = {}
@@ -31,11 +32,39 @@ def test_upserts_survive_repeats_compaction_and_unfinished_writes(spark, tmp_pat
             table.upsert(small_frame(spark, batch.items(), SCHEMA), version)
         assert dict(table.read(before=version).collect()) == current
         current |= batch
-    small_frame(spark, [("a", 99)], SCHEMA).write.parquet(str(tmp_path / "version=5"))
+    stored = table.next_version()
+    unfinished = tmp_path / f"version={stored}" / "bucket=0"
+    small_frame(spark, [("a", 99)], SCHEMA).write.parquet(str(unfinished))
 
-    assert table.next_version() == 5
+    assert (table.next_version(), table.last_batch()) == (stored, 4)
     assert table.read().count() == len(current) and dict(table.read().collect()) == current
-    assert all("version=4" in path for path in table.read().inputFiles())
+    assert len(table.read().inputFiles()) <= 2
+    assert not any((tmp_path / f"version={version}").exists() for version in range(5))
+    assert str(unfinished) in table.superseded()
+
+
+def test_a_batch_opens_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    schema = "county STRING, release STRING, value INT"
+    layout = {"partition_by": ["release"], "buckets": 4, "max_folders": 2}
+    table = UpsertTable(
+        spark, str(tmp_path), StructType.fromDDL(schema), ["county", "release"], **layout
+    )
+    table.replace(small_frame(spark, [(str(n), r, 0) for n in range(40) for r in "ab"], schema))
+    at_first = set(table.read().inputFiles())
+    for value in range(1, 4):
+        batch = small_frame(spark, [("7", "a", value)], schema)
+        touched = table.read(touched_by=batch)
+        assert touched.collect() == [("7", "a", value - 1)]
+        assert len({path.split("/")[-2] for path in touched.inputFiles()}) == 1
+        table.upsert(batch)
+    assert len(at_first) == 8 and len(at_first & set(table.read().inputFiles())) == 7
+
+
+def test_a_table_never_removes_what_an_earlier_run_has_written(spark, tmp_path):
+    for value in range(3):
+        table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
+        table.replace(small_frame(spark, [("a", value)], SCHEMA))
+    assert table.read().collect() == [("a", 2)] and len(table.superseded()) == 2
 
 
 def test_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
@@ -57,5 +86,9 @@ def test_a_new_run_takes_in_a_new_release_and_what_a_stopped_run_left(spark, odd
     stopped = RevisedPanel(spark, str(tmp_path))
     stopped.start_from(read_panel(spark, odd_dir).where("release_year < '2024-2025'"))
     first_batch = arrival_batches(read_revisions(spark, odd_dir), 2)[0]
-    stopped.apply(first_batch, read_lookup(spark, odd_dir), 0)
+    stopped.apply(first_batch, read_lookup(spark, odd_dir), 2)
     assert_matches_sql(merge_revisions(spark, odd_dir, str(tmp_path)), "merge_revisions", odd_dir)
+
+    revisions = read_revisions(spark, odd_dir)
+    invalid = read_table(spark, str(tmp_path), QUARANTINE_TABLE)
+    assert invalid.count() == revisions.count() - valid_revisions(revisions).count()

@@ -14,6 +14,7 @@ from careatlas.plans.warehouse.fact import read_fact
 from careatlas.plans.warehouse.panel import read_figures
 from careatlas.plans.warehouse.staging import decimals_as_doubles
 from careatlas.sources.tables import read_raw_tables, read_table
+from careatlas.sources.upserts import UpsertTable
 from careatlas.streaming.alerts import watch_shortages
 from careatlas.streaming.inbox import Inbox
 from careatlas.streaming.releases import assemble_counties, extend_fact
@@ -93,6 +94,32 @@ def test_shortage_alerts_with_a_county_split_over_tasks(spark, odd_dir, feed, tm
     assert_matches_sql(stored, "shortage_alerts", odd_dir)
 
 
+def test_a_later_release_gets_the_alerts_of_a_fresh_stream(
+    spark, odd_dir, feed, tmp_path, monkeypatch
+):
+    panel, folder = read_figures(spark, odd_dir), tmp_path / "inbox"
+    earlier = panel.where("release_year < '2024-2025'")
+
+    def watch(counties, kind=Inbox):
+        return watch_shortages(spark, counties, kind(str(folder), 1), str(tmp_path))
+
+    def crash(*arguments):
+        raise InterruptedError
+
+    deliver(feed, folder, 0)
+    watch(earlier)
+    deliver(feed, folder, 1)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        watch(earlier, CrashingInbox)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UpsertTable, "upsert", crash)
+        watch(panel)
+    deliver(feed, folder, 2)
+    alerts = watch(panel)
+    assert alerts.where("release_year = '2024-2025'").count() > 0
+    assert_matches_sql(alerts, "shortage_alerts", odd_dir)
+
+
 def test_a_further_release_can_join_the_fact_stream(spark, odd_dir, tmp_path):
     schemas = {name: table.schema for name, table in read_raw_tables(spark, odd_dir).items()}
     first, *later = schemas

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,7 @@ from careatlas.plans.warehouse.flows import rebuild_fact, refresh_warehouse, rel
 from careatlas.plans.warehouse.load import load_release
 from careatlas.plans.warehouse.staging import STAGING_VIEW, decimals_as_doubles, stage_releases
 from careatlas.sources.tables import write_table
+from careatlas.sources.versions import PublishedTable
 from careatlas.vocabulary import MEASURES
 from tests.csv_files import delivery_of, write_release
 from tests.helpers import assert_matches_sql, physical_plan
@@ -23,10 +26,16 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
 
 
+def published_folder(spark, table):
+    (folder,) = PublishedTable(spark, str(table)).folders()
+    return Path(folder)
+
+
 def test_a_load_copies_rows_and_types_unchanged_over_an_earlier_schema(spark, odd_dir, tmp_path):
     write_table(small_frame(spark, [(1,)], "earlier INT"), str(tmp_path), "raw_2024_2025")
     load_release(spark, "2024-2025", odd_dir, str(tmp_path))
-    paths = [f"{folder}/raw_2024_2025.parquet" for folder in (odd_dir, tmp_path)]
+    name = "raw_2024_2025.parquet"
+    paths = [f"{odd_dir}/{name}", published_folder(spark, tmp_path / name)]
     landed, loaded = (pd.read_parquet(path, dtype_backend="pyarrow") for path in paths)
     assert landed.dtypes.equals(loaded.dtypes)
     before, after = (sorted(map(repr, table.to_numpy().tolist())) for table in (landed, loaded))
@@ -61,7 +70,10 @@ def test_reading_one_release_opens_no_other(spark, odd_dir, tmp_path, capsys):
     stored = fact_primary_care(spark, odd_dir, str(tmp_path))
     latest = stored.where("release_year = '2024-2025'")
     wanted = latest.where("fips_st_cnty IN ('1004', '01004')").count()
-    for path in data_files(tmp_path / "fact_primary_care.parquet" / "release_year=2022-2023"):
+    table = published_folder(spark, tmp_path / "fact_primary_care.parquet")
+    others = data_files(table / "release_year=2022-2023")
+    assert others
+    for path in others:
         path.write_text("made unreadable for the test")
     county = read_fact(spark, str(tmp_path), "2024-2025", ["1004"])
     assert county.count() == wanted > 0
@@ -70,7 +82,8 @@ def test_reading_one_release_opens_no_other(spark, odd_dir, tmp_path, capsys):
 
 def test_stored_files_hold_sorted_and_separate_ranges_of_keys(spark, odd_dir, tmp_path, tiny_tasks):
     fact_primary_care(spark, odd_dir, str(tmp_path))
-    paths = data_files(tmp_path / "fact_primary_care.parquet" / "release_year=2023-2024")
+    table = published_folder(spark, tmp_path / "fact_primary_care.parquet")
+    paths = data_files(table / "release_year=2023-2024")
     ranges = sorted(list(pd.read_parquet(path).fips_st_cnty.dropna()) for path in paths)
     keys = [key for keys in ranges for key in keys]
     assert len(ranges) > 1 and keys == sorted(keys)
