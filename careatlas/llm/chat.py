@@ -95,13 +95,12 @@ def render(messages: DataFrame, trained_role: str = TRAINED_ROLE) -> DataFrame:
         start = end - F.length(one.body)
         return F.when(one.trained, F.struct(start.alias("start"), end.alias("end")))
 
+    written = F.transform("turns", lambda one: F.concat(one.head, one.body, F.lit(CLOSING)))
     ends = running(F.transform("written", lambda one: F.length(one)))
     return (
         messages.groupBy(*_PART)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn(
-            "written", F.transform("turns", lambda one: F.concat(one.head, one.body, F.lit(CLOSING)))
-        )
+        .withColumn("written", written)
         .select(
             *_PART,
             F.array_join("written", "").alias("text"),

@@ -88,7 +88,7 @@ def find_contamination(
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Per row of the documents: whether it is ``contaminated``, and by how many items (``n_items``).
+    """Per row: whether it is ``contaminated``, and by how many items (``n_items``).
 
     ``item_id``, ``matched_tokens`` and ``changed_slots`` are those of the longest match, the
     smallest item on a tie, and null for a clean row.

@@ -100,7 +100,7 @@ class LanguageModel:
 
 
 def _separate(rows: Sequence[Sparse], signs: np.ndarray) -> np.ndarray:
-    """Dual coordinate descent on the squared hinge loss (Hsieh et al., 2008), sides weighed alike."""
+    """Dual coordinate descent on the squared hinge loss (Hsieh et al., 2008); sides weigh alike."""
     own_side = np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum())
     ridges = own_side / (COST * len(signs))
     weights, duals = np.zeros(FEATURES), np.zeros(len(rows))

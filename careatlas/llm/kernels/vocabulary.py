@@ -42,8 +42,8 @@ class ByteVocabulary:
         self.added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         as_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
         self.spellings = {
-            n: token.encode() if token in self.added else token.translate(as_bytes).encode("latin-1")
-            for token, n in (ids | self.added).items()
+            n: text.encode() if text in self.added else text.translate(as_bytes).encode("latin-1")
+            for text, n in (ids | self.added).items()
         }
 
     @staticmethod

@@ -21,7 +21,7 @@ CUE_WORDS = 3
 
 _MAILBOX = r"[A-Za-z0-9._%+-]"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
-_NO_TITLE = rf"(?!(?iu:{'|'.join(word_lists.PERSONAL_CUES['name'])}) )"
+_NAME_START = rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{'|'.join(word_lists.PERSONAL_CUES['name'])}) )"
 
 # Forms that are personal data for certain once their check has passed. The look-behinds and
 # possessive repeats change no match; they keep the search linear and off the stack in long runs.
@@ -41,7 +41,7 @@ POSSIBLE_PATTERNS = (
     Pattern("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", "[0-9]"),
     Pattern("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "[0-9]"),
     Pattern("address", rf"(?<![\w.-])\d{{1,5}}(?: {_CAPITALIZED}){{2,4}}", "[0-9]"),
-    Pattern("name", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NO_TITLE}{_CAPITALIZED}(?: {_CAPITALIZED}){{1,3}}"),
+    Pattern("name", rf"{_NAME_START}{_CAPITALIZED}(?: {_CAPITALIZED}){{1,3}}"),
 )
 CERTAIN_KINDS = tuple(pattern.kind for pattern in CERTAIN_PATTERNS)
 
@@ -111,12 +111,13 @@ def voted_candidates(docs: DataFrame) -> DataFrame:
         }
     )
     announced = _by_kind({k: _any_of(cues, own) for k, own in word_lists.PERSONAL_CUES.items()})
+    impersonal = (kind == "name") & _any_of(words, word_lists.IMPERSONAL_WORDS)
     votes = {
         "usual_shape": F.when(usual, 1).when(~usual, -1),
         "passes_check": F.when(F.col("certain"), 1),
         "listed_word": F.when(listed, 1),
         "unlisted_words": F.when(kind.isin("name", "address") & ~listed, -1),
-        "impersonal_word": F.when((kind == "name") & _any_of(words, word_lists.IMPERSONAL_WORDS), -1),
+        "impersonal_word": F.when(impersonal, -1),
         "personal_cue": F.when(announced, 1),
         "impersonal_cue": F.when(_any_of(cues, word_lists.IMPERSONAL_CUES), -1),
     }

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -59,7 +60,7 @@ class TokenStore:
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")
-            .mapInArrow(lambda rows: build_shards(rows, encoder, end_id, shard_tokens), SHARD_SCHEMA)
+            .mapInArrow(partial(build_shards, encoder, end_id, shard_tokens), SHARD_SCHEMA)
             .write.options(maxRecordsPerFile=1, compression="zstd")
             .option("parquet.enable.dictionary", False)
             .parquet(folder)
