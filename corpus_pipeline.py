@@ -6,6 +6,8 @@ that they were given, whatever those are, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from careatlas.llm.kernels.vocabulary import ID
 from careatlas.llm.language import keep_known_languages, train_language_model
 from careatlas.llm.near_duplicates import drop_near_duplicates
 from careatlas.llm.secret_scan import redact_secrets
+from careatlas.session import session_builder
 from careatlas.sources.scratch import output_folder, temporary_steps
 from careatlas.sources.tables import read_on_all_cores, read_table, write_table
 
@@ -72,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with temporary_steps(spark):
             docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show what it has kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    args = parser.parse_args()
+    tokens = run(session_builder().getOrCreate(), args.data, args.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
