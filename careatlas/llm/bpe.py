@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.llm.frames import Step, once_per_worker, sliced_udf, tokenizer_json, with_fields
+from careatlas.llm.frames import with_fields
 from careatlas.llm.kernels.transducer import StreamDecoder, StreamEncoder, ascii_stand_ins
 from careatlas.llm.kernels.vocabulary import ID, ByteVocabulary, WordMemo
+from careatlas.llm.tasks import Step, once_per_worker, sliced_udf, tokenizer_json
 
 # The characters, or ids, that a transducer is fed at a time.
 CHUNK = 8192

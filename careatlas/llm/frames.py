@@ -1,26 +1,16 @@
-"""What the corpus operators share: row keys, safe joins and the bridge to the kernels."""
+"""What the corpus operators share: row keys, working columns and joins that are safe at scale."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterator
-from pathlib import Path
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.kernels.buffers import bounded_slices
 from careatlas.operators.joins import null_safe_join
 from careatlas.session import rows_per_task
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
 # A side of short rows is broadcast up to this many times the rows of a task.
 BROADCAST_TASKS = 5
 
-Step = Callable[[pa.Array], pa.Array]
-
 
 def row_key(id_column: str = "doc_id") -> Column:
     """Tells texts apart even where their ids are null or repeat; repeated rows share a key."""
@@ -62,35 +52,3 @@ def with_group_figures(
     """
     groups = rows.groupBy(key).agg(*[figure.alias(name) for name, figure in figures.items()])
     return null_safe_join(rows, groups.where(having), [key], "inner")
-
-
-def once_per_worker(spark: SparkSession, prepare: Callable[[], Step]) -> Callable[[], Step]:
-    """Let a Python worker keep a prepared step, and what it has remembered, for its next task."""
-    # Every worker unpickles a copy of its own, and holds it while its tasks refer to it.
-    shelf = spark.sparkContext.broadcast([])
-
-    def prepared() -> Step:
-        if not shelf.value:
-            shelf.value.append(prepare())
-        return shelf.value[0]
-
-    return prepared
-
-
-def sliced_udf(prepare: Callable[[], Step], schema: str) -> Callable[[Column | str], Column]:
-    """A column function that calls ``prepare`` once per task, and its result on bounded slices."""
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = None
-        for batch in batches:
-            step = step or prepare()
-            for rows in bounded_slices(batch):
-                yield step(batch[rows])
-
-    return F.arrow_udf(apply, schema)
-
-
-def tokenizer_json(path: str | None) -> str:
-    """The content of a local tokenizer file, by default of the one in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return file.read_text(encoding="utf-8")

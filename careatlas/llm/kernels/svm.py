@@ -16,6 +16,7 @@ COST = 4.0
 TOLERANCE = 0.02
 MOST_SWEEPS = 200
 EXCERPT_WORDS = 4
+RUNS_AT_ONCE = 2**16
 
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _SHORTENINGS = np.array([[0], [8], [16], [24]], np.uint32)
@@ -33,10 +34,12 @@ def has_letter(text: str | None) -> bool:
 def features(text: str) -> Sparse:
     """A unit vector: the roots of the shares of the runs of 1 to 4 bytes in the text's words."""
     words = b"   %b " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
-    grams = np.ndarray(len(words) - 3, "<u4", words, strides=1).copy() >> _SHORTENINGS
-    counts = np.bincount((grams.ravel() * _SCATTER) >> (32 - FEATURE_BITS))
+    runs, counts = np.ndarray(len(words) - 3, "<u4", words, strides=1), 0
+    for first in range(0, len(runs), RUNS_AT_ONCE):
+        grams = (runs[first : first + RUNS_AT_ONCE].copy() >> _SHORTENINGS).ravel()
+        counts += np.bincount((grams * _SCATTER) >> (32 - FEATURE_BITS), minlength=FEATURES)
     present = np.flatnonzero(counts > 0)
-    return present, np.sqrt(counts[present] / grams.size, dtype=np.float32)
+    return present, np.sqrt(counts[present] / (len(runs) * len(_SHORTENINGS)), dtype=np.float32)
 
 
 def train_machine(examples: pa.Table) -> pa.Table:

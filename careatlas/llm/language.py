@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.llm.frames import sliced_udf, with_fields
+from careatlas.llm.frames import with_fields
 from careatlas.llm.kernels.svm import FEATURES, LanguageModel, train_machine
+from careatlas.llm.tasks import sliced_udf
 from careatlas.llm.word_lists import LANGUAGE_FAMILIES
 from careatlas.operators.frames import small_frame
 

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.components import as_stars
-from careatlas.llm.frames import broadcast_if_few, sliced_udf, unused_name, with_group_figures
+from careatlas.llm.frames import broadcast_if_few, unused_name, with_group_figures
 from careatlas.llm.kernels import minhash
+from careatlas.llm.tasks import sliced_udf
 from careatlas.sources.scratch import materialize, materialize_all
 
 BLOCK_SHINGLES = 2**16

@@ -50,6 +50,10 @@ class SlotMap:
     shards: int
     shard_of: list[int]
 
+    def moved_since(self, earlier: SlotMap) -> list[int]:
+        """The slots whose records must change their shard to go from that version to this one."""
+        return np.flatnonzero(np.not_equal(self.shard_of, earlier.shard_of)).tolist()
+
 
 @dataclass(frozen=True)
 class SlotMaps:

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm.frames import once_per_worker, tokenizer_json
 from careatlas.llm.kernels.token_shards import SHARD_SCHEMA, Shard, build_shards, open_shards
 from careatlas.llm.kernels.vocabulary import library_encoder
+from careatlas.llm.tasks import once_per_worker, tokenizer_json
 from careatlas.sources.files import literal_path
 
 SHARD_TOKENS = 2**21

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from careatlas.llm.kernels import voronoi
@@ -74,7 +74,7 @@ def top_inner_products(
     if routes is None:
         return small_frame(spark, [], RESULT_SCHEMA)
 
-    def in_blocks(rows: DataFrame, own: str, other: str):
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         """A row has one place on its own side of a group's grid, and meets all of the other."""
         placed = rows.select(
             "group",

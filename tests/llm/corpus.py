@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from careatlas.llm.frames import tokenizer_json
+from careatlas.llm.tasks import tokenizer_json
 from careatlas.operators.frames import small_frame
 
 # Syllables of invented languages; the two of each family share some.

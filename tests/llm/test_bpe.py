@@ -14,9 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careatlas.llm import bpe, queries
-from careatlas.llm.frames import tokenizer_json
 from careatlas.llm.kernels.transducer import StreamDecoder, StreamEncoder, ascii_stand_ins
 from careatlas.llm.kernels.vocabulary import ID, ByteVocabulary, WordMemo
+from careatlas.llm.tasks import tokenizer_json
 from careatlas.operators.frames import small_frame
 from careatlas.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, library_tokenizer, prose, with_clashes

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from careatlas.llm.kernels.vocabulary import ID
 from careatlas.operators.frames import small_frame
 from careatlas.sources.tables import read_table, write_table
-from tests.llm.corpus import SYLLABLES, documents, library_tokenizer, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, library_tokenizer, prose, with_clashes
 
 ITEM = prose(30, "item")
 
@@ -46,5 +47,15 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         assert row.lossless and (row.n_tokens, row.n_chars) == (len(ids), len(wanted[row.doc_id]))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_by_itself_takes_odd_rows(spark, tmp_path, name, stage):
+    items = small_frame(spark, [(None, None)], "item_id LONG, text STRING")
+    write_table(items, str(tmp_path), "benchmark")
+    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (3, "x"), (None, None)]))
+    # Four rows have no letter, and two repeat another's text.
+    dropped = {"language_id": 4, "near_dedup": 2}.get(name, 0)
+    assert len(stage(spark, docs, str(tmp_path)).collect()) == docs.count() - dropped
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert run_on(spark, tmp_path, [])[1].collect() == []

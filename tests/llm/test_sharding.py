@@ -24,7 +24,7 @@ def test_rebalancing_edits_the_map_and_keeps_its_versions(spark, tmp_path):
     loads, maps = SlotLoads(np.ones_like(sizes), sizes), SlotMaps(spark, str(tmp_path))
 
     def moved(old, new):
-        return sizes[np.array(old.shard_of) != new.shard_of].sum() / sizes.sum()
+        return sizes[new.moved_since(old)].sum() / sizes.sum()
 
     first, same, grown, shrunk = (maps.rebalance(loads, shards) for shards in (16, 16, 17, 15))
     assert same == first and maps.versions() == [1, 2, 3]
