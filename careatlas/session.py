@@ -25,6 +25,7 @@ LONGEST_COMPILED_METHOD = 8000
 # Room for the generated code of a whole pass or batch, so that the next need not compile it again.
 CACHED_CLASSES = 1000
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,7 +39,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.hugeMethodLimit", LONGEST_COMPILED_METHOD)
         .config("spark.sql.codegen.cache.maxEntries", CACHED_CLASSES)
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config(STATE_STORE, ROCKSDB_STATE_STORE)
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from careatlas.operators.frames import union_by_name
 from careatlas.sources.files import (
     create_text,
+    is_folder,
     join_path,
     literal_path,
     locate,
@@ -38,6 +39,8 @@ class CommitLog:
 
     def latest(self) -> dict | None:
         """The last commit, with its ``number``; None for a table without any."""
+        if not is_folder(self.spark, self.path):
+            return None
         names = matching_paths(self.spark, self.path, f"{COMMITS}/[0-9]*.json")
         return json.loads(read_text(self.spark, join_path(self.path, names[-1]))) if names else None
 

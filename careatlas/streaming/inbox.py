@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from careatlas.session import setting
+from careatlas.session import ROCKSDB_STATE_STORE, STATE_STORE, setting
 from careatlas.sources.files import join_path, literal_path
 from careatlas.sources.scratch import temporary_steps
 
@@ -46,13 +46,16 @@ class Inbox:
 
         interval = self.poll_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_batch)
             .option("checkpointLocation", join_path(output_dir, "_progress", job))
             .trigger(**trigger)
-            .start()
         )
+        # State grows with the feed, so it is kept on disk unless the session has made a choice.
+        session = stream.sparkSession
+        with setting(session, STATE_STORE, session.conf.get(STATE_STORE, ROCKSDB_STATE_STORE)):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
