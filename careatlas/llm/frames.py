@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from careatlas.operators.joins import null_safe_join
 from careatlas.session import rows_per_task
 
-# A side of short rows is broadcast up to this many times the rows of a task.
-BROADCAST_TASKS = 5
+# A side is broadcast up to this many short values for each row that a task may hold.
+BROADCAST_VALUES_PER_ROW = 5
 
 
 def row_key(id_column: str = "doc_id") -> Column:
@@ -33,12 +33,13 @@ def with_fields(frame: DataFrame, value: Column, **fields: str) -> DataFrame:
 
 
 def broadcast_if_few(side: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Have a join broadcast a side of short rows if they are few, and shuffle it otherwise.
+    """Have a join broadcast a side of short values if they are few, and shuffle it otherwise.
 
     What is counted is ``stored``, a table that the side is no larger than, or else the side itself.
     """
-    rows = (side if stored is None else stored).count()
-    return F.broadcast(side) if rows <= BROADCAST_TASKS * rows_per_task(side.sparkSession) else side
+    stored = side if stored is None else stored
+    limit = BROADCAST_VALUES_PER_ROW * rows_per_task(side.sparkSession)
+    return F.broadcast(side) if stored.count() * len(stored.columns) <= limit else side
 
 
 def with_group_figures(
