@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from careatlas.operators.frames import small_frame
 from careatlas.session import concurrently
 from careatlas.sources.files import exists, join_path, literal_path, matching_paths, size_in_bytes
-from careatlas.sources.scratch import output_folder
+from careatlas.sources.scratch import materialize, output_folder, temporary_steps
 from careatlas.sources.versions import PublishedTable
 from careatlas.vocabulary import release_name
 
@@ -106,18 +106,22 @@ def write_table(
 
     Without a folder the table goes to scratch space. ``cluster_by`` gives every file a narrow,
     sorted range of those columns, so that readers can skip files by their statistics. With
-    ``keep_other_partitions`` only the partitions that the frame has rows for are replaced, and
-    only once all its rows have been written.
+    ``keep_other_partitions`` only the partitions that the frame has rows for are replaced. Either
+    way an existing table is touched only once all new rows have been computed and stored.
     """
     spark = frame.sparkSession
     folder = output_folder(spark, folder)
-    arranged = _clustered(frame, [*partition_by, *cluster_by]) if cluster_by else frame
-    (
-        arranged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*partition_by)
-        .parquet(table_path(folder, name))
-    )
+    path = table_path(folder, name)
+    with temporary_steps(spark):
+        # Spark stages a dynamic overwrite by itself, but begins a static one by deleting.
+        rows = materialize(frame) if exists(spark, path) and not keep_other_partitions else frame
+        (
+            _clustered(rows, partition_by, cluster_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     stored = read_table(spark, folder, name, frame.schema)
     return stored.selectExpr(*frame.columns) if partition_by else stored
 
@@ -134,7 +138,7 @@ def publish_table(
     """Like ``write_table``, but as a ``PublishedTable``: readers always find a whole table."""
     spark = frame.sparkSession
     table = PublishedTable(spark, table_path(output_folder(spark, folder), name))
-    arranged = _clustered(frame, [*partition_by, *cluster_by]) if cluster_by else frame
+    arranged = _clustered(frame, partition_by, cluster_by)
     table.publish(arranged, partition_by, keep_other_partitions, on_written)
     return table.read().selectExpr(*frame.columns) if partition_by else table.read()
 
@@ -159,7 +163,12 @@ def read_batches(
     return (rows if last is None else rows.where(F.col("batch") <= last)).drop("batch")
 
 
-def _clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _clustered(
+    frame: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrame:
+    if not cluster_by:
+        return frame
+    columns = [*partition_by, *cluster_by]
     # The source partition breaks ties, so that one very frequent key can span several files.
     return (
         frame.withColumn("_source", F.spark_partition_id())

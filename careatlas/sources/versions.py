@@ -71,8 +71,17 @@ class PublishedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, unless a write is under way."""
-        found = matching_paths(self.spark, self.path, "versions/*")
-        return sorted({join_path(self.path, version) for version in found} - set(self.folders()))
+        live = (CommitLog(self.spark, self.path).latest() or {}).get("versions", {})
+        unused = []
+        for version in matching_paths(self.spark, self.path, "versions/*") if live else []:
+            folder = join_path(self.path, version)
+            if version not in live:
+                unused.append(folder)
+            elif partitions := live[version]:
+                columns = [level.split("=")[0] for level in partitions[0].split("/")]
+                stored = self._partitions(version, columns)
+                unused += [join_path(folder, name) for name in stored if name not in partitions]
+        return unused
 
     def publish(
         self,

@@ -80,6 +80,13 @@ def test_a_rebuild_refuses_to_empty_the_fact_or_a_measure(spark, lookup, tmp_pat
     assert read_fact(spark, mart).select(TOTAL).collect() == [(9,)]
 
 
+def test_a_failing_job_leaves_a_plain_table_readable_too(spark, tmp_path):
+    write_table(release(spark, "1", 3), str(tmp_path), "landed")
+    with pytest.raises(PySparkException, match="the disk has failed"):
+        write_table(failing(release(spark, "1", 9)), str(tmp_path), "landed")
+    assert read_table(spark, str(tmp_path), "landed").count() == 3
+
+
 def test_a_plain_table_keeps_its_other_partitions_when_first_published(spark, tmp_path):
     def rows(*pairs):
         return small_frame(spark, pairs, "part STRING, value INT")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -107,7 +108,10 @@ def test_a_reload_rewrites_only_its_release(spark, odd_dir, tmp_path):
     for _ in range(2):
         reload_release(spark, delivery_of(odd_dir, tmp_path), "2023-2024", lookup, str(mart))
     kept = {path: time for path, time in before.items() if "2023-2024" not in path.parent.name}
-    assert data_files(mart).items() & before.items() == kept.items()
+    read = {Path(urlparse(uri).path) for uri in read_fact(spark, str(mart)).inputFiles()}
+    assert {(path, data_files(mart)[path]) for path in read} & before.items() == kept.items()
+    superseded = PublishedTable(spark, str(mart / "fact_primary_care.parquet")).superseded()
+    assert {p for f in superseded for p in data_files(Path(f))} == data_files(mart).keys() - read
     stored = decimals_as_doubles(read_fact(spark, str(mart)))
     assert_matches_sql(stored, "fact_after_reissue", odd_dir)
 
