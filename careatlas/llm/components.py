@@ -16,10 +16,10 @@ def as_stars(links: DataFrame) -> DataFrame:
     The least node itself gets no row. Chains take a number of passes logarithmic in their length,
     and no pass gathers the neighbors of a node in one task.
     """
-    links = materialize(_small_star(links))
-    while not _only_stars(links):
+    while True:
         links = materialize(_small_star(_large_star(links)))
-    return links
+        if _only_stars(links):
+            return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@
 3. The members of a bucket are compared with its most typical member on their full sets. That
    settles a group of near copies in linear work.
 4. Where a bucket still spans several components, the shingles that a document shares with other
-   components bound its similarity to them. The few documents that pass this exact bound are sent
-   to the larger components nearby, which are searched in blocks for a first link.
+   components bound its similarity to them. The few documents that pass this exact bound are packed
+   into blocks, and each searches the blocks that hold its candidates.
 
 So every candidate pair is confirmed, ruled out or already connected, and nothing is capped.
 """
@@ -27,6 +27,7 @@ from careatlas.llm.components import as_stars
 from careatlas.llm.frames import broadcast_if_few, unused_name, with_group_figures
 from careatlas.llm.kernels import minhash
 from careatlas.llm.tasks import sliced_udf
+from careatlas.operators.joins import null_safe_join
 from careatlas.sources.scratch import materialize, materialize_all
 
 BLOCK_SHINGLES = 2**16
@@ -163,6 +164,7 @@ def _shared_halves(nodes: DataFrame) -> DataFrame:
         .agg(
             F.expr("collect_set(name) FILTER (WHERE half & 1 = 0) AS firsts"),
             F.expr("collect_set(name) FILTER (WHERE half & 1 = 1) AS seconds"),
+            F.expr("max(struct(holders, name)) FILTER (WHERE half & 1 = 0).name AS commonest"),
             F.sum("holders").alias("company"),
         )
         .where("size(firsts) > 0 AND size(seconds) > 0")
@@ -227,36 +229,41 @@ def _undecided(
 def _links_between_components(
     undecided: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Have each document search the larger components with which it shares one of its ``firsts``.
+    """Have each document search the shelves with which it shares one of its ``firsts``.
 
-    A component's sets are shuffled once, in blocks of bounded size, and no pair of documents
-    becomes a row. The members of a component never meet each other.
+    A large component is a shelf by itself; other documents are shelved by their commonest half.
+    Shelves are cut into blocks of bounded size, and rows are made per document and block, never
+    per pair of documents. A document looks only at components that outrank its own, so the members
+    of a large one never meet each other.
     """
     blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES)
-    members = materialize(with_group_figures(undecided.drop("seconds"), "component", blocks=blocks))
+    ranked = with_group_figures(undecided, "component", bulk=blocks).selectExpr(
+        *("node", "size", "shared", "firsts"),
+        "struct(bulk, component) AS rank",
+        "if(bulk > 1, xxhash64(component), commonest) AS shelf",
+    )
+    members = materialize(with_group_figures(ranked, "shelf", blocks=blocks).join(sets, "node"))
+
     halves = members.withColumn("half", F.explode("firsts"))
-    bounds = (F.max("shared").alias("shared"), F.min("size").alias("size"))
-    targets = halves.groupBy("half", "component", "blocks").agg(
-        F.struct("component", "blocks", *bounds).alias("target")
+    bounds = map(F.expr, ("max(rank) AS rank", "max(shared) AS shared", "min(size) AS size"))
+    shelves = halves.groupBy("half", "shelf", "blocks").agg(F.struct(*bounds).alias("other"))
+    possible = "rank < other.rank AND " + similarity.reached(
+        "least(shared, other.shared)", "size", "other.size"
     )
+    wanted = halves.drop("shelf", "blocks").join(shelves, "half").where(possible)
     searches = (
-        halves.join(targets.select("half", "target"), "half")
-        .where("array(blocks, component) < array(target.blocks, target.component)")
-        .where(similarity.reached("least(shared, target.shared)", "size", "target.size"))
-        .selectExpr("node", "shared", "component", "target.component AS other", "target.blocks")
-        .distinct()
-        .join(sets, "node")
+        members.drop("shelf", "blocks")
+        .join(wanted.select("node", "shelf", "blocks").distinct(), "node")
         .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     )
-    bundles = (
-        members.join(sets, "node")
-        .groupBy(F.expr("component AS other"), F.expr("pmod(xxhash64(node), blocks) AS block"))
-        .agg(F.collect_list(F.struct("size", "shared", "shingles")).alias("bundle"))
+    bundles = members.groupBy("shelf", F.expr("pmod(xxhash64(node), blocks) AS block")).agg(
+        F.collect_list(F.struct("rank", "size", "shared", "shingles")).alias("bundle")
     )
-    possible = similarity.reached("least(shared, one.shared)", "size(shingles)", "one.size")
-    linked = similarity.links("shingles", "one.shingles")
+    linked = f"other -> {possible} AND {similarity.links('shingles', 'other.shingles')}"
+    found = f"array_distinct(filter(bundle, {linked}).rank.component)"
     return materialize(
-        searches.join(bundles, ["other", "block"])
-        .where(f"exists(bundle, one -> {possible} AND {linked})")
+        null_safe_join(searches, bundles, ["shelf", "block"], "inner")
+        .where(f"exists(bundle, {linked})")
+        .selectExpr("rank.component", f"explode({found}) AS other")
         .selectExpr("least(component, other) AS low", "greatest(component, other) AS high")
     )
