@@ -38,17 +38,21 @@ class Tiles:
 
     edges: DataFrame
     is_split: bool
+    tasks: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> Tiles:
         """Count the edges and cut them into as many tiles as their number calls for."""
         edges = materialize(edges)
         limit = EDGES_PER_ROW * rows_per_task(edges.sparkSession)
-        largest, total = edges.groupBy("layer").count().agg(F.max("count"), F.sum("count")).first()
+        sizes = edges.groupBy("layer").count()
+        largest, total, layers = sizes.agg(F.max("count"), F.sum("count"), F.count("*")).first()
         if (largest or 0) <= limit:
-            return cls(edges.withColumn("tile", F.lit(0)), is_split=False)
-        ranges = edges.repartitionByRange(math.ceil(total / limit), "layer", "high", "low")
-        return cls(materialize(ranges.withColumn("tile", F.spark_partition_id())), is_split=True)
+            return cls(edges.withColumn("tile", F.lit(0)), is_split=False, tasks=layers + 1)
+        count = math.ceil(total / limit)
+        ranges = edges.repartitionByRange(count, "layer", "high", "low")
+        tiled = materialize(ranges.withColumn("tile", F.spark_partition_id()))
+        return cls(tiled, is_split=True, tasks=min(count, shuffle_partitions(edges.sparkSession)))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -85,12 +89,12 @@ class Tiles:
 
         They are shuffled once and cached with their lineage, so a lost executor's are read again.
         """
-        placed = _bundled(members, "members").hint("shuffle_hash")
-        rows = _bundled(self.edges, "edges").join(placed, TILE, "left")
+        placed = _bundled(members, "members", self.tasks).hint("shuffle_hash")
+        rows = _bundled(self.edges, "edges", self.tasks).join(placed, TILE, "left")
         if self.is_split:
             rows.persist().count()
         try:
-            yield HeldTiles(rows)
+            yield HeldTiles(rows, self.tasks)
         finally:
             rows.unpersist()
 
@@ -100,18 +104,18 @@ class HeldTiles:
     """One row per tile, partitioned so that only the messages to it have to be shuffled."""
 
     rows: DataFrame
+    tasks: int
 
     def visit(
         self, messages: DataFrame, kernel: TileKernel, schema: str, everywhere: bool = False
     ) -> DataFrame:
         """Run a kernel on the tiles that have messages, or on all; its rows get their tile."""
-        mail = _bundled(messages, "messages").hint("shuffle_hash")
+        mail = _bundled(messages, "messages", self.tasks).hint("shuffle_hash")
         visits = self.rows.join(mail, TILE, "left" if everywhere else "inner")
         return visits.mapInArrow(partial(visit_tiles, kernel), f"layer STRING, tile INT, {schema}")
 
 
-def _bundled(rows: DataFrame, name: str) -> DataFrame:
+def _bundled(rows: DataFrame, name: str, tasks: int) -> DataFrame:
     """A tile's rows as one array, which the size of a tile bounds."""
     bundle = F.collect_list(F.struct(*rows.drop(*TILE).columns)).alias(name)
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
-    return spread.groupBy(TILE).agg(bundle)
+    return rows.repartition(tasks, *TILE).groupBy(TILE).agg(bundle)
