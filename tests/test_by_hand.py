@@ -7,15 +7,69 @@ from datetime import UTC, datetime
 import pytest
 
 from careatlas.operators.frames import small_frame
+from careatlas.plans.access.equity import measure_inequality
+from careatlas.plans.access.gaps import count_shortfall
+from careatlas.plans.access.rankings import rank_by_density
+from careatlas.plans.access.states import roll_up_access
+from careatlas.plans.access.trends import find_shortage_spells
 from careatlas.plans.quality.totals import reconcile_totals
 from careatlas.plans.revisions.bias import compare_with_corrections
 from careatlas.plans.spatial.designation import screen_counties
 from careatlas.plans.warehouse.boundaries import county_moves, on_latest_boundaries
 from careatlas.sources.tables import SCHEMAS
-from careatlas.vocabulary import COUNTY, RELEASE
+from careatlas.vocabulary import COUNTY, RELEASE, STATE
 from tests.helpers import assert_same_rows, panel_of
 
 
+@pytest.fixture
+def four_counties(spark):
+    """Their densities are 5, 20, 20 and 2.5 providers per 10,000."""
+    columns = (COUNTY, STATE, "population", "primary_care_mds", "pct_below_poverty")
+    counties = [
+        ("a", "01", 2000.0, 1.0, 30.0),
+        ("b", "01", 3000.0, 6.0, 10.0),
+        ("c", "02", 1000.0, 2.0, None),
+        ("d", "02", 4000.0, 1.0, 9.0),
+    ]
+    return panel_of(spark, [dict(zip(columns, row)) for row in counties])
+
+
+def test_rates_are_weighted_by_the_residents_that_report_them(four_counties):
+    areas = roll_up_access(four_counties).select(STATE, "providers_per_10k", "pct_below_poverty")
+    assert_same_rows(areas.collect(), [("01", 14.0, 18.0), ("02", 6.0, 9.0), (None, 10.0, 14.0)])
+
+
+def test_equal_densities_share_a_rank(four_counties):
+    columns = (COUNTY, "national_rank", "state_rank", "national_percentile", "state_median")
+    assert sorted(rank_by_density(four_counties).select(*columns).collect()) == [
+        ("a", 2, 1, 50, 12.5),
+        ("b", 3, 2, 100, 12.5),
+        ("c", 3, 2, 100, 11.25),
+        ("d", 1, 1, 25, 11.25),
+    ]
+
+
+def test_inequality_counts_the_providers_who_would_have_to_move(four_counties):
+    areas = measure_inequality(four_counties).select(STATE, "gini", "providers_to_move")
+    # The nation's six pairs differ by 9, 3, 2, 0, 21 and 7 thousand, of 10 times 10,000.
+    assert_same_rows(areas.collect(), [("01", 9 / 35, 1.8), ("02", 7 / 15, 1.4), (None, 0.42, 4.0)])
+
+
+def test_the_shortfall_is_what_closes_the_gap(four_counties):
+    gaps = count_shortfall(four_counties).select(COUNTY, "unserved_residents", "clinicians_needed")
+    assert sorted(gaps.collect()) == [("a", 1000, 1), ("d", 3000, 3)]
+
+
+def test_a_missing_release_ends_a_spell_of_shortage(spark):
+    providers = {("a", "1"): 3.0, ("a", "2"): 2.0, ("a", "4"): 9.0, ("b", "3"): 10.0}
+    rows = [
+        {COUNTY: county, RELEASE: release, "population": 10_000.0, "primary_care_mds": count}
+        for (county, release), count in providers.items()
+    ]
+    spells = find_shortage_spells(panel_of(spark, rows))
+    assert sorted(spells.collect()) == [("a", "1", "2", 2, 2, False), ("a", "4", "4", 1, 9, True)]
+
+
 def test_control_totals_follow_repeats_listings_and_markers(spark):
     rows = [("1001", 2.0), ("01001", 3.0), ("1003", 5.0), ("1005", -9.0), (None, 7.0)]
     raw = small_frame(spark, rows, "fips_st_cnty STRING, fqhcs DOUBLE")
