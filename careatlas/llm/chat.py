@@ -20,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careatlas.llm.frames import broadcast_if_few
 from careatlas.llm.spans import excerpts, running
+from careatlas.operators.joins import null_safe_join
+from careatlas.sources.scratch import materialize
 
 TURNS_PER_PART = 256
 TRAINED_ROLE = "assistant"
@@ -126,30 +129,36 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of each rendered conversation, to check it against its source.
+    """Sizes and SHA-256 digests of each stored conversation, to check it against its source.
 
     The turns are digested as role, line break, text, line break. A digest cannot be put together
-    from parts, so this step alone needs a whole conversation to fit into one row.
+    from parts, so this step alone needs a whole conversation to fit into one row. Only those of
+    several parts are shuffled.
     """
     plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     part = F.struct("part", F.array_join(plain, "").alias("plain"), "loss_text")
-    loss = F.array_join("parts.loss_text", "")
-    return (
-        read_back(formatted)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
+    counts = formatted.groupBy("conv_id").count()
+    long = broadcast_if_few(materialize(counts.where("count > 1").select("conv_id")))
+    whole, partial = (
+        read_back(null_safe_join(formatted, long, ["conv_id"], how)).select(
             "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.plain", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
+            F.size("turns").alias("n_turns"),
+            F.array(part).alias("parts"),
+            F.length("text").alias("formatted_chars"),
         )
+        for how in ("left_anti", "left_semi")
+    )
+    gathered = partial.groupBy("conv_id").agg(
+        F.sum("n_turns"), F.sort_array(F.flatten(F.collect_list("parts"))), F.sum("formatted_chars")
+    )
+    loss = F.array_join("parts.loss_text", "")
+    return whole.union(gathered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.plain", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
