@@ -30,7 +30,7 @@ CHUNK = 8192
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add the ``ids`` of each whole ``text``."""
     encoder, _ = _transducers(docs.sparkSession, tokenizer)
-    return docs.withColumn("ids", sliced_udf(encoder, "BINARY")("text"))
+    return docs.withColumn("ids", sliced_udf(docs.sparkSession, encoder, "BINARY")("text"))
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -39,7 +39,8 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Unknown ids spell nothing, and bytes that are not UTF-8 give U+FFFD.
     """
     _, decoder = _transducers(encoded.sparkSession, tokenizer)
-    return encoded.withColumn("decoded", sliced_udf(decoder, "STRING")("ids"))
+    decoded = sliced_udf(encoded.sparkSession, decoder, "STRING")("ids")
+    return encoded.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -55,25 +56,27 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
         return step
 
-    result = sliced_udf(both, "ids BINARY, decoded STRING")("text")
+    result = sliced_udf(docs.sparkSession, both, "ids BINARY, decoded STRING")("text")
     return with_fields(docs, result, ids="ids", decoded="decoded")
 
 
 def _transducers(spark: SparkSession, tokenizer: str | None) -> list[Callable[[], Step]]:
     """What sets up a task's encoder and what sets up its decoder."""
-    vocabulary = ByteVocabulary(json.loads(tokenizer_json(tokenizer)))
-    stand_ins = ascii_stand_ins()
+    definition, stand_ins = tokenizer_json(tokenizer), ascii_stand_ins()
+    if not ByteVocabulary.describes(json.loads(definition)):
+        raise ValueError("the tokenizer is not a plain byte-level BPE")
+    vocabulary = once_per_worker(spark, lambda: ByteVocabulary(json.loads(definition)))
 
     def chunks(whole: Sequence) -> Iterator[Sequence]:
         return (whole[first : first + CHUNK] for first in range(0, len(whole), CHUNK))
 
     def encoder() -> Step:
-        stream = StreamEncoder(vocabulary, stand_ins)
-        memo = WordMemo(vocabulary, lambda text: stream.encode(chunks(text)))
+        stream = StreamEncoder(vocabulary(), stand_ins)
+        memo = WordMemo(vocabulary(), lambda text: stream.encode(chunks(text)))
         return lambda texts: memo(texts).cast(pa.binary())
 
     def decoder() -> Step:
-        stream = StreamDecoder(vocabulary)
+        stream = StreamDecoder(vocabulary())
 
         def text(ids: bytes | None) -> str:
             return "".join(stream.decode(chunks(np.frombuffer(ids or b"", ID))))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from careatlas.llm.kernels.buffers import cut_bytes, flat_bytes
 
 ID = np.dtype("<u4")
-REMEMBERED_BYTES = 64 * 1024**2
+REMEMBERED_BYTES = 48 * 1024**2
 WORDS_PER_CALL = 256
 
 # The characters with the Unicode property White_Space.
@@ -29,11 +29,9 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".joi
 
 
 class ByteVocabulary:
-    """The tokens and merges of a byte-level BPE tokenizer file."""
+    """The tokens and merges of a byte-level BPE tokenizer file that ``describes`` accepts."""
 
     def __init__(self, definition: dict) -> None:
-        if not self.describes(definition):
-            raise ValueError("the tokenizer is not a plain byte-level BPE")
         model = definition["model"]
         ids, letters = model["vocab"], _byte_letters()
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -75,7 +73,7 @@ class WordMemo:
         self._encode = encode
         self._lengths = np.zeros(max(vocabulary.spellings) + 1, np.int64)
         self._lengths[list(vocabulary.spellings)] = list(map(len, vocabulary.spellings.values()))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._forget()
         # By its last two bytes: whether a text may end in white space.
         self._ends_blank = np.zeros((256, 256), bool)
         for ending in map(str.encode, WHITE_SPACE):
@@ -98,16 +96,23 @@ class WordMemo:
         after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
         return after_word | after_letter & ((here == ord(".")) | (here == ord(",")))
 
+    def _forget(self) -> None:
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
+
     def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memo is run past them, so it is never hashed or copied."""
+        if not len(words):
+            return words
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._words = self._ids = pa.array([], pa.large_binary())
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
-        unknown = words.filter(places < 0)
+            self._forget()
+        wanted = pc.index_in(self._words, words)
+        known, ids = wanted.drop_null().to_numpy(), self._ids.filter(wanted.is_valid()).chunks
+        unknown = np.delete(np.arange(len(words)), known)
         if len(unknown):
-            places[places < 0] = len(self._words) + np.arange(len(unknown))
-            self._ids = pa.concat_arrays([self._ids, self._work_out(unknown)])
-            self._words = pa.concat_arrays([self._words, unknown])
-        return self._ids.take(places)
+            ids.append(self._work_out(new_words := words.take(unknown)))
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, ids[-1]])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, unknown])))
 
     def _work_out(self, words: pa.Array) -> pa.Array:
         """Encode runs of words as one text, and part the ids by the bytes that they spell."""

@@ -90,7 +90,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is ``und`` with score 0, as is any text if the model knows no
     language. Ties go to the label that sorts first. Repeated rows stay.
     """
-    return with_fields(docs, _prediction(model), lang_pred="language", score="score")
+    return with_fields(docs, _prediction(docs, model), lang_pred="language", score="score")
 
 
 def keep_known_languages(
@@ -102,11 +102,11 @@ def keep_known_languages(
     """
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_prediction(model)["score"] >= max(least_score, math.ulp(0)))
+    return docs.where(_prediction(docs, model)["score"] >= max(least_score, math.ulp(0)))
 
 
-def _prediction(model: LanguageModel) -> Column:
-    return sliced_udf(lambda: model, "language STRING, score DOUBLE")("text")
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    return sliced_udf(docs.sparkSession, lambda: model, "language STRING, score DOUBLE")("text")
 
 
 def _grouped(

@@ -114,7 +114,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         halves=similarity.halves,
         hashes_per_half=similarity.hashes_per_half,
     )
-    sketch = sliced_udf(lambda: step, "size BIGINT, digest BINARY, halves ARRAY<BIGINT>")
+    schema = "size BIGINT, digest BINARY, halves ARRAY<BIGINT>"
+    sketch = sliced_udf(docs.sparkSession, lambda: step, schema)
     return materialize(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
 
 
@@ -126,10 +127,10 @@ def _stars(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     keyed = _shared_halves(nodes.join(broadcast_if_few(copies), ["node", "digest"], "left_anti"))
 
     step = partial(minhash.shingle_lists, width=similarity.shingle_words)
-    shingles = sliced_udf(lambda: step, "ARRAY<BIGINT>")("text").alias("shingles")
+    shingles = sliced_udf(docs.sparkSession, lambda: step, "ARRAY<BIGINT>")("text")
     candidates = _by_id(docs.select("doc_id", "text"), keyed.select("node"), "left_semi")
     sets, followers = materialize_all(
-        candidates.select(F.col("doc_id").alias("node"), shingles), _followers(keyed)
+        candidates.select("doc_id", shingles).toDF("node", "shingles"), _followers(keyed)
     )
 
     links = _links_to_leaders(followers, sets, similarity)

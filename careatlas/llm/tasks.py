@@ -5,24 +5,36 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm.kernels.buffers import bounded_slices
+from careatlas.llm.kernels.buffers import SLICE_BYTES, bounded_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Kept = TypeVar("Kept")
 Step = Callable[[pa.Array], pa.Array]
 
 
-def once_per_worker(spark: SparkSession, prepare: Callable[[], Step]) -> Callable[[], Step]:
-    """Let a Python worker keep a prepared step, and what it has remembered, for its next task."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it has chosen a size itself.
+
+    Spark's default is made for short rows. A batch of texts is buffered several times over on its
+    way, outside the heap, and those buffers keep their size.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
+
+
+def once_per_worker(spark: SparkSession, prepare: Callable[[], Kept]) -> Callable[[], Kept]:
+    """Let a Python worker keep what it has prepared, such as a memo, for its next task."""
     # Every worker unpickles a copy of its own, and holds it while its tasks refer to it.
     shelf = spark.sparkContext.broadcast([])
 
-    def prepared() -> Step:
+    def prepared() -> Kept:
         if not shelf.value:
             shelf.value.append(prepare())
         return shelf.value[0]
@@ -30,7 +42,9 @@ def once_per_worker(spark: SparkSession, prepare: Callable[[], Step]) -> Callabl
     return prepared
 
 
-def sliced_udf(prepare: Callable[[], Step], schema: str) -> Callable[[Column | str], Column]:
+def sliced_udf(
+    spark: SparkSession, prepare: Callable[[], Step], schema: str
+) -> Callable[[Column | str], Column]:
     """A column function that calls ``prepare`` once per task, and its result on bounded slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -39,7 +53,9 @@ def sliced_udf(prepare: Callable[[], Step], schema: str) -> Callable[[Column | s
             step = step or prepare()
             for rows in bounded_slices(batch):
                 yield step(batch[rows])
+            pa.default_memory_pool().release_unused()
 
+    use_small_batches(spark)
     return F.arrow_udf(apply, schema)
 
 

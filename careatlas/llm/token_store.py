@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from careatlas.llm.kernels.token_shards import SHARD_SCHEMA, Shard, build_shards, open_shards
 from careatlas.llm.kernels.vocabulary import library_encoder
-from careatlas.llm.tasks import once_per_worker, tokenizer_json
+from careatlas.llm.tasks import once_per_worker, tokenizer_json, use_small_batches
 from careatlas.sources.files import literal_path
 
 SHARD_TOKENS = 2**21
@@ -52,6 +52,7 @@ class TokenStore:
         stored, repeated ones too: null ids first, and equal ids in the order of a hash of their
         texts. An empty table gives an empty store.
         """
+        use_small_batches(docs.sparkSession)
         definition = tokenizer_json(tokenizer)
         encoder = once_per_worker(docs.sparkSession, lambda: library_encoder(definition))
         order = ["doc_id", "tie"]
