@@ -10,12 +10,14 @@ import pyarrow as pa
 
 from careatlas.llm.kernels.buffers import bounded_slices, cut_bytes
 from careatlas.llm.kernels.vocabulary import ID
-from careatlas.llm.kernels.wavelet import WaveletMatrix
+from careatlas.llm.kernels.wavelet import ShapedMatrix
 
 SHARD_SCHEMA = (
     "part INT, first_token BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, "
-    "doc_ends ARRAY<BIGINT>, planes BINARY, ranks BINARY"
+    "doc_ends ARRAY<BIGINT>, alphabet BINARY, planes ARRAY<BINARY>, ranks ARRAY<BINARY>"
 )
+# Every call of the encoder goes through its whole memo, so it should be given much text.
+ENCODED_AT_ONCE = 8 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,11 @@ class Shard:
     start: int
     doc_ids: pa.Array
     doc_ends: np.ndarray
-    matrix: WaveletMatrix
+    matrix: ShapedMatrix
 
     def documents(self) -> dict:
         bounds = np.r_[0, self.doc_ends]
-        ids = cut_bytes(self.matrix.sequence().astype(ID), bounds * ID.itemsize)
+        ids = cut_bytes(self.matrix.sequence(), bounds * ID.itemsize)
         return {
             "doc_id": self.doc_ids,
             "start": self.start + bounds[:-1],
@@ -61,18 +63,16 @@ def build_shards(
     ending = np.array([end_id], ID).tobytes()
     first_token = 0
     ids, doc_ids, doc_ends = bytearray(), [], []
-    for batch in batches:
-        encode, part = encoder(), batch["part"][0].as_py()
-        for rows in bounded_slices(batch["text"]):
-            encoded = encode(batch["text"][rows]).to_pylist()
-            for doc_id, own in zip(batch["doc_id"][rows].to_pylist(), encoded):
-                ids += own + ending
-                doc_ids.append(doc_id)
-                doc_ends.append(len(ids) // ID.itemsize)
-                if doc_ends[-1] >= shard_tokens:
-                    yield _shard_row(part, first_token, doc_ids, doc_ends, ids)
-                    first_token += doc_ends[-1]
-                    ids, doc_ids, doc_ends = bytearray(), [], []
+    for batch in _regrouped(batches):
+        part, encoded = batch["part"][0].as_py(), encoder()(batch["text"]).to_pylist()
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded):
+            ids += own + ending
+            doc_ids.append(doc_id)
+            doc_ends.append(len(ids) // ID.itemsize)
+            if doc_ends[-1] >= shard_tokens:
+                yield _shard_row(part, first_token, doc_ids, doc_ends, ids)
+                first_token += doc_ends[-1]
+                ids, doc_ids, doc_ends = bytearray(), [], []
     if doc_ids:
         yield _shard_row(part, first_token, doc_ids, doc_ends, ids)
 
@@ -82,19 +82,32 @@ def open_shards(
 ) -> Iterator[Shard]:
     """Views of stored shards."""
     for batch in batches:
-        for part, first_token, size, doc_ids, doc_ends, planes, ranks in zip(*batch.columns):
+        for part, first_token, size, doc_ids, doc_ends, *stored in zip(*batch.columns):
             yield Shard(
                 part_starts[part.as_py()] + first_token.as_py(),
                 doc_ids.values,
                 doc_ends.values.to_numpy(),
-                WaveletMatrix.load(size.as_py(), planes.as_buffer(), ranks.as_buffer()),
+                ShapedMatrix.load(*(value.as_py() for value in (size, *stored))),
             )
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``ENCODED_AT_ONCE`` bytes."""
+    pieces = []
+    for batch in batches:
+        for rows in bounded_slices(batch["text"]):
+            pieces.append(batch[rows])
+            if sum(piece.nbytes for piece in pieces) >= ENCODED_AT_ONCE:
+                yield pa.concat_batches(pieces)
+                pieces = []
+    if pieces:
+        yield pa.concat_batches(pieces)
+
+
 def _shard_row(
     part: int, first_token: int, doc_ids: list, doc_ends: list[int], ids: bytearray
 ) -> pa.RecordBatch:
-    planes, ranks = WaveletMatrix.of(np.frombuffer(ids, ID)).stored()
+    alphabet, planes, ranks = ShapedMatrix.of(np.frombuffer(ids, ID)).stored()
     return pa.record_batch(
         {
             "part": pa.array([part], pa.int32()),
@@ -102,6 +115,7 @@ def _shard_row(
             "n_tokens": doc_ends[-1:],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "doc_ends": [doc_ends],
+            "alphabet": [alphabet],
             "planes": [planes],
             "ranks": [ranks],
         }

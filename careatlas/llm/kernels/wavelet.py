@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import numpy as np
 WORD, COUNT = np.dtype("<u8"), np.dtype("<u4")
 WORD_BITS, BLOCK_WORDS = 64, 8
 BLOCK_BITS = WORD_BITS * BLOCK_WORDS
+COMMON_IDS = 256
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,14 @@ class BitPlane:
     def zeros(self) -> int:
         return self.size - int(self.ones_before[-1])
 
-    def unpacked(self) -> np.ndarray:
+    def interleave(self, at_zeros: np.ndarray, at_ones: np.ndarray) -> np.ndarray:
+        """Undo the sort by this plane's bits."""
         packed = self.blocks.view(np.uint8).ravel()
-        return np.unpackbits(packed, count=self.size, bitorder="little").view(bool)
+        bits = np.unpackbits(packed, count=self.size, bitorder="little").view(bool)
+        values = np.empty(self.size, at_ones.dtype)
+        values[np.flatnonzero(~bits)] = at_zeros
+        values[np.flatnonzero(bits)] = at_ones
+        return values
 
     def at(self, places: np.ndarray) -> np.ndarray:
         words = self.blocks.ravel()[places // WORD_BITS]
@@ -124,10 +131,7 @@ class WaveletMatrix:
         """All ids in order. Undoing the sorts is much faster than one access per place."""
         ids = np.zeros(self.planes[0].size, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, unsorted = plane.unpacked(), np.empty_like(ids)
-            unsorted[np.flatnonzero(~bits)] = ids[: plane.zeros]
-            unsorted[np.flatnonzero(bits)] = ids[plane.zeros :] | (1 << shift)
-            ids = unsorted
+            ids = plane.interleave(ids[: plane.zeros], ids[plane.zeros :] | (1 << shift))
         return ids
 
     def _sorted_range(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +144,78 @@ class WaveletMatrix:
         return first, end
 
 
+@dataclass(frozen=True)
+class ShapedMatrix:
+    """A wavelet matrix in which common ids take fewer planes, as in a Huffman code.
+
+    An id is coded as its place in the ``alphabet``, commonest first. The top plane parts the first
+    256 codes from the rest, and below it each side goes on with only the planes that it needs.
+    """
+
+    alphabet: np.ndarray
+    top: BitPlane
+    common: WaveletMatrix
+    rare: WaveletMatrix
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> ShapedMatrix:
+        counts = np.bincount(ids)
+        by_count = np.argsort(-counts, kind="stable")
+        codes = np.argsort(by_count).astype(np.min_scalar_type(len(counts) + COMMON_IDS)).take(ids)
+        is_rare = codes >= COMMON_IDS
+        return cls(
+            by_count[: np.count_nonzero(counts)].astype(COUNT),
+            BitPlane.of(is_rare),
+            WaveletMatrix.of(codes.compress(~is_rare)),
+            WaveletMatrix.of(codes.compress(is_rare) - COMMON_IDS),
+        )
+
+    @classmethod
+    def load(
+        cls, size: int, alphabet: bytes, planes: Sequence[bytes], ranks: Sequence[bytes]
+    ) -> ShapedMatrix:
+        """A view of what ``stored`` has given for ``size`` ids."""
+        (top,) = WaveletMatrix.load(size, planes[0], ranks[0]).planes
+        sides = map(WaveletMatrix.load, (top.zeros, size - top.zeros), planes[1:], ranks[1:])
+        return cls(np.frombuffer(alphabet, COUNT), top, *sides)
+
+    def stored(self) -> tuple[bytes, Sequence[bytes], Sequence[bytes]]:
+        """The alphabet, and the bits and rank directories of the top, common and rare planes."""
+        parts = (WaveletMatrix((self.top,)), self.common, self.rare)
+        return self.alphabet.tobytes(), *zip(*(part.stored() for part in parts))
+
+    def access(self, places: np.ndarray) -> np.ndarray:
+        """The ids at some places."""
+        is_rare, rare_before = self.top.at(places), self.top.rank(places)
+        codes = np.empty(len(places), np.int64)
+        codes[~is_rare] = self.common.access((places - rare_before)[~is_rare])
+        codes[is_rare] = self.rare.access(rare_before[is_rare]) + COMMON_IDS
+        return self.alphabet[codes].astype(np.int64)
+
+    def count(self, ids: np.ndarray) -> np.ndarray:
+        """How often each of some ids occurs."""
+        codes = self._codes(ids)
+        return self.common.count(codes) + self.rare.count(codes - COMMON_IDS)
+
+    def occurrences(self, token: int) -> np.ndarray:
+        """The places of one id, ascending."""
+        code = self._codes(np.array([token])).item()
+        if code < COMMON_IDS:
+            return self.top.select(False, self.common.occurrences(code))
+        return self.top.select(True, self.rare.occurrences(code - COMMON_IDS))
+
+    def sequence(self) -> np.ndarray:
+        """All ids in order."""
+        rare = self.alphabet[COMMON_IDS:].take(self.rare.sequence())
+        return self.top.interleave(self.alphabet.take(self.common.sequence()), rare)
+
+    def _codes(self, ids: np.ndarray) -> np.ndarray:
+        """-1 for an id that does not occur."""
+        order = np.argsort(self.alphabet)
+        nearest = order.take(np.searchsorted(self.alphabet[order], ids), mode="clip")
+        return np.where(self.alphabet[nearest] == ids, nearest, -1)
+
+
 def _low_ones(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """The ones among the lowest 0 to 64 bits of each word."""
     return np.bitwise_count(words << (WORD_BITS - bits).astype(WORD)).astype(np.int64)

@@ -6,7 +6,8 @@ output and can read it from any store. The row holds:
     part, first_token   the range of documents it belongs to, and its place within that range
     n_tokens            the number of its ids
     doc_ids, doc_ends   its documents, ascending, and the number of ids up to the end of each
-    planes, ranks       the bit planes of its ids and their rank directories
+    alphabet            its distinct ids, commonest first
+    planes, ranks       the bit planes of its ids' places in the alphabet, and rank directories
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from careatlas.llm import queries
 from careatlas.llm.kernels.vocabulary import ID
-from careatlas.llm.kernels.wavelet import WaveletMatrix
+from careatlas.llm.kernels.wavelet import ShapedMatrix, WaveletMatrix
 from careatlas.llm.token_store import TokenStore
 from careatlas.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, library_tokenizer, prose, with_clashes
@@ -24,9 +24,10 @@ def ids_of(row):
 
 @pytest.mark.parametrize("size", [1, 63, 64, 511, 512, 513, 5000])
 @pytest.mark.parametrize("alphabet", [1, 5, 256, 200_000])
-def test_the_matrix_answers_like_the_plain_sequence(size, alphabet):
+@pytest.mark.parametrize("kind", [WaveletMatrix, ShapedMatrix])
+def test_the_matrix_answers_like_the_plain_sequence(kind, size, alphabet):
     ids = np.random.default_rng(size).integers(alphabet, size=size)
-    matrix = WaveletMatrix.load(size, *WaveletMatrix.of(ids).stored())
+    matrix = kind.load(size, *kind.of(ids).stored())
     assert matrix.sequence().tolist() == matrix.access(np.arange(size)).tolist() == ids.tolist()
     asked = [*ids[:5].tolist(), 0, alphabet, 2**20, -1]
     assert matrix.count(np.array(asked)).tolist() == [(ids == n).sum() for n in asked]
