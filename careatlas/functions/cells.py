@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ NUMBER_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # The quantifiers are possessive so that very long remarks cannot overflow the regex stack.
 QUOTED_COMMA_PATTERN = r'(?:^|,)"(?:[^",]++|"")*+,'
 CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?[^,]*+),'
+_PASSED_CELL = r'(?:[^",][^,]*+,|,|"(?:(?:[^"]++|"")*+")?[^,]*+,)'
 
 
 def split_cells(line: str, needed: str | None = None) -> Column:
@@ -29,6 +33,18 @@ def split_cells(line: str, needed: str | None = None) -> Column:
              ELSE split({line}, ',', {pieces}) END""")
 
 
+def cells_at(line: str, positions: Sequence[int]) -> Column:
+    """Only the cells at some ascending positions from 1, in one pass that copies no others.
+
+    They are still in their quotes, and empty where the line is too short.
+    """
+    gaps = [position - earlier - 1 for earlier, position in pairwise([0, *positions])]
+    pattern = "".join(f"{_PASSED_CELL}{{{gap}}}+{CELL_PATTERN}" for gap in gaps)
+    groups = "\n".join(f"${number}" for number in range(1, len(gaps) + 1))
+    filled = F.concat(F.col(line), F.lit("," * positions[-1]))
+    return F.split(F.regexp_replace(filled, rf"(?s)\A{pattern}.*", groups), "\n")
+
+
 def unquoted_sql(cell: str) -> str:
     """SQL for a cell without its enclosing quotes and with doubled quotes made single."""
     return f"""

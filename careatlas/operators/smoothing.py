@@ -4,14 +4,14 @@ A node with a value settles halfway between it and the mean of its neighbors; a
 settles at that mean. Multiplied by the node's degree, these conditions form a symmetric linear
 system, ``weight * value - sum of neighbors' values = load``. Given the shared nodes, every tile can
 solve its own part, so conjugate gradients need only run on the shared nodes (their Schur
-complement). A step is one query that shuffles only those, while edges and values stay in place.
+complement). A step shuffles only those, while edges and values stay in place.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.frames import small_frame
@@ -81,13 +81,11 @@ def _solve_shared_nodes(held: HeldTiles, shared: DataFrame) -> DataFrame:
         )
     )
     while True:
-        observed = Observation()
-        state = materialize(
-            with_pull(state, "direction", loaded=False)
-            .selectExpr(*state.columns, "weight * direction - pull AS effect")
-            .observe(observed, *[F.expr(sql).alias(name) for name, sql in _STEP_FIGURES.items()])
-        )
-        energy, curvature, overlap, effect_energy, error = map(observed.get.get, _STEP_FIGURES)
+        pulled = with_pull(state, "direction", loaded=False)
+        effect = "weight * direction - pull AS effect"
+        state = materialize(pulled.selectExpr(*state.columns, effect))
+        figures = state.selectExpr(*_STEP_FIGURES.values()).first()
+        energy, curvature, overlap, effect_energy, error = figures
         if not error > TOLERANCE:
             return to_tiles(state, "value")
         length = energy / curvature

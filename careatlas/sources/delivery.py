@@ -9,10 +9,10 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import cell_text, is_blank, number, split_cells, trimmed
+from careatlas.functions.cells import cell_text, cells_at, is_blank, number, trimmed
 from careatlas.functions.keys import normal_key
 from careatlas.operators.frames import computed_once, small_frame
 from careatlas.session import concurrently
@@ -25,6 +25,8 @@ from careatlas.vocabulary import KEY, Release, Variable, usual_suffixes
 ENCODING = "ISO-8859-1"
 MAX_CELLS_PER_LINE = 100_000
 
+_PART = "_header_of"
+
 
 @dataclass(frozen=True)
 class SourceFile:
@@ -109,29 +111,26 @@ def scan_file(spark: SparkSession, file: SourceFile, multi_line: bool = False) -
     if multi_line:
         return materialize(_cleaned(_texts_of_records(spark, file), file))
 
+    # A text scan cannot tell which line is the first of a part. So all lines that equal the header
+    # are marked with their part, and only those beyond one per part are kept.
+    raw = F.col("value").cast("binary")
     lines = spark.read.text(literal_path(file.path)).select(
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-        (F.col("value").cast("binary") == file.header_line.encode(ENCODING)).alias("like_header"),
-        F.col("_metadata.file_path").alias("part"),
+        F.decode(raw, ENCODING).alias("line"),
+        F.when(raw == file.header_line.encode(ENCODING), F.col("_metadata.file_path")).alias(_PART),
     )
-    # A text scan cannot tell which line is the first of a part. So all lines that equal the header
-    # are counted and left out, and those beyond one per part are put back.
-    headers = Observation()
-    repeats = F.expr("count_if(like_header) - size(collect_set(if(like_header, part, NULL))) AS n")
-    data = lines.observe(headers, repeats).where(~F.col("like_header") & ~is_blank("line"))
-    rows = materialize(_cleaned(_texts_of_lines(data, file), file))
-    if not headers.get["n"]:
-        return rows
-    repeated = spark.range(headers.get["n"]).select(F.lit(file.header_line).alias("line"))
-    return rows.union(_cleaned(_texts_of_lines(repeated, file), file))
+    data = computed_once(lines, "line").where(~is_blank("line"))
+    stored = materialize(_cleaned(_texts_of_lines(data, file), file, _PART))
+    rows, headers = stored.where(F.isnull(_PART)), stored.where(F.isnotnull(_PART))
+    repeats = headers.agg(F.count("*") - F.size(F.collect_set(_PART))).first()[0]
+    return (rows.union(headers.limit(repeats)) if repeats else rows).drop(_PART)
 
 
 def _texts_of_lines(lines: DataFrame, file: SourceFile) -> DataFrame:
-    """The wanted cells of each ``line``, which is split only as far as the last of them."""
-    cells = split_cells("line", str(max(file.positions.values()))).alias("cells")
-    return computed_once(lines.select(cells), "cells").select(
-        *[cell_text(f"get(cells, {at - 1})").alias(name) for name, at in file.positions.items()]
-    )
+    """The wanted cells of each ``line``."""
+    wanted = sorted(set(file.positions.values()))
+    texts = [cell_text(f"cells[{wanted.index(at)}]").alias(n) for n, at in file.positions.items()]
+    cells = lines.select(cells_at("line", wanted).alias("cells"), _PART)
+    return computed_once(cells, "cells").select(*texts, _PART)
 
 
 def _texts_of_records(spark: SparkSession, file: SourceFile) -> DataFrame:
@@ -152,8 +151,9 @@ def _texts_of_records(spark: SparkSession, file: SourceFile) -> DataFrame:
     )
 
 
-def _cleaned(texts: DataFrame, file: SourceFile) -> DataFrame:
+def _cleaned(texts: DataFrame, file: SourceFile, *carried: str) -> DataFrame:
     return texts.select(
+        *carried,
         normal_key(KEY).alias(KEY),
         *[F.expr(f"nullif({name}, '') AS {name}") for name in file.places],
         *[number(f"`{name}`").alias(name) for name in file.variables],

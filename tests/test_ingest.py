@@ -63,7 +63,7 @@ def test_a_full_width_file_is_scanned_for_the_wanted_columns_only(spark, tmp_pat
     (file,) = inspect_release(spark, delivery.releases[0], delivery.input_dir, MEASURE_VARIABLES)
     scanned = scan_file(spark, file)
     (parsing,) = plans()
-    assert parsing.count("FileScan") == parsing.count(" split(") == 1 and "Exchange" not in parsing
+    assert parsing.count("FileScan") == parsing.count("split(") == 1 and "Exchange" not in parsing
     assert scanned.columns == [KEY, "nurse_practitioners"]
     assert_same_rows(scanned.collect(), [("0", 1799.0)])
 
