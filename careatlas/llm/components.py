@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.frames import with_group_figures
-from careatlas.operators.joins import null_safe_join
 from careatlas.sources.scratch import materialize
 
 
@@ -24,15 +23,18 @@ def as_stars(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbors to its least one."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    handed = null_safe_join(links, least, ["low"], "left")
-    return handed.selectExpr("coalesce(least, low) AS low", "high")
+    ends = links.selectExpr("low", "high", "explode(array(low, high)) AS node")
+    return (
+        with_group_figures(ends, "node", "high", least=F.min("low"))
+        .where("node = low")
+        .selectExpr("least AS low", "high")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbors to its least one."""
     return (
-        with_group_figures(links, "high", least=F.min("low"))
+        with_group_figures(links, "high", "low", least=F.min("low"))
         .selectExpr("least AS low", "if(low = least, high, low) AS high")
         .distinct()
     )

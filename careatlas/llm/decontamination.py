@@ -7,7 +7,8 @@ Matches at the same offset form a passage, which counts only if it fills the ite
 consistently: where the item repeats a value, the passage must repeat its own.
 
 Only built-in functions are used. A Bloom filter of fixed size stops almost all windows before the
-join, so the corpus is not shuffled, whatever the size of the benchmark.
+join, so the corpus is not shuffled, whatever the size of the benchmark. The join is salted, since
+one leaked passage may be in very many documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.frames import broadcast_if_few, row_key, unused_name
+from careatlas.llm.frames import broadcast_if_few, copies_for, row_key, salt, unused_name
 from careatlas.llm.word_lists import NUMBER_WORDS, PRONOUNS, UNITS
 from careatlas.sources.scratch import materialize
 
@@ -65,13 +66,13 @@ def find_contamination(
         F.bit_or(F.expr(_FILTER_BITS)).alias("bits")
     )
     passes = F.expr(f"{_FILTER_ROW} = filter_row AND ({_FILTER_BITS}) & ~bits = 0")
-    hits = (
+    probes = materialize(
         _windows(_templates(docs, "doc_id"), F.lit(widths or [overlap.window]))
         .selectExpr("row", "at", "key", "slice(words, at, width) AS found")
         .join(F.broadcast(bloom), passes)
-        .select("row", "at", "key", "found")
-        .join(index, "key")
+        .select("row", "at", "key", "found", salt("row").alias("salt"))
     )
+    hits = probes.join(copies_for(probes, index, "key"), ["key", "salt"])
     return (
         _consistent_tokens(hits, overlap)
         .groupBy("row", "item", "item_tokens", "place")

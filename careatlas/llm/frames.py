@@ -10,6 +10,8 @@ from careatlas.session import rows_per_task
 
 # A side is broadcast up to this many short values for each row that a task may hold.
 BROADCAST_VALUES_PER_ROW = 5
+# As many as a long has bits, so that the salts of a group fit into an aggregate of fixed size.
+SALTS = 64
 
 
 def row_key(id_column: str = "doc_id") -> Column:
@@ -42,14 +44,38 @@ def broadcast_if_few(side: DataFrame, stored: DataFrame | None = None) -> DataFr
     return F.broadcast(side) if stored.count() * len(stored.columns) <= limit else side
 
 
+def salt(spread_by: str, salts: Column | int = SALTS) -> Column:
+    """A row's share of its group, from a column that differs within it; the same on every retry."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+
+
 def with_group_figures(
-    rows: DataFrame, key: str, having: str = "true", **figures: Column
+    rows: DataFrame, key: str, spread_by: str, having: str = "true", **figures: Column
 ) -> DataFrame:
     """Give rows the aggregates of their group, keeping the groups for which ``having`` holds.
 
     Unlike a window, this never brings a group into one task. The aggregates are combined before
-    the shuffle, and the null-safe comparison gives both sides of the join a shuffle of their own,
-    which is what adaptive execution needs in order to split a hot key.
+    the shuffle, and note which salts their rows have. They are then copied to just those salts, so
+    a hot group is split without a pass to find it. Adaptive execution can split a salt further.
+    """
+    salted = rows.withColumn("salt", salt(spread_by))
+    copies = (
+        salted.groupBy(key)
+        .agg(
+            F.expr("bit_or(shiftleft(1L, salt)) AS salts_in_use"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
+        .where(having)
+        .withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        .where("getbit(salts_in_use, salt) = 1")
+        .drop("salts_in_use")
+    )
+    return null_safe_join(salted, copies, [key, "salt"], "inner").drop("salt")
+
+
+def copies_for(salted: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
+    """The partners of some stored rows, once for each ``salt`` that those have under their key.
+
+    Joining on key and salt then gives the rows of the plain join, with a hot key spread over tasks.
     """
-    groups = rows.groupBy(key).agg(*[figure.alias(name) for name, figure in figures.items()])
-    return null_safe_join(rows, groups.where(having), [key], "inner")
+    return partners.join(salted.select(*key, "salt").distinct(), list(key))

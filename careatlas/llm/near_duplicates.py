@@ -12,6 +12,7 @@
    into blocks, and each searches the blocks that hold its candidates.
 
 So every candidate pair is confirmed, ruled out or already connected, and nothing is capped.
+Every join on something that many documents can share is salted by document.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.components import as_stars
-from careatlas.llm.frames import broadcast_if_few, unused_name, with_group_figures
+from careatlas.llm.frames import broadcast_if_few, copies_for, salt, unused_name, with_group_figures
 from careatlas.llm.kernels import minhash
 from careatlas.llm.tasks import sliced_udf
 from careatlas.operators.joins import null_safe_join
@@ -122,7 +123,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _stars(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document (``high``) that is not the first of its component, with that one (``low``)."""
     nodes = sketches.where("size > 0 AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "node")
-    equal = with_group_figures(nodes, "digest", "low < last", low=F.min("node"), last=F.max("node"))
+    equal = with_group_figures(
+        nodes, "digest", "node", having="low < last", low=F.min("node"), last=F.max("node")
+    )
     copies = materialize(equal.where("low < node").select("low", "node", "digest"))
     keyed = _shared_halves(nodes.join(broadcast_if_few(copies), ["node", "digest"], "left_anti"))
 
@@ -142,9 +145,8 @@ def _stars(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     further = _links_between_components(undecided.join(keyed, ["node", "size"]), sets, similarity)
     if further.isEmpty():
         return stars
-    merged = as_stars(further)
-    moved = stars.join(broadcast_if_few(merged.toDF("least", "low")), "low", "left")
-    return materialize(moved.selectExpr("coalesce(least, low) AS low", "high").union(merged))
+    # Once the components have been joined among themselves, their members follow in one pass.
+    return as_stars(stars.union(as_stars(further)))
 
 
 def _shared_halves(nodes: DataFrame) -> DataFrame:
@@ -156,7 +158,8 @@ def _shared_halves(nodes: DataFrame) -> DataFrame:
     shared = with_group_figures(
         nodes.select("node", "size", F.explode("halves").alias("half")),
         "half",
-        "holders > 1",
+        spread_by="node",
+        having="holders > 1",
         holders=F.count("*"),
         name=F.bit_xor(F.xxhash64("node")),
     )
@@ -180,25 +183,31 @@ def _followers(keyed: DataFrame) -> DataFrame:
         .select(F.xxhash64("first", "second").alias("bucket"), "node", "size", "company")
     )
     leader = F.min(F.struct((-F.col("company")).alias("rarity"), "node", "size"))
-    return (
-        with_group_figures(members, "bucket", "members > 1", leader=leader, members=F.count("*"))
-        .where("node != leader.node")
-        .select("bucket", "node", "size", "leader")
+    led = with_group_figures(
+        members, "bucket", "node", having="members > 1", leader=leader, members=F.count("*")
     )
+    return led.where("node != leader.node").select("bucket", "node", "size", "leader")
 
 
-def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each follower once with each of its leaders.
+def _blocks() -> Column:
+    """Aggregate: the number of blocks that the sets of some documents fill."""
+    return F.ceil(F.sum("size") / BLOCK_SHINGLES)
 
-    A leader may have very many followers. It is joined last, when the rows are large enough for
-    adaptive execution to see the skew.
-    """
+
+def _salted_by_size(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows with one ``salt`` per block of their key, for partners that are costly to copy."""
+    sized = with_group_figures(rows, key, "node", salts=_blocks())
+    return materialize(sized.select(*rows.columns, salt("node", F.col("salts")).alias("salt")))
+
+
+def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each follower once with each of its leaders, whose sets go to every block of them."""
+    fitting = followers.where(similarity.reached("least(size, leader.size)", "size", "leader.size"))
+    pairs = fitting.selectExpr("node", "size", "leader.node AS other").distinct()
+    pairs = _salted_by_size(pairs, "other")
     return materialize(
-        followers.where(similarity.reached("least(size, leader.size)", "size", "leader.size"))
-        .selectExpr("node", "leader.node AS other")
-        .distinct()
-        .join(sets, "node")
-        .join(sets.toDF("other", "others"), "other")
+        pairs.join(sets, "node")
+        .join(copies_for(pairs, sets.toDF("other", "others"), "other"), ["other", "salt"])
         .where(similarity.links("shingles", "others"))
         .selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
     )
@@ -215,12 +224,13 @@ def _undecided(
     placed = placed.selectExpr("bucket", "node", "size", "coalesce(low, node) AS component")
     is_mixed = F.min("component") < F.max("component")
     member = ["node", "size", "component"]
-    unsettled = with_group_figures(placed, "bucket", "mixed", mixed=is_mixed).select(member)
-    shingles = sets.join(broadcast_if_few(materialize(unsettled.distinct())), "node").select(
+    mixed = with_group_figures(placed, "bucket", "node", having="mixed", mixed=is_mixed)
+    unsettled = materialize(mixed.select(member).distinct())
+    shingles = sets.join(broadcast_if_few(unsettled), "node").select(
         *member, F.explode("shingles").alias("shingle")
     )
     return materialize(
-        with_group_figures(shingles, "shingle", "mixed", mixed=is_mixed)
+        with_group_figures(shingles, "shingle", "node", having="mixed", mixed=is_mixed)
         .groupBy(member)
         .agg(F.count("*").alias("shared"))
         .where(similarity.reached("shared", "size", "shared"))
@@ -237,33 +247,33 @@ def _links_between_components(
     per pair of documents. A document looks only at components that outrank its own, so the members
     of a large one never meet each other.
     """
-    blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES)
-    ranked = with_group_figures(undecided, "component", bulk=blocks).selectExpr(
+    ranked = with_group_figures(undecided, "component", "node", bulk=_blocks()).selectExpr(
         *("node", "size", "shared", "firsts"),
         "struct(bulk, component) AS rank",
         "if(bulk > 1, xxhash64(component), commonest) AS shelf",
     )
-    members = materialize(with_group_figures(ranked, "shelf", blocks=blocks).join(sets, "node"))
+    shelved = with_group_figures(ranked, "shelf", "node", blocks=_blocks())
+    members = materialize(shelved.join(sets, "node"))
 
-    halves = members.withColumn("half", F.explode("firsts"))
+    halves = members.withColumn("salt", salt("node")).withColumn("half", F.explode("firsts"))
     bounds = map(F.expr, ("max(rank) AS rank", "max(shared) AS shared", "min(size) AS size"))
     shelves = halves.groupBy("half", "shelf", "blocks").agg(F.struct(*bounds).alias("other"))
     possible = "rank < other.rank AND " + similarity.reached(
         "least(shared, other.shared)", "size", "other.size"
     )
-    wanted = halves.drop("shelf", "blocks").join(shelves, "half").where(possible)
-    searches = (
-        members.drop("shelf", "blocks")
-        .join(wanted.select("node", "shelf", "blocks").distinct(), "node")
-        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    )
+    met = halves.drop("shelf", "blocks").join(copies_for(halves, shelves, "half"), ["half", "salt"])
+    wanted = met.where(possible).select("node", "size", "shelf", "blocks").distinct()
+    wanted = _salted_by_size(wanted, "shelf")
+    block = F.expr("explode(sequence(0, blocks - 1))").alias("block")
+    searches = members.drop("shelf", "blocks").join(wanted, ["node", "size"]).select("*", block)
     bundles = members.groupBy("shelf", F.expr("pmod(xxhash64(node), blocks) AS block")).agg(
         F.collect_list(F.struct("rank", "size", "shared", "shingles")).alias("bundle")
     )
     linked = f"other -> {possible} AND {similarity.links('shingles', 'other.shingles')}"
     found = f"array_distinct(filter(bundle, {linked}).rank.component)"
+    offers = copies_for(wanted.select("shelf", "salt", block), bundles, "shelf", "block")
     return materialize(
-        null_safe_join(searches, bundles, ["shelf", "block"], "inner")
+        null_safe_join(searches, offers, ["shelf", "block", "salt"], "inner")
         .where(f"exists(bundle, {linked})")
         .selectExpr("rank.component", f"explode({found}) AS other")
         .selectExpr("least(component, other) AS low", "greatest(component, other) AS high")

@@ -85,6 +85,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     counted = with_group_figures(
         candidates,
         "fingerprint",
+        spread_by="row",
         owners=F.count_distinct(F.struct("owner")),
         repositories=F.count_distinct(F.struct("owner", "place")),
     )
