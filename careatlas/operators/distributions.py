@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.joins import null_safe_join
+from careatlas.operators.joins import lookup_join
 from careatlas.operators.scans import running_totals
 
 
@@ -30,10 +30,10 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str, /, **weights
 def with_standing(rows: DataFrame, group: Sequence[str], value: str, **weights: str) -> DataFrame:
     """Give every row with a non-null value the ``distribution`` columns of that value.
 
-    Each row has one partner, so adaptive execution can split the rows of a frequent value.
+    The rows stay in place if the distribution is small, and a frequent value is salted otherwise.
     """
     standings = distribution(rows, group, value, **weights)
-    return null_safe_join(rows, standings, [*group, value], "inner")
+    return lookup_join(rows.where(f"{value} IS NOT NULL"), standings, [*group, value])
 
 
 def median(value: str) -> Column:

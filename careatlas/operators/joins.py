@@ -59,6 +59,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return balanced_join([rows, lookup], keys, "left").rows
 
 
+def matching_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup_join`` without the rows that find no partner."""
+    marked = lookup.withColumn("_listed", F.lit(True))
+    return lookup_join(rows, marked, keys).where("_listed").drop("_listed")
+
+
 def balanced_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> Joined:
     """Join frames one after another (``left`` or ``full``), splitting crowded keys over tasks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators.distributions import distribution, median, with_standing
-from careatlas.operators.joins import null_safe_join, with_summary
+from careatlas.operators.joins import lookup_join, matching_rows, with_summary
 from careatlas.plans.access.states import AREA, in_state_and_nation
 from careatlas.plans.warehouse.panel import PANEL_KEY, read_figures, read_panel
 from careatlas.sources.scratch import materialize
@@ -49,9 +49,10 @@ def rank_by_density(panel: DataFrame) -> DataFrame:
     states = standings.where("area_level = 'state'")
     in_state = states.selectExpr(RELEASE, STATE, "density", "rows_before + 1 AS state_rank")
     state_medians = states.groupBy(RELEASE, STATE).agg(median("density").alias("state_median"))
+    # A density has one row per state here, however many counties have it.
+    ranks = in_state.join(in_nation, ["density", RELEASE])
     return (
-        null_safe_join(counties, in_state, ["density", RELEASE, STATE], "inner")
-        .join(in_nation, ["density", RELEASE])
+        matching_rows(counties, ranks, ["density", RELEASE, STATE])
         .transform(with_summary, state_medians, [RELEASE, STATE])
         .select(
             *PANEL_KEY,
@@ -125,7 +126,7 @@ def correlate_indicators(panel: DataFrame) -> DataFrame:
         for a, b in combinations(names, 2)
     )
     return (
-        values.join(mean_ranks, ["value", RELEASE, "indicator"], "left")
+        lookup_join(values, mean_ranks, ["value", RELEASE, "indicator"])
         .groupBy(*PANEL_KEY)
         .agg(*map(F.expr, side_by_side))
         .selectExpr(RELEASE, f"inline(array({pairs}))")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careatlas.operators.joins import matching_rows
 from careatlas.sources.tables import read_table
 from careatlas.vocabulary import COUNTY, RELEASE
 
@@ -42,14 +43,15 @@ def neighborhoods(counties: DataFrame, borders: DataFrame) -> DataFrame:
     """
     senders = counties.withColumnRenamed(COUNTY, NEIGHBOR)
     own = senders.withColumns({COUNTY: F.col(NEIGHBOR), "is_own": F.lit(True)})
-    sent = senders.join(both_directions(borders).drop("road_km"), NEIGHBOR)
+    sent = matching_rows(both_directions(borders).drop("road_km"), senders, [NEIGHBOR])
     return own.unionByName(sent.withColumn("is_own", F.lit(False)))
 
 
 def edges_among(counties: DataFrame, borders: DataFrame) -> DataFrame:
     """The borders whose two counties both have a row, in one ``layer`` per release."""
+    lows, highs = (counties.selectExpr(f"{COUNTY} AS {end}", RELEASE) for end in ("low", "high"))
     return (
-        borders.join(counties.selectExpr(f"{COUNTY} AS low", RELEASE), "low")
-        .join(counties.selectExpr(f"{COUNTY} AS high", RELEASE), ["high", RELEASE])
+        matching_rows(borders.select("low", "high"), lows, ["low"])
+        .transform(matching_rows, highs, ["high", RELEASE])
         .selectExpr(f"{RELEASE} AS layer", "low", "high")
     )

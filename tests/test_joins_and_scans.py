@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas.operators import joins
-from careatlas.operators.distributions import medians
+from careatlas.operators.distributions import medians, with_standing
 from careatlas.operators.frames import small_frame
 from careatlas.operators.joins import balanced_join, lookup_join
 from careatlas.operators.scans import OrderedGroups, Scan
+from careatlas.plans.spatial.borders import NEIGHBOR, neighborhoods
 from careatlas.session import broadcast_limit, setting
+from careatlas.vocabulary import COUNTY
 from tests.helpers import assert_same_rows, physical_plan
 
 ROWS_PER_KEY = {
@@ -77,6 +79,24 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, tiny_tasks):
     assert largest_partition_share(joined) < 0.4
 
 
+def test_the_rows_of_a_frequent_value_get_their_standing_in_many_tasks(spark, tiny_tasks):
+    values = [("all", value) for value in (*[0.0] * 300, 1.5, None)]
+    rows = small_frame(spark, values, "name STRING, value DOUBLE").coalesce(1)
+    ranked = with_standing(rows, ["name"], "value").select("value", "rows_before", "rows_total")
+    assert_same_rows(ranked.collect(), [*[(0.0, 0, 301)] * 300, (1.5, 300, 301)])
+    assert largest_partition_share(ranked) < 0.4
+
+
+def test_a_county_with_very_many_borders_is_spread_over_tasks(spark, tiny_tasks):
+    others = [f"{number:05d}" for number in range(1, 301)]
+    pairs = [("00000", other, 10) for other in others]
+    borders = small_frame(spark, pairs, "low STRING, high STRING, road_km INT").coalesce(1)
+    hub = small_frame(spark, [("00000",)], f"{COUNTY} STRING")
+    sent = neighborhoods(hub, borders).where("NOT is_own").select(COUNTY, NEIGHBOR)
+    assert_same_rows(sent.collect(), [(other, "00000") for other in others])
+    assert largest_partition_share(sent) < 0.4
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, capsys):
     rows, lookup = side(spark, 0)[1], side(spark, 1)[1]
     assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, lookup, ["key"]), capsys)
