@@ -3,8 +3,8 @@
 A text is cut into words and numbers, without regard to case or punctuation. Its template has a
 typed placeholder for every number, unit and name (a capitalized word or a pronoun). Windows of the
 documents are hash-joined with those of the items, both as they are worded and as templates.
-Matches at the same offset form a passage, which counts only if it fills the item's slots
-consistently: where the item repeats a value, the passage must repeat its own.
+Matches at the same offset form a passage, which counts only if it has plain words and fills the
+item's slots consistently: where the item repeats a value, the passage must repeat its own.
 
 Only built-in functions are used. A Bloom filter of fixed size stops almost all windows before the
 join, so the corpus is not shuffled, whatever the size of the benchmark. The join is salted, since
@@ -42,12 +42,16 @@ class Overlap:
     ``shortest_item`` tokens says too little to be traced. Consistent passages must cover
     ``least_tokens`` of an item, or all of a shorter one. A passage may break ``conflict_share`` of
     the item's repeats, since two parameters can be equal by chance.
+
+    Slots alone fit any list of numbers or names. So a passage that is not worded as in the item
+    needs ``least_plain_words`` words that are no slots, or just one if it spans the whole item.
     """
 
     window: int = 8
     least_tokens: int = 13
     shortest_item: int = 4
     conflict_share: float = 1 / 3
+    least_plain_words: int = 4
 
 
 def find_contamination(
@@ -56,9 +60,9 @@ def find_contamination(
     """One row per document and item (``item_id``, ``text``) that it holds.
 
     ``matched_tokens`` of the ``item_tokens`` are covered, ``changed_slots`` of them by another
-    value. A window that is short or more than half slots must match as worded. Null and empty texts
-    match nothing, and if either table is empty, so is the result. Rows are told apart by id and
-    text: repeated ones count once, and ids may be null.
+    value. An item that is shorter than a window or all slots must match as worded. Null and empty
+    texts match nothing, and if either table is empty, so is the result. Rows are told apart by id
+    and text: repeated ones count once, and ids may be null.
     """
     index = materialize(_index(benchmark, overlap))
     widths = [width for (width,) in index.select("width").distinct().collect()]
@@ -72,9 +76,8 @@ def find_contamination(
         .join(F.broadcast(bloom), passes)
         .select("row", "at", "key", "found", salt("row").alias("salt"))
     )
-    hits = probes.join(copies_for(probes, index, "key"), ["key", "salt"])
     return (
-        _consistent_tokens(hits, overlap)
+        _consistent_tokens(_hits(probes, index), overlap)
         .groupBy("row", "item", "item_tokens", "place")
         .agg(F.bool_and(F.col("original") != F.col("value")).alias("changed"))
         .groupBy("row", "item", "item_tokens")
@@ -160,7 +163,6 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = _templates(benchmark.select("item_id", "text").distinct(), "item_id")
     width = f"greatest({overlap.shortest_item}, least(size(words), {overlap.window}))"
-    slot_count = "size(filter(slots, is_slot -> is_slot))"
     return (
         _windows(items, F.array(F.expr(width)))
         .selectExpr(
@@ -169,8 +171,31 @@ def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             "slice(words, at, width) AS originals",
             f"transform(slice(template, at, width), code -> code IN {_SLOTS}) AS slots",
         )
-        .where(f"worded = 1 OR width = {overlap.window} AND 2 * {slot_count} <= width")
+        .where(f"worded = 1 OR width = {overlap.window}")
+    )
+
+
+def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Pairs of equal windows of documents and items, for every passage that can count.
+
+    A join by key would pair each window of a table of numbers with each of the items' lists. Since
+    a passage needs a plain word, templates of slots alone are instead looked up by position, along
+    the passages that the other windows have found.
+    """
+    only_slots = F.expr("worded = 0 AND array_min(slots)")
+    hits = probes.join(copies_for(probes, index.where(~only_slots), "key"), ["key", "salt"])
+    lists = index.where(only_slots)
+    if lists.isEmpty():
+        return hits
+    passages = materialize(
+        hits.where("worded = 0").selectExpr("row", "salt", "item", "at - item_at AS by").distinct()
+    )
+    along = (
+        passages.join(copies_for(passages, lists, "item"), ["item", "salt"])
+        .withColumn("at", F.col("item_at") + F.col("by"))
+        .join(probes, ["row", "salt", "at", "key"])
     )
+    return hits.unionByName(along.drop("by"))
 
 
 def _consistent_tokens(hits: DataFrame, overlap: Overlap) -> DataFrame:
@@ -181,11 +206,13 @@ def _consistent_tokens(hits: DataFrame, overlap: Overlap) -> DataFrame:
         "col AS value)"
     )
     fillings = "size(array_distinct(transform(slots, slot -> array(slot.original, slot.value))))"
+    plain_words = f"if(size(tokens) = item_tokens, 1, {overlap.least_plain_words})"
     return (
         hits.select("*", F.posexplode("found"))
         .groupBy(*passage)
         .agg(F.collect_set(token).alias("tokens"))
         .withColumn("slots", F.filter("tokens", lambda one: one.is_slot))
+        .where(f"worded = 1 OR size(tokens) - size(slots) >= {plain_words}")
         .withColumn("parameters", F.size(F.array_distinct("slots.original")))
         .where(
             F.expr(f"{fillings} - parameters")

@@ -54,6 +54,33 @@ def test_what_is_caught_and_what_is_not(spark, plans):
     assert_no_python(plans(flags))
 
 
+def test_questions_that_are_mostly_slots_are_caught_with_other_values(spark):
+    drive = "{} drives for {} hours at {} mph and {} hours at {} mph. How many miles did {} drive?"
+    run = "{} ran {} {} in {} minutes, {} {} in {} minutes and {} {} in {} minutes. How far is it?"
+    mean, convert = "Find the mean of {} and round it.", "Convert {} miles {} yards {} feet to {}."
+    table = " ".join(map(str, range(100, 120)))
+    items = {
+        1: drive.format("John", 3, 60, 2, 30, "he"),
+        2: run.format("Tom", 5, "miles", 40, 3, "miles", 25, 2, "miles", 15),
+        None: mean.format(COUNTING),
+        4: convert.format(5, 300, 2, "meters"),
+    }
+    cases = {
+        drive.format("Mary", 4, 50, 5, 20, "she"): (1, 20, 6),
+        run.format("Noor", 8, "km", 50, 6, "km", 35, 4, "km", 20): (2, 22, 10),
+        mean.format(table): (None, 27, 20),
+        convert.format(7, 150, 1, "km"): (4, 9, 4),
+        run.format("Noor", 8, "km", 50, 6, "days", 35, 4, "grams", 20): None,
+        table: None,
+        f"scores of {table} and more": None,
+    }
+    rows = [(n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, text in enumerate(cases)]
+    docs, questions = documents(spark, rows), benchmark(spark, items.items())
+    flags = sorted(flag_contamination(docs, questions).collect())
+    assert [row[3:] if row.contaminated else None for row in flags] == list(cases.values())
+    assert sorted(row.doc_id for row in drop_contaminated(docs, questions).collect()) == [4, 5, 6]
+
+
 def test_every_row_is_judged_by_its_own_text(spark, tiny_tasks):
     clean = [(None, text) for text in ODD_TEXTS] + [(1, prose(40, 1))]
     dirty = [(None, ITEM), (1, VARIANT), *[(n // 2, LONG_ITEM) for n in range(80)]]
