@@ -19,12 +19,14 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``low``, ``high`` and a positive whole ``length``. Ties go to the smaller source.
 
     The tiles first agree on the routes to their shared nodes. Then each works out its own nodes.
+    Searches run side by side on the cores that the tiles leave free.
     """
     tiles = Tiles.of(edges.withColumn("layer", F.lit("")))
     starts = sources.selectExpr("search", "node", "0L AS distance", "node AS source")
     known = tiles.place(starts.withColumn("layer", F.lit("")))
     known = known.select("layer", "tile", *starts.columns)
-    with tiles.held(tiles.shared_members) as held:
+    searches = sorted(sources.agg(F.collect_set("search")).first()[0])
+    with tiles.held(tiles.shared_members, searches) as held:
         if tiles.is_split:
             known = materialize(known)
             agreed = _to_tiles(_agreed_routes(tiles, held, known), tiles)

@@ -12,12 +12,12 @@ node with very many neighbors are spread over several tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.operators.frames import small_frame
@@ -27,6 +27,7 @@ from careatlas.sources.scratch import materialize
 
 NODE = ["layer", "node"]
 TILE = ["layer", "tile"]
+_LANE = [*TILE, "task"]
 
 # An edge is handled as two array entries, so a task can take more of them than it can rows.
 EDGES_PER_ROW = 5
@@ -84,38 +85,65 @@ class Tiles:
         return rows.withColumns({"tile": F.lit(0), "tile_count": F.lit(1)})
 
     @contextmanager
-    def held(self, members: DataFrame) -> Iterator[HeldTiles]:
+    def held(self, members: DataFrame, searches: Sequence[str] = ()) -> Iterator[HeldTiles]:
         """Keep each tile's edges and placed ``members`` where they are for a ``with`` block.
 
         They are shuffled once and cached with their lineage, so a lost executor's are read again.
+        Messages may each name a ``search`` among independent ``searches``. While there are fewer
+        tiles than cores, a tile is then held by several tasks, which share the searches out.
         """
-        placed = _bundled(members, "members", self.tasks).hint("shuffle_hash")
-        rows = _bundled(self.edges, "edges", self.tasks).join(placed, TILE, "left")
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
+        busy = self.tasks if self.is_split else 1
+        count = max(1, min(len(searches), math.ceil(cores / busy)))
+        lanes = Lanes(count, max(self.tasks, busy * count), searches)
+        placed = lanes.copied(members, "members").hint("shuffle_hash")
+        rows = lanes.copied(self.edges, "edges").join(placed, _LANE, "left")
         if self.is_split:
             rows.persist().count()
         try:
-            yield HeldTiles(rows, self.tasks)
+            yield HeldTiles(rows, lanes)
         finally:
             rows.unpersist()
 
 
 @dataclass(frozen=True)
 class HeldTiles:
-    """One row per tile, partitioned so that only the messages to it have to be shuffled."""
+    """One row per tile and lane, placed so that only the messages to it have to be shuffled."""
 
     rows: DataFrame
-    tasks: int
+    lanes: Lanes
 
     def visit(
         self, messages: DataFrame, kernel: TileKernel, schema: str, everywhere: bool = False
     ) -> DataFrame:
         """Run a kernel on the tiles that have messages, or on all; its rows get their tile."""
-        mail = _bundled(messages, "messages", self.tasks).hint("shuffle_hash")
-        visits = self.rows.join(mail, TILE, "left" if everywhere else "inner")
+        mail = self.lanes.dealt(messages, "messages").hint("shuffle_hash")
+        visits = self.rows.join(mail, _LANE, "left" if everywhere else "inner")
         return visits.mapInArrow(partial(visit_tiles, kernel), f"layer STRING, tile INT, {schema}")
 
 
-def _bundled(rows: DataFrame, name: str, tasks: int) -> DataFrame:
-    """A tile's rows as one array, which the size of a tile bounds."""
-    bundle = F.collect_list(F.struct(*rows.drop(*TILE).columns)).alias(name)
-    return rows.repartition(tasks, *TILE).groupBy(TILE).agg(bundle)
+@dataclass(frozen=True)
+class Lanes:
+    """Each tile has ``count`` lanes in different ``tasks``, and the ``searches`` take turns."""
+
+    count: int
+    tasks: int
+    searches: Sequence[str]
+
+    def copied(self, rows: DataFrame, name: str) -> DataFrame:
+        """Bundle all of a tile's rows in each of its lanes."""
+        return self._bundled(rows, name, F.explode(F.lit(list(range(self.count)))))
+
+    def dealt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Bundle each of a tile's rows in the lane of its ``search``."""
+        if self.count == 1:
+            return self.copied(rows, name)
+        turn = F.array_position(F.lit(list(self.searches)), F.col("search"))
+        return self._bundled(rows, name, turn % self.count)
+
+    def _bundled(self, rows: DataFrame, name: str, lane: Column) -> DataFrame:
+        """A lane's rows as one array, which the size of a tile bounds."""
+        bundle = F.collect_list(F.struct(*rows.drop(*TILE).columns)).alias(name)
+        task = f"int(pmod(bigint(hash(layer)) + tile * {self.count} + lane, {self.tasks}))"
+        placed = rows.withColumn("lane", lane).withColumn("task", F.expr(task))
+        return placed.repartitionById(self.tasks, "task").groupBy(_LANE).agg(bundle)

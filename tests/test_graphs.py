@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from careatlas.operators import coverage
 from careatlas.operators.components import connected_components
@@ -94,6 +95,21 @@ def test_a_route_visits_only_the_tile_that_it_has_just_reached(spark, edges, mon
     assert visited == [{0}, {1}, {2}, {0, 1, 2}] and found.count() == 100
 
 
+def test_the_searches_of_a_tile_run_in_different_tasks(spark, any_tiles, edges, monkeypatch):
+    placed, visit = set(), HeldTiles.visit
+
+    def spy(held, *rest):
+        found = visit(held, *rest)
+        placed.update(found.where("tile = 0").select("search", F.spark_partition_id()).collect())
+        return found
+
+    monkeypatch.setattr(HeldTiles, "visit", spy)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    sources = sources_of(spark, first=NODES[:1], second=NODES[1:2], third=NODES[2:3])
+    assert nearest_sources(sources, graph(spark, all=edges[:60])).count() == 3 * 61
+    assert len(placed) == len({task for _, task in placed}) == 3
+
+
 def test_a_visit_shuffles_its_messages_and_not_the_edges(spark, edges, plans):
     schema = "layer STRING, tile INT, search STRING, node STRING, distance BIGINT, source STRING"
     message = small_frame(spark, [("only", 0, "", NODES[0], 0, NODES[0])], schema)
