@@ -59,6 +59,7 @@ def with_group_figures(
     a hot group is split without a pass to find it. Adaptive execution can split a salt further.
     """
     salted = rows.withColumn("salt", salt(spread_by))
+    in_use = f"filter(sequence(0, {SALTS - 1}), bit -> getbit(salts_in_use, bit) = 1)"
     copies = (
         salted.groupBy(key)
         .agg(
@@ -66,8 +67,7 @@ def with_group_figures(
             *[figure.alias(name) for name, figure in figures.items()],
         )
         .where(having)
-        .withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        .where("getbit(salts_in_use, salt) = 1")
+        .withColumn("salt", F.explode(F.expr(in_use)))
         .drop("salts_in_use")
     )
     return null_safe_join(salted, copies, [key, "salt"], "inner").drop("salt")

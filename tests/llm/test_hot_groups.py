@@ -36,6 +36,19 @@ def test_every_row_gets_the_figures_of_its_whole_group(rows):
     assert largest_task_share(found, None) < 0.4
 
 
+def generated_rows(plan):
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+    children = plan.children()
+    return own + sum(generated_rows(children.apply(n)) for n in range(children.size()))
+
+
+def test_figures_are_copied_only_to_the_salts_in_use(rows):
+    found = with_group_figures(rows, "member", "key", size=F.count("*"))
+    assert len(found.collect()) == sum(GROUP_SIZES.values())
+    in_use = rows.select("member", salt("key")).distinct().count()
+    assert generated_rows(found._jdf.queryExecution().executedPlan()) == in_use
+
+
 def test_partners_are_copied_only_to_the_salts_in_use(spark, rows):
     listed = [("hot", 1), ("hot", 2), ("lone", 3), ("unasked", 4)]
     partners = small_frame(spark, listed, "key STRING, partner INT")
