@@ -18,7 +18,7 @@ from careatlas.functions.cells import cell_text_sql
 from careatlas.operators.frames import union_by_name
 from careatlas.operators.kernels import count_agreements
 from careatlas.plans.intake.headers import successive_files
-from careatlas.session import rows_per_task
+from careatlas.session import rows_per_task, shuffles_sized_for
 from careatlas.sources.archive import LineArchive, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
@@ -30,6 +30,8 @@ HISTOGRAM_BINS = 32
 
 # A candidate is two array entries, so a task can take more of them than it can rows.
 CANDIDATES_PER_ROW = 5
+# In sizing tasks, a line counts as one row for every so many of its cells that are compared.
+CELLS_PER_ROW = 50
 
 _CANDIDATE = ["pair", "old_slot", "new_slot"]
 
@@ -43,7 +45,7 @@ def match_renamed_columns(
     cells are filled and not both 0, since sparse columns agree on zeros by chance.
     """
     columns = materialize(_unshared_columns(archive))
-    counties = materialize(_texts_side_by_side(archive, columns))
+    counties = _texts_side_by_side(archive, columns)
     candidates = materialize(
         _bounded_pairs(counties, columns).where(
             f"100 * most_agreeing >= {min_percent} * greatest(least_compared, {min_compared})"
@@ -81,25 +83,42 @@ def _unshared_columns(archive: LineArchive) -> DataFrame:
 
 
 def _texts_side_by_side(archive: LineArchive, columns: DataFrame) -> DataFrame:
-    """Per pair and key that both files have: the texts, by slot, of the key's last line in each."""
-    wanted = columns.groupBy("file_id", *PAIR, "is_new").agg(
-        F.sort_array(F.collect_list("position")).alias("positions")
+    """Per pair and key that both files have: the texts, by slot, of the key's last line in each.
+
+    Spark finds the last lines by sorting all rows of a task, and a split of the archive may hold
+    millions. So the lines are first dealt evenly to tasks of bounded size, which also spreads a key
+    that is often repeated. Their cells travel as one string, a fraction of the size of an array,
+    parted by the line break that no line can hold. The result is stored.
+    """
+    wanted = materialize(
+        columns.groupBy("file_id", *PAIR, "is_new").agg(
+            F.sort_array(F.collect_list("position")).alias("positions")
+        )
     )
+    weight = F.ceil(F.size("positions") / CELLS_PER_ROW)
+    (rows,) = archive.lines.join(F.broadcast(wanted), "file_id").agg(F.sum(weight)).first()
     cells = "transform(positions, position -> get(cells, position - 1))"
-    return (
+    last_lines = (
         with_cells(archive.data_lines().where(f"{KEY} IS NOT NULL"))
         .select("file_id", KEY, "line_id", "cells")
         .join(F.broadcast(wanted), "file_id")
-        .withColumn("texts", F.expr(f"transform({cells}, cell -> {cell_text_sql('cell')})"))
+        .selectExpr(*PAIR, KEY, "is_new", "line_id", rf"array_join({cells}, '\n', '') AS packed")
+        .repartition("line_id")
         .groupBy(*PAIR, KEY)
         .agg(
             *[
-                F.expr(f"max_by(texts, line_id) FILTER (WHERE {is_side}) AS {side}_texts")
+                F.expr(f"max_by(packed, line_id) FILTER (WHERE {is_side}) AS {side}")
                 for side, is_side in SIDES.items()
             ]
         )
         .dropna()
     )
+    texts = [
+        rf"transform(split({side}, '\n'), cell -> {cell_text_sql('cell')}) AS {side}_texts"
+        for side in SIDES
+    ]
+    with shuffles_sized_for(columns.sparkSession, rows or 0):
+        return materialize(last_lines.selectExpr(*PAIR, KEY, *texts))
 
 
 def _bounded_pairs(counties: DataFrame, columns: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -74,6 +75,21 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within a ``with`` block, give shuffles one task per ``rows_per_task`` of so many rows.
+
+    Adaptive execution goes by compressed bytes, which say little about repetitive rows, and never
+    makes more tasks than the session's shuffle partitions. There is at least one task per core.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", tasks),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def concurrently(
     spark: SparkSession,
     job: Callable[[Item], Result],

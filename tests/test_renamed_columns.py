@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from careatlas.operators.frames import small_frame
 from careatlas.plans.intake import renames
@@ -50,3 +51,24 @@ def test_many_renamed_columns_of_small_counts(spark, monkeypatch):
         found = renames.match_renamed_columns(archive).collect()
     assert len(wanted) > COLUMNS / 2 and sorted(found) == sorted(wanted)
     assert 1000 * renames.CANDIDATES_PER_ROW < surviving[0] < COLUMNS**2 / 4
+
+
+def test_last_lines_are_found_in_tasks_of_bounded_size(spark):
+    files = [(n, f"202{n}", "hp", str(n), ["20"], f"fips_st_cnty,a{n},b{n},c{n}") for n in (0, 1)]
+    lines = [(0, "7,stale,stale,stale")] * 300
+    lines += [(0, f'{key}," x,""{key}""",,\t{key} ') for key in range(1000)]
+    lines += [(1, f'0{key},"x,""{key}"""') for key in range(1000)]
+    archive = LineArchive(
+        small_frame(spark, files, SCHEMAS["release_files"]),
+        small_frame(spark, [(n, *line) for n, line in enumerate(lines)], SCHEMAS["csv_lines"]),
+    )
+    with setting(spark, ROWS_PER_TASK, 100):
+        counties = renames._texts_side_by_side(archive, renames._unshared_columns(archive))
+
+    wanted = [
+        ("hp", "2021", str(key), [f'x,"{key}"', "", str(key)], [f'x,"{key}"', "", ""])
+        for key in range(1000)
+    ]
+    per_task = counties.groupBy(F.input_file_name()).count().collect()
+    assert max(row["count"] for row in per_task) <= 100
+    assert sorted(counties.collect()) == sorted(wanted)
