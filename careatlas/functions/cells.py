@@ -33,6 +33,15 @@ def split_cells(line: str, needed: str | None = None) -> Column:
              ELSE split({line}, ',', {pieces}) END""")
 
 
+def without_quoted_commas(line: str) -> Column:
+    """A line in which every comma parts two cells, those inside quotes having become semicolons."""
+    cells = f"regexp_extract_all({line} || ',', r'{CELL_PATTERN}', 1)"
+    return F.expr(f"""
+        CASE WHEN contains({line}, '"') AND {line} RLIKE r'{QUOTED_COMMA_PATTERN}'
+             THEN array_join(transform({cells}, cell -> replace(cell, ',', ';')), ',')
+             ELSE {line} END""")
+
+
 def cells_at(line: str, positions: Sequence[int]) -> Column:
     """Only the cells at some ascending positions from 1, in one pass that copies no others.
 

@@ -127,6 +127,22 @@ def count_agreements(
         yield pa.record_batch(list(found.compress(totals[pair][0] > 0, axis=1)), names)
 
 
+def cell_numbers(lines: pa.Array, white_space: str, number_pattern: str) -> pa.Array:
+    """Per line, its comma-separated cells as finite doubles, null where they are anything else.
+
+    Each distinct cell of the batch is unquoted, trimmed and parsed only once.
+    """
+    cells = pc.split_pattern(lines.fill_null(""), ",")
+    coded = cells.values.dictionary_encode()
+    inner = pc.utf8_slice_codeunits(coded.dictionary, 1, -1)
+    texts = pc.if_else(pc.starts_with(coded.dictionary, '"'), inner, coded.dictionary)
+    texts = pc.utf8_trim(texts, white_space)
+    values = pc.if_else(pc.match_substring_regex(texts, number_pattern), texts, "nan")
+    values = pc.utf8_ltrim(values, "+").cast(pa.float64())
+    finite = pc.if_else(pc.is_finite(values), values, None)
+    return pa.ListArray.from_arrays(cells.offsets, finite.take(coded.indices))
+
+
 def curve_positions(points: pa.Array, rotations: np.ndarray) -> pa.Array:
     """For each standardized point, its position on one Z-order curve per rotation of the axes."""
     curves, dimensions, _ = rotations.shape

@@ -6,15 +6,15 @@ Releases overlap: each repeats, and sometimes restates, the data years of the on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import cell_at, split_cells
+from careatlas.functions.cells import cell_at
 from careatlas.functions.rates import per_10k
-from careatlas.operators.frames import computed_once
-from careatlas.session import setting
-from careatlas.sources.archive import LineArchive, all_cells, read_cells, with_cells
+from careatlas.session import setting, shuffles_sized_for
+from careatlas.sources.archive import LineArchive, all_cells, line_numbers, read_cells, with_cells
 from careatlas.sources.headers import header_columns
 from careatlas.sources.scratch import materialize
 from careatlas.sources.tables import write_table
@@ -32,6 +32,21 @@ SERIES = ("category", "base_name", "data_year")
 OPEN_FILES = 16
 BUFFER_BYTES_PER_FILE = 16 * 1024**2
 
+WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
+    "parquet.block.size": BUFFER_BYTES_PER_FILE,
+    # Lines unfold into a row per cell, so with the usual splits a few long tasks would end the job.
+    "spark.sql.files.maxPartitionBytes": 16 * 1024**2,
+    # These values recur with every county, so their statistics would let no reader skip anything.
+    "parquet.column.statistics.enabled#category": "false",
+    "parquet.column.statistics.enabled#base_name": "false",
+    "parquet.column.statistics.enabled#source_release": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
+# In sizing tasks, a whole line counts as so many rows.
+ROWS_PER_LINE = 2
+
 
 def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFrame:
     """One row per county and dated variable, with ``value_<n>`` as the n-th release gives it.
@@ -39,6 +54,7 @@ def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFram
     Whole lines are shuffled, not their cells, which would be a thousand times as many rows: a
     county's lines of all releases are laid side by side and then unpivoted in place. Only counties
     that a file repeats are settled cell by cell, each cell by the last line with a number in it.
+    The others unfold year by year, so that a writer seldom has to change its file.
     """
 
     def by_release(name: str, aggregate: str, condition: str = "true") -> list[Column]:
@@ -51,12 +67,13 @@ def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFram
     slot = F.array_position(F.lit(list(releases)), F.col(RELEASE)) - 1
     dated = header_columns(archive.files).where("data_year IS NOT NULL").withColumn("slot", slot)
     lines = archive.county_lines()
-    side_by_side = materialize(
-        lines.withColumn("slot", slot)
-        .groupBy(COUNTY, "category")
-        .agg(*by_release("line", "max(line_text)"), *by_release("lines", "count(*)"))
-        .withColumn("repeated", F.greatest(*[f"lines_{n}" for n in slots]) > 1)
-    )
+    with shuffles_sized_for(lines.sparkSession, ROWS_PER_LINE * archive.lines.count()):
+        side_by_side = materialize(
+            lines.withColumn("slot", slot)
+            .groupBy(COUNTY, "category")
+            .agg(*by_release("line", "max(line_text)"), *by_release("lines", "count(*)"))
+            .withColumn("repeated", F.greatest(*[f"lines_{n}" for n in slots]) > 1)
+        )
 
     repeated = materialize(side_by_side.where("repeated").select(COUNTY, "category"))
     settled = (
@@ -66,13 +83,18 @@ def values_by_release(archive: LineArchive, releases: Sequence[str]) -> DataFram
         .agg(*by_release("value", "max_by(value, line_id)", "value IS NOT NULL"))
     )
 
-    split = {f"cells_{n}": split_cells(f"line_{n}") for n in slots}
     positions = dated.groupBy(*SERIES).agg(*by_release("at", "max(position)"))
+    variable = F.struct("data_year", "base_name", *[f"at_{n}" for n in slots])
+    by_year = (
+        positions.groupBy("category")
+        .agg(F.sort_array(F.collect_list(variable)).alias("variables"))
+        .select("category", F.inline("variables"))
+    )
     return (
-        computed_once(side_by_side.where("NOT repeated").withColumns(split), *split)
-        .join(F.broadcast(positions), "category")
-        .transform(read_cells, {f"_{n}": cell_at(f"cells_{n}", f"at_{n}") for n in slots})
-        .transform(computed_once, *_value_names(releases))
+        side_by_side.where("NOT repeated")
+        .withColumns({f"numbers_{n}": line_numbers(f"line_{n}") for n in slots})
+        .join(F.broadcast(by_year), "category")
+        .withColumns({f"value_{n}": cell_at(f"numbers_{n}", f"at_{n}") for n in slots})
         .select(settled.columns)
         .union(settled)
     )
@@ -176,10 +198,9 @@ def variable_time_series(
 ) -> DataFrame:
     """Store all dated columns of all releases as one long county time series, by data year."""
     series = newest_values(LineArchive.read(spark, data_dir))
-    with (
-        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES),
-        setting(spark, "parquet.block.size", BUFFER_BYTES_PER_FILE),
-    ):
+    with ExitStack() as settings:
+        for key, value in WRITE_SETTINGS.items():
+            settings.enter_context(setting(spark, key, value))
         return write_table(series, output_dir, "variable_time_series", partition_by=["data_year"])
 
 

@@ -12,9 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.cells import cell_at, cell_text, is_blank, number, split_cells
+from careatlas.functions.cells import (
+    NUMBER_PATTERN,
+    WHITE_SPACE,
+    cell_at,
+    cell_text,
+    is_blank,
+    number,
+    split_cells,
+    without_quoted_commas,
+)
 from careatlas.functions.keys import has_county_code, normal_key, padded_key
 from careatlas.operators.frames import computed_once
+from careatlas.operators.kernels import cell_numbers
 from careatlas.sources.headers import file_layouts
 from careatlas.sources.tables import read_on_all_cores, read_table
 from careatlas.vocabulary import (
@@ -96,6 +106,14 @@ def read_cells(rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(raw).withColumns(texts).withColumns(values)
 
 
+def line_numbers(line: str) -> Column:
+    """The values that ``read_cells`` gives for all cells of a line, parsed a batch at a time."""
+    # Arrow's regular expressions never backtrack, and have no possessive quantifiers.
+    pattern = NUMBER_PATTERN.replace("++", "+").replace("*+", "*")
+    parse = F.arrow_udf(lambda lines: cell_numbers(lines, WHITE_SPACE, pattern), "ARRAY<DOUBLE>")
+    return parse(without_quoted_commas(line))
+
+
 def with_slots(lines: DataFrame, slots: Sequence[int] = MEASURE_SLOTS) -> DataFrame:
     """Add ``text_<n>`` and ``value_<n>`` for the n-th variable of each data line's category."""
     cells = {f"cell_{n}": cell_at("cells", f"get(variables, {n}).position") for n in slots}
