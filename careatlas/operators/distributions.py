@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.joins import lookup_join
 from careatlas.operators.scans import running_totals
+from careatlas.sources.scratch import materialize
 
 
 def distribution(rows: DataFrame, group: Sequence[str], value: str, /, **weights: str) -> DataFrame:
@@ -27,13 +28,20 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str, /, **weights
     return running_totals(histogram, group, [value], list(weights))
 
 
-def with_standing(rows: DataFrame, group: Sequence[str], value: str, **weights: str) -> DataFrame:
+def with_standing(
+    rows: DataFrame, group: Sequence[str], value: str, split_by: str | None = None, **weights: str
+) -> DataFrame:
     """Give every row with a non-null value the ``distribution`` columns of that value.
 
     The rows stay in place if the distribution is small, and a frequent value is salted otherwise.
+    That is decided apart for each value of ``split_by``, a group column with a few fixed values.
     """
-    standings = distribution(rows, group, value, **weights)
-    return lookup_join(rows.where(f"{value} IS NOT NULL"), standings, [*group, value])
+    standings = materialize(distribution(rows, group, value, **weights))
+    keys = [*group, value]
+    # The distribution has counted the rows of each value, unless a weight has taken that column.
+    counted = standings.selectExpr(*keys, "rows AS rows_0", "1 AS rows_1")
+    census = None if "rows" in weights else counted
+    return lookup_join(rows.where(f"{value} IS NOT NULL"), standings, keys, census, split_by)
 
 
 def median(value: str) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,33 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return null_safe_join(rows, F.broadcast(summary), keys, "left")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    census: DataFrame | None = None,
+    split_by: str | None = None,
+) -> DataFrame:
     """Left-join a lookup of any size.
 
     The lookup is measured first. It is broadcast if it is within the session's threshold, and
-    joined by ``balanced_join`` otherwise.
+    joined by ``balanced_join`` otherwise, which takes the ``census``.
+
+    ``split_by`` names a key with a few fixed values that cuts the lookup into parts. The smallest
+    parts that fit the threshold together are broadcast, and only the rows of the others move.
     """
-    if _size_in_memory(lookup) <= broadcast_limit(rows.sparkSession):
+    limit = broadcast_limit(rows.sparkSession)
+    sizes = _size_in_memory(lookup, split_by)
+    if sum(sizes.values()) <= limit:
         return null_safe_join(rows, F.broadcast(lookup), keys, "left")
-    return balanced_join([rows, lookup], keys, "left").rows
+    small = [part for part, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+    if not small:
+        return balanced_join([rows, lookup], keys, "left", census).rows
+    fits = F.col(split_by).isin(small).eqNullSafe(True)
+    in_place = null_safe_join(rows.where(fits), F.broadcast(lookup.where(fits)), keys, "left")
+    census = None if census is None else census.where(~fits)
+    moved = balanced_join([rows.where(~fits), lookup.where(~fits)], keys, "left", census)
+    return in_place.unionByName(moved.rows)
 
 
 def matching_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,23 +84,29 @@ def matching_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     return lookup_join(rows, marked, keys).where("_listed").drop("_listed")
 
 
-def balanced_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> Joined:
+def balanced_join(
+    frames: Sequence[DataFrame], keys: Sequence[str], how: str, census: DataFrame | None = None
+) -> Joined:
     """Join frames one after another (``left`` or ``full``), splitting crowded keys over tasks.
 
     Adaptive execution cannot split a skewed full join, the right side of a left join, or a key
     whose few rows multiply into many. So the rows per key are counted first, with partial
     aggregation. Only a key that would yield too many rows for one task is salted, and if just one
     side has it, its rows are not shuffled at all.
+
+    A caller that has these counts passes them as ``census``: one row per key, with ``rows_<n>``
+    for each frame, numbered from 0.
     """
     counts = [f"rows_{side}" for side in range(len(frames))]
     limit = rows_per_task(frames[0].sparkSession)
-    census = (
-        union_by_name(f.selectExpr(*keys, f"{side} AS _side") for side, f in enumerate(frames))
-        .groupBy(*keys)
-        .agg(*[F.expr(f"count_if(_side = {side}) AS {name}") for side, name in enumerate(counts)])
-        .where("true" if how == "full" else "rows_0 > 0")
-        .withColumn("output", F.expr(" * ".join(f"greatest({name}, 1)" for name in counts)))
-    )
+    if census is None:
+        census = (
+            union_by_name(f.selectExpr(*keys, f"{side} AS _side") for side, f in enumerate(frames))
+            .groupBy(*keys)
+            .agg(*[F.expr(f"count_if(_side = {side}) AS {n}") for side, n in enumerate(counts)])
+        )
+    output = F.expr(" * ".join(f"greatest({name}, 1)" for name in counts))
+    census = census.where("true" if how == "full" else "rows_0 > 0").withColumn("output", output)
     largest, output_rows, *input_rows = (
         value or 0
         for value in census.agg(F.max("output"), *map(F.sum, ["output", *counts])).first()
@@ -151,8 +176,12 @@ def _grid_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> Da
     return joined.where(real).select([f"_cell.{c}" if c in keys else c for c in columns])
 
 
-def _size_in_memory(frame: DataFrame) -> int:
+def _size_in_memory(frame: DataFrame, split_by: str | None) -> dict[object, int]:
+    """The bytes per value of ``split_by``, smallest first; without it the frame is one part."""
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(fixed))
-    return frame.agg(F.sum(row_size)).first()[0] or 0
+    if split_by is None:
+        return {None: frame.agg(F.sum(row_size)).first()[0] or 0}
+    sizes = frame.groupBy(split_by).agg(F.sum(row_size)).collect()
+    return dict(sorted(sizes, key=lambda part: part[1]))

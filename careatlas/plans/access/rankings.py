@@ -79,8 +79,9 @@ def score_need(panel: DataFrame) -> DataFrame:
         .dropna(subset=list(NEED_INDICATORS))
     )
     values = counties.unpivot([*PANEL_KEY, "density"], list(NEED_INDICATORS), "indicator", "value")
+    # A rounded rate has few values however many counties there are, so its rows need not move.
     points = materialize(
-        with_standing(values, [RELEASE, "indicator"], "value")
+        with_standing(values, [RELEASE, "indicator"], "value", split_by="indicator")
         .groupBy(*PANEL_KEY, "density")
         .agg(F.sum("rows_before").alias("points"))
     )

@@ -8,7 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careatlas.operators.frames import small_frame
 from careatlas.plans.warehouse.panel import PANEL_COLUMNS, PANEL_SCHEMA, with_supply
@@ -76,3 +78,14 @@ def physical_plan(frame: DataFrame, capsys) -> str:
     capsys.readouterr()
     frame.explain("formatted")
     return capsys.readouterr().out
+
+
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up each time that one of them is computed."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return frame.where(F.udf(count, "boolean").asNondeterministic()()), reads
