@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.frames import union_by_name
@@ -28,6 +28,7 @@ class Joined:
     rows: DataFrame
     input_rows: tuple[int, ...]
     output_rows: int
+    most_per_key: int
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -55,6 +56,7 @@ def lookup_join(
     keys: Sequence[str],
     census: DataFrame | None = None,
     split_by: str | None = None,
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Left-join a lookup of any size.
 
@@ -63,11 +65,18 @@ def lookup_join(
 
     ``split_by`` names a key with a few fixed values that cuts the lookup into parts. The smallest
     parts that fit the threshold together are broadcast, and only the rows of the others move.
+
+    ``most_per_key`` is an upper bound on the ``rows`` that share a key. If it shows that no key can
+    be crowded, the rows are not computed a second time to count them.
     """
     limit = broadcast_limit(rows.sparkSession)
     sizes = _size_in_memory(lookup, split_by)
     if sum(sizes.values()) <= limit:
         return null_safe_join(rows, F.broadcast(lookup), keys, "left")
+    if most_per_key is not None:
+        most_listed = lookup.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        if most_per_key * most_listed <= rows_per_task(rows.sparkSession):
+            return null_safe_join(rows, lookup, keys, "left")
     small = [part for part, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
     if not small:
         return balanced_join([rows, lookup], keys, "left", census).rows
@@ -85,7 +94,11 @@ def matching_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
 
 
 def balanced_join(
-    frames: Sequence[DataFrame], keys: Sequence[str], how: str, census: DataFrame | None = None
+    frames: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str,
+    census: DataFrame | None = None,
+    next_key: Column | None = None,
 ) -> Joined:
     """Join frames one after another (``left`` or ``full``), splitting crowded keys over tasks.
 
@@ -96,6 +109,9 @@ def balanced_join(
 
     A caller that has these counts passes them as ``census``: one row per key, with ``rows_<n>``
     for each frame, numbered from 0.
+
+    The result's ``most_per_key`` is the most joined rows that share a key or, if it is given, a
+    value of ``next_key``: an expression of the keys on which the rows will be joined next.
     """
     counts = [f"rows_{side}" for side in range(len(frames))]
     limit = rows_per_task(frames[0].sparkSession)
@@ -107,16 +123,19 @@ def balanced_join(
         )
     output = F.expr(" * ".join(f"greatest({name}, 1)" for name in counts))
     census = census.where("true" if how == "full" else "rows_0 > 0").withColumn("output", output)
-    largest, output_rows, *input_rows = (
-        value or 0
-        for value in census.agg(F.max("output"), *map(F.sum, ["output", *counts])).first()
+    totals = [F.max("largest").alias("largest"), *[F.sum(n).alias(n) for n in ("output", *counts)]]
+    per_key = census.withColumn("largest", F.col("output"))
+    if next_key is not None:
+        per_key = per_key.groupBy(next_key).agg(*totals)
+    most_per_key, largest, output_rows, *input_rows = (
+        value or 0 for value in per_key.agg(F.max("output"), *totals).first()
     )
 
     def plain_join(sides: Sequence[DataFrame]) -> DataFrame:
         return reduce(lambda left, right: null_safe_join(left, right, keys, how), sides)
 
     if largest <= limit:
-        return Joined(plain_join(frames), tuple(input_rows), output_rows)
+        return Joined(plain_join(frames), tuple(input_rows), output_rows, most_per_key)
 
     # Every side is cut by the same power of its size, which leaves about ``limit`` rows a cell.
     power = f"ln(output / {limit}) / ln(output)"
@@ -135,7 +154,7 @@ def balanced_join(
     if not matched.isEmpty():
         salted = [null_safe_join(frame, matched, keys, "inner") for frame in frames]
         parts.append(_grid_join(materialize_all(*salted), keys, how))
-    return Joined(union_by_name(parts), tuple(input_rows), output_rows)
+    return Joined(union_by_name(parts), tuple(input_rows), output_rows, most_per_key)
 
 
 def _grid_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:

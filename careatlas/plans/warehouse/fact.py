@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.keys import key_spellings, padded_key
-from careatlas.functions.rates import EXACT_SUM_TYPE, EXACT_TYPE, density, provider_total
+from careatlas.functions.rates import EXACT_SUM_TYPE, EXACT_TYPE, density, exact, provider_total
 from careatlas.operators.joins import lookup_join
 from careatlas.plans.warehouse.areas import county_listings, read_lookup
 from careatlas.plans.warehouse.staging import (
@@ -17,10 +17,16 @@ from careatlas.plans.warehouse.staging import (
     lacking_measures,
 )
 from careatlas.sources.files import matching_paths
-from careatlas.sources.scratch import output_folder
-from careatlas.sources.tables import publish_table, read_raw_tables, read_table, table_path
+from careatlas.sources.scratch import materialize, output_folder
+from careatlas.sources.tables import (
+    in_sorted_ranges,
+    publish_table,
+    read_raw_tables,
+    read_table,
+    table_path,
+)
 from careatlas.sources.versions import PublishedTable
-from careatlas.vocabulary import COUNTY, KEY, PROVIDER_MEASURES, RELEASE, STATE
+from careatlas.vocabulary import COUNTY, KEY, MEASURES, PROVIDER_MEASURES, RELEASE, STATE
 
 FACT_TABLE = "fact_primary_care"
 TOTAL = "total_primary_care_providers"
@@ -65,15 +71,30 @@ _TYPES = {**dict.fromkeys(LABEL_COLUMNS, "STRING"), TOTAL: EXACT_SUM_TYPE, RATIO
 FACT_TYPES = {name: _TYPES.get(name, EXACT_TYPE) for name in FACT_COLUMNS}
 
 
-def build_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
+def build_fact(
+    staged: DataFrame,
+    lookup: DataFrame,
+    most_per_county: int | None = None,
+    clustered: bool = False,
+) -> DataFrame:
     """Name the county of every staged row and derive its provider total and ratio.
 
     The key is padded for the match only. An unmatched row stays, without name and state; a county
     that the lookup lists twice gives two rows.
+
+    ``most_per_county`` is an upper bound on the rows that share a padded key, if one is known.
+    ``clustered`` puts the rows into the stored table's order before any figure is derived. That
+    step evaluates its input twice, so measures are best given as doubles, and made exact after it.
     """
-    keyed = staged.withColumn(COUNTY, padded_key(KEY))
+    keyed, listings = staged.withColumn(COUNTY, padded_key(KEY)), county_listings(lookup)
+    if most_per_county is not None:
+        # The listings are measured, counted and joined; the lookup also holds all other areas.
+        listings = materialize(listings)
+    named = lookup_join(keyed, listings, [COUNTY], most_per_key=most_per_county)
+    if clustered:
+        named = in_sorted_ranges(named, [RELEASE, KEY])
     return (
-        lookup_join(keyed, county_listings(lookup), [COUNTY])
+        named.withColumns({name: exact(name) for name in MEASURES})
         .withColumn(TOTAL, provider_total())
         .withColumn(RATIO, density(TOTAL, "population"))
         .selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in FACT_TYPES.items()])
@@ -85,14 +106,18 @@ def write_fact(
     mart_dir: str,
     keep_other_releases: bool = False,
     on_written: Callable[[DataFrame], None] | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
-    """Publish fact rows, partitioned by release and clustered by key; return the whole table."""
+    """Publish fact rows, partitioned by release and clustered by key; return the whole table.
+
+    Rows that ``build_fact`` has already ``clustered`` are written as they lie.
+    """
     return publish_table(
         fact,
         mart_dir,
         FACT_TABLE,
         partition_by=[RELEASE],
-        cluster_by=[KEY],
+        cluster_by=[] if clustered else [KEY],
         keep_other_partitions=keep_other_releases,
         on_written=on_written,
     )

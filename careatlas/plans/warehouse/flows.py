@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careatlas.functions.keys import padded_key
+from careatlas.functions.rates import finite
 from careatlas.operators.frames import small_frame
 from careatlas.plans.warehouse.fact import (
     build_fact,
@@ -80,12 +82,17 @@ def rebuild_fact(
     A delivery that would empty the stored table, or one of its measures, is refused.
     """
     _require_all_measures(delivery)
-    merged = concurrently(spark, lambda r: merge_release(spark, delivery, r), delivery.releases)
+    merged = concurrently(
+        spark, lambda r: merge_release(spark, delivery, r, padded_key(KEY)), delivery.releases
+    )
     releases = [release.rows for release in merged if release.rows is not None]
     refuse_to_lose_data(spark, releases, mart_dir)
     no_rows = small_frame(spark, [], f"{KEY} STRING, {RELEASE} STRING")
-    staged = append_releases(releases or [no_rows])
-    fact = write_fact(build_fact(staged, lookup), mart_dir)
+    # Merged measures are all doubles, so nothing is lost by moving them as such.
+    staged = append_releases(releases or [no_rows], finite)
+    most_per_county = sum(release.most_per_key for release in merged)
+    rows = build_fact(staged, lookup, most_per_county, clustered=True)
+    fact = write_fact(rows, mart_dir, clustered=True)
 
     fact_rows = dict(fact.groupBy(RELEASE).count().collect())
     for report in (release.report for release in merged):

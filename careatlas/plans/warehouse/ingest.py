@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import balanced_join
@@ -45,23 +45,27 @@ class MergedRelease:
 
     rows: DataFrame | None
     report: ReleaseReport
+    most_per_key: int
 
 
-def merge_release(spark: SparkSession, delivery: Delivery, release: Release) -> MergedRelease:
+def merge_release(
+    spark: SparkSession, delivery: Delivery, release: Release, next_key: Column | None = None
+) -> MergedRelease:
     """Match the lines of a release's files on the county key, keeping unmatched lines.
 
     A repeated key gives one row per combination, and lines without a key match each other. Files
     that are missing, have no key column or hold no data are skipped and reported. The columns are
     the key, the place columns found, the variables found sorted by name, and the release label.
+    ``most_per_key`` counts the rows of the most frequent key, or of ``next_key`` if that is given.
     """
     files = inspect_release(spark, release, delivery.input_dir, delivery.variables)
     keyed = [file for file in files if file.key_position]
-    rows, row_count, line_counts = None, 0, {}
+    rows, row_count, most_per_key, line_counts = None, 0, 0, {}
     if keyed:
         # The wide files are parsed once; counting and joining then read the few wanted columns.
         extracts = concurrently(spark, lambda f: scan_file(spark, f, delivery.multi_line), keyed)
-        joined = balanced_join(extracts, [KEY], "full")
-        row_count = joined.output_rows
+        joined = balanced_join(extracts, [KEY], "full", next_key=next_key)
+        row_count, most_per_key = joined.output_rows, joined.most_per_key
         line_counts = {file.category: count for file, count in zip(keyed, joined.input_rows)}
         usable = [file for file in keyed if line_counts[file.category]]
         if usable:
@@ -78,7 +82,7 @@ def merge_release(spark: SparkSession, delivery: Delivery, release: Release) ->
         column_count=0 if rows is None else len(rows.columns),
     )
     _log(report)
-    return MergedRelease(rows, report)
+    return MergedRelease(rows, report, most_per_key)
 
 
 def land_release(

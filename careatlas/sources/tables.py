@@ -163,12 +163,8 @@ def read_batches(
     return (rows if last is None else rows.where(F.col("batch") <= last)).drop("batch")
 
 
-def _clustered(
-    frame: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]
-) -> DataFrame:
-    if not cluster_by:
-        return frame
-    columns = [*partition_by, *cluster_by]
+def in_sorted_ranges(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give every partition a narrow, sorted range of some columns."""
     # The source partition breaks ties, so that one very frequent key can span several files.
     return (
         frame.withColumn("_source", F.spark_partition_id())
@@ -176,3 +172,9 @@ def _clustered(
         .drop("_source")
         .sortWithinPartitions(*columns)
     )
+
+
+def _clustered(
+    frame: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrame:
+    return in_sorted_ranges(frame, [*partition_by, *cluster_by]) if cluster_by else frame
