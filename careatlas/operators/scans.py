@@ -34,12 +34,13 @@ class Scan:
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The scan as a plain window function."""
+        # Spark recomputes a frame of following rows for every row; a reversed order is linear.
+        direction = "DESC" if self.span == "after" else "ASC"
+        # With the same order, a scan of all rows shares the buffer of those over earlier rows.
+        end = "UNBOUNDED FOLLOWING" if self.span == "all" else "1 PRECEDING"
         window = f"PARTITION BY {', '.join(partition)}"
-        if self.span != "all":
-            # Spark recomputes a frame of following rows for every row; a reversed order is linear.
-            direction = "DESC" if self.span == "after" else "ASC"
-            window += f" ORDER BY {', '.join(f'{name} {direction}' for name in order)}"
-            window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        window += f" ORDER BY {', '.join(f'{name} {direction}' for name in order)}"
+        window += f" ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
         scanned = f"{self.function}({self.value}) OVER ({window})"
         return F.expr(f"coalesce({scanned}, 0)" if self.function == "sum" else scanned)
 
@@ -62,8 +63,15 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Store the rows, find the groups that are too large for one task and slice those."""
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], all_fit: bool = False
+    ) -> OrderedGroups:
+        """Store the rows, find the groups that are too large for one task and slice those.
+
+        If the caller knows that the groups ``all_fit`` a task, nothing is stored or counted.
+        """
+        if all_fit:
+            return cls(group, order, rows, None)
         rows = materialize(rows)
         limit = rows_per_task(rows.sparkSession)
         large = rows.groupBy(*group).count().where(f"count > {limit}")

@@ -14,7 +14,7 @@ from careatlas.operators.frames import union_by_name
 from careatlas.operators.scans import OrderedGroups, Scan
 from careatlas.plans.revisions.feed import STAMPED_VALUE, valid_revisions
 from careatlas.plans.warehouse.panel import PANEL_KEY
-from careatlas.session import side_by_side
+from careatlas.session import rows_per_task, side_by_side
 from careatlas.sources.files import join_path
 from careatlas.sources.scratch import materialize, temporary_steps
 from careatlas.sources.tables import SCHEMAS, read_batches, write_batch
@@ -58,15 +58,17 @@ def watch_shortages(
         # The figures are stored last, so a batch that they have taken in is complete.
         if batch <= figures.last_batch():
             return
-        stored = figures.read(touched_by=arrivals)
-        timeline = _timeline(arrivals, stored)
-        waiting = arrivals.join(timeline.rows().where("is_watched"), list(PANEL_KEY), "left_anti")
+        revised = materialize(arrivals.groupBy(*PANEL_KEY).count())
+        # A county's timeline also holds the row of its stored figures.
+        all_fit = revised.where(F.col("count") >= rows_per_task(spark)).isEmpty()
+        outcomes = _outcomes(_timeline(arrivals, figures.read(touched_by=revised), all_fit))
+        waiting = _waiting(outcomes).select(arrivals.columns)
         side_by_side(
             spark,
-            lambda: write_batch(_alerts(timeline), output_dir, ALERT_TABLE, batch),
+            lambda: write_batch(_alerts(outcomes), output_dir, ALERT_TABLE, batch),
             lambda: write_batch(waiting, output_dir, WAITING_TABLE, batch),
         )
-        figures.upsert(_final_figures(timeline), batch)
+        figures.upsert(_final_figures(outcomes), batch)
 
     with temporary_steps(spark):
         _start_watching(figures, unrevised, feed.schema.toNullable().toDDL(), output_dir)
@@ -87,30 +89,34 @@ def _start_watching(
         return
     last = figures.last_batch()
     waiting = read_batches(figures.spark, output_dir, WAITING_TABLE, feed_schema, last)
-    timeline = _timeline(waiting, added)
+    outcomes = _outcomes(_timeline(waiting, added))
     # No batch has a negative number, and a start that is repeated after a stop gets the same one.
-    write_batch(_alerts(timeline), output_dir, ALERT_TABLE, -version)
-    figures.upsert(_final_figures(timeline))
+    write_batch(_alerts(outcomes), output_dir, ALERT_TABLE, -version)
+    figures.upsert(_final_figures(outcomes))
 
 
-def _final_figures(timeline: OrderedGroups) -> DataFrame:
-    newest = [F.max(name).alias(name) for name in (*DENSITY_MEASURES, "is_watched")]
-    return timeline.rows().groupBy(*PANEL_KEY).agg(*newest).where("is_watched")
+def _timeline(arrivals: DataFrame, stored: DataFrame, all_fit: bool = False) -> OrderedGroups:
+    """Per revised county and release: its stored figures, then its revisions as they arrived.
 
-
-def _timeline(arrivals: DataFrame, stored: DataFrame) -> OrderedGroups:
-    """Per revised county and release: its stored figures, then its revisions as they arrived."""
-    changes = arrivals.distinct().selectExpr(
+    A further copy of a revision changes no running maximum. But slices cannot part copies, so
+    they are dropped unless the counties ``all_fit`` a task even with them.
+    """
+    changes = (arrivals if all_fit else arrivals.distinct()).selectExpr(
         *PANEL_KEY,
         "received_at",
         "revision_id",
         *[f"if(measure_name = '{m}', {STAMPED_VALUE}, NULL) AS {m}" for m in DENSITY_MEASURES],
     )
     rows = union_by_name([changes, stored.withColumn("is_watched", F.lit(True))])
-    return OrderedGroups.of(rows, PANEL_KEY, ["received_at", "revision_id"])
+    return OrderedGroups.of(rows, PANEL_KEY, ["received_at", "revision_id"], all_fit)
+
 
+def _outcomes(timeline: OrderedGroups) -> DataFrame:
+    """Scan a timeline once and store the rows that leave a trace, with the figures after each.
+
+    Those raise an ``alert``, end a watched county's timeline, or are ``waiting`` for their county.
+    """
 
-def _alerts(timeline: OrderedGroups) -> DataFrame:
     def providers(moment: str) -> str:
         return " + ".join(f"coalesce({m}_{moment}.new_value, 0)" for m in PROVIDER_MEASURES)
 
@@ -119,18 +125,50 @@ def _alerts(timeline: OrderedGroups) -> DataFrame:
         return f"((population_{moment}.new_value > {capacity}) IS TRUE)"
 
     carried = (*DENSITY_MEASURES, "is_watched")
-    scans = {f"{name}_before": Scan("max", name, "before") for name in carried}
-    return (
-        timeline.scan(**scans)
-        .rows()
+    scanned = timeline.scan(
+        **{f"{name}_before": Scan("max", name, "before") for name in carried},
+        rows_before=Scan("sum", "1", "before"),
+        rows_total=Scan("sum", "1", "all"),
+        has_figures=Scan("max", "is_watched", "all"),
+    )
+    crosses = f"is_watched_before AND {is_short('before')} <> {is_short('after')}"
+    revision = " ".join(
+        f"WHEN {m} IS NOT NULL THEN struct('{m}' AS measure_name, {m}.new_value, {m}.revised_at)"
+        for m in DENSITY_MEASURES
+    )
+    return materialize(
+        scanned.rows()
         .selectExpr("*", *[f"greatest({m}_before, {m}) AS {m}_after" for m in DENSITY_MEASURES])
-        .where(f"is_watched_before AND {is_short('before')} <> {is_short('after')}")
         .selectExpr(
             "revision_id",
             *PANEL_KEY,
             "received_at",
-            f"if({is_short('after')}, 'entered', 'left') AS alert",
+            *[f"{m}_after" for m in DENSITY_MEASURES],
             f"{providers('after')} AS providers",
-            "population_after.new_value AS population",
+            f"CASE WHEN {crosses} THEN if({is_short('after')}, 'entered', 'left') END AS alert",
+            "has_figures AND rows_before + 1 = rows_total AS is_final",
+            f"CASE WHEN has_figures THEN NULL {revision} END AS waiting",
         )
+        .where("alert IS NOT NULL OR is_final OR waiting IS NOT NULL")
     )
+
+
+def _alerts(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("alert IS NOT NULL").selectExpr(
+        "revision_id",
+        *PANEL_KEY,
+        "received_at",
+        "alert",
+        "providers",
+        "population_after.new_value AS population",
+    )
+
+
+def _waiting(outcomes: DataFrame) -> DataFrame:
+    unwatched = outcomes.where("waiting IS NOT NULL")
+    return unwatched.select("revision_id", *PANEL_KEY, "received_at", "waiting.*")
+
+
+def _final_figures(outcomes: DataFrame) -> DataFrame:
+    newest = [f"{m}_after AS {m}" for m in DENSITY_MEASURES]
+    return outcomes.where("is_final").selectExpr(*PANEL_KEY, *newest)
